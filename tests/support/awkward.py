@@ -79,6 +79,9 @@ def _quotes(random: Random) -> Iterator[dict]:
             "ingestion_timestamp": time,
             "doc_id": random.choice([_doc_id(random.randrange(150)), "", None]),
         }
+    for asset in [*ASSETS[:-1], "never-listed"]:
+        stand_in = {"asset_id": asset, "symbol": asset[:3], "name": random.choice(["Coin", None]), "price_usd": 100}
+        yield stand_in | {"market_cap_usd": 0, "volume_24h_usd": 0, "ingestion_timestamp": _moment(random)}
     yield from _daily_walks(random)
 
 
@@ -97,8 +100,15 @@ def _daily_walks(random: Random) -> Iterator[dict]:
 
 
 def _close(asset: str, day: int, price: float) -> dict:
-    values = {"price_usd": price, "market_cap_usd": round(price * 7, 2), "volume_24h_usd": 10 + day % 9 * day % 31}
-    return values | {"asset_id": asset, "symbol": "w", "name": str(day // 20), "ingestion_timestamp": END + timedelta(days=day - 46)}
+    return {
+        "asset_id": asset,
+        "symbol": "w",
+        "name": str(day // 20),
+        "price_usd": price,
+        "market_cap_usd": round(price * 7, 2),
+        "volume_24h_usd": 10 + day % 9 * day % 31,
+        "ingestion_timestamp": END + timedelta(days=day - 46),
+    }
 
 
 def _doc_id(number: int) -> str:
@@ -115,15 +125,16 @@ def _texts(random: Random) -> dict:
 
 def _documents(random: Random) -> Iterator[dict]:
     def element() -> dict | None:
-        numbers = {f.wire: random.choice([*_JSON_NUMBERS, float("nan"), float("-inf")]) for f in random.sample(DECIMAL_FIELDS, 2)}
-        return None if random.random() < 0.1 else _texts(random) | numbers | {"market_cap_rank": random.choice([1, None])}
+        doubles = [*_JSON_NUMBERS, float("nan"), float("-inf")]
+        numbers = {field.wire: random.choice(doubles) for field in random.sample(DECIMAL_FIELDS, 2)}
+        return random.choice([_texts(random) | numbers | {"market_cap_rank": random.choice([1, None])}] * 9 + [None])
 
-    retention_cutoff = datetime(2025, 2, 1, 6, tzinfo=UTC)
+    cutoff = datetime(2025, 2, 1, 6, tzinfo=UTC)
     for number in random.sample(range(120), 100):
         yield {
             "doc_id": _doc_id(number),
             "source": random.choice(["CoinGecko", "Manual-Backfill", "TEST", ""]),
-            "fetched_at": random.choice([_moment(random, 3)] * 9 + [retention_cutoff - timedelta(microseconds=number % 2)]),
+            "fetched_at": random.choice([_moment(random, 3)] * 9 + [cutoff - timedelta(microseconds=number % 2)]),
             "data_points": random.choice([None, 0, 3]),
             "raw_data": None if random.random() < 0.1 else [element() for _ in range(random.randrange(7))],
         }
@@ -152,7 +163,7 @@ def _response(random: Random, content: object) -> dict:
 
 def _time_text(random: Random, time: datetime, separator: str) -> str | None:
     text = time.replace(tzinfo=None).isoformat(separator)
-    unreadable = [None, "", "soon", text[:10], text + "Z", f"2025-02-30{separator}00:00:00", f"2025-02-01{separator}24:00:00"]
+    unreadable = [None, "", "soon", text[:10], text + "Z", "2025-02-30" + text[10:], text[:11] + "24:00:00"]
     return random.choice([text] * 30 + [f" {text} ", text[:19] + ".5"] + unreadable)
 
 
@@ -177,14 +188,16 @@ def _messages(random: Random) -> Iterator[dict]:
 
 def _listings(random: Random) -> Iterator[dict]:
     for _ in range(60):
-        yield _response(random, _json_quotes(random)) | {"fetched_at": END + timedelta(minutes=random.randrange(6)), "page": 1}
+        poll = {"fetched_at": END + timedelta(minutes=random.randrange(6)), "page": 1}
+        yield _response(random, _json_quotes(random)) | poll
 
 
 def _histories(random: Random) -> Iterator[dict]:
     def pair() -> list | None:
         time = _moment(random, 25) + timedelta(hours=random.choice([0, 24, 55]))
         millis = int(time.timestamp()) * 1000 + random.choice([0, 0, 1])
-        return random.choice([[millis, random.choice([1.5, 2, 3e-7])]] * 9 + [[millis, None], [None, 1], [millis], None])
+        incomplete = [[millis, None], [None, 1], [millis], None]
+        return random.choice([[millis, random.choice([1.5, 2, 3e-7])]] * 9 + incomplete)
 
     for _ in range(40):
         content = random.choice([{"prices": [pair() for _ in range(60)]}] * 9 + [{"prices": None}])
@@ -200,10 +213,11 @@ def _flat_responses(random: Random) -> Iterator[dict]:
 
 
 def _flat_records(random: Random) -> Iterator[dict]:
-    prices = ["100"] * 9 + [" 90.5 ", "+1e2", ".5", "5.", "0", "-3", "", "1,000", "NaN", "Infinity", "1d", "0x1p3", None]
+    unreadable = ["", "1,000", "NaN", "Infinity", "1d", "0x1p3", None]
     for number in range(400):
+        price = random.choice(["100"] * 9 + [" 90.5 ", "+1e2", ".5", "5.", "0", "-3"] + unreadable)
         time = _time_text(random, _moment(random, random.choice([3, 50])), "T")
-        yield _texts(random) | {"doc_id": _doc_id(number), "priceusd": random.choice(prices), "ingestion_timestamp": time}
+        yield _texts(random) | {"doc_id": _doc_id(number), "priceusd": price, "ingestion_timestamp": time}
 
 
 def _stretches(random: Random, kinds: list) -> Iterator[tuple[datetime, object]]:
@@ -242,7 +256,8 @@ def _evaluations(random: Random) -> Iterator[dict]:
     for alertname, instance in [("Low", "a"), ("Low", "b"), ("Zero", "a"), ("Other", ""), ("low", "a")]:
         for time, reading in _stretches(random, [*readings, None]):
             if reading:
-                yield {"alertname": alertname, "instance": instance, "eval_ts": time, "value": reading[0], "error": reading[1]}
+                value, error = reading
+                yield {"alertname": alertname, "instance": instance, "eval_ts": time, "value": value, "error": error}
 
 
 def _posts(random: Random) -> Iterator[dict]:

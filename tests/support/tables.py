@@ -12,32 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickvault import schemas
-
-SCHEMAS = {
-    "quotes": schemas.QUOTES,
-    "lake_documents": (
-        f"doc_id string, source string, fetched_at timestamp, data_points int, raw_data array<{schemas.LAKE_ELEMENT}>"
-    ),
-    "topic_messages": schemas.MESSAGES,
-    "listing_responses": "response_id bigint, fetched_at timestamp, page int, status_code int, body string",
-    "history_responses": (
-        "response_id bigint, asset_id string, days_asked int, requested_at timestamp, status_code int, body string"
-    ),
-    "flat_responses": "response_id bigint, fetched_at timestamp, status_code int, body string",
-    "flat_records": "doc_id string, id string, symbol string, name string, priceusd string, ingestion_timestamp string",
-    "health_samples": "ts timestamp, job string, instance string, up int",
-    "alert_rules": (
-        "alertname string, comparator string, threshold double, every_seconds int, hold_seconds int, "
-        "no_data_state string, error_state string, severity string, summary string, description string"
-    ),
-    "rule_evaluations": "alertname string, instance string, job string, eval_ts timestamp, value double, error string",
-    "alert_posts": (
-        "post_id bigint, alertname string, instance string, job string, "
-        "received_at timestamp, starts_at timestamp, ends_at timestamp"
-    ),
-    "log_lines": "path string, line_no int, line string",
-}
+from tickvault.schemas import INPUTS
 
 START = datetime(2025, 2, 1, tzinfo=UTC)
 
@@ -49,7 +24,7 @@ def at(**offset: float) -> datetime:
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of the named table; missing columns are null. Needs a running session."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    schema = to_arrow_schema(StructType.fromDDL(INPUTS[name]))
     decimals = {field.name for field in schema if pa.types.is_decimal(field.type)}
     typed = [
         {key: Decimal(str(value)) if key in decimals and value is not None else value for key, value in row.items()}
@@ -65,7 +40,7 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
 def write_data_set(folder: Path, **tables: Iterable[dict]) -> str:
     """A data set with the given rows, in which all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in INPUTS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 

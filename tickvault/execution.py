@@ -49,9 +49,12 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits; compressed JSON is small but costly to parse."""
+    """Give every core a share of a small scan of JSON, which compresses well but is costly to parse.
+
+    Such a scan has few splits, and often fewer row groups still. A large scan is left as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -4,23 +4,34 @@ The ``*_sql`` functions build SQL text. They are applied to every field of a quo
 per field is much quicker to build than hundreds of Column calls in every micro-batch.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# Numbers as text, with spaces allowed around them.
+DECIMAL_TEXT = r" *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *"
+INTEGER_TEXT = r" *[+-]?\d+ *"
 
-DECIMAL_TEXT = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
-INTEGER_TEXT = r"\A *[+-]?\d+ *\z"
+# Before Java 19, a double with more whole digits than this may be printed, and so cast, with spurious ones.
+_RELIABLE_WHOLE_DIGITS = 16
 
 
 def parse_number(text: Column) -> Column:
     """A decimal number as a double. Words such as ``NaN`` and comma-grouped digits give null."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{DECIMAL_TEXT}\z"), text.try_cast("double"))
 
 
-def shortest_text_sql(double: str) -> str:
-    """The shortest decimal text that reads back as the same double.
+def to_decimal_sql(double: str, target: DecimalType) -> str:
+    """A double rounded from its shortest decimal form, half away from zero; null if it does not fit."""
+    plain, whole_digits = f"try_cast({double} AS {target.simpleString()})", target.precision - target.scale
+    if whole_digits <= _RELIABLE_WHOLE_DIGITS:
+        return plain
 
-    Before Java 19 a cast may print spurious digits from 1e16 up, where a stored decimal would keep them.
-    """
-    candidates = [f"format_string('%.{digits}e', {double})" for digits in (14, 15, 16)]
-    exact = " ".join(f"WHEN cast({text} AS double) = {double} THEN {text}" for text in candidates)
-    return f"if(abs({double}) >= 1e16, CASE {exact} END, cast({double} AS string))"
+    # A double this large is a whole number. Its shortest form is the coarsest rounding that reads back the same.
+    exact = f"cast(bigint({double} / {2**32}) AS decimal(19)) * {2**32} + bigint({double} % {2**32})"
+    roundings = ", ".join(f"bround(exact, {places})" for places in range(sys.float_info.dig - whole_digits, 1))
+    shortest = f"transform(array({exact}), exact -> filter(array({roundings}), form -> double(form) = {double}))[0][0]"
+    large = f"abs({double}) >= 1e{_RELIABLE_WHOLE_DIGITS} AND abs({double}) < 1e{whole_digits}"
+    return f"if({large}, try_cast({shortest} AS {target.simpleString()}), {plain})"

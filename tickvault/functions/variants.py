@@ -7,8 +7,6 @@ the first value, and cannot tell a quoted number from a real one once it is aske
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.numbers import shortest_text_sql
-
 
 def once(value: Column) -> Column:
     """Compute ``value`` once per row. Catalyst would copy a plain column into every filter that uses it."""
@@ -41,24 +39,16 @@ def json_type(variant: Column) -> Column:
     return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
 
 
-def kind_sql(variant: str) -> str:
-    """A value's Spark type without its precision: VOID, STRING, BIGINT, DECIMAL, DOUBLE and so on."""
-    return f"substring_index(schema_of_variant({variant}), '(', 1)"
+def is_number_sql(variant: str) -> str:
+    """Whether a value is a JSON number; a quoted number is not."""
+    return f"substring_index(schema_of_variant({variant}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
 
 
 def double_sql(variant: str) -> str:
-    """A JSON number as a double; null for anything else, quoted numbers included."""
-    return f"if({kind_sql(variant)} IN ('BIGINT', 'DECIMAL', 'DOUBLE'), try_cast({variant} AS double), NULL)"
+    """A JSON number as a double; null for anything else."""
+    return f"if({is_number_sql(variant)}, try_cast({variant} AS double), NULL)"
 
 
 def int_sql(variant: str) -> str:
     """A JSON integer that fits 32 bits; null for anything else."""
-    return f"if({kind_sql(variant)} = 'BIGINT', try_cast({variant} AS int), NULL)"
-
-
-def number_text_sql(variant: str) -> str:
-    """The digits of a JSON number; null for anything else. Only exponent forms pass through a double."""
-    return f"""CASE
-        WHEN {kind_sql(variant)} IN ('BIGINT', 'DECIMAL') THEN to_json({variant})
-        WHEN {kind_sql(variant)} = 'DOUBLE' THEN {shortest_text_sql(f"try_cast({variant} AS double)")}
-    END"""
+    return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS int), NULL)"

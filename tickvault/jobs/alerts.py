@@ -52,6 +52,6 @@ def replay_job_absent(
     return store(alerts.job_absent(samples, expected, rules.JOB_ABSENT._replace(hold=hold)), table, _EPISODES)
 
 
-def record_notices(posts: DataFrame, table: str, routing: rules.Routing = rules.Routing()) -> DataFrame:
+def record_notices(posts: DataFrame, table: str, routing: rules.Routing = rules.ROUTING) -> DataFrame:
     """Record the notices that posted alerts lead to."""
     return store(group_notices(posts, routing), table, Layout(sort=("notified_at",)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickvault.execution import concurrently, materialize
 from tickvault.operators import panels
 from tickvault.sources.versions import VersionedFolder
+from tickvault.sources.warehouse import all_and_newest_quotes
 
 # The column that labels a quote in each panel, and the one that it shows.
 PANEL_CONTENT = {
@@ -21,27 +22,29 @@ PANEL_CONTENT = {
 }
 
 
-def refresh(quotes: DataFrame, dashboard: str, symbols: Collection[str] | None = None) -> None:
-    """Publish the six panels and the list of ``symbols``.
+def refresh(spark: SparkSession, table: str, dashboard: str, symbols: Collection[str] | None = None) -> None:
+    """Publish the six panels for the chosen symbols, and the list of all ``symbols``.
 
-    A DataFrame over files lists them once, so all panels see one state of a table that is being loaded.
+    The quote table is opened once, so all panels see the same state of it even while it is being loaded.
     """
-    snapshot = materialize(panels.latest_snapshot(quotes))
+    quotes, newest_days = all_and_newest_quotes(spark, table)
+    recent = materialize(panels.recent_quotes(newest_days))
+    snapshot = materialize(panels.latest_snapshot(recent))
     results = {
         "current_price": partial(panels.current_price, snapshot, symbols),
-        "history": partial(panels.price_history, quotes, symbols),
+        "history": partial(panels.price_history, recent, symbols),
         "dominance": partial(panels.market_dominance, snapshot),
         "gainers": partial(panels.top_gainers, snapshot),
         "losers": partial(panels.top_losers, snapshot),
         "overview": partial(panels.market_overview, snapshot),
         "symbols": partial(panels.distinct_symbols, quotes),
     }
-    with VersionedFolder(quotes.sparkSession, dashboard).next_version() as staging:
+    with VersionedFolder(spark, dashboard).next_version() as staging:
 
         def publish(name: str) -> None:
             results[name]().write.parquet(f"{staging}/{name}")
 
-        concurrently(quotes.sparkSession, *(partial(publish, name) for name in results))
+        concurrently(spark, *(partial(publish, name) for name in results))
 
 
 def read_panel(spark: SparkSession, dashboard: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ Every job changes a table in one step, so one that stops midway leaves it as it
 """
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,13 @@ class RowCountError(RuntimeError):
     """A job's outputs do not add up to its input."""
 
 
-def rebuild_quotes(documents: DataFrame, table: str) -> tuple[int, int]:
-    """Replace the quote table by all that the lake holds, and return the accepted and rejected counts.
+class RebuildReport(NamedTuple):
+    accepted: int
+    rejected: int
+
+
+def rebuild_quotes(documents: DataFrame, table: str) -> RebuildReport:
+    """Replace the quote table by all that the lake holds.
 
     Elements that cannot be stored go to ``<table>_lake_quarantine`` with the field and reason.
     """
@@ -41,7 +47,7 @@ def rebuild_quotes(documents: DataFrame, table: str) -> tuple[int, int]:
     if accepted + refused != elements:
         raise RowCountError(f"read {elements} elements, but accepted {accepted} and rejected {refused}")
     log.info("rebuilt %s: %d accepted, %d rejected", table, accepted, refused)
-    return accepted, refused
+    return RebuildReport(accepted, refused)
 
 
 def merge_lake(documents: DataFrame, table: str) -> DataFrame:

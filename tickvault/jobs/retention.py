@@ -50,9 +50,8 @@ def archive_before(live: Table, location: str, cutoff: datetime) -> RetentionRep
     archive = Table(live.spark, location, live.layout).create(live.schema)
     archive.append(examined.where(expired).join(archive.read(days).select(key), key, "anti"))
 
-    archived_keys = archive.read(days).select(key, F.lit(True).alias("is_archived"))
-    counts = examined.join(archived_keys, key, "left").agg(F.count("*"), F.count("is_archived"), F.count_if(~expired))
-    report = RetentionReport(*counts.first())
+    found = archive.read(days).join(examined.where(expired), key, "semi").agg(F.count("*")).scalar()
+    report = RetentionReport(*examined.agg(F.count("*"), found, F.count_if(~expired)).first())
     if report.archived + report.kept != report.examined:
         raise RowCountError(f"the archive at {location} does not account for the expired rows: {report}")
 

@@ -5,6 +5,7 @@ features come only from quotes before it.
 """
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -46,13 +47,13 @@ def forecast_closes(quotes: DataFrame, model: str, test_days: int = TEST_DAYS) -
     fitted = LinearRegression(solver="normal", fitIntercept=False).fit(training)
     expected_return = _linear_score(_saved_and_reloaded(fitted, quotes, model), MOMENTUM)
 
-    predictions = examples.where("is_test").select(
-        "asset_id", "day", "previous_close", "actual_close", F.exp(F.col("level") + expected_return).alias("predicted_close")
-    )
-    scores = predictions.agg(
+    predicted = F.exp(F.col("level") + expected_return).alias("predicted_close")
+    predictions = examples.where("is_test").select("asset_id", "day", "previous_close", "actual_close", predicted)
+    errors = predictions.agg(
         F.avg(F.abs(F.log("predicted_close") - F.log("actual_close"))).alias("model_error"),
         F.avg(F.abs(F.log("previous_close") - F.log("actual_close"))).alias("no_change_error"),
-    ).first().asDict()
+    )
+    scores = errors.first().asDict()
     log.info("close forecast on the test period: %s", scores)
     return Forecast(predictions, scores)
 
@@ -132,15 +133,16 @@ def _clipped(move: Column) -> Column:
     return F.signum(move) * F.least(F.abs(move), F.lit(_LARGEST_MOVE))
 
 
-def _training_set(examples: DataFrame, features: tuple[str, ...], label: Column, neutral_labels: list[int]) -> DataFrame:
+def _training_set(examples: DataFrame, features: Sequence[str], label: Column, neutral_labels: list[int]) -> DataFrame:
     """The days before the test period, and a faint prior that no feature matters.
 
     The prior keeps the fit defined when the history is too short or too uniform to learn from.
     """
-    learnt = examples.where(~F.col("is_test")).select(F.array(*features).alias("values"), label.cast("double").alias("label"))
+    history = examples.where(~F.col("is_test")).select(F.array(*features).alias("values"), label.cast("double"))
     one_feature = F.array(*(F.when(F.col("id") == index, 0.01).otherwise(0.0) for index in range(len(features))))
-    prior = examples.sparkSession.range(len(features), numPartitions=1).select(one_feature, F.explode(F.lit(neutral_labels)))
-    return learnt.union(prior).select(array_to_vector(F.col("values")).alias("features"), "label")
+    each_feature = examples.sparkSession.range(len(features), numPartitions=1)
+    rows = history.union(each_feature.select(one_feature, F.explode(F.lit(neutral_labels)))).toDF("values", "label")
+    return rows.select(array_to_vector(F.col("values")).alias("features"), "label")
 
 
 def _saved_and_reloaded(model: LinearModel, quotes: DataFrame, location: str) -> LinearModel:
@@ -150,7 +152,7 @@ def _saved_and_reloaded(model: LinearModel, quotes: DataFrame, location: str) ->
     return type(model).load(versions.current)
 
 
-def _linear_score(model: LinearModel, features: tuple[str, ...]) -> Column:
+def _linear_score(model: LinearModel, features: Sequence[str]) -> Column:
     weights = model.coefficients.toArray().round(_COEFFICIENT_PLACES).tolist()
     terms = (F.col(feature) * weight for feature, weight in zip(features, weights, strict=True))
     return sum(terms, F.lit(round(model.intercept, _COEFFICIENT_PLACES)))

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.execution import concurrently, materialize
@@ -15,7 +15,7 @@ from tickvault.sources.versions import VersionedFolder
 FEATURES = ("mean_abs_change", "mean_log_cap", "mean_ath_distance")
 MODEL_FILE = "segments.json"
 
-_ASSETS_PER_PARTITION = 500_000
+_ASSETS_PER_PARTITION = 100_000
 _LOG_UNITS = 1e14
 
 
@@ -42,15 +42,7 @@ def segment_assets(quotes: DataFrame, model: str, segments: int = 4, attempts: i
     assets = materialize(risk_features(quotes))
     count, scaling = _scaling(assets)
     scaled = [(F.col(name) - scale["mean"]) * scale["factor"] for name, scale in scaling.items()]
-
-    centres = []
-    if count:
-        # The initial centres are drawn by position, so the rows are given positions that never vary.
-        placed = assets.repartition(count // _ASSETS_PER_PARTITION + 1, "asset_id").sortWithinPartitions("asset_id")
-        points = materialize(placed.select(array_to_vector(F.array(*scaled)).alias("features")))
-        fits = concurrently(quotes.sparkSession, *(partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(attempts)))
-        best = min(fits, key=lambda fit: _stable(fit.summary.trainingCost))
-        centres = sorted(centre.round(9).tolist() for centre in best.clusterCenters())
+    centres = _best_centres(assets, scaled, count, segments, attempts) if count else []
 
     versions = VersionedFolder(quotes.sparkSession, model)
     with versions.next_version() as staging:
@@ -61,6 +53,15 @@ def segment_assets(quotes: DataFrame, model: str, segments: int = 4, attempts: i
     return assets.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
+def _best_centres(assets: DataFrame, scaled: list[Column], count: int, segments: int, attempts: int) -> list[list]:
+    # The initial centres are drawn by position, so the rows are given positions that never vary.
+    placed = assets.repartition(count // _ASSETS_PER_PARTITION + 1, "asset_id").sortWithinPartitions("asset_id")
+    points = materialize(placed.select(array_to_vector(F.array(*scaled)).alias("features")))
+    fits = (partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(attempts))
+    best = min(concurrently(assets.sparkSession, *fits), key=lambda fit: _stable(fit.summary.trainingCost))
+    return sorted(centre.round(9).tolist() for centre in best.clusterCenters())
+
+
 def _scaling(assets: DataFrame) -> tuple[int, dict[str, dict[str, float]]]:
     """The number of assets, and per feature the shift and factor to mean 0 and variance 1; 0 if it is constant."""
     moments = (F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in FEATURES)

@@ -11,8 +11,8 @@ from decimal import Context, Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, shortest_text_sql
-from tickvault.functions.variants import int_sql, kind_sql, number_text_sql, once
+from tickvault.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, to_decimal_sql
+from tickvault.functions.variants import int_sql, is_number_sql, once
 from tickvault.schemas import (
     DECIMAL_FIELDS,
     JSON_QUOTE,
@@ -35,16 +35,16 @@ def quotes_from_json(decoded: DataFrame, keep: Sequence[str], zero_fill: bool =
 
     A message without elements gives one row whose ``pos`` is null and whose reason is the message's status.
     """
-    digits = _zero_filled_digits if zero_fill else _digits
+    stored = _zero_filled_number if zero_fill else _number
     problem = f"if(pos IS NULL, struct(NULL AS field, status AS reason), {_first_problem(_json_checks(zero_fill))})"
     return (
         decoded.select(*keep, "status", F.posexplode_outer("raw_data").alias("pos", "element"))
         .withColumn("quote", once(F.col("element").try_cast(JSON_QUOTE)))
-        .selectExpr("*", *(f"{digits(field)} AS {field.wire}_digits" for field in NUMBER_FIELDS))
+        .selectExpr("*", *(f"to_json(quote.{field.wire}) AS {field.wire}_json" for field in NUMBER_FIELDS))
         .selectExpr(
             "*",
             *(f"quote.{field.wire} AS {field.column}" for field in TEXT_FIELDS),
-            *(f"{_stored(field, f'{field.wire}_digits')} AS {field.column}" for field in NUMBER_FIELDS),
+            *(f"{stored(field)} AS {field.column}" for field in NUMBER_FIELDS),
         )
         .withColumn("problem", once(F.expr(problem)))
         .select(
@@ -67,7 +67,7 @@ def quotes_from_lake(documents: DataFrame, keep: Sequence[str] = ()) -> DataFram
         "pos",
         *keep,
         *(f"quote.{field.wire} AS {field.column}" for field in TEXT_FIELDS),
-        *(f"{_stored(f, shortest_text_sql(f'quote.{f.wire}'))} AS {f.column}" for f in DECIMAL_FIELDS),
+        *(f"{to_decimal_sql(f'quote.{f.wire}', f.type)} AS {f.column}" for f in DECIMAL_FIELDS),
         f"quote.{RANK_FIELD.wire} AS {RANK_FIELD.column}",
         "fetched_at AS ingestion_timestamp",
         f"{problem} AS problem",
@@ -89,31 +89,36 @@ def rejected(converted: DataFrame, *keys: str) -> DataFrame:
     return converted.where(F.col("problem").isNotNull()).select(*keys, "pos", "asset_id", "problem.*", "content")
 
 
-def _digits(field: QuoteField) -> str:
-    value = f"quote.{field.wire}"
-    return f"cast({int_sql(value)} AS string)" if field is RANK_FIELD else number_text_sql(value)
+def _number(field: QuoteField) -> str:
+    """A JSON number as the column's type; null for anything else and for what does not fit."""
+    if field is RANK_FIELD:
+        return int_sql(f"quote.{field.wire}")
+    # The parser keeps all digits of a number, unless it has an exponent: then it has become a double.
+    json = f"{field.wire}_json"
+    exact = f"try_cast({json} AS {field.type.simpleString()})"
+    return f"""CASE
+        WHEN {json} = 'null' THEN NULL
+        WHEN contains({json}, 'E') THEN {to_decimal_sql(f"try_cast({json} AS double)", field.type)}
+        ELSE {exact}
+    END"""
 
 
-def _zero_filled_digits(field: QuoteField) -> str:
-    value = f"quote.{field.wire}"
-    text = f"cast({value} AS string)"
-    pattern = INTEGER_TEXT if field is RANK_FIELD else DECIMAL_TEXT
-    # A zero is spelled plainly, since a cast to decimal takes 0e50 for an overflow.
-    return f"""CASE coalesce({kind_sql(value)}, 'VOID')
-        WHEN 'VOID' THEN '0'
-        WHEN 'STRING' THEN CASE
-            WHEN {text} = '' THEN '0'
-            WHEN {text} RLIKE r'{pattern}' THEN if(cast({text} AS double) = 0, '0', {text})
-        END
-        ELSE {number_text_sql(value)}
+def _zero_filled_number(field: QuoteField) -> str:
+    """Like ``_number``, but 0 for what is absent. Quoted numbers count, and a rank loses its fraction."""
+    json, is_rank = f"{field.wire}_json", field is RANK_FIELD
+    unquoted = f"""btrim({json}, '" ')"""
+    # A cast to decimal would take "0e50" for an overflow.
+    quoted = f"try_cast(if(double({unquoted}) = 0, '0', {unquoted}) AS {field.type.simpleString()})"
+    return f"""CASE
+        WHEN {json} IS NULL OR {json} IN ('null', '""') THEN cast(0 AS {field.type.simpleString()})
+        WHEN {_is_quoted_number(field)} THEN {quoted}
+        ELSE {f"try_cast(try_cast({json} AS decimal(38, 28)) AS int)" if is_rank else _number(field)}
     END"""
 
 
-def _stored(field: QuoteField, digits: str) -> str:
-    """Digits as the column's type, null if they do not fit. A rank loses its fraction."""
-    if field is RANK_FIELD:
-        return f"try_cast(try_cast({digits} AS decimal(38, 28)) AS int)"
-    return f"try_cast({digits} AS {field.type.simpleString()})"
+def _is_quoted_number(field: QuoteField) -> str:
+    json, pattern = f"{field.wire}_json", INTEGER_TEXT if field is RANK_FIELD else DECIMAL_TEXT
+    return f"""(startswith({json}, '"') AND {json} RLIKE r'^"{pattern}"$')"""
 
 
 def _length_checks() -> Iterator[_Check]:
@@ -125,10 +130,12 @@ def _json_checks(zero_fill: bool) -> Iterator[_Check]:
     if zero_fill:
         yield "quote IS NULL", None, "not_object"
     yield from _length_checks()
-    for field in NUMBER_FIELDS:
+    for field in NUMBER_FIELDS if zero_fill else DECIMAL_FIELDS:
+        unconverted = f"{field.column} IS NULL"
+        yield f"{unconverted} AND {is_number_sql(f'quote.{field.wire}')}", field, "overflow"
         if zero_fill:
-            yield f"{field.wire}_digits IS NULL", field, "not_number"
-        yield f"{field.wire}_digits IS NOT NULL AND {field.column} IS NULL", field, "overflow"
+            yield f"{unconverted} AND {_is_quoted_number(field)}", field, "overflow"
+            yield unconverted, field, "not_number"
 
 
 def _lake_checks() -> Iterator[_Check]:

@@ -22,14 +22,14 @@ _BANDS_PER_DOUBLING = 64
 def price_bars(quotes: DataFrame, period: str, start: Column) -> DataFrame:
     """Open, high, low, close and the number of quotes per asset and period, named ``period`` by its ``start``.
 
-    ``opened`` and ``closed`` tell which quotes gave the open and close, so that bars can be combined later.
+    ``opened`` and ``closed`` are the quotes that gave the open and close, so that bars can be combined later.
     """
     single_quote_bars = of_assets(quotes, "price_usd").select(
         "asset_id",
         start.alias(period),
-        *(F.col("price_usd").alias(name) for name in ("open", "high", "low", "close")),
+        *(F.col("price_usd").alias(name) for name in ("high", "low")),
+        *(F.struct(*LOAD_ORDER, "price_usd").alias(name) for name in ("opened", "closed")),
         F.lit(1).alias("quotes"),
-        *(F.struct(*LOAD_ORDER).alias(name) for name in ("opened", "closed")),
     )
     return combine_bars(single_quote_bars, period)
 
@@ -37,10 +37,10 @@ def price_bars(quotes: DataFrame, period: str, start: Column) -> DataFrame:
 def combine_bars(bars: DataFrame, period: str) -> DataFrame:
     """Combine bars that were computed from disjoint sets of quotes, whatever order those arrived in."""
     return bars.groupBy("asset_id", period).agg(
-        F.min_by("open", "opened").alias("open"),
+        F.min("opened")["price_usd"].alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", "closed").alias("close"),
+        F.max("closed")["price_usd"].alias("close"),
         F.sum("quotes").alias("quotes"),
         F.min("opened").alias("opened"),
         F.max("closed").alias("closed"),

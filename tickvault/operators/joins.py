@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.times import floor_time
 
+# At eight bytes each, this many key hashes are safe to broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a summary that has one row per key, null matching null.
@@ -20,6 +23,18 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored`` without most of the rows whose key does not occur in the materialized ``batch``.
+
+    Joining a small batch with a large table would shuffle all of the table. This filters it where it is read, by
+    the hashes of the batch's keys. With a batch that is too large for that, nothing is filtered.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")).distinct())
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
+
+
 def inside_gaps(
     points: DataFrame, gaps: DataFrame, keys: Sequence[str], time: str, bucket: timedelta
 ) -> DataFrame:

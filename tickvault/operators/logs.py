@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickvault.execution import materialize
 from tickvault.functions.text import path_label
 from tickvault.functions.times import HOUR
+from tickvault.functions.variants import once
 from tickvault.operators.gaps import find_gaps
 from tickvault.operators.joins import inside_gaps
 from tickvault.operators.quotes import TIME
@@ -21,23 +22,26 @@ from tickvault.rules import SCHEDULER_JOB, STALL_LOOKBACK
 LINE_KEY = ["path", "line_no"]
 TROUBLE_PATTERN = "(?i)timeout|error"
 
-_HEAD = r"\A\[(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4})\] \{[^}]*\} ([A-Z]+) - "
+_HEAD = r"\A\[\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4}\] \{[^}]*\} [A-Z]+ - "
+_TIME_LENGTH = len("yyyy-MM-ddTHH:mm:ss.SSS+hhmm")
 _ATTEMPT_PATH = r"\Adag_id=([^/]+)/run_id=([^/]+)/task_id=([^/]+)/attempt=(\d{1,9})\.log\z"
 _LINES_PER_SLICE = 100_000
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The lines of ``.log`` files, with the ``logged_at``, ``level`` and ``message`` of structured ones."""
-    structured = F.col("logged_at").isNotNull()
+    head = F.when(F.col("logged_at").isNotNull(), F.col("head"))
     return (
         lines.where(F.col("path").endswith(".log"))
-        .withColumn("logged_at", F.regexp_extract("line", _HEAD, 1).try_cast("timestamp"))
+        .withColumn("head", once(F.regexp_extract("line", _HEAD, 0)))
+        .withColumn("logged_at", once(F.substring("head", 2, _TIME_LENGTH).try_cast("timestamp")))
         .withColumns(
             {
-                "level": F.when(structured, F.regexp_extract("line", _HEAD, 2)),
-                "message": F.when(structured, F.regexp_replace("line", _HEAD, "")),
+                "level": F.split_part(head, F.lit(" "), F.lit(-3)),
+                "message": F.substr("line", F.length(head) + 1),
             }
         )
+        .drop("head")
     )
 
 
@@ -51,7 +55,8 @@ def search(lines: DataFrame, pattern: str = TROUBLE_PATTERN) -> DataFrame:
     # Lines that do not match travel on only as the time they lend to those after them.
     relevant = (
         parse_lines(lines)
-        .select(*LINE_KEY, "logged_at", F.when(F.col("line").rlike(pattern), F.col("line")).alias("line"))
+        .select(*LINE_KEY, "logged_at", once(F.when(F.col("line").rlike(pattern), F.col("line"))).alias("line"))
+        .dropna(how="all", subset=["logged_at", "line"])
         .distinct()
     )
     entry = F.when(F.col("logged_at").isNotNull(), F.struct("line_no", "logged_at"))

@@ -14,8 +14,8 @@ PRICE_ELEMENT = "struct<id string, symbol string, current_price variant, price_c
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def encode_messages(documents: DataFrame) -> DataFrame:
-    """Each lake document as ``doc_id`` and its message ``value``.
+def with_message(documents: DataFrame) -> DataFrame:
+    """Add the message ``value`` that carries each lake document.
 
     Where the lake kept the provider's own text, that is sent, so unknown fields and exact digits travel on.
     """
@@ -32,7 +32,7 @@ def encode_messages(documents: DataFrame) -> DataFrame:
     )
     unclosed_header = F.regexp_replace(F.to_json(header, _KEEP_NULLS), r"\}\z", "")
     text = F.concat(unclosed_header, F.lit(',"raw_data":'), raw_data, F.lit("}"))
-    return documents.select("doc_id", text.cast("binary").alias("value"))
+    return documents.withColumn("value", text.cast("binary"))
 
 
 def decode_messages(messages: DataFrame, element: str = "variant") -> DataFrame:

@@ -7,7 +7,7 @@ from tickvault.execution import materialize
 from tickvault.functions.times import micros, whole_steps
 from tickvault.operators.joins import attach
 from tickvault.operators.series import Series, running
-from tickvault.rules import Routing
+from tickvault.rules import ROUTING, Routing
 
 _ALERT = ["alertname", "job", "instance"]
 _LABELS = ("job", "instance")
@@ -25,7 +25,7 @@ def annotate(posts: DataFrame, rules: DataFrame) -> DataFrame:
     return posts.join(cut_rules, "alertname", "left").withColumns({name: _filled(name) for name in _TEMPLATES})
 
 
-def group_notices(posts: DataFrame, routing: Routing = Routing()) -> DataFrame:
+def group_notices(posts: DataFrame, routing: Routing = ROUTING) -> DataFrame:
     """The notices sent for each alert name: the ``first``, one whenever its alerts ``changed``, and ``repeat``s.
 
     A name's group lasts from ``group_start`` for as long as any of its alerts is active, and is checked on its

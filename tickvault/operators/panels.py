@@ -43,6 +43,11 @@ def latest_snapshot(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col(TIME) == high_water_mark(quotes))
 
 
+def recent_quotes(quotes: DataFrame, span: timedelta = HISTORY_RANGE) -> DataFrame:
+    """The rows from ``span`` before the newest poll onwards."""
+    return quotes.where(F.col(TIME) >= quotes.agg(F.max(TIME) - F.lit(span)).scalar())
+
+
 def current_price(snapshot: DataFrame, symbols: Collection[str] | None = None) -> DataFrame:
     """The chosen symbols' prices by symbol. The stat panel shows the last known one, marked ``displayed``."""
     chosen = snapshot.where(selected("symbol", symbols)).select("id", "symbol", "price_usd")
@@ -60,15 +65,14 @@ def price_history(
     end: datetime | None = None,
 ) -> DataFrame:
     """Every price from ``start`` to ``end`` inclusive, in time order; by default the table's last three hours."""
-    until = high_water_mark(quotes) if end is None else instant(end)
-    if start is not None:
-        since = instant(start)
-    elif end is not None:
-        since = instant(end - HISTORY_RANGE)
+    if end is not None:
+        in_range = quotes.where(F.col(TIME).between(instant(start or end - HISTORY_RANGE), instant(end)))
+    elif start is not None:
+        in_range = quotes.where(F.col(TIME) >= instant(start))
     else:
-        since = quotes.agg(F.max(TIME) - F.lit(HISTORY_RANGE)).scalar()
+        in_range = recent_quotes(quotes)
     return (
-        quotes.where(F.col(TIME).between(since, until) & selected("symbol", symbols))
+        in_range.where(selected("symbol", symbols))
         .select("id", F.col(TIME).alias("time"), F.col("price_usd").alias("value"), F.col("symbol").alias("metric"))
         .orderBy("time", "id")
     )

@@ -132,7 +132,7 @@ def lake_corrections(quotes: DataFrame, documents: DataFrame, first_new_id: int)
         .where(values != F.col("restored"))
         .select(*(column for column in quotes.columns if column not in QUOTE_VALUES), "restored.*")
     )
-    lost = winners.join(quotes.select(*_INSTANT).distinct(), _INSTANT, "anti")
+    lost = winners.join(quotes.select(*_INSTANT).distinct().hint("merge"), _INSTANT, "anti")
     inserted = number_rows(lost, "id", start=first_new_id)
     return updated.withColumn("action", F.lit("updated")).unionByName(
         inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True

@@ -88,6 +88,8 @@ def mark_runs(
     so_far = inside.rowsBetween(*_UP_TO_HERE)
     local = (
         rows.withColumn("_slice", series.slice)
+        # Spark would add this filter to only one side of the join below, and then shuffle the rows twice.
+        .where(" AND ".join(f"{column} IS NOT NULL" for column in group))
         .withColumns({"_row": F.row_number().over(inside), "_previous": F.lag(value).over(inside)})
         .withColumn("_begun", F.when((F.col("_row") > 1) & begins(F.col("_previous"), F.col(value)), F.col(time)))
     )
@@ -115,6 +117,7 @@ def mark_runs(
     return (
         local.withColumns({"run_start": F.max("_begun").over(so_far), "run_number": F.count("_begun").over(so_far)})
         .join(inherited, group)
-        .withColumns({"run_start": F.coalesce("run_start", "_start"), "run_number": F.col("run_number") + F.col("_runs")})
+        .withColumn("run_start", F.coalesce("run_start", "_start"))
+        .withColumn("run_number", F.col("run_number") + F.col("_runs"))
         .drop("_slice", "_row", "_previous", "_begun", "_start", "_runs")
     )

@@ -71,10 +71,8 @@ def exponential_trend(quotes: DataFrame, fast_span: int = 12, slow_span: int = 2
     @F.pandas_udf("fast array<double>, slow array<double>")
     def averages(closes: pd.Series) -> pd.DataFrame:
         by_asset = closes.explode().astype(float).groupby(level=0)
-        spans = {"fast": fast_span, "slow": slow_span}
-        return pd.DataFrame(
-            {name: by_asset.ewm(span=span, adjust=False).mean().groupby(level=0).agg(list) for name, span in spans.items()}
-        )
+        fast, slow = (by_asset.ewm(span=span, adjust=False).mean() for span in (fast_span, slow_span))
+        return pd.DataFrame({"fast": fast, "slow": slow}).groupby(level=0).agg(list)
 
     return (
         daily_closes(quotes)

@@ -46,7 +46,8 @@ def annotate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_no_data_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each evaluation breaches its rule, counting the steps for which none arrived."""
     rules = _rules(spark, data_dir)
-    return evaluations.judge(evaluations.with_missing_steps(read_table(spark, data_dir, "rule_evaluations"), rules), rules)
+    all_steps = evaluations.with_missing_steps(read_table(spark, data_dir, "rule_evaluations"), rules)
+    return evaluations.judge(all_steps, rules)
 
 
 def alert_states(spark: SparkSession, data_dir: str) -> DataFrame:

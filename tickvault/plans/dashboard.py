@@ -9,7 +9,8 @@ from tickvault.execution import work_folder
 from tickvault.jobs import dashboard
 from tickvault.operators import panels
 from tickvault.plans.clock import LAST_CHECK
-from tickvault.sources.datasets import read_table
+from tickvault.session import configure
+from tickvault.sources.datasets import read_table, table_location
 
 WATCHED_SYMBOLS = ("btc", "eth", "sol")
 
@@ -17,7 +18,7 @@ WATCHED_SYMBOLS = ("btc", "eth", "sol")
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all six panels, and list every quote that they show."""
     location = work_folder(spark, "dashboard")
-    dashboard.refresh(read_table(spark, data_dir, "quotes"), location)
+    dashboard.refresh(configure(spark), table_location(data_dir, "quotes"), location)
     return dashboard.shown_quotes(spark, location)
 
 

@@ -19,9 +19,8 @@ def ingest_listings_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the listing responses, and list the stored envelopes with their assets in order."""
     lake = work_folder(spark, "lake")
     ingest.ingest_listings(read_payloads(spark, data_dir, "listing_responses"), lake)
-    return read_rows(spark, lake).select(
-        "response_id", "doc_id", "source", "fetched_at", "data_points", F.array_join("raw_data.id", ",").alias("asset_ids")
-    )
+    asset_ids = F.array_join("raw_data.id", ",").alias("asset_ids")
+    return read_rows(spark, lake).select("response_id", "doc_id", "source", "fetched_at", "data_points", asset_ids)
 
 
 def ingest_flat_feed_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:

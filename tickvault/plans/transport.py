@@ -82,7 +82,8 @@ def rejected_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices of every document in the topic, loaded once however often it was sent."""
     work = work_folder(spark, "first-copies")
-    deduplication.load_documents_once(stream_table(spark, data_dir, "topic_messages"), f"{work}/prices", f"{work}/progress")
+    topic = stream_table(spark, data_dir, "topic_messages")
+    deduplication.load_documents_once(topic, f"{work}/prices", f"{work}/progress")
     return read_rows(spark, f"{work}/prices")
 
 
@@ -98,7 +99,8 @@ def stream_upsert_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per partition over a sliding ten minutes, after streaming the whole topic."""
     work = work_folder(spark, "throughput")
-    summaries.keep_topic_throughput(stream_table(spark, data_dir, "topic_messages"), f"{work}/windows", f"{work}/progress")
+    topic = stream_table(spark, data_dir, "topic_messages")
+    summaries.keep_topic_throughput(topic, f"{work}/windows", f"{work}/progress")
     return read_rows(spark, f"{work}/windows")
 
 

@@ -21,12 +21,14 @@ class Routing(NamedTuple):
     An alert posted without an end expires after ``resolve_timeout``.
     """
 
-    wait: timedelta = 10 * SECOND
-    interval: timedelta = 10 * SECOND
-    repeat: timedelta = HOUR
-    resolve_timeout: timedelta = 5 * MINUTE
+    wait: timedelta
+    interval: timedelta
+    repeat: timedelta
+    resolve_timeout: timedelta
 
 
+ROUTING = Routing(wait=10 * SECOND, interval=10 * SECOND, repeat=HOUR, resolve_timeout=5 * MINUTE)
+
 PRICE_CRASH = Rule("PriceCrash", every=MINUTE, hold=MINUTE, severity="critical")
 INGESTION_STALLED = Rule("IngestionStalled", every=MINUTE, hold=5 * MINUTE, severity="critical")
 SERVICE_DOWN = Rule("ServiceDown", every=15 * SECOND, hold=MINUTE, severity="critical")

@@ -65,11 +65,34 @@ JSON_QUOTE = "struct<{}>".format(
 
 LAKE_ELEMENT = f"struct<{_WIRE_VALUES}, ingestion_timestamp timestamp>"
 
-# ``raw_data`` holds the known fields, typed for queries. ``raw_json`` is the provider's list exactly as it
-# arrived, unknown fields included. ``response_id`` and ``pos`` lead back to the landed response.
-ENVELOPES = (
-    f"doc_id string, source string, fetched_at timestamp, data_points int, raw_data array<{LAKE_ELEMENT}>, "
-    "raw_json string, response_id bigint, pos int"
-)
+DOCUMENTS = f"doc_id string, source string, fetched_at timestamp, data_points int, raw_data array<{LAKE_ELEMENT}>"
+
+# A lake that the jobs write to. ``raw_data`` holds the known fields, typed for queries; ``raw_json`` is the provider's
+# list exactly as it arrived, unknown fields included. ``response_id`` and ``pos`` lead back to the landed response.
+TRACED_DOCUMENTS = f"{DOCUMENTS}, raw_json string, response_id bigint, pos int"
 
 MESSAGES = "message_id bigint, topic_partition int, topic_offset bigint, published_at timestamp, value binary"
+
+# The tables of a data set.
+INPUTS = {
+    "quotes": QUOTES,
+    "lake_documents": DOCUMENTS,
+    "topic_messages": MESSAGES,
+    "listing_responses": "response_id bigint, fetched_at timestamp, page int, status_code int, body string",
+    "history_responses": (
+        "response_id bigint, asset_id string, days_asked int, requested_at timestamp, status_code int, body string"
+    ),
+    "flat_responses": "response_id bigint, fetched_at timestamp, status_code int, body string",
+    "flat_records": "doc_id string, id string, symbol string, name string, priceusd string, ingestion_timestamp string",
+    "health_samples": "ts timestamp, job string, instance string, up int",
+    "alert_rules": (
+        "alertname string, comparator string, threshold double, every_seconds int, hold_seconds int, "
+        "no_data_state string, error_state string, severity string, summary string, description string"
+    ),
+    "rule_evaluations": "alertname string, instance string, job string, eval_ts timestamp, value double, error string",
+    "alert_posts": (
+        "post_id bigint, alertname string, instance string, job string, "
+        "received_at timestamp, starts_at timestamp, ends_at timestamp"
+    ),
+    "log_lines": "path string, line_no int, line string",
+}

@@ -19,6 +19,8 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         # List a table's day folders with one task per core rather than one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # With the default of 4 MB, many small days push the few large ones together into one task.
+        "spark.sql.files.openCostInBytes": "256k",
         # The JVM's own case mappings spare every executor seconds of loading the ICU tables.
         "spark.sql.icu.caseMappings.enabled": "false",
     }
@@ -34,5 +36,8 @@ def build_session(name: str = "tickvault") -> SparkSession:
         SparkSession.builder.appName(name)
         # Long-running streams checkpoint in every batch; let Spark collect what is no longer used.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording the call site of every Column operation costs each micro-batch more than its planning.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

@@ -1,8 +1,10 @@
 """Reading inputs, in batch or as streams: plain Parquet and the library's own stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickvault.execution import spread
+from tickvault.schemas import INPUTS
 from tickvault.session import configure
 from tickvault.sources.tables import Table
 
@@ -18,15 +20,17 @@ def stream_rows(spark: SparkSession, location: str, **options: str) -> DataFrame
     table = Table(spark, location)
     if table.exists:
         return table.stream(**options)
-    # The file source refuses a single file unless it is named by a glob.
-    parent, slash, name = location.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(spark.read.parquet(location).schema).options(**options)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return _stream_parquet(spark, location, spark.read.parquet(location).schema, **options)
+
+
+def table_location(data_dir: str, name: str) -> str:
+    """A data set is a folder with a Parquet file or folder for each of the ``schemas.INPUTS``."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input of a data set, a folder with a ``<name>.parquet`` for each."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    """One input of a data set."""
+    return configure(spark).read.schema(INPUTS[name]).parquet(table_location(data_dir, name))
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,4 +40,10 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input of a data set as a stream."""
-    return stream_rows(configure(spark), f"{data_dir}/{name}.parquet")
+    return _stream_parquet(configure(spark), table_location(data_dir, name), INPUTS[name])
+
+
+def _stream_parquet(spark: SparkSession, location: str, schema: StructType | str, **options: str) -> DataFrame:
+    # The file source refuses a single file unless it is named by a glob.
+    parent, slash, name = location.rstrip("/").rpartition("/")
+    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")

@@ -15,7 +15,7 @@ _SIGN_BIT = -(2**63)
 
 def envelope_lake(spark: SparkSession, location: str) -> Table:
     """Open the lake of envelopes, creating it only if it is absent."""
-    return Table(spark, location, LAKE_LAYOUT).create(schemas.ENVELOPES)
+    return Table(spark, location, LAKE_LAYOUT).create(schemas.TRACED_DOCUMENTS)
 
 
 def import_documents(documents: DataFrame, location: str) -> int:

@@ -1,15 +1,18 @@
 """Parquet tables that jobs can append to and rewrite safely.
 
-Each write is one version of a ``VersionedFolder``::
+Each write is an ordinary Spark write into one version of a ``VersionedFolder``::
 
     <table>/version=0000000007/kind=append/day=2025-02-28/part-....parquet
     <table>/version=0000000007/_table.json
 
-``_table.json`` names the folders that make up the table and the loads it already holds. So a replayed
-micro-batch is skipped, a rewrite costs only the days it touches, and a read of some days lists only theirs.
-A table has one writer at a time.
+``_table.json`` names the folders that make up the table and the loads it already holds. So a replayed micro-batch
+is skipped, a rewrite costs only the days it touches, and a read of some days lists only theirs.
+
+One job may append while another rewrites, as retention does beside a running loader. Any other overlap makes the
+later write fail.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection
 from datetime import date
 from typing import NamedTuple, Self
@@ -19,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickvault.execution import materialize
-from tickvault.sources.versions import VersionedFolder, version_name
+from tickvault.sources.versions import ConcurrentWriteError, VersionedFolder, label_of, version_name
 
 _STATE_FILE = "_table.json"
-_UNPARTITIONED = ""
 _UNDATED = date(1970, 1, 1)
 
 
@@ -36,64 +38,74 @@ class Load(NamedTuple):
 class Layout(NamedTuple):
     """How a table's rows are arranged.
 
-    ``day_of`` is the time column whose UTC day picks a row's folder. ``sort`` orders the rows of a file, so
-    that Parquet statistics can skip row groups. The table remembers the greatest value ever written to its
-    ``serial`` column, from which writers continue numbering.
+    ``day_of`` is the time column whose UTC day picks a row's folder. ``sort`` orders the rows of a file, so that
+    Parquet statistics can skip row groups. The table remembers the greatest value ever written to its ``serial``
+    column, from which writers continue numbering.
     """
 
     day_of: str | None = None
-    sort: tuple[str, ...] = ()
+    sort: Collection[str] = ()
     serial: str | None = None
 
 
+PLAIN_LAYOUT = Layout()
+
+
 class SchemaMismatchError(ValueError):
     """A load's columns or types are not the table's."""
 
 
-def beside(location: str, purpose: str) -> str:
-    """Where a table's companion is kept, such as its quarantine."""
-    return f"{location.rstrip('/')}_{purpose}"
+class _State(NamedTuple):
+    """The content of ``_table.json``."""
+
+    layout: Layout
+    schema: dict | None
+    folders: list[str]
+    loads: dict[str, int]
+    last_version_by_kind: dict[str, str]
+    last_serial: int | str | None
 
 
 class Table:
-    """A stored table as it was when opened, plus the writes made through this object.
+    """A stored table as it was when it was opened or last written through this object.
 
     ``layout`` matters only for a new table; an existing one keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout = PLAIN_LAYOUT):
         self.spark = spark
-        self._folder = VersionedFolder(spark, path)
-        self._state = {"schema": None, "layout": layout, "folders": {}, "loads": {}, "last_serial": None}
-        if self.exists:
-            self._state = self._folder.read_json(f"{self._folder.current}/{_STATE_FILE}")
-        self.layout = Layout(*self._state["layout"])
+        self.location = location.rstrip("/")
+        self._state = _State(layout, schema=None, folders=[], loads={}, last_version_by_kind={}, last_serial=None)
+        self._open()
 
     @property
     def exists(self) -> bool:
-        return self._folder.number > 0
+        return self._state.schema is not None
 
     @property
     def is_empty(self) -> bool:
-        return not self._state["folders"]
+        return not self._state.folders
+
+    @property
+    def layout(self) -> Layout:
+        return Layout(*self._state.layout)
 
     @property
     def schema(self) -> StructType:
         if not self.exists:
-            raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        return StructType.fromJson(self._state["schema"])
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        return StructType.fromJson(self._state.schema)
 
     @property
     def last_serial(self) -> int | str | None:
-        return self._state["last_serial"]
+        return self._state.last_serial
 
     def has(self, load: Load | None) -> bool:
-        applied = self._state["loads"]
-        return load is not None and load.writer in applied and load.number <= applied[load.writer]
+        return load is not None and load.number <= self._state.loads.get(load.writer, load.number - 1)
 
     def days(self, first: date = date.min, last: date = date.max) -> list[date]:
         """The days from ``first`` to ``last`` that hold rows, in order."""
-        days = map(date.fromisoformat, self._state["folders"])
+        days = {date.fromisoformat(label_of(folder)) for folder in self._state.folders}
         return sorted(day for day in days if first <= day <= last)
 
     def days_of(self, rows: DataFrame) -> list[date]:
@@ -107,7 +119,7 @@ class Table:
     def stream(self, **options: str) -> DataFrame:
         """The appended rows as a stream. Rewrites are not delivered, so compaction resends nothing."""
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup="true", **options)
-        return reader.parquet(f"{self._folder.path}/version=*/kind=append")
+        return reader.parquet(f"{self.location}/version=*/kind=append")
 
     def expose(self, name: str) -> None:
         """Make the present rows a SQL view. A filter on its ``day`` column reads only that day's files."""
@@ -117,30 +129,24 @@ class Table:
         """Create the table empty, unless it exists."""
         if not self.exists:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._state["schema"] = schema.toNullable().jsonValue()
-            with self._folder.next_version() as staging:
-                self._folder.write_json(f"{staging}/{_STATE_FILE}", self._state)
+            self._publish(self._folder.new_staging(), self._state._replace(schema=schema.toNullable().jsonValue()))
         return self
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Project ``rows`` onto the table's columns, with null for those they lack."""
-        present = set(rows.columns)
-        return rows.select(
-            [f.name if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]
-        )
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in rows.columns}
+        return rows.withColumns(missing).select(self.schema.names)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
         """Add rows as they are and return their number."""
-        return self._write(self._checked(rows), "append", self._state["folders"], load)
+        return self._write(self._checked(rows), "append", set(), load)
 
     def replace(self, rows: DataFrame, days: Collection[date] | None = None, load: Load | None = None) -> int:
         """Put ``rows`` in the place of the given days, or of the whole table, and return their number.
 
         Replacing the whole table may change its columns.
         """
-        replaced = self._keys(days)
-        kept = {key: folders for key, folders in self._state["folders"].items() if key not in replaced}
-        return self._write(rows if days is None else self._checked(rows), "rewrite", kept, load)
+        return self._write(rows if days is None else self._checked(rows), "rewrite", set(self._folders(days)), load)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
@@ -152,59 +158,78 @@ class Table:
         if self.layout.day_of and not self.is_empty:
             rows = materialize(rows)
             days = self.days_of(rows)
-        self.create(rows.schema)
-        self.replace(combine(self.read(days), rows), days, load)
-
-    def compact(self, max_folders: int = 1) -> int:
-        """Rewrite the days that many small appends have scattered, and return the number of rows moved."""
-        scattered = [key for key, folders in self._state["folders"].items() if len(folders) > max_folders]
-        if not scattered:
-            return 0
-        days = list(map(date.fromisoformat, scattered)) if self.layout.day_of else None
-        return self.replace(self.read(days), days)
+        self.replace(combine(self.read(days) if self.exists else rows.limit(0), rows), days, load)
+
+    def compact(self) -> int:
+        """Rewrite the days that several appends have scattered, and return the number of rows moved."""
+        if not self.layout.day_of:
+            return self.replace(self.read()) if len(self._state.folders) > 1 else 0
+        folders_per_day = Counter(map(label_of, self._state.folders))
+        days = [date.fromisoformat(day) for day, folders in folders_per_day.items() if folders > 1]
+        return self.replace(self.read(days), days) if days else 0
+
+    def superseded(self) -> list[str]:
+        """The data folders that rewrites have left behind. They can go once no reader or stream needs them."""
+        pattern = "version=*/kind=*/day=*" if self.layout.day_of else "version=*/kind=*"
+        found = {path[path.rindex("version=") :]: path for path in self._folder.find(f"{self.location}/{pattern}")}
+        unused = found.keys() - self._state.folders
+        return [found[folder] for folder in sorted(unused) if folder < version_name(self._folder.number + 1)]
+
+    def _open(self) -> None:
+        self._folder = VersionedFolder(self.spark, self.location)
+        if self._folder.number:
+            self._state = _State(**self._folder.read_json(f"{self._folder.current}/{_STATE_FILE}"))
 
     def _day(self) -> Column:
         return F.coalesce(F.to_date(self.layout.day_of), F.lit(_UNDATED)).alias("day")
 
-    def _keys(self, days: Collection[date] | None) -> set[str]:
-        stored = set(self._state["folders"])
-        return stored if days is None else stored & {day.isoformat() for day in days}
+    def _folders(self, days: Collection[date] | None) -> list[str]:
+        if days is None:
+            return self._state.folders
+        labels = {day.isoformat() for day in days}
+        return [folder for folder in self._state.folders if label_of(folder) in labels]
 
     def _scan(self, days: Collection[date] | None) -> DataFrame:
-        root, schema = self._folder.path, self.schema
+        schema, folders = self.schema, self._folders(days)
         if self.layout.day_of and "day" not in schema.names:
             schema.add("day", "date")
-        paths = [f"{root}/{folder}" for key in sorted(self._keys(days)) for folder in self._state["folders"][key]]
-        if not paths:
+        if not folders:
             return self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
-        reader = self.spark.read.schema(schema)
-        if self.layout.day_of:
-            reader = reader.option("basePath", root)
-        return reader.parquet(*paths).select(schema.names)
+        options = {"basePath": self.location} if self.layout.day_of else {}
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*(f"{self.location}/{folder}" for folder in folders)).select(schema.names)
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's column order, provided that they have exactly its columns and types."""
+        if not self.exists:
+            return rows
+        if differing := set(rows.dtypes) ^ {(field.name, field.dataType.simpleString()) for field in self.schema}:
+            raise SchemaMismatchError(f"the load does not match {self.location} in {sorted(differing)}")
+        return rows.select(self.schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, kept: dict[str, list[str]], load: Load | None) -> int:
+    def _write(self, rows: DataFrame, kind: str, replaced: set[str], load: Load | None) -> int:
         if self.has(load):
             return 0
-        with self._folder.next_version() as staging:
-            data = f"{staging}/kind={kind}"
-            written = self._write_files(rows, data)
-            published = f"{version_name(self._folder.number + 1)}/kind={kind}"
-            if self.layout.day_of:
-                added = {day: f"{published}/day={day}" for day in self._folder.labels(data, "day")}
-            else:
-                added = {_UNPARTITIONED: published} if written["rows"] else {}
-            serials = [serial for serial in (self.last_serial, written["serial"]) if serial is not None]
-            state = self._state | {
-                "schema": rows.schema.toNullable().jsonValue(),
-                "folders": kept | {key: [*kept.get(key, []), folder] for key, folder in added.items()},
-                "loads": self._state["loads"] | ({load.writer: load.number} if load else {}),
-                "last_serial": max(serials, default=None),
-            }
-            self._folder.write_json(f"{staging}/{_STATE_FILE}", state)
-        self._state = state
-        return written["rows"]
-
-    def _write_files(self, rows: DataFrame, folder: str) -> dict:
+        staging, base = self._folder.new_staging(), self._state
+        count, serial, folders = self._write_files(rows, staging, f"kind={kind}")
+        took_serials = _greatest(base.last_serial, serial) != base.last_serial
+        while True:
+            state, version = self._state, version_name(self._folder.number + 1)
+            same_kind_came_between = state.last_version_by_kind.get(kind) != base.last_version_by_kind.get(kind)
+            if same_kind_came_between or (took_serials and state.last_serial != base.last_serial):
+                raise ConcurrentWriteError(f"another job has written to {self.location}")
+            state = state._replace(
+                schema=state.schema if kind == "append" and self.exists else rows.schema.toNullable().jsonValue(),
+                folders=sorted(set(state.folders) - replaced) + [f"{version}/{folder}" for folder in folders],
+                loads=state.loads | dict([load] if load else []),
+                last_version_by_kind=state.last_version_by_kind | {kind: version},
+                last_serial=_greatest(state.last_serial, serial),
+            )
+            if self._publish(staging, state):
+                return count
+
+    def _write_files(self, rows: DataFrame, staging: str, folder: str) -> tuple[int, int | str | None, list[str]]:
+        """Write rows and return their number, their greatest serial and the folders that hold them."""
         partitioning = ["day"] if self.layout.day_of else []
         if partitioning:
             # Rebalancing gathers a day into few files, yet splits a day that is too large for one task.
@@ -214,22 +239,33 @@ class Table:
         written = Observation()
         serial = F.max(self.layout.serial or F.lit(None).cast("int"))
         rows = rows.observe(written, F.count("*").alias("rows"), serial.alias("serial"))
-        rows.write.partitionBy(partitioning).parquet(folder)
-        return written.get
+        rows.write.partitionBy(partitioning).parquet(f"{staging}/{folder}")
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the table's column order, provided that they have exactly its columns and types."""
-        if not self.exists:
-            return rows
-        expected = [(field.name, field.dataType.simpleString()) for field in self.schema]
-        if sorted(rows.dtypes) != sorted(expected):
-            differing = sorted(set(rows.dtypes) ^ set(expected))
-            raise SchemaMismatchError(f"the load does not match {self._folder.path} in {differing}")
-        return rows.select(self.schema.names)
+        days = [f"{folder}/day={label_of(path)}" for path in self._folder.find(f"{staging}/{folder}/day=*")]
+        count = written.get["rows"]
+        return count, written.get["serial"], days or ([folder] if count else [])
+
+    def _publish(self, staging: str, state: _State) -> bool:
+        """Publish a state. If another job was quicker, take over what it published instead."""
+        self._folder.write_json(f"{staging}/{_STATE_FILE}", state._asdict())
+        if self._folder.publish(staging):
+            self._state = state
+            return True
+        self._open()
+        return False
 
 
-def store(rows: DataFrame, location: str, layout: Layout = Layout()) -> DataFrame:
+def store(rows: DataFrame, location: str, layout: Layout = PLAIN_LAYOUT) -> DataFrame:
     """Make ``rows`` the whole content of a table and return it read back."""
     table = Table(rows.sparkSession, location, layout)
     table.replace(rows)
     return table.read()
+
+
+def beside(location: str, purpose: str) -> str:
+    """Where a table's companion is kept, such as its quarantine."""
+    return f"{location.rstrip('/')}_{purpose}"
+
+
+def _greatest(*serials: int | str | None) -> int | str | None:
+    return max((serial for serial in serials if serial is not None), default=None)

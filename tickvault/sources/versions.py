@@ -1,20 +1,20 @@
 """Output folders that change in one step.
 
 A job writes into a staging folder and renames it to ``version=<n>`` when it is complete. Readers look only at
-versions, so a job that stops midway changes nothing, and nothing is ever overwritten or deleted. Like Spark's
+versions, so a job that stops midway changes nothing, and no version is ever overwritten or deleted. Like Spark's
 streaming checkpoints, this needs a file system that renames atomically.
 """
 
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job published a version in the meantime. Nothing was changed; run the job again."""
+    """Another job published a conflicting version in the meantime. Nothing was changed; run the job again."""
 
 
 class VersionedFolder:
@@ -24,60 +24,59 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        versions = self._matching(f"{self.path}/version=*")
-        self.number = int(_label(versions[len(versions) - 1])) if versions else 0
+        versions = self._files.globStatus(self._hadoop_path(f"{self.path}/version=*"))
+        self.number = int(label_of(versions[-1].getPath().getName())) if versions else 0
 
     @property
     def current(self) -> str:
         return f"{self.path}/{version_name(self.number)}"
 
-    @contextmanager
-    def next_version(self) -> Iterator[str]:
-        """Yield a staging folder, which becomes the next version if the block ends without an error."""
-        staging = f"{self.path}/_staging/_{uuid.uuid4().hex}"
-        yield staging
+    def new_staging(self) -> str:
+        return f"{self.path}/_staging/_{uuid.uuid4().hex}"
+
+    def publish(self, staging: str) -> bool:
+        """Make a staging folder the next version, unless another job has published that first."""
         source = self._hadoop_path(staging)
         target = self._hadoop_path(f"{self.path}/{version_name(self.number + 1)}")
-        # Hadoop moves a folder *into* a target that appears at the last moment; its name keeps it hidden.
-        if (
-            self._files.exists(target)
-            or not self._files.rename(source, target)
-            or self._files.exists(self._hadoop_path(target, source.getName()))
-        ):
+        if self._files.exists(target):
+            return False
+        # Hadoop moves a folder *into* a target that appears at the last moment; its name keeps it hidden there.
+        if not self._files.rename(source, target) or self._files.exists(self._hadoop_path(target, source.getName())):
             raise ConcurrentWriteError(f"could not publish version {self.number + 1} of {self.path}")
         self.number += 1
+        return True
 
-    def labels(self, folder: str, name: str) -> list[str]:
-        """The values of the ``name=value`` folders directly inside ``folder``."""
-        return [_label(status) for status in self._matching(f"{folder}/{name}=*")]
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """Yield a staging folder, which becomes the next version if the block ends without an error."""
+        staging = self.new_staging()
+        yield staging
+        if not self.publish(staging):
+            raise ConcurrentWriteError(f"{self.path} has a newer version")
+
+    def find(self, pattern: str) -> list[str]:
+        """The absolute paths that match a glob, in order."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._hadoop_path(pattern)) or []]
 
     def read_json(self, file: str) -> dict:
-        stream = self._files.open(self._hadoop_path(file))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        with closing(self._files.open(self._hadoop_path(file))) as stream:
+            return json.loads(stream.readAllBytes())
 
     def write_json(self, file: str, content: dict) -> None:
-        stream = self._files.create(self._hadoop_path(file), False)
-        try:
+        with closing(self._files.create(self._hadoop_path(file))) as stream:
             stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-
-    def _matching(self, pattern: str):
-        return self._files.globStatus(self._hadoop_path(pattern)) or []
 
 
 def version_name(number: int) -> str:
     return f"version={number:010d}"
 
 
+def label_of(folder: str) -> str:
+    """The value in the name of a ``name=value`` folder."""
+    return folder.rpartition("=")[2]
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """A location as Spark reports it: with its scheme and from the root."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
-def _label(status) -> str:
-    return status.getPath().getName().partition("=")[2]

@@ -29,6 +29,18 @@ def quotes_between(table: Table, start: datetime, end: datetime) -> DataFrame:
     return quotes.where(quotes.ingestion_timestamp.between(instant(start), instant(end)))
 
 
+def all_and_newest_quotes(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """One state of a quote table: all of it, and a part that is sure to hold its last 24 hours.
+
+    For a stored table that part is two day folders; plain Parquet has to be searched whole.
+    """
+    table = Table(spark, location)
+    if table.exists:
+        return table.read(), table.read(table.days()[-2:])
+    quotes = spark.read.parquet(location)
+    return quotes, quotes
+
+
 def upsert_by_id(table: Table, quotes: DataFrame) -> None:
     """Replace the stored rows that have the same id and add the others, in one step."""
     table.merge(

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvault.execution import materialize, spread
 from tickvault.operators.alerts import crossings, fresh_readings
 from tickvault.operators.evaluations import SERIES, judge, resumption_points, transitions
+from tickvault.operators.joins import narrowed_to
 from tickvault.operators.messages import price_readings
 from tickvault.operators.ranking import last_per_group
 from tickvault.rules import CRASH_THRESHOLD
@@ -51,26 +52,33 @@ def track_alert_states(
     and each series in a batch is run again from its earliest new evaluation, in the state it had at that time.
     For evaluations that arrive in order, that is just the batch.
     """
-
-    def track(batch: DataFrame, load: Load) -> None:
-        spark = batch.sparkSession
-        changes = Table(spark, table, _BY_EVALUATION)
-        if changes.has(load):
-            return
-        history = Table(spark, beside(table, "history"), _BY_EVALUATION)
-        judged = materialize(judge(batch, rules).select(*SERIES, "eval_ts", "breach"))
-        history.append(judged, load)
-        first_day = min(history.days_of(judged), default=date.max)
-
-        changes.create(transitions(judged, rules).schema)
-        restarts = judged.groupBy(*SERIES).agg(F.min("eval_ts").alias("restart"))
-        is_redone = F.col("eval_ts") >= F.col("restart")
-        resumed = resumption_points(changes.read().join(restarts, SERIES).where(~is_redone))
-        replayed = history.read(history.days(first_day)).join(restarts, SERIES).where(is_redone).drop("restart")
-        redone = transitions(resumed.unionByName(replayed.distinct()), rules).join(restarts, SERIES).where(is_redone)
-
-        days = changes.days(first_day)
-        standing = changes.read(days).join(restarts, SERIES, "left").where(~is_redone.eqNullSafe(True))
-        changes.replace(standing.unionByName(redone).drop("restart"), days, load)
-
-    return for_each_batch(evaluations, progress, track, every)
+    return for_each_batch(evaluations, progress, lambda batch, load: _track(batch, rules, table, load), every)
+
+
+def _track(evaluations: DataFrame, rules: DataFrame, table: str, load: Load) -> None:
+    spark = evaluations.sparkSession
+    changes = Table(spark, table, _BY_EVALUATION)
+    if changes.has(load):
+        return
+    history = Table(spark, beside(table, "history"), _BY_EVALUATION)
+    judged = materialize(judge(evaluations, rules).select(*SERIES, "eval_ts", "breach"))
+    history.append(judged, load)
+    if not changes.exists:
+        changes.replace(transitions(judged, rules), load=load)
+        return
+
+    restarts = materialize(judged.groupBy(*SERIES).agg(F.min("eval_ts").alias("restart")))
+    first_day = min(history.days_of(judged), default=date.max)
+    recent = history.read(history.days(first_day)).where(F.col("eval_ts") >= restarts.agg(F.min("restart")).scalar())
+
+    def with_restart(rows: DataFrame) -> DataFrame:
+        return narrowed_to(rows, restarts, SERIES).join(restarts, SERIES)
+
+    is_redone = F.col("eval_ts") >= F.col("restart")
+    resumed = resumption_points(with_restart(changes.read()).where(~is_redone))
+    replayed = with_restart(recent).where(is_redone).drop("restart").distinct()
+    redone = transitions(materialize(resumed.unionByName(replayed)), rules).join(restarts, SERIES).where(is_redone)
+
+    days = changes.days(first_day)
+    standing = changes.read(days).join(restarts, SERIES, "left").where(~is_redone.eqNullSafe(True))
+    changes.replace(standing.unionByName(redone).drop("restart"), days, load)

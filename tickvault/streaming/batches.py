@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.sources.tables import Load
 
+DEFAULT_INTERVAL = "10 seconds"
+
 
 def for_each_batch(
     stream: DataFrame, progress: str, handle: Callable[[DataFrame, Load], object], every: str | None = None

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.execution import concurrently, materialize, spread
+from tickvault.operators.joins import narrowed_to
 from tickvault.operators.logs import LINE_KEY, label_lines
 from tickvault.operators.messages import PRICE_ELEMENT, decode_messages, explode_prices
 from tickvault.sources.tables import Layout, Load, Table, beside
@@ -29,7 +30,8 @@ def ship_logs(lines: DataFrame, table: str, progress: str, every: str | None = N
         new = label_lines(batch.distinct())
         if not store.is_empty:
             # A copy carries the same time as its original, so only the batch's own days can hold one.
-            new = new.join(store.read(store.days_of(new)).select(LINE_KEY), LINE_KEY, "anti")
+            new = materialize(new)
+            new = new.join(narrowed_to(store.read(store.days_of(new)), new, LINE_KEY), LINE_KEY, "anti")
         store.append(new, load)
 
     return for_each_batch(lines, progress, append_new_lines, every)
@@ -46,18 +48,20 @@ def _append_first_copies(messages: DataFrame, table: str, load: Load) -> None:
             "message_id", "status", "doc_id", "raw_data", F.when(~has_id, F.col("value")).alias("value")
         )
     )
-    firsts = decoded.where(has_id).groupBy("doc_id").agg(F.min("message_id").alias("message_id"))
+    firsts = materialize(decoded.where(has_id).groupBy("doc_id").agg(F.min("message_id").alias("message_id")))
     if not seen.is_empty:
         # Ids sort by arrival, so this bound lets Parquet skip nearly all of the older ones.
-        earliest = decoded.agg(F.min("doc_id")).scalar()
-        firsts = firsts.join(seen.read().select("doc_id").where(F.col("doc_id") >= earliest), "doc_id", "anti")
+        recent = seen.read().where(F.col("doc_id") >= firsts.agg(F.min("doc_id")).scalar())
+        firsts = materialize(firsts.join(narrowed_to(recent, firsts, ["doc_id"]), "doc_id", "anti"))
 
-    prices = explode_prices(decoded.join(firsts.select("message_id"), "message_id"), "doc_id", "message_id")
+    prices = explode_prices(decoded.join(firsts, "message_id", "semi"), "doc_id", "message_id").select(
+        "doc_id", "pos", "message_id", "asset_id", "current_price"
+    )
     reason = F.when(F.col("status") == "undecodable", "undecodable").otherwise("no_id")
     unidentified = decoded.where(~has_id).select("message_id", reason.alias("reason"), "value")
     concurrently(
         spark,
-        lambda: Table(spark, table).append(prices.select("doc_id", "pos", "message_id", "asset_id", "current_price"), load),
+        lambda: Table(spark, table).append(prices, load),
         lambda: Table(spark, beside(table, "quarantine")).append(unidentified, load),
     )
     # Written last: a batch that is replayed must not find its own ids.
