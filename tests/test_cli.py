@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support.tables import values
+from tests.support.tables import at, quote, values, write_data_set
 from tickvault import commands
 from tickvault.cli import main
 from tickvault.jobs.dashboard import read_panel
@@ -48,6 +48,23 @@ def test_options_reach_the_job(spark, sample_data, table):
     assert values(episodes, "firing_at") == values(episodes, "pending_at")
 
 
+def test_scheduled_evaluations_drive_the_alert_states(spark, tmp_path, table, progress):
+    data = write_data_set(tmp_path / "data", quotes=[quote("a", at(), id=1, change_percent_24h=-3)])
+    inputs = [f"{data}/quotes.parquet", f"{data}/health_samples.parquet"]
+
+    for minute in (9, 10, 10, 15):
+        main(["evaluate-rules", *inputs, f"{tmp_path}/evaluations", "--now", at(minutes=minute).isoformat()])
+    main(["track-alert-states", f"{tmp_path}/evaluations", table, progress, "--every", "once"])
+
+    assert read_rows(spark, f"{tmp_path}/evaluations").count() == 9
+    assert sorted(values(read_rows(spark, table), "alertname", "eval_ts", "state")) == [
+        ("IngestionLagging", at(minutes=9), "pending"),
+        ("IngestionLagging", at(minutes=15), "firing"),
+        ("IngestionStalled", at(minutes=10), "pending"),
+        ("IngestionStalled", at(minutes=15), "firing"),
+    ]
+
+
 def test_a_query_result_can_be_stored(spark, sample_data, table):
     main(["query", "dashboard.top_gainers", sample_data, "--table", table])
 

@@ -10,7 +10,7 @@ from tests.support.stops import Stopped, stopping
 from tests.support.tables import at, frame, quote, quote_frame, values
 from tickvault.jobs import bars, maintenance, retention
 from tickvault.sources.datasets import read_rows
-from tickvault.sources.tables import Load, Table, beside
+from tickvault.sources.tables import Load, RowCountError, Table, beside
 from tickvault.sources.warehouse import quote_table
 
 
@@ -111,7 +111,7 @@ def test_retention_removes_nothing_unless_the_counts_add_up(spark, table, tmp_pa
     quote_table(spark, table).append(quotes)
     quote_table(spark, archive).append(quotes.union(quotes))
 
-    with pytest.raises(maintenance.RowCountError):
+    with pytest.raises(RowCountError):
         retention.archive_before(Table(spark, table), archive, at(days=1))
 
     assert read_rows(spark, table).count() == 1

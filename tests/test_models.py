@@ -88,7 +88,7 @@ def test_segments_are_tight_repeatable_and_saved(quotes, model):
     assert within <= 0.6 * (scaled**2).to_numpy().sum()
     assert assets.equals(again)
 
-    saved = json.loads(max(Path(model).glob(f"version=*/{segments.MODEL_FILE}")).read_text())
+    saved = json.loads(max(Path(model).glob(f"folder_version=*/{segments.MODEL_FILE}")).read_text())
     assert np.allclose(saved["centres"], scaled.groupby(assets.segment).mean(), atol=1e-6)
     assert np.allclose([scale["mean"] for scale in saved["scaling"].values()], features.mean())
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import configure
-from tickvault.execution import measured
+from tickvault.execution import lookup
 from tickvault.operators.joins import attach
 from tickvault.plans import alerting, analytics, dashboard, ingestion, lake, operations, transport
 from tickvault.sources.tables import Layout, store
@@ -17,7 +17,7 @@ from tickvault.sources.tables import Layout, store
 def cramped(spark) -> SparkSession:
     """A session for which a few hundred kilobytes are as much as a few hundred megabytes on a cluster."""
     session = configure(spark.newSession())
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "2k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
     session.conf.set("spark.sql.shuffle.partitions", "40")
@@ -47,8 +47,9 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(cramped, capsys):
     rows = with_hot_key(cramped)
     counts = rows.groupBy("key").count()
 
-    def plan_with(lookup: DataFrame) -> str:
-        return final_plan(rows.join(measured(lookup), "key", "left").agg(F.max("id"), F.max("count")), capsys)
+    def plan_with(side: DataFrame) -> str:
+        joined = rows.join(lookup(side, max_bytes=100_000), "key", "left")
+        return final_plan(joined.agg(F.max("id"), F.max("count")), capsys)
 
     assert "BroadcastHashJoin" in plan_with(counts.where("count > 1"))
     assert "SortMergeJoin(skew=true)" in plan_with(counts)

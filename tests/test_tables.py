@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.stops import Stopped, stopping
 from tests.support.tables import at, quote, quote_frame, values
 from tickvault.sources.datasets import read_rows
-from tickvault.sources.tables import Load, SchemaMismatchError, Table
+from tickvault.sources.tables import Layout, Load, RowCountError, SchemaMismatchError, Table, store
 from tickvault.sources.versions import ConcurrentWriteError
 from tickvault.sources.warehouse import next_quote_id, quote_table, quotes_between, upsert_by_id
 from tickvault.streaming.batches import for_each_batch
@@ -51,7 +51,7 @@ def test_a_read_of_one_day_touches_only_its_files(spark, table, three_days):
     quotes = quote_table(spark, table)
     quotes.append(three_days)
     quotes.expose("exposed_quotes")
-    for file in Path(table).glob("version=*/*/day=2025-02-0[13]/*.parquet"):
+    for file in Path(table).glob("folder_version=*/*/day=2025-02-0[13]/*.parquet"):
         file.write_bytes(b"damaged on purpose")
 
     assert values(quotes_between(quotes, at(days=1), at(days=1, hours=5)), "id") == [2]
@@ -89,6 +89,21 @@ def test_a_write_that_stops_midway_changes_nothing(spark, table, three_days):
     assert not Table(spark, table).has(Load("a"))
 
 
+def test_a_rewrite_with_an_unexpected_count_changes_nothing(spark, table, three_days):
+    quote_table(spark, table).append(three_days)
+
+    with pytest.raises(RowCountError):
+        Table(spark, table).replace(three_days.limit(1), expected_rows=2)
+
+    assert ids(spark, table) == [1, 2, 3]
+
+
+def test_folder_names_do_not_leak_into_columns_and_undated_rows_are_kept(spark, table):
+    rows = spark.createDataFrame([(None, 7, "dip")], "time timestamp, version int, kind string")
+
+    assert values(store(rows, table, Layout(day_of="time"))) == [(None, 7, "dip")]
+
+
 @pytest.mark.parametrize("write", [Table.append, Table.replace])
 def test_of_two_overlapping_writes_of_one_kind_the_later_fails(spark, table, three_days, write):
     first, second = quote_table(spark, table), quote_table(spark, table)

@@ -9,7 +9,11 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_FIELD = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,15 +41,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame) -> DataFrame:
-    """Write a join's lookup side as a table, so that Spark plans the join with its true size.
+def lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize the smaller side of a join, and broadcast it if it turns out to be within ``max_bytes``.
 
-    Below the session's broadcast threshold the other side is then never shuffled. Above it the join is a
-    shuffle join, whose hot keys adaptive execution splits.
+    The other side is then never shuffled. Beyond that size the join is a shuffle join, whose hot keys adaptive
+    execution splits.
     """
-    folder = work_folder(rows.sparkSession, "lookup")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(rows.columns)
+    size = Observation()
+    rows = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")))
+    return F.broadcast(rows) if (size.get["bytes"] or 0) <= max_bytes else rows
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -57,6 +62,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def once(value: Column) -> Column:
+    """Compute ``value`` once per row. Catalyst would copy a plain column into every filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

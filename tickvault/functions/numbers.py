@@ -1,4 +1,4 @@
-"""Numbers as providers write them.
+"""Reading, converting and comparing numbers.
 
 The ``*_sql`` functions build SQL text. They are applied to every field of a quote, and one parsed expression
 per field is much quicker to build than hundreds of Column calls in every micro-batch.
@@ -23,6 +23,15 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{DECIMAL_TEXT}\z"), text.try_cast("double"))
 
 
+def percent_change(value: Column, base: Column) -> Column:
+    return 100 * (value.cast("double") / base - 1)
+
+
+def exact_mean(value: Column) -> Column:
+    """The mean of a decimal as a double. The sum is exact, so the result does not depend on row order."""
+    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+
+
 def to_decimal_sql(double: str, target: DecimalType) -> str:
     """A double rounded from its shortest decimal form, half away from zero; null if it does not fit."""
     plain, whole_digits = f"try_cast({double} AS {target.simpleString()})", target.precision - target.scale

@@ -24,3 +24,8 @@ def path_label(path: Column | str, name: str) -> Column:
 def selected(column: str, choice: Collection[str] | None) -> Column:
     """Exact membership in a selection: ``None`` selects everything, an empty selection nothing."""
     return F.lit(True) if choice is None else F.col(column).isin(list(choice))
+
+
+def text_array(values: Collection[str]) -> Column:
+    """A literal list of distinct texts that keeps its type when it is empty."""
+    return F.lit(list(dict.fromkeys(values))).cast("array<string>")

@@ -52,7 +52,7 @@ def periods_between(start: Column | str, end: Column | str, period: timedelta) -
 
 def parse_time(text: Column, separator: str) -> Column:
     """Read ``yyyy-MM-dd<separator>HH:mm:ss[.fraction]``; other text and impossible times give null."""
-    shape = rf"\A\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d(\.\d+)?\z"
+    shape = rf"\A(?!0000)\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d(\.\d+)?\z"
     return F.when(text.rlike(shape), text.try_cast("timestamp"))
 
 

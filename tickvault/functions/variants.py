@@ -7,10 +7,7 @@ the first value, and cannot tell a quoted number from a real one once it is aske
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def once(value: Column) -> Column:
-    """Compute ``value`` once per row. Catalyst would copy a plain column into every filter that uses it."""
-    return F.explode(F.array(value))
+from tickvault.execution import once
 
 
 def with_json(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:

@@ -1,28 +1,47 @@
-"""Replaying alert rules over history. Each job replaces its table and returns it; nothing is delivered."""
+"""Running the alert rules. Results go to tables; nothing is delivered.
+
+A replay covers all history, replaces its table and returns it.
+"""
 
 from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickvault import rules
+from tickvault.execution import materialize
+from tickvault.functions.times import as_utc
 from tickvault.operators import alerts
 from tickvault.operators.notifications import group_notices
-from tickvault.sources.tables import Layout, store
+from tickvault.operators.readings import rule_readings
+from tickvault.sources.tables import Layout, Load, Table, store
 
 _EPISODES = Layout(sort=("pending_at",))
 
 
+def evaluate_rules(
+    quotes: DataFrame, samples: DataFrame, table: str, now: datetime, assets: Collection[str] | None = None
+) -> int:
+    """Append the standard rules' readings at ``now``, unless that or a later second has been evaluated.
+
+    Run on a schedule, this feeds ``streaming.alerting.track_alert_states``.
+    """
+    evaluations = Table(quotes.sparkSession, table, Layout(day_of="eval_ts"))
+    load = Load("standard rules", int(as_utc(now).timestamp()))
+    return evaluations.append(rule_readings(quotes, samples, now, assets), load)
+
+
 def replay_price_crash(
     quotes: DataFrame,
     table: str,
     assets: Collection[str] | None = None,
-    threshold: float = rules.CRASH_THRESHOLD,
+    threshold: float = rules.PRICE_CRASH.threshold,
     hold: timedelta = rules.PRICE_CRASH.hold,
 ) -> DataFrame:
     """Record when an asset's 24-hour change was below the threshold."""
-    rule = rules.PRICE_CRASH._replace(hold=hold)
-    return store(alerts.price_crash(quotes, assets, threshold, rule), table, _EPISODES)
+    rule = rules.PRICE_CRASH._replace(threshold=threshold, hold=hold)
+    return store(alerts.price_crash(quotes, assets, rule), table, _EPISODES)
 
 
 def replay_ingestion_stalled(
@@ -55,3 +74,11 @@ def replay_job_absent(
 def record_notices(posts: DataFrame, table: str, routing: rules.Routing = rules.ROUTING) -> DataFrame:
     """Record the notices that posted alerts lead to."""
     return store(group_notices(posts, routing), table, Layout(sort=("notified_at",)))
+
+
+def replay_health_notices(samples: DataFrame, table: str) -> DataFrame:
+    """Record the notices that the two health rules would have caused up to the last sample."""
+    until = samples.agg(F.max("ts")).scalar()
+    down = alerts.as_posts(alerts.service_down(samples), rules.SERVICE_DOWN, until)
+    absent = alerts.as_posts(alerts.job_absent(samples), rules.JOB_ABSENT, until)
+    return record_notices(materialize(down.unionByName(absent)), table)

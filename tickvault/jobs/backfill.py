@@ -19,6 +19,7 @@ from tickvault.operators.backfill import (
 from tickvault.operators.responses import history_points, parse_histories
 from tickvault.schemas import AUTO_BACKFILL_SOURCE, MANUAL_BACKFILL_SOURCE
 from tickvault.sources.lake import append_documents, envelope_lake
+from tickvault.sources.tables import beside, store
 
 log = logging.getLogger(__name__)
 
@@ -44,15 +45,20 @@ def auto_backfill(
 def manual_backfill(histories: DataFrame, lake: str, days: int | str = 1, assets: str | None = None) -> DataFrame:
     """Append the last ``days`` before each history call, whatever is loaded already.
 
-    ``assets`` is a comma-separated list, or ``None`` for all. Returns the ``injected`` points and the
-    ``failed_responses`` per asset.
+    ``assets`` is a comma-separated list, or ``None`` for all. The ``injected`` points and ``failed_responses`` per
+    asset are kept in ``<lake>_backfill_report`` and returned.
     """
-    chosen = parse_histories(histories.where(selected("asset_id", assets.split(",") if assets else None)))
-    points = points_in_last_days(history_points(chosen, "requested_at"), F.col("requested_at"), _day_count(days))
+    chosen = histories.where(selected("asset_id", assets.split(",") if assets else None))
+    parsed = materialize(parse_histories(chosen).drop("body"))
+    points = points_in_last_days(history_points(parsed, "requested_at"), F.col("requested_at"), _day_count(days))
     _inject(points, lake, MANUAL_BACKFILL_SOURCE)
-    failures = chosen.groupBy("asset_id").agg(F.count("problem").alias("failed_responses"))
-    injected = points.groupBy("asset_id").agg(F.count("*").alias("injected"))
-    return injected.join(failures, "asset_id", "right").fillna({"injected": 0})
+    report = (
+        points.select("asset_id", "ts")
+        .unionByName(parsed.select("asset_id", "problem"), allowMissingColumns=True)
+        .groupBy("asset_id")
+        .agg(F.count("ts").alias("injected"), F.count("problem").alias("failed_responses"))
+    )
+    return store(report, beside(lake, "backfill_report"))
 
 
 def repair_gaps(quotes: DataFrame, histories: DataFrame, lake: str) -> DataFrame:

@@ -21,10 +21,6 @@ from tickvault.sources.warehouse import QUOTE_LAYOUT, next_quote_id, quote_table
 log = logging.getLogger(__name__)
 
 
-class RowCountError(RuntimeError):
-    """A job's outputs do not add up to its input."""
-
-
 class RebuildReport(NamedTuple):
     accepted: int
     rejected: int
@@ -33,19 +29,19 @@ class RebuildReport(NamedTuple):
 def rebuild_quotes(documents: DataFrame, table: str) -> RebuildReport:
     """Replace the quote table by all that the lake holds.
 
-    Elements that cannot be stored go to ``<table>_lake_quarantine`` with the field and reason.
+    Elements that cannot be stored go to ``<table>_lake_quarantine`` with the field and reason. The table is replaced
+    only if accepted and rejected elements add up to those in the lake.
     """
     spark = documents.sparkSession
     quotes = quote_table(spark, table, schemas.TRACED_QUOTES)
     quarantine = Table(spark, beside(table, "lake_quarantine"))
-    accepted, refused, elements = concurrently(
+    numbered, refused, elements = concurrently(
         spark,
-        lambda: quotes.replace(quotes.conform(repairs.numbered_lake_quotes(documents))),
+        lambda: repairs.numbered_lake_quotes(documents),
         lambda: quarantine.replace(rejected(quotes_from_lake(documents), "doc_id")),
         lambda: documents.agg(F.sum(element_count())).first()[0] or 0,
     )
-    if accepted + refused != elements:
-        raise RowCountError(f"read {elements} elements, but accepted {accepted} and rejected {refused}")
+    accepted = quotes.replace(quotes.conform(numbered), expected_rows=elements - refused)
     log.info("rebuilt %s: %d accepted, %d rejected", table, accepted, refused)
     return RebuildReport(accepted, refused)
 
@@ -57,7 +53,7 @@ def merge_lake(documents: DataFrame, table: str) -> DataFrame:
     """
     quotes = quote_table(documents.sparkSession, table)
     covered = quotes.days_of(documents.select(F.col("fetched_at").alias("ingestion_timestamp")))
-    changes = materialize(repairs.lake_corrections(quotes.read(covered), documents, next_quote_id(quotes)))
+    changes = repairs.lake_corrections(quotes.read(covered), documents, next_quote_id(quotes))
     upsert_by_id(quotes, changes)
     return changes.select("id", "action")
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tickvault.execution import concurrently
 from tickvault.functions.times import DAY, as_utc, instant
-from tickvault.jobs.maintenance import RowCountError
-from tickvault.sources.tables import Table
+from tickvault.sources.tables import RowCountError, Table
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +55,7 @@ def archive_before(live: Table, location: str, cutoff: datetime) -> RetentionRep
         raise RowCountError(f"the archive at {location} does not account for the expired rows: {report}")
 
     if report.archived:
-        live.replace(examined.where(~expired), days)
+        live.replace(examined.where(~expired), days, expected_rows=report.kept)
     log.info("archived to %s: %s", location, report)
     return report
 

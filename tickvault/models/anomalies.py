@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.execution import measured
+from tickvault.execution import lookup
 from tickvault.operators.quotes import TIME, of_assets
 from tickvault.sources.tables import store
 
@@ -27,7 +27,7 @@ _NOISE_VARIANCE = 0.02**2
 def learn_profiles(quotes: DataFrame, model: str) -> DataFrame:
     """Learn and store each asset's profile. A second fit leaves out the quotes that distorted the first."""
     observed = _with_features(quotes)
-    usual = _with_score(observed, measured(_fit(observed))).where(F.col("score") <= _TRIM_DISTANCE)
+    usual = _with_score(observed, _fit(observed)).where(F.col("score") <= _TRIM_DISTANCE)
     return store(_fit(usual), model)
 
 
@@ -53,7 +53,7 @@ def _fit(observed: DataFrame) -> DataFrame:
 
 
 def _with_score(observed: DataFrame, profiles: DataFrame) -> DataFrame:
-    return observed.join(profiles, "asset_id", "left").withColumn("score", _mahalanobis_distance())
+    return observed.join(lookup(profiles), "asset_id", "left").withColumn("score", _mahalanobis_distance())
 
 
 def _mahalanobis_distance() -> Column:

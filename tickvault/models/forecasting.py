@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.execution import materialize
-from tickvault.operators.panels import high_water_mark
-from tickvault.operators.quotes import LOAD_ORDER, TIME, of_assets
+from tickvault.operators.quotes import LOAD_ORDER, TIME, high_water_mark, of_assets
 from tickvault.operators.ranking import last_non_null
 from tickvault.sources.versions import VersionedFolder
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.execution import concurrently, materialize
-from tickvault.operators.market import exact_mean
+from tickvault.functions.numbers import exact_mean
 from tickvault.operators.quotes import of_assets
 from tickvault.sources.versions import VersionedFolder
 

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from tickvault import rules
 from tickvault.execution import materialize
-from tickvault.functions.text import selected
+from tickvault.functions.text import selected, text_array
 from tickvault.functions.times import HOUR, ceil_time, floor_time, instant, whole_steps
 from tickvault.operators.gaps import activity_spans, pauses
-from tickvault.operators.panels import high_water_mark
-from tickvault.operators.quotes import LOAD_ORDER, TIME, of_assets
+from tickvault.operators.quotes import LOAD_ORDER, TIME, high_water_mark, of_assets
 from tickvault.operators.ranking import last_per_group, top_per_group
 from tickvault.operators.series import Series, mark_runs, running
 from tickvault.rules import Rule
@@ -51,18 +50,13 @@ def episodes(onsets: DataFrame, keys: Sequence[str], time: str, hold: Column, *m
     )
 
 
-def price_crash(
-    quotes: DataFrame,
-    assets: Collection[str] | None = None,
-    threshold: float = rules.CRASH_THRESHOLD,
-    rule: Rule = rules.PRICE_CRASH,
-) -> DataFrame:
-    """Episodes in which an asset's newest 24-hour change, however old, was strictly below ``threshold``."""
+def price_crash(quotes: DataFrame, assets: Collection[str] | None = None, rule: Rule = rules.PRICE_CRASH) -> DataFrame:
+    """Episodes in which an asset's newest 24-hour change, however old, was strictly below the rule's threshold."""
     change, until = F.col("change_percent_24h"), high_water_mark(quotes)
     chosen = of_assets(quotes).where(selected("asset_id", assets))
     first_seen = chosen.select("asset_id", ceil_time(TIME, rule.every).alias("at"), *LOAD_ORDER, change)
     readings = last_per_group(first_seen.where(F.col("at") <= until), ["asset_id", "at"], LOAD_ORDER).select(
-        "asset_id", "at", change, (change < threshold).eqNullSafe(True).alias("breach")
+        "asset_id", "at", change, (change < rule.threshold).eqNullSafe(True).alias("breach")
     )
     runs = (
         with_onset(materialize(readings), ["asset_id"], "at")
@@ -84,7 +78,7 @@ def fresh_readings(readings: DataFrame, arrival: Sequence[str]) -> DataFrame:
     return compared.where(arrived == F.col("earliest")).drop("earliest")
 
 
-def crossings(readings: DataFrame, threshold: float = rules.CRASH_THRESHOLD) -> DataFrame:
+def crossings(readings: DataFrame, threshold: float = rules.PRICE_CRASH.threshold) -> DataFrame:
     """The readings at which an asset's change crosses ``threshold``, as the ``event`` breach or recovered."""
     breach = (F.col("change_percent_24h") < threshold).eqNullSafe(True)
     state = F.struct("fetched_at", breach.alias("breach"))
@@ -129,7 +123,7 @@ def job_absent(
     step = F.lit(rule.every)
     present = samples.select("job", ceil_time("ts", rule.every).alias("at")).distinct()
     span = samples.agg(ceil_time(F.min("ts"), rule.every).alias("first"), F.max("ts").alias("last"))
-    always_expected = span.select(F.explode(F.lit(list(expected)).cast("array<string>")))
+    always_expected = span.select(F.explode(text_array(expected)))
 
     # A job counts as present just before the first evaluation, so that a late start is an absence too.
     jobs = samples.select("job").union(always_expected).distinct()
@@ -146,6 +140,18 @@ def job_absent(
     return _held(runs, rule, span.select("last").scalar(), ["job"])
 
 
+def as_posts(found: DataFrame, rule: Rule, until: Column) -> DataFrame:
+    """The episodes that fired, as posts for the notification router. One that is unresolved lasts ``until``."""
+    labels = (F.col(name) if name in found.columns else F.lit(None).cast("string").alias(name) for name in TARGET)
+    return found.where(F.col("firing_at").isNotNull()).select(
+        F.unix_micros("firing_at").alias("post_id"),
+        F.lit(rule.name).alias("alertname"),
+        *labels,
+        F.col("firing_at").alias("received_at"),
+        F.coalesce("resolved_at", until).alias("ends_at"),
+    )
+
+
 def availability(samples: DataFrame) -> DataFrame:
     """Per target and hour: the share of samples that were up, and the outages that began."""
     return (

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.text import stand_in_name, stand_in_symbol
+from tickvault.functions.text import stand_in_name, stand_in_symbol, text_array
 from tickvault.functions.times import DAY, MINUTE, SECOND, instant, periods_between
 from tickvault.operators.gaps import find_gaps
 from tickvault.operators.joins import inside_gaps
@@ -33,8 +33,7 @@ def table_gap(
 
 def gap_plan(quotes: DataFrame, now: datetime, assets: Sequence[str] = DEFAULT_ASSETS) -> DataFrame:
     """The history calls that would close the table's gap: one row per asset, or none without a gap."""
-    asset = F.explode(F.array_distinct(F.lit(list(assets)).cast("array<string>")))
-    return table_gap(quotes, now).select(asset.alias("asset_id"), "*")
+    return table_gap(quotes, now).select(F.explode(text_array(assets)).alias("asset_id"), "*")
 
 
 def asset_gaps(quotes: DataFrame, limit: timedelta = GAP_LIMIT, max_days: int = MAX_DAYS) -> DataFrame:

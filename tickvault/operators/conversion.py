@@ -11,8 +11,9 @@ from decimal import Context, Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.execution import once
 from tickvault.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, to_decimal_sql
-from tickvault.functions.variants import int_sql, is_number_sql, once
+from tickvault.functions.variants import int_sql, is_number_sql
 from tickvault.schemas import (
     DECIMAL_FIELDS,
     JSON_QUOTE,

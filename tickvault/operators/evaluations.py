@@ -7,6 +7,7 @@ run, and ``firing`` once the run has lasted the rule's hold time. Skipped steps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.execution import lookup
 from tickvault.functions.times import SECOND, micros
 from tickvault.operators.alerts import episodes, with_onset
 from tickvault.operators.ranking import top_per_group
@@ -33,7 +34,7 @@ def judge(evaluations: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         evaluations.groupBy(*SERIES, "eval_ts")
         .agg(F.max("value").alias("value"), F.bool_or(F.col("error").isNotNull()).alias("failed"))
-        .join(rules, "alertname")
+        .join(lookup(rules), "alertname")
         .select(
             *SERIES,
             "eval_ts",
@@ -102,7 +103,7 @@ def resumption_points(past_transitions: DataFrame) -> DataFrame:
 
 
 def _onsets_with_hold(judged: DataFrame, rules: DataFrame) -> DataFrame:
-    holds = rules.select("alertname", (F.col("hold_seconds") * F.lit(SECOND)).alias("hold"))
+    holds = lookup(rules.select("alertname", (F.col("hold_seconds") * F.lit(SECOND)).alias("hold")))
     return with_onset(judged.select(*SERIES, "eval_ts", "breach"), SERIES, "eval_ts").join(holds, "alertname")
 
 

@@ -5,11 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.numbers import parse_number
+from tickvault.functions.numbers import parse_number, percent_change
 from tickvault.functions.times import HOUR, MINUTE, floor_time, parse_time
 from tickvault.operators.joins import attach
 from tickvault.operators.quotes import TIME, of_assets, per_instant
-from tickvault.operators.trends import percent_change
 
 POLL_INTERVAL = 3 * MINUTE
 

@@ -6,14 +6,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.execution import measured
+from tickvault.execution import lookup
+from tickvault.functions.numbers import percent_change
 from tickvault.functions.times import DAY, HOUR, floor_time, micros
 from tickvault.operators.joins import attach
 from tickvault.operators.quotes import LOAD_ORDER, TIME, of_assets, per_instant
-from tickvault.operators.trends import percent_change
-
-_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
-_ALL_BEFORE = (Window.unboundedPreceding, -1)
+from tickvault.operators.series import ALL_BEFORE, UP_TO_HERE
 
 # Medians are searched for in price bands about one percent wide.
 _BANDS_PER_DOUBLING = 64
@@ -65,8 +63,8 @@ def rolling_metrics(quotes: DataFrame, length: timedelta = DAY, slice_length: ti
     # A slice's summary acts as an echo that every frame of the slice includes.
     summaries = _slice_summaries(events, length, slice_length)
     in_slice = Window.partitionBy("asset_id", "slice")
-    forwards = in_slice.orderBy(F.asc_nulls_first("at"), F.desc("is_echo")).rowsBetween(*_UP_TO_HERE)
-    backwards = in_slice.orderBy(F.desc_nulls_first("at"), F.desc("is_echo")).rowsBetween(*_UP_TO_HERE)
+    forwards = in_slice.orderBy(F.asc_nulls_first("at"), F.desc("is_echo")).rowsBetween(*UP_TO_HERE)
+    backwards = in_slice.orderBy(F.desc_nulls_first("at"), F.desc("is_echo")).rowsBetween(*UP_TO_HERE)
     metrics = (
         events.unionByName(summaries, allowMissingColumns=True)
         .select(
@@ -89,9 +87,9 @@ def sudden_drops(quotes: DataFrame, percent: int | Decimal = 10, within: timedel
     """The instants at which a price is strictly more than ``percent`` below its peak of the time ``within``."""
     events = _with_echoes(per_instant(of_assets(quotes, "price_usd"), "price_usd"), within, within)
     in_slice = Window.partitionBy("asset_id", "slice")
-    earlier_in_slice = F.max(_own("price_usd")).over(in_slice.orderBy("at").rowsBetween(*_ALL_BEFORE))
+    earlier_in_slice = F.max(_own("price_usd")).over(in_slice.orderBy("at").rowsBetween(*ALL_BEFORE))
     rest_of_previous = F.max(_echoed("price_usd")).over(
-        in_slice.orderBy(F.desc("at"), F.desc("is_echo")).rowsBetween(*_UP_TO_HERE)
+        in_slice.orderBy(F.desc("at"), F.desc("is_echo")).rowsBetween(*UP_TO_HERE)
     )
     price, peak = F.col("price_usd"), F.col("peak_price")
     return (
@@ -144,7 +142,7 @@ def price_anomalies(quotes: DataFrame, tolerance: Decimal = Decimal("0.25")) ->
         of_assets(quotes)
         .where(price != 0)
         .select("id", "asset_id", F.to_date(TIME).alias("day"), price)
-        .join(measured(daily_medians(quotes)), ["asset_id", "day"], "left")
+        .join(lookup(daily_medians(quotes)), ["asset_id", "day"], "left")
         .select("id", "asset_id", price, median, kind.alias("kind"))
         .where(F.col("kind").isNotNull())
     )
@@ -175,7 +173,7 @@ def _slice_summaries(events: DataFrame, length: timedelta, slice_length: timedel
             {
                 "high": F.max("own_high").over(between),
                 "low": F.min("own_low").over(between),
-                "last": F.last("last", ignorenulls=True).over(by_time.rowsBetween(*_ALL_BEFORE)),
+                "last": F.last("last", ignorenulls=True).over(by_time.rowsBetween(*ALL_BEFORE)),
                 "is_echo": F.lit(True),
             }
         )

@@ -9,10 +9,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.execution import materialize
+from tickvault.execution import materialize, once
 from tickvault.functions.text import path_label
 from tickvault.functions.times import HOUR
-from tickvault.functions.variants import once
 from tickvault.operators.gaps import find_gaps
 from tickvault.operators.joins import inside_gaps
 from tickvault.operators.quotes import TIME
@@ -25,7 +24,7 @@ TROUBLE_PATTERN = "(?i)timeout|error"
 _HEAD = r"\A\[\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4}\] \{[^}]*\} [A-Z]+ - "
 _TIME_LENGTH = len("yyyy-MM-ddTHH:mm:ss.SSS+hhmm")
 _ATTEMPT_PATH = r"\Adag_id=([^/]+)/run_id=([^/]+)/task_id=([^/]+)/attempt=(\d{1,9})\.log\z"
-_LINES_PER_SLICE = 100_000
+_LINES_PER_SLICE = 10_000
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

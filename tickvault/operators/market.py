@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvault.functions.numbers import exact_mean
 from tickvault.operators.joins import attach
 from tickvault.operators.quotes import TIME, of_assets, per_day, per_instant
 from tickvault.operators.ranking import top_per_group
@@ -143,11 +144,6 @@ def cube(quotes: DataFrame) -> DataFrame:
     )
 
 
-def exact_mean(value: Column) -> Column:
-    """The mean of a decimal as a double. The sum is exact, so the result does not depend on row order."""
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
-
-
 def _sketch(column: str) -> Column:
     # The sketch would ignore empty text, so it is given hashes.
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.times import HOUR, MINUTE, floor_time, format_time, micros_between, parse_time
 from tickvault.functions.variants import double_sql, int_sql, with_json
+from tickvault.operators.series import Series, running
 
 # The part of an element that price monitoring reads.
 PRICE_ELEMENT = "struct<id string, symbol string, current_price variant, price_change_percentage_24h variant>"
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+_OFFSET_SLICE_BITS = 16
 
 
 def with_message(documents: DataFrame) -> DataFrame:
@@ -102,6 +104,25 @@ def ingestion_latency(messages: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
+def offset_audit(messages: DataFrame) -> DataFrame:
+    """Per partition: its range of offsets, and the gaps in that range with the offsets they lack."""
+    offset = F.col("topic_offset")
+    in_partition = Series(["topic_partition"], ["topic_offset"], F.shiftright(offset, _OFFSET_SLICE_BITS))
+    offsets = messages.select("topic_partition", offset).distinct()
+    skipped = F.coalesce(offset - F.col("previous") - 1, F.lit(0))
+    return (
+        running(offsets, in_partition, "previous", F.max, offset, exclusive=True)
+        .groupBy("topic_partition")
+        .agg(
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.count_if(skipped > 0).alias("gaps"),
+            F.sum(skipped).alias("missing"),
+            F.max(skipped).alias("largest_gap"),
+        )
+    )
+
+
 def topic_throughput(
     messages: DataFrame, length: timedelta = 10 * MINUTE, slide: timedelta = MINUTE
 ) -> DataFrame:

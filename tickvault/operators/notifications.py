@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.execution import materialize
+from tickvault.execution import lookup, materialize
 from tickvault.functions.times import micros, whole_steps
 from tickvault.operators.joins import attach
 from tickvault.operators.series import Series, running
@@ -22,7 +22,7 @@ def annotate(posts: DataFrame, rules: DataFrame) -> DataFrame:
     that itself looks like a placeholder is inserted as it is.
     """
     cut_rules = rules.select("alertname", "severity", *(_pieces(name).alias(name) for name in _TEMPLATES))
-    return posts.join(cut_rules, "alertname", "left").withColumns({name: _filled(name) for name in _TEMPLATES})
+    return posts.join(lookup(cut_rules), "alertname", "left").withColumns({name: _filled(name) for name in _TEMPLATES})
 
 
 def group_notices(posts: DataFrame, routing: Routing = ROUTING) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.text import selected
 from tickvault.functions.times import HOUR, instant
-from tickvault.operators.quotes import LOAD_ORDER, TIME, of_assets
+from tickvault.operators.quotes import LOAD_ORDER, TIME, high_water_mark, of_assets
 from tickvault.operators.ranking import last_non_null, last_per_group, top, with_position
-from tickvault.rules import CRASH_THRESHOLD, STALL_LOOKBACK
+from tickvault.rules import PRICE_CRASH, STALL_LOOKBACK
 
 HISTORY_RANGE = 3 * HOUR
 HEADLINE_METRICS = ("price_usd", "market_cap_usd", "change_percent_24h", "total_supply", "rank")
@@ -33,11 +33,6 @@ OVERVIEW_COLUMNS = (
 )
 
 
-def high_water_mark(quotes: DataFrame) -> Column:
-    """The table's newest timestamp, as a subquery that Spark pushes into the scans that compare with it."""
-    return quotes.agg(F.max(TIME)).scalar()
-
-
 def latest_snapshot(quotes: DataFrame) -> DataFrame:
     """The rows of the newest poll. An asset that it missed is absent, however many older quotes it has."""
     return quotes.where(F.col(TIME) == high_water_mark(quotes))
@@ -113,7 +108,7 @@ def distinct_symbols(quotes: DataFrame) -> DataFrame:
 
 
 def latest_quote(
-    quotes: DataFrame, assets: Collection[str] | None = None, threshold: float = CRASH_THRESHOLD
+    quotes: DataFrame, assets: Collection[str] | None = None, threshold: float = PRICE_CRASH.threshold
 ) -> DataFrame:
     """Each asset's newest quote, however old, and whether its change is below the crash threshold."""
     columns = ("asset_id", "id", "symbol", "price_usd", "change_percent_24h", TIME)

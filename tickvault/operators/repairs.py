@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.execution import materialize, measured
+from tickvault.execution import lookup, materialize
 from tickvault.functions.text import stand_in_symbol
 from tickvault.operators.conversion import accepted, quotes_from_lake, rejected_positions
 from tickvault.operators.quotes import LOAD_ORDER, TIME, of_assets
@@ -30,7 +30,7 @@ def split_copies(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where(F.col("first_id") < F.col("kept_id"))
         .drop("first_id")
     )
-    marked = quotes.join(measured(repeated), _INSTANT, "left")
+    marked = quotes.join(lookup(repeated), _INSTANT, "left")
     kept = marked.where(F.col("kept_id").isNull() | (F.col("id") == F.col("kept_id")))
     removed = marked.where(F.col("id") != F.col("kept_id"))
     return (
@@ -47,7 +47,7 @@ def backfill_identities(quotes: DataFrame) -> DataFrame:
     return (
         quotes.where((F.col("market_cap_usd") == 0) & (F.col("volume_24h_usd") == 0))
         .where(F.col("symbol") == stand_in_symbol("asset_id"))
-        .join(measured(newest), "asset_id", "left")
+        .join(lookup(newest), "asset_id", "left")
         .withColumns(
             {
                 "old_symbol": F.col("symbol"),
@@ -68,11 +68,9 @@ def identity_history(quotes: DataFrame) -> DataFrame:
     """
     day = ["asset_id", "day"]
     identified = _identified(quotes).withColumn("day", F.to_date(TIME))
-    per_identity = materialize(
-        identified.groupBy(*day, "identity")
-        .agg(F.min(TIME).alias(TIME), F.min("id").alias("id"), F.count("*").alias("quotes"))
-    )
-    mixed_days = measured(per_identity.groupBy(*day).count().where(F.col("count") > 1).select(*day))
+    first_and_count = F.min(TIME).alias(TIME), F.min("id").alias("id"), F.count("*").alias("quotes")
+    per_identity = materialize(identified.groupBy(*day, "identity").agg(*first_and_count))
+    mixed_days = lookup(per_identity.groupBy(*day).count().where(F.col("count") > 1).select(*day))
     steps = per_identity.join(mixed_days, day, "anti").unionByName(
         identified.join(mixed_days, day, "semi").withColumn("quotes", F.lit(1))
     )
@@ -110,10 +108,10 @@ def numbered_lake_quotes(documents: DataFrame) -> DataFrame:
         .select("doc_id", F.array_size("raw_data").alias("size"), rejected_positions().alias("rejected"))
         .select("doc_id", "rejected", (F.col("size") - F.array_size("rejected")).alias("accepted"))
     )
-    offsets = running_total(headers, "last_id", "accepted", ["doc_id"]).select(
+    offsets = running_total(materialize(headers), "last_id", "accepted", ["doc_id"]).select(
         "doc_id", "rejected", (F.col("last_id") - F.col("accepted") + 1).alias("first_id")
     )
-    quotes = accepted(quotes_from_lake(documents.join(offsets, "doc_id"), keep=["first_id", "rejected"]))
+    quotes = accepted(quotes_from_lake(documents.join(lookup(offsets), "doc_id"), keep=["first_id", "rejected"]))
     skipped = F.array_size(F.filter("rejected", lambda position: position < F.col("pos")))
     return quotes.withColumn("id", F.col("first_id") + F.col("pos") - skipped).drop("first_id", "rejected")
 
@@ -132,11 +130,11 @@ def lake_corrections(quotes: DataFrame, documents: DataFrame, first_new_id: int)
         .where(values != F.col("restored"))
         .select(*(column for column in quotes.columns if column not in QUOTE_VALUES), "restored.*")
     )
-    lost = winners.join(quotes.select(*_INSTANT).distinct().hint("merge"), _INSTANT, "anti")
-    inserted = number_rows(lost, "id", start=first_new_id)
-    return updated.withColumn("action", F.lit("updated")).unionByName(
-        inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True
+    lost = winners.join(quotes.select(*_INSTANT).distinct(), _INSTANT, "anti")
+    changes = lost.withColumn("action", F.lit("inserted")).unionByName(
+        updated.withColumn("action", F.lit("updated")), allowMissingColumns=True
     )
+    return number_rows(changes, "new_id", start=first_new_id).withColumn("id", F.coalesce("id", "new_id"))
 
 
 def _identified(quotes: DataFrame) -> DataFrame:

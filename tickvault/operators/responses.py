@@ -4,14 +4,21 @@ The ``parse_*`` functions keep every response and add ``payload`` and ``problem`
 for any status but 200, ``malformed`` if the body is not complete JSON of the expected kind, and else null.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.times import format_time
-from tickvault.functions.variants import double_sql, int_sql, json_type, once, with_json
+from tickvault.execution import once
+from tickvault.functions.times import HOUR, floor_time, format_time
+from tickvault.functions.variants import double_sql, int_sql, json_type, with_json
 from tickvault.operators.ranking import top_per_group
 from tickvault.schemas import DECIMAL_FIELDS, JSON_QUOTE, LIVE_SOURCE, QUOTE_FIELDS, RANK_FIELD, TEXT_FIELDS
 
+# HTTP status codes.
+_OK = 200
+_RATE_LIMITED = 429
+
 # The first and last millisecond of the years 1 to 9999.
 _EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -128,7 +135,32 @@ def largest_per_poll(responses: DataFrame, count: int = 100, page: int = 1) -> D
     )
 
 
+def call_health(listings: DataFrame, histories: DataFrame, flat_feed: DataFrame) -> DataFrame:
+    """Per kind of call and hour: the calls, and how many timed out, hit the rate limit, failed or were malformed."""
+    outcomes = {
+        "listing": parse_listings(listings, element="boolean"),
+        "history": parse_histories(histories).withColumnRenamed("requested_at", "fetched_at"),
+        "flat": parse_flat_feed(flat_feed),
+    }
+    calls = (
+        parsed.select(F.lit(kind).alias("kind"), "fetched_at", "status_code", "problem")
+        for kind, parsed in outcomes.items()
+    )
+    status = F.col("status_code")
+    return (
+        reduce(DataFrame.union, calls)
+        .groupBy("kind", floor_time("fetched_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(status.isNull()).alias("timed_out"),
+            F.count_if(status == _RATE_LIMITED).alias("rate_limited"),
+            F.count_if(~status.isin(_OK, _RATE_LIMITED)).alias("failed"),
+            F.count_if(F.col("problem") == "malformed").alias("malformed"),
+        )
+    )
+
+
 def _parse(responses: DataFrame, shape: str, required: Column) -> DataFrame:
-    succeeded = F.col("status_code").eqNullSafe(200)
+    succeeded = F.col("status_code").eqNullSafe(_OK)
     problem = F.when(~succeeded, "failed").when(required.isNull(), "malformed")
     return with_json(responses, "payload", F.when(succeeded, F.col("body")), shape).withColumn("problem", problem)

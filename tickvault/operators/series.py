@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tickvault.execution import materialize
 from tickvault.functions.times import HOUR, floor_time
 
-_ALL_BEFORE = (Window.unboundedPreceding, -1)
-_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+# Row frames.
+ALL_BEFORE = (Window.unboundedPreceding, -1)
+UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
 
 class Series(NamedTuple):
@@ -54,7 +55,7 @@ def running(
     """
     direction = F.desc if backwards else F.asc
     rows = rows.withColumns({"_slice": series.slice, name: value})
-    earlier_slices = Window.partitionBy(*series.keys).orderBy(direction("_slice")).rowsBetween(*_ALL_BEFORE)
+    earlier_slices = Window.partitionBy(*series.keys).orderBy(direction("_slice")).rowsBetween(*ALL_BEFORE)
     brought_forward = (
         rows.groupBy(*series.keys, "_slice")
         .agg(aggregate(name).alias(name))
@@ -63,7 +64,7 @@ def running(
     within_slice = (
         Window.partitionBy(*series.keys, "_slice")
         .orderBy("_is_row", *map(direction, series.order))
-        .rowsBetween(*(_ALL_BEFORE if exclusive else _UP_TO_HERE))
+        .rowsBetween(*(ALL_BEFORE if exclusive else UP_TO_HERE))
     )
     return (
         rows.withColumn("_is_row", F.lit(True))
@@ -85,7 +86,7 @@ def mark_runs(
     """
     group, time = [*series.keys, "_slice"], series.order[0]
     inside = Window.partitionBy(*group).orderBy(*series.order)
-    so_far = inside.rowsBetween(*_UP_TO_HERE)
+    so_far = inside.rowsBetween(*UP_TO_HERE)
     local = (
         rows.withColumn("_slice", series.slice)
         # Spark would add this filter to only one side of the join below, and then shuffle the rows twice.
@@ -96,7 +97,7 @@ def mark_runs(
 
     # Whether a slice's first row begins a run depends on the last row of the slice before it.
     across = Window.partitionBy(*series.keys).orderBy("_slice")
-    before = across.rowsBetween(*_ALL_BEFORE)
+    before = across.rowsBetween(*ALL_BEFORE)
     opened = F.when(begins(F.lag("last").over(across), F.col("first")), F.col("first_at"))
     inherited = (
         local.groupBy(*group)

@@ -1,17 +1,14 @@
 """Each asset's course from day to day. All windows here run over one row per asset and day."""
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvault.functions.numbers import percent_change
 from tickvault.operators.quotes import daily_closes, of_assets, per_day
 from tickvault.schemas import PRICE
 
 
-def percent_change(value: Column, base: Column) -> Column:
-    return 100 * (value.cast("double") / base - 1)
-
-
 def price_volume_trend(quotes: DataFrame, trailing_days: int = 7, spike_factor: int = 2) -> DataFrame:
     """Each day's closing price and volume, their change, and whether the volume far exceeds its trailing mean.
 

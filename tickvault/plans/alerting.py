@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickvault.execution import work_folder
 from tickvault.jobs import alerts
 from tickvault.operators import evaluations, notifications
-from tickvault.plans.clock import RESUMED_AT
+from tickvault.plans.clock import LAST_CHECK, RESUMED_AT
 from tickvault.sources.datasets import read_rows, read_table, stream_table
 from tickvault.streaming import alerting
 
@@ -37,6 +37,19 @@ def group_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.record_notices(read_table(spark, data_dir, "alert_posts"), work_folder(spark, "notices"))
 
 
+def health_alert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notices that follow from the health samples, through both health rules and the grouping."""
+    return alerts.replay_health_notices(read_table(spark, data_dir, "health_samples"), work_folder(spark, "notices"))
+
+
+def evaluate_alert_rules(spark: SparkSession, data_dir: str, now: datetime = LAST_CHECK) -> DataFrame:
+    """The readings that one scheduled evaluation of the four standard rules records."""
+    table = work_folder(spark, "evaluations")
+    quotes, samples = (read_table(spark, data_dir, name) for name in ("quotes", "health_samples"))
+    alerts.evaluate_rules(quotes, samples, table, now)
+    return read_rows(spark, table)
+
+
 def annotate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posted alert with its rule's severity and filled-in texts."""
     annotated = notifications.annotate(read_table(spark, data_dir, "alert_posts"), _rules(spark, data_dir))

@@ -111,6 +111,12 @@ def infer_listing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.listing_fields(read_payloads(spark, data_dir, "listing_responses"))
 
 
+def provider_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the calls to the providers went, hour by hour."""
+    names = ("listing_responses", "history_responses", "flat_responses")
+    return responses.call_health(*(read_payloads(spark, data_dir, name) for name in names))
+
+
 def _backfilled_quotes(spark: SparkSession, lake: str) -> DataFrame:
     quote = F.col("raw_data")[0]
     values = (quote[name].alias(name) for name in ("symbol", "name", "current_price", "market_cap", "total_volume"))

@@ -92,3 +92,17 @@ FROM {elements(LISTINGS, "$")}, json_each(e) AS entry
 WHERE json_type(e) = 'OBJECT'
 GROUP BY ALL
 """
+
+PROVIDER_CALL_HEALTH = """
+WITH calls(kind, called_at, status_code, fits) AS (
+    SELECT 'listing', fetched_at, status_code, json_type(try_cast(body AS json)) = 'ARRAY' FROM listing_responses
+    UNION ALL SELECT 'history', requested_at, status_code, json_type(try_cast(body AS json)) = 'OBJECT'
+              FROM history_responses
+    UNION ALL SELECT 'flat', fetched_at, status_code, json_type(try_cast(body AS json), '$.data') = 'ARRAY'
+              FROM flat_responses)
+SELECT kind, date_trunc('hour', called_at) AS hour_start, count(*) AS calls,
+       count(*) - count(status_code) AS timed_out, count(*) FILTER (status_code = 429) AS rate_limited,
+       count(*) FILTER (status_code NOT IN (200, 429)) AS failed,
+       count(*) FILTER (status_code = 200 AND fits IS NOT TRUE) AS malformed
+FROM calls GROUP BY ALL
+"""

@@ -104,6 +104,11 @@ def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rows(spark, f"{work}/windows")
 
 
+def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether offsets are missing from each partition, as they are when messages were lost."""
+    return messages.offset_audit(read_table(spark, data_dir, "topic_messages"))
+
+
 def approx_ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, tail and longest delay from fetch to publication, per source and hour."""
     return messages.ingestion_latency(read_payloads(spark, data_dir, "topic_messages"))

@@ -83,6 +83,15 @@ FROM (SELECT *, unnest(range(10)) AS back FROM topic_messages)
 GROUP BY ALL
 """
 
+TOPIC_OFFSET_AUDIT = """
+SELECT topic_partition, min(topic_offset) AS first_offset, max(topic_offset) AS last_offset,
+       count(*) FILTER (step > 1) AS gaps, last_offset - first_offset + 1 - count(DISTINCT topic_offset) AS missing,
+       greatest(max(step) - 1, 0) AS largest_gap
+FROM (SELECT *, topic_offset - lag(topic_offset) OVER (PARTITION BY topic_partition ORDER BY topic_offset) AS step
+      FROM topic_messages)
+GROUP BY topic_partition
+"""
+
 # The exact figures that the estimates of ``approx_ingestion_latency`` are held against.
 INGESTION_DELAYS = f"""
 SELECT source, date_trunc('hour', published_at) AS hour_start,

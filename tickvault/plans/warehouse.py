@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.execution import concurrently, work_folder
+from tickvault.execution import concurrently, lookup, work_folder
 from tickvault.jobs import bars, maintenance, retention
 from tickvault.operators import quality, repairs
 from tickvault.operators.quotes import TIME
@@ -59,7 +59,7 @@ def merge_lake_into_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote table after replaying the lake into it, with what happened to each row."""
     table = _copy_of_quotes(spark, data_dir)
     changes = maintenance.merge_lake(read_table(spark, data_dir, "lake_documents"), table)
-    merged = read_rows(spark, table).join(changes, "id", "left").fillna({"action": "unchanged"})
+    merged = read_rows(spark, table).join(lookup(changes), "id", "left").fillna({"action": "unchanged"})
     old_id = F.when(F.col("action") != "inserted", F.col("id"))
     return merged.select(old_id.alias("old_id"), "action", *QUOTE_VALUES, TIME)
 

@@ -7,12 +7,22 @@ from tickvault.functions.times import HOUR, MINUTE, SECOND
 
 
 class Rule(NamedTuple):
-    """A rule is evaluated ``every`` so often, and fires once a breach has lasted ``hold``."""
+    """A rule is evaluated ``every`` so often, and fires once a breach has lasted ``hold``.
+
+    A reading breaches if it is below (``lt``) or equal to (``eq``) the threshold. The two states say whether a
+    missing reading and a failed query do.
+    """
 
     name: str
+    comparator: str
+    threshold: float
     every: timedelta
     hold: timedelta
+    no_data_state: str
+    error_state: str
     severity: str
+    summary: str
+    description: str
 
 
 class Routing(NamedTuple):
@@ -29,16 +39,61 @@ class Routing(NamedTuple):
 
 ROUTING = Routing(wait=10 * SECOND, interval=10 * SECOND, repeat=HOUR, resolve_timeout=5 * MINUTE)
 
-PRICE_CRASH = Rule("PriceCrash", every=MINUTE, hold=MINUTE, severity="critical")
-INGESTION_STALLED = Rule("IngestionStalled", every=MINUTE, hold=5 * MINUTE, severity="critical")
-SERVICE_DOWN = Rule("ServiceDown", every=15 * SECOND, hold=MINUTE, severity="critical")
-JOB_ABSENT = Rule("IngestionLagging", every=15 * SECOND, hold=5 * MINUTE, severity="warning")
-
-# A 24-hour change strictly below this percentage is a crash.
-CRASH_THRESHOLD = -10
+PRICE_CRASH = Rule(
+    name="PriceCrash",
+    comparator="lt",
+    threshold=-10.0,
+    every=MINUTE,
+    hold=MINUTE,
+    no_data_state="OK",
+    error_state="Alerting",
+    severity="critical",
+    summary="{{ $labels.instance }} is crashing",
+    description="{{ $labels.instance }} has lost more than ten percent in 24 hours.",
+)
+INGESTION_STALLED = Rule(
+    name="IngestionStalled",
+    comparator="lt",
+    threshold=1.0,
+    every=MINUTE,
+    hold=5 * MINUTE,
+    no_data_state="Alerting",
+    error_state="Alerting",
+    severity="critical",
+    summary="Ingestion has stalled",
+    description="No quote has been loaded for more than ten minutes.",
+)
+SERVICE_DOWN = Rule(
+    name="ServiceDown",
+    comparator="eq",
+    threshold=0.0,
+    every=15 * SECOND,
+    hold=MINUTE,
+    no_data_state="OK",
+    error_state="OK",
+    severity="critical",
+    summary="{{ $labels.instance }} is down",
+    description="Scrapes of {{ $labels.job }} at {{ $labels.instance }} have failed for a minute.",
+)
+JOB_ABSENT = Rule(
+    name="IngestionLagging",
+    comparator="lt",
+    threshold=1.0,
+    every=15 * SECOND,
+    hold=5 * MINUTE,
+    no_data_state="Alerting",
+    error_state="OK",
+    severity="warning",
+    summary="{{ $labels.job }} is absent",
+    description="No instance of {{ $labels.job }} has reported for five minutes.",
+)
+STANDARD_RULES = (PRICE_CRASH, INGESTION_STALLED, SERVICE_DOWN, JOB_ABSENT)
 
 # Ingestion has stalled when no quote is younger than this.
 STALL_LOOKBACK = 10 * MINUTE
 
+# A target whose last sample is this old no longer exists.
+SAMPLE_LIFETIME = 5 * MINUTE
+
 # The job label of the workflow scheduler, which must always report and whose logs are collected.
 SCHEDULER_JOB = "airflow"

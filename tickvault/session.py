@@ -15,6 +15,9 @@ _REQUIRED = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on, and tuning defaults where the session has made no choice."""
     tuning = {
+        # Estimates know nothing of what compressed, nested data unpacks to. Only measured sizes may broadcast.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
         # A small load that spans many days is slow to write from one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         # List a table's day folders with one task per core rather than one per folder.

@@ -2,8 +2,8 @@
 
 Each write is an ordinary Spark write into one version of a ``VersionedFolder``::
 
-    <table>/version=0000000007/kind=append/day=2025-02-28/part-....parquet
-    <table>/version=0000000007/_table.json
+    <table>/folder_version=0000000007/write_kind=append/day=2025-02-28/part-....parquet
+    <table>/folder_version=0000000007/_table.json
 
 ``_table.json`` names the folders that make up the table and the loads it already holds. So a replayed micro-batch
 is skipped, a rewrite costs only the days it touches, and a read of some days lists only theirs.
@@ -55,6 +55,10 @@ class SchemaMismatchError(ValueError):
     """A load's columns or types are not the table's."""
 
 
+class RowCountError(RuntimeError):
+    """A job's outputs do not add up to its input."""
+
+
 class _State(NamedTuple):
     """The content of ``_table.json``."""
 
@@ -119,7 +123,7 @@ class Table:
     def stream(self, **options: str) -> DataFrame:
         """The appended rows as a stream. Rewrites are not delivered, so compaction resends nothing."""
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup="true", **options)
-        return reader.parquet(f"{self.location}/version=*/kind=append")
+        return reader.parquet(f"{self.location}/folder_version=*/write_kind=append")
 
     def expose(self, name: str) -> None:
         """Make the present rows a SQL view. A filter on its ``day`` column reads only that day's files."""
@@ -141,12 +145,20 @@ class Table:
         """Add rows as they are and return their number."""
         return self._write(self._checked(rows), "append", set(), load)
 
-    def replace(self, rows: DataFrame, days: Collection[date] | None = None, load: Load | None = None) -> int:
+    def replace(
+        self,
+        rows: DataFrame,
+        days: Collection[date] | None = None,
+        load: Load | None = None,
+        expected_rows: int | None = None,
+    ) -> int:
         """Put ``rows`` in the place of the given days, or of the whole table, and return their number.
 
-        Replacing the whole table may change its columns.
+        Replacing the whole table may change its columns. Nothing changes if the number is not ``expected_rows``.
         """
-        return self._write(rows if days is None else self._checked(rows), "rewrite", set(self._folders(days)), load)
+        if days is not None:
+            rows = self._checked(rows)
+        return self._write(rows, "rewrite", set(self._folders(days)), load, expected_rows)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
@@ -170,8 +182,9 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The data folders that rewrites have left behind. They can go once no reader or stream needs them."""
-        pattern = "version=*/kind=*/day=*" if self.layout.day_of else "version=*/kind=*"
-        found = {path[path.rindex("version=") :]: path for path in self._folder.find(f"{self.location}/{pattern}")}
+        pattern = "folder_version=*/write_kind=*/day=*" if self.layout.day_of else "folder_version=*/write_kind=*"
+        paths = self._folder.find(f"{self.location}/{pattern}")
+        found = {path[path.rindex("folder_version=") :]: path for path in paths}
         unused = found.keys() - self._state.folders
         return [found[folder] for folder in sorted(unused) if folder < version_name(self._folder.number + 1)]
 
@@ -207,11 +220,16 @@ class Table:
             raise SchemaMismatchError(f"the load does not match {self.location} in {sorted(differing)}")
         return rows.select(self.schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, replaced: set[str], load: Load | None) -> int:
+    def _write(
+        self, rows: DataFrame, kind: str, replaced: set[str], load: Load | None, expected_rows: int | None = None
+    ) -> int:
         if self.has(load):
             return 0
         staging, base = self._folder.new_staging(), self._state
-        count, serial, folders = self._write_files(rows, staging, f"kind={kind}")
+        count, serial, folders = self._write_files(rows, staging, f"write_kind={kind}")
+        if expected_rows not in (None, count):
+            raise RowCountError(f"wrote {count} rows for {self.location} instead of {expected_rows}")
+
         took_serials = _greatest(base.last_serial, serial) != base.last_serial
         while True:
             state, version = self._state, version_name(self._folder.number + 1)

@@ -1,6 +1,6 @@
 """Output folders that change in one step.
 
-A job writes into a staging folder and renames it to ``version=<n>`` when it is complete. Readers look only at
+A job writes into a staging folder and renames it to ``folder_version=<n>`` when it is complete. Readers look only at
 versions, so a job that stops midway changes nothing, and no version is ever overwritten or deleted. Like Spark's
 streaming checkpoints, this needs a file system that renames atomically.
 """
@@ -24,7 +24,7 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        versions = self._files.globStatus(self._hadoop_path(f"{self.path}/version=*"))
+        versions = self._files.globStatus(self._hadoop_path(f"{self.path}/folder_version=*"))
         self.number = int(label_of(versions[-1].getPath().getName())) if versions else 0
 
     @property
@@ -68,7 +68,7 @@ class VersionedFolder:
 
 
 def version_name(number: int) -> str:
-    return f"version={number:010d}"
+    return f"folder_version={number:010d}"
 
 
 def label_of(folder: str) -> str:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault import schemas
+from tickvault.execution import lookup
 from tickvault.functions.times import as_utc, instant
 from tickvault.sources.tables import Layout, Table
 
@@ -45,5 +46,5 @@ def upsert_by_id(table: Table, quotes: DataFrame) -> None:
     """Replace the stored rows that have the same id and add the others, in one step."""
     table.merge(
         table.conform(quotes),
-        lambda stored, new: stored.join(new.select("id"), "id", "left_anti").unionByName(new),
+        lambda stored, new: stored.join(lookup(new.select("id")), "id", "anti").unionByName(new),
     )

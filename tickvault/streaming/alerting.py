@@ -12,7 +12,7 @@ from tickvault.operators.evaluations import SERIES, judge, resumption_points, tr
 from tickvault.operators.joins import narrowed_to
 from tickvault.operators.messages import price_readings
 from tickvault.operators.ranking import last_per_group
-from tickvault.rules import CRASH_THRESHOLD
+from tickvault.rules import PRICE_CRASH
 from tickvault.sources.tables import Layout, Load, Table, beside
 from tickvault.streaming.batches import for_each_batch
 
@@ -20,7 +20,7 @@ _BY_EVALUATION = Layout(day_of="eval_ts", sort=(*SERIES, "eval_ts"))
 
 
 def announce_crashes(
-    messages: DataFrame, table: str, progress: str, every: str | None = None, threshold: float = CRASH_THRESHOLD
+    messages: DataFrame, table: str, progress: str, every: str | None = None, threshold: float = PRICE_CRASH.threshold
 ) -> StreamingQuery:
     """Append an event whenever an asset's 24-hour change falls below ``threshold`` or recovers.
 
