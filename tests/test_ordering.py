@@ -42,6 +42,15 @@ def test_unordered_numbers_have_no_holes_despite_empty_partitions(spark):
     assert sorted(values(number_rows(sparse, "number"), "number")) == list(range(1, 12))
 
 
+def test_numbers_are_fixed_even_if_their_rows_could_not_be_computed_again(spark, tmp_path):
+    spark.range(1000, numPartitions=3).write.parquet(str(tmp_path / "rows"))
+    numbered = number_rows(spark.read.parquet(str(tmp_path / "rows")), "number")
+    for file in (tmp_path / "rows").glob("*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+
+    assert sorted(values(numbered, "number")) == list(range(1, 1001))
+
+
 def test_running_total_spans_partitions(spark):
     totals = running_total(spark.range(50_000, numPartitions=7), "total", "id", ["id"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickvault import configure
 from tickvault.execution import lookup
-from tickvault.operators.joins import attach
+from tickvault.operators.joins import attach, narrowed_to
 from tickvault.plans import alerting, analytics, dashboard, ingestion, lake, operations, transport
 from tickvault.sources.tables import Layout, store
 
@@ -55,6 +55,25 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(cramped, capsys):
     assert "SortMergeJoin(skew=true)" in plan_with(counts)
 
 
+@pytest.mark.parametrize(("limit", "remaining"), [(3, 3), (2, 100)])
+def test_a_table_is_narrowed_only_to_a_batch_that_is_safe_to_broadcast(spark, monkeypatch, limit, remaining):
+    monkeypatch.setattr("tickvault.operators.joins.MAX_BROADCAST_KEYS", limit)
+
+    assert narrowed_to(spark.range(100), spark.range(3), ["id"]).count() == remaining
+
+
+def test_tuning_yields_to_the_sessions_own_choices_but_the_time_zone_does_not(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "9m")
+    session.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+
+    settings = configure(session).conf
+
+    assert settings.get("spark.sql.files.openCostInBytes") == "9m"
+    assert settings.get("spark.sql.session.timeZone") == "UTC"
+    assert settings.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+
+
 def test_a_hot_day_is_written_by_several_tasks(cramped, table):
     rows = with_hot_key(cramped).withColumn("time", F.timestamp_seconds(F.col("key") % 30 * 86_400))
 

@@ -77,14 +77,13 @@ def test_kafka_records_get_unique_ids_in_offset_order(spark):
 def test_a_kafka_topic_is_read_from_its_earliest_message():
     session = MagicMock()
 
-    open_topic(session, "kafka://a.invalid:1,b.invalid:2/quotes").subscribe(maxOffsetsPerTrigger="5")
+    open_topic(session, "kafka://a.invalid:1,b.invalid:2/quotes").subscribe()
 
     session.readStream.format.assert_called_once_with("kafka")
     assert session.readStream.format().options.call_args.kwargs == {
         "kafka.bootstrap.servers": "a.invalid:1,b.invalid:2",
         "subscribe": "quotes",
         "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "5",
     }
 
 

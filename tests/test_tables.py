@@ -55,6 +55,7 @@ def test_a_read_of_one_day_touches_only_its_files(spark, table, three_days):
         file.write_bytes(b"damaged on purpose")
 
     assert values(quotes_between(quotes, at(days=1), at(days=1, hours=5)), "id") == [2]
+    assert len(read_rows(spark, table, needed_from=date(2025, 2, 2)).inputFiles()) == 2
     assert values(spark.sql("SELECT id FROM exposed_quotes WHERE day = DATE '2025-02-02'")) == [2]
 
 

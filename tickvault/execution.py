@@ -62,6 +62,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def once(value: Column) -> Column:
     """Compute ``value`` once per row. Catalyst would copy a plain column into every filter that uses it."""
     return F.explode(F.array(value))

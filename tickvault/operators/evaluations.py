@@ -7,7 +7,7 @@ run, and ``firing`` once the run has lasted the rule's hold time. Skipped steps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.execution import lookup
+from tickvault.execution import lookup, shuffle_partitions
 from tickvault.functions.times import SECOND, micros
 from tickvault.operators.alerts import episodes, with_onset
 from tickvault.operators.ranking import top_per_group
@@ -58,7 +58,7 @@ def with_missing_steps(evaluations: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.unix_micros(F.min("eval_ts")).alias("first"), F.unix_micros(F.max("eval_ts")).alias("last"))
         .join(steps, "alertname")
         .withColumn("chunk", F.explode(F.sequence(first, last, chunk_length)))
-        .repartition(evaluations.sparkSession.sparkContext.defaultParallelism, *SERIES, chunk)
+        .repartition(shuffle_partitions(evaluations.sparkSession), *SERIES, chunk)
         .select(*SERIES, F.explode(F.sequence(chunk, chunk_end, step)).alias("micros"))
         .select(*SERIES, F.timestamp_micros("micros").alias("eval_ts"))
     )

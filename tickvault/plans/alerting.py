@@ -79,7 +79,8 @@ def stream_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_crash_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crashes and recoveries announced while streaming the whole topic."""
     work = work_folder(spark, "crashes")
-    alerting.announce_crashes(stream_table(spark, data_dir, "topic_messages"), f"{work}/events", f"{work}/progress")
+    topic = stream_table(spark, data_dir, "topic_messages", in_order=True)
+    alerting.announce_crashes(topic, f"{work}/events", f"{work}/progress")
     return read_rows(spark, f"{work}/events").select(
         "asset_id", "fetched_at", "message_id", "pos", "event", "change_percent_24h"
     )

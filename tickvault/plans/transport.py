@@ -13,21 +13,23 @@ from tickvault.sources.topics import FolderTopic
 from tickvault.streaming import deduplication, loading, summaries
 
 _LOADED_COLUMNS = ("message_id", "pos", *QUOTE_VALUES, "ingestion_timestamp")
+_MESSAGE_OUTLINE = "_id string, source string, fetched_at string, data_points int, raw_data array<struct<id string>>"
 
 
 def relay_lake_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the whole lake, and list each published message beside what it decodes to."""
     work = work_folder(spark, "relay")
-    topic = FolderTopic(spark, f"{work}/topic")
-    loading.relay_lake(stream_table(spark, data_dir, "lake_documents"), topic.location, f"{work}/progress", every=None)
-    return messages.decode_messages(topic.table().read(), element="struct<id string>").select(
-        "doc_id",
-        "source",
-        "fetched_at_text",
-        "data_points",
-        F.array_size("raw_data").alias("elements"),
-        F.get("raw_data.id", 0).alias("first_asset_id"),
-        F.col("value").cast("string"),
+    loading.relay_lake(stream_table(spark, data_dir, "lake_documents"), f"{work}/topic", f"{work}/progress", every=None)
+    text = F.col("value").cast("string")
+    published = read_rows(spark, f"{work}/topic").select(text, F.from_json(text, _MESSAGE_OUTLINE).alias("message"))
+    return published.select(
+        F.col("message._id").alias("doc_id"),
+        "message.source",
+        F.col("message.fetched_at").alias("fetched_at_text"),
+        "message.data_points",
+        F.array_size("message.raw_data").alias("elements"),
+        F.get("message.raw_data.id", 0).alias("first_asset_id"),
+        "value",
     )
 
 
@@ -82,7 +84,7 @@ def rejected_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices of every document in the topic, loaded once however often it was sent."""
     work = work_folder(spark, "first-copies")
-    topic = stream_table(spark, data_dir, "topic_messages")
+    topic = stream_table(spark, data_dir, "topic_messages", in_order=True)
     deduplication.load_documents_once(topic, f"{work}/prices", f"{work}/progress")
     return read_rows(spark, f"{work}/prices")
 

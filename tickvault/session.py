@@ -20,8 +20,8 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
         # A small load that spans many days is slow to write from one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-        # List a table's day folders with one task per core rather than one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # List a table's day folders with about one task per core rather than one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 16),
         # With the default of 4 MB, many small days push the few large ones together into one task.
         "spark.sql.files.openCostInBytes": "256k",
         # The JVM's own case mappings spare every executor seconds of loading the ICU tables.

@@ -1,5 +1,7 @@
 """Reading inputs, in batch or as streams: plain Parquet and the library's own stored tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -8,19 +10,30 @@ from tickvault.schemas import INPUTS
 from tickvault.session import configure
 from tickvault.sources.tables import Table
 
+_BATCH_BYTES_PER_CORE = 2**30
 
-def read_rows(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a stored table, or of a Parquet file or folder."""
-    table = Table(spark, location)
-    return table.read() if table.exists else spark.read.parquet(location)
 
+def read_rows(spark: SparkSession, location: str, needed_from: date | None = None) -> DataFrame:
+    """The rows of a stored table, or of a Parquet file or folder.
 
-def stream_rows(spark: SparkSession, location: str, **options: str) -> DataFrame:
-    """``read_rows`` as a stream. ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``."""
+    With ``needed_from``, a table that has day folders leaves out the earlier ones.
+    """
     table = Table(spark, location)
+    if not table.exists:
+        return spark.read.parquet(location)
+    return table.read(table.days(needed_from) if needed_from and table.layout.day_of else None)
+
+
+def stream_rows(spark: SparkSession, location: str, in_order: bool = False) -> DataFrame:
+    """``read_rows`` as a stream.
+
+    A backlog is cut into batches by file, which keeps no order among its rows. For a job that depends on that
+    order, ``in_order`` delivers all that is waiting together.
+    """
+    table, options = Table(spark, location), file_source_options(spark, in_order)
     if table.exists:
         return table.stream(**options)
-    return _stream_parquet(spark, location, spark.read.parquet(location).schema, **options)
+    return _stream_parquet(spark, location, spark.read.parquet(location).schema, options)
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -38,12 +51,22 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input of a data set as a stream."""
-    return _stream_parquet(configure(spark), table_location(data_dir, name), INPUTS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
+    """One input of a data set as a stream, like ``stream_rows``."""
+    options = file_source_options(configure(spark), in_order)
+    return _stream_parquet(spark, table_location(data_dir, name), INPUTS[name], options)
+
+
+def file_source_options(spark: SparkSession, in_order: bool = False) -> dict[str, str]:
+    """The options with which every stream of files is read."""
+    # By default Spark would skip a file that is moved in with a modification time of over a week ago.
+    options = {"maxFileAge": "36500d"}
+    if not in_order:
+        options["maxBytesPerTrigger"] = str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return options
 
 
-def _stream_parquet(spark: SparkSession, location: str, schema: StructType | str, **options: str) -> DataFrame:
+def _stream_parquet(spark: SparkSession, location: str, schema: StructType | str, options: dict) -> DataFrame:
     # The file source refuses a single file unless it is named by a glob.
     parent, slash, name = location.rstrip("/").rpartition("/")
     return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.text import path_label
 from tickvault.operators.ranking import number_rows
+from tickvault.sources.datasets import file_source_options
 from tickvault.sources.versions import absolute_path
 
 
@@ -47,8 +48,8 @@ def read_log_files(spark: SparkSession, folder: str, streaming: bool = False) ->
 
 
 def _files(spark: SparkSession, folder: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
-    files = reader.options(wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern).format("text").load(folder)
+    reader = spark.readStream.options(**file_source_options(spark)) if streaming else spark.read
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
     # Spark reports a file's path as a URI, in which a plus sign stands for itself.
     full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(

@@ -21,12 +21,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickvault.execution import materialize
+from tickvault.execution import materialize, shuffle_partitions
 from tickvault.sources.versions import ConcurrentWriteError, VersionedFolder, label_of, version_name
 
 _STATE_FILE = "_table.json"
 _UNDATED = date(1970, 1, 1)
 
+# With fewer partitions than this, large days would often be hashed into the same one.
+_MIN_WRITE_PARTITIONS = 64
+
 
 class Load(NamedTuple):
     """Names a write, so that it happens only once. A writer's numbers must rise from load to load."""
@@ -251,7 +254,8 @@ class Table:
         partitioning = ["day"] if self.layout.day_of else []
         if partitioning:
             # Rebalancing gathers a day into few files, yet splits a day that is too large for one task.
-            rows = rows.withColumn("day", self._day()).hint("rebalance", "day")
+            partitions = max(shuffle_partitions(self.spark), _MIN_WRITE_PARTITIONS)
+            rows = rows.withColumn("day", self._day()).hint("rebalance", partitions, "day")
         if order := [*partitioning, *self.layout.sort]:
             rows = rows.sortWithinPartitions(order)
         written = Observation()
