@@ -66,6 +66,6 @@ def test_scheduled_evaluations_drive_the_alert_states(spark, tmp_path, table, pr
 
 
 def test_a_query_result_can_be_stored(spark, sample_data, table):
-    main(["query", "dashboard.top_gainers", sample_data, "--table", table])
+    main(["query", "top_gainers", sample_data, "--table", table])
 
     assert sorted(values(read_rows(spark, table), "position")) == [1, 2, 3, 4, 5]

@@ -1,6 +1,5 @@
 """Every query whose result SQL can state, against that SQL, on realistic, awkward and empty data."""
 
-import inspect
 from collections.abc import Iterator
 from functools import partial
 from importlib import import_module
@@ -11,16 +10,13 @@ from tests.support.comparison import assert_matches_sql
 from tests.support.tables import values
 from tickvault.execution import concurrently
 from tickvault.plans import ingestion, ingestion_sql
-
-MODULES = ["ingestion", "transport", "lake", "warehouse", "dashboard", "analytics", "alerting", "operations"]
+from tickvault.plans.catalog import all_queries
 
 
 def queries_with_sql() -> Iterator:
-    for module in MODULES:
-        statements = vars(import_module(f"tickvault.plans.{module}_sql"))
-        for name, query in inspect.getmembers(import_module(f"tickvault.plans.{module}"), inspect.isfunction):
-            if name.upper() in statements and not name.startswith("_"):
-                yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in all_queries().items():
+        if sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.fixture(scope="module")

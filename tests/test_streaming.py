@@ -75,15 +75,17 @@ def test_stream_survives_batch_boundaries_and_stops(spark, awkward_data, tmp_pat
     assert_same_rows(read_rows(spark, table).select(expected.column_names).toArrow(), expected)
 
 
-@pytest.mark.parametrize("in_time_order", [True, False])
-def test_alert_states_carry_across_batches_and_follow_late_rows(spark, awkward_data, tmp_path, table, in_time_order):
+@pytest.mark.parametrize("arrival", ["in order", "middle last", "shuffled"])
+def test_alert_states_carry_across_batches_and_follow_late_rows(spark, awkward_data, tmp_path, table, arrival):
     evaluations = pq.read_table(f"{awkward_data}/rule_evaluations.parquet")
+    early, middle, late = thirds(evaluations.sort_by("eval_ts"))
+    batches = {"in order": [early, middle, late], "middle last": [early, late, middle], "shuffled": thirds(evaluations)}
     rules = read_table(spark, awkward_data, "alert_rules")
 
     def run() -> None:
         alerting.track_alert_states(stream_rows(spark, f"{tmp_path}/inbox"), rules, table, f"{tmp_path}/progress")
 
-    for number, batch in enumerate(thirds(evaluations.sort_by("eval_ts") if in_time_order else evaluations)):
+    for number, batch in enumerate(batches[arrival]):
         deliver(tmp_path / "inbox", batch)
         if number == 1:
             run_with_a_stop_after_every_write(run)

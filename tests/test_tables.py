@@ -10,7 +10,7 @@ from tests.support.stops import Stopped, stopping
 from tests.support.tables import at, quote, quote_frame, values
 from tickvault.sources.datasets import read_rows
 from tickvault.sources.tables import Layout, Load, RowCountError, SchemaMismatchError, Table, store
-from tickvault.sources.versions import ConcurrentWriteError
+from tickvault.sources.versions import ConcurrentWriteError, version_name
 from tickvault.sources.warehouse import next_quote_id, quote_table, quotes_between, upsert_by_id
 from tickvault.streaming.batches import for_each_batch
 
@@ -129,7 +129,7 @@ def test_an_append_and_a_rewrite_may_overlap(spark, table, three_days, order):
         write()
 
     assert ids(spark, table) == [2, 3, 4]
-    assert bystander.superseded() == []
+    assert [Path(folder).name for folder in bystander.superseded()] == [version_name(1)]
 
 
 def test_two_writers_cannot_hand_out_the_same_ids(spark, table, three_days):
@@ -150,7 +150,7 @@ def test_compaction_keeps_the_rows_and_is_not_streamed_again(spark, table, progr
     streamed = []
     for_each_batch(quotes.stream(), progress, lambda batch, _: streamed.extend(values(batch, "id")))
     assert ids(spark, table) == sorted(streamed) == [1, 1, 2, 3]
-    assert [Path(folder).name for folder in quotes.superseded()] == ["day=2025-02-01"] * 2
+    assert [Path(folder).name for folder in quotes.superseded()] == [version_name(1), "day=2025-02-01", version_name(3)]
 
 
 def test_reading_a_missing_table_says_so(spark, table):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvault import commands
+from tickvault.plans.catalog import all_queries
 from tickvault.session import build_session
 
 # How a parameter is read from its text, and how the help shows it, by the parameter's type.
@@ -47,6 +48,10 @@ def build_parser() -> argparse.ArgumentParser:
     for command in commands.COMMANDS:
         name = command.__name__.replace("_", "-")
         _add_parameters(choices.add_parser(name, help=command.__doc__, description=command.__doc__), command)
+
+    query = choices.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name:28} {plan.__doc__}" for name, plan in all_queries().items())
     return parser
 
 

@@ -93,13 +93,15 @@ def transitions(judged: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def resumption_points(past_transitions: DataFrame) -> DataFrame:
-    """Judged evaluations that lead each series into the state in which its transitions left it.
+def last_transitions(changes: DataFrame) -> DataFrame:
+    """Each series' last two transitions. They tell its state, and the start of any run that is still going on."""
+    last_two = top_per_group(changes, SERIES, [F.desc("eval_ts")], 2)
+    return last_two.select(*SERIES, "eval_ts", "previous_state", "state")
 
-    The last two transitions suffice: they hold the start of any run that is still going on.
-    """
-    last_two = top_per_group(past_transitions, SERIES, [F.desc("eval_ts")], 2)
-    return last_two.select(*SERIES, "eval_ts", (F.col("state") != "ok").alias("breach"))
+
+def as_evaluations(changes: DataFrame) -> DataFrame:
+    """Judged evaluations that lead each series into the state in which its ``last_transitions`` left it."""
+    return changes.select(*SERIES, "eval_ts", (F.col("state") != "ok").alias("breach"))
 
 
 def _onsets_with_hold(judged: DataFrame, rules: DataFrame) -> DataFrame:

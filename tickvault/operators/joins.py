@@ -10,6 +10,7 @@ from tickvault.functions.times import floor_time
 
 # At eight bytes each, this many key hashes are safe to broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
+_MAX_LISTED_VALUES = 1000
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,12 +27,16 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` without most of the rows whose key does not occur in the materialized ``batch``.
 
-    Joining a small batch with a large table would shuffle all of the table. This filters it where it is read, by
-    the hashes of the batch's keys. With a batch that is too large for that, nothing is filtered.
+    Joining a small batch with a large table would shuffle all of the table. This filters it where it is read, by the
+    hashes of the batch's keys. If the first key has few values, they are also listed so that Parquet can skip row
+    groups. With a batch that is too large for either, nothing is filtered.
     """
     if batch.count() > MAX_BROADCAST_KEYS:
         return stored
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")).distinct())
+    listed = [value for (value,) in batch.select(keys[0]).distinct().take(_MAX_LISTED_VALUES + 1)]
+    if len(listed) <= _MAX_LISTED_VALUES:
+        stored = stored.where(F.col(keys[0]).isin(listed))
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
     return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickvault.execution import materialize, shuffle_partitions
-from tickvault.sources.versions import ConcurrentWriteError, VersionedFolder, label_of, version_name
+from tickvault.sources.versions import ANY_VERSION, ConcurrentWriteError, VersionedFolder, label_of, version_name
 
 _STATE_FILE = "_table.json"
 _UNDATED = date(1970, 1, 1)
@@ -126,7 +126,7 @@ class Table:
     def stream(self, **options: str) -> DataFrame:
         """The appended rows as a stream. Rewrites are not delivered, so compaction resends nothing."""
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup="true", **options)
-        return reader.parquet(f"{self.location}/folder_version=*/write_kind=append")
+        return reader.parquet(f"{self.location}/{ANY_VERSION}/write_kind=append")
 
     def expose(self, name: str) -> None:
         """Make the present rows a SQL view. A filter on its ``day`` column reads only that day's files."""
@@ -184,12 +184,18 @@ class Table:
         return self.replace(self.read(days), days) if days else 0
 
     def superseded(self) -> list[str]:
-        """The data folders that rewrites have left behind. They can go once no reader or stream needs them."""
-        pattern = "folder_version=*/write_kind=*/day=*" if self.layout.day_of else "folder_version=*/write_kind=*"
-        paths = self._folder.find(f"{self.location}/{pattern}")
-        found = {path[path.rindex("folder_version=") :]: path for path in paths}
-        unused = found.keys() - self._state.folders
-        return [found[folder] for folder in sorted(unused) if folder < version_name(self._folder.number + 1)]
+        """The folders of earlier versions that are not in use. They can go once no reader or stream needs them."""
+        in_use = set(self._state.folders)
+        versions_in_use = {folder.partition("/")[0] for folder in in_use}
+        unused = []
+        for version in self._folder.find(f"{self.location}/{ANY_VERSION}"):
+            root, _, name = version.rpartition("/")
+            if name in versions_in_use:
+                days = self._folder.find(f"{version}/*/day=*")
+                unused += [day for day in days if day.removeprefix(f"{root}/") not in in_use]
+            elif int(label_of(name)) < self._folder.number:
+                unused.append(version)
+        return unused
 
     def _open(self) -> None:
         self._folder = VersionedFolder(self.spark, self.location)

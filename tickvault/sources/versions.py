@@ -12,6 +12,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+ANY_VERSION = "folder_version=*"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a conflicting version in the meantime. Nothing was changed; run the job again."""
@@ -24,8 +26,7 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        versions = self._files.globStatus(self._hadoop_path(f"{self.path}/folder_version=*"))
-        self.number = int(label_of(versions[-1].getPath().getName())) if versions else 0
+        self.number = self._newest_number()
 
     @property
     def current(self) -> str:
@@ -35,10 +36,10 @@ class VersionedFolder:
         return f"{self.path}/_staging/_{uuid.uuid4().hex}"
 
     def publish(self, staging: str) -> bool:
-        """Make a staging folder the next version, unless another job has published that first."""
+        """Make a staging folder the next version, unless another job has published one first."""
         source = self._hadoop_path(staging)
         target = self._hadoop_path(f"{self.path}/{version_name(self.number + 1)}")
-        if self._files.exists(target):
+        if self._newest_number() != self.number:
             return False
         # Hadoop moves a folder *into* a target that appears at the last moment; its name keeps it hidden there.
         if not self._files.rename(source, target) or self._files.exists(self._hadoop_path(target, source.getName())):
@@ -66,6 +67,10 @@ class VersionedFolder:
         with closing(self._files.create(self._hadoop_path(file))) as stream:
             stream.write(json.dumps(content).encode())
 
+    def _newest_number(self) -> int:
+        versions = self._files.globStatus(self._hadoop_path(f"{self.path}/{ANY_VERSION}"))
+        return int(label_of(versions[-1].getPath().getName())) if versions else 0
+
 
 def version_name(number: int) -> str:
     return f"folder_version={number:010d}"

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.execution import materialize, spread
 from tickvault.operators.alerts import crossings, fresh_readings
-from tickvault.operators.evaluations import SERIES, judge, resumption_points, transitions
+from tickvault.operators.evaluations import SERIES, as_evaluations, judge, last_transitions, transitions
 from tickvault.operators.joins import narrowed_to
 from tickvault.operators.messages import price_readings
 from tickvault.operators.ranking import last_per_group
@@ -50,35 +50,53 @@ def track_alert_states(
 
     A late evaluation can change all that followed it. So the judged evaluations are kept in ``<table>_history``,
     and each series in a batch is run again from its earliest new evaluation, in the state it had at that time.
-    For evaluations that arrive in order, that is just the batch.
+    For evaluations that arrive in order, that is just the batch, and the state comes from ``<table>_newest``.
     """
     return for_each_batch(evaluations, progress, lambda batch, load: _track(batch, rules, table, load), every)
 
 
 def _track(evaluations: DataFrame, rules: DataFrame, table: str, load: Load) -> None:
     spark = evaluations.sparkSession
-    changes = Table(spark, table, _BY_EVALUATION)
-    if changes.has(load):
+    newest = Table(spark, beside(table, "newest"))
+    if newest.has(load):
         return
-    history = Table(spark, beside(table, "history"), _BY_EVALUATION)
+    changes, history = (Table(spark, location, _BY_EVALUATION) for location in (table, beside(table, "history")))
     judged = materialize(judge(evaluations, rules).select(*SERIES, "eval_ts", "breach"))
     history.append(judged, load)
-    if not changes.exists:
-        changes.replace(transitions(judged, rules), load=load)
-        return
 
+    if newest.exists:
+        latest = _redo_series(judged, rules, history, changes, newest.read(), load)
+    else:
+        latest = materialize(transitions(judged, rules))
+        changes.replace(latest, load=load)
+    # Written last: a batch that is replayed must start from the states before it.
+    newest.replace(last_transitions(latest), load=load)
+
+
+def _redo_series(
+    judged: DataFrame, rules: DataFrame, history: Table, changes: Table, newest: DataFrame, load: Load
+) -> DataFrame:
+    """Replace each judged series' transitions from its ``restart`` on. Returns at least all series' last two."""
     restarts = materialize(judged.groupBy(*SERIES).agg(F.min("eval_ts").alias("restart")))
     first_day = min(history.days_of(judged), default=date.max)
-    recent = history.read(history.days(first_day)).where(F.col("eval_ts") >= restarts.agg(F.min("restart")).scalar())
+    is_redone = (F.col("eval_ts") >= F.col("restart")).eqNullSafe(True)
 
-    def with_restart(rows: DataFrame) -> DataFrame:
+    def of_judged_series(rows: DataFrame) -> DataFrame:
         return narrowed_to(rows, restarts, SERIES).join(restarts, SERIES)
 
-    is_redone = F.col("eval_ts") >= F.col("restart")
-    resumed = resumption_points(with_restart(changes.read()).where(~is_redone))
-    replayed = with_restart(recent).where(is_redone).drop("restart").distinct()
-    redone = transitions(materialize(resumed.unionByName(replayed)), rules).join(restarts, SERIES).where(is_redone)
+    def still_valid(rows: DataFrame) -> DataFrame:
+        return rows.join(restarts, SERIES, "left").where(~is_redone).drop("restart")
+
+    # Only an evaluation from before its series' newest transition needs the older ones.
+    reaches_back = not of_judged_series(newest).where(is_redone).isEmpty()
+    known = changes.read() if reaches_back else newest
+    before = materialize(last_transitions(of_judged_series(known).where(~is_redone)))
+
+    recent = history.read(history.days(first_day)).where(F.col("eval_ts") >= restarts.agg(F.min("restart")).scalar())
+    replayed = as_evaluations(before).unionByName(of_judged_series(recent).where(is_redone).drop("restart").distinct())
+    found = transitions(materialize(replayed), rules)
+    redone = materialize(found.join(restarts, SERIES).where(is_redone).drop("restart"))
 
     days = changes.days(first_day)
-    standing = changes.read(days).join(restarts, SERIES, "left").where(~is_redone.eqNullSafe(True))
-    changes.replace(standing.unionByName(redone).drop("restart"), days, load)
+    changes.replace(still_valid(changes.read(days)).unionByName(redone), days, load)
+    return newest.join(restarts, SERIES, "anti").unionByName(before).unionByName(redone)
