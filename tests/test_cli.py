@@ -23,10 +23,10 @@ def test_from_a_landed_file_to_the_dashboard_and_the_archive(spark, tmp_path, la
     (tmp_path / "landed").mkdir()
     (tmp_path / "landed/poll.json").write_text(json.dumps([{"id": "a", "market_cap": 1}, {"id": "b", "market_cap": 2}]))
 
-    main(["ingest-listings", f"{tmp_path}/landed", lake, "--files"])
+    main(["land-files", f"{tmp_path}/landed", lake, f"{tmp_path}/read", "--every", "once"])
     main(["relay", lake, f"{tmp_path}/topic", f"{tmp_path}/relayed", "--every", "once"])
     main(["drain-quotes", f"{tmp_path}/topic", table, f"{tmp_path}/drained"])
-    assert "inserted=1" in capsys.readouterr().out
+    assert "|CoinGecko|1|2|2|0|" in capsys.readouterr().out.replace(" ", "")
     assert values(read_rows(spark, table), "price_usd") == [0, 0]
 
     main(["merge-lake", lake, table])

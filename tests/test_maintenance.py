@@ -9,6 +9,7 @@ from tests.support.comparison import assert_same_rows
 from tests.support.stops import Stopped, stopping
 from tests.support.tables import at, frame, quote, quote_frame, values
 from tickvault.jobs import bars, maintenance, retention
+from tickvault.operators.repairs import split_copies
 from tickvault.sources.datasets import read_rows
 from tickvault.sources.tables import Load, RowCountError, Table, beside
 from tickvault.sources.warehouse import quote_table
@@ -48,18 +49,31 @@ def test_a_merge_can_be_stopped_and_repeated(spark, table):
 
 
 def test_deduplication_can_be_stopped_and_repeated(spark, table):
-    quotes = quote_frame(spark, *[quote("a", at())] * 3, *[quote(None, at())] * 2)
+    quote_table(spark, table).append(quote_frame(spark, *[quote("a", at())] * 3, *[quote(None, at())] * 2))
 
     with stopping(after_versions=2), pytest.raises(Stopped):
-        maintenance.deduplicate(quotes, table)
-    assert read_rows(spark, beside(table, "removed")).count() == 2
-    maintenance.deduplicate(quotes, table)
-    assert maintenance.deduplicate(read_rows(spark, table), table) == 0
+        maintenance.deduplicate(spark, table, table)
+    assert (read_rows(spark, table).count(), read_rows(spark, beside(table, "removed")).count()) == (5, 2)
+    maintenance.deduplicate(spark, table, table)
+    assert maintenance.deduplicate(spark, table, table) == 0
 
     assert sorted(values(read_rows(spark, table), "id", "copies")) == [(3, 3), (4, 1), (5, 1)]
     assert sorted(values(read_rows(spark, beside(table, "removed")), "id", "kept_id")) == [(1, 3), (2, 3)]
 
 
+def test_quotes_that_are_loaded_during_a_deduplication_survive_it(spark, table, monkeypatch):
+    quote_table(spark, table).append(quote_frame(spark, *[quote("a", at())] * 2))
+
+    def split_while_loading(quotes):
+        quote_table(spark, table).append(quote_frame(spark, quote("b", at(), id=3)))
+        return split_copies(quotes)
+
+    monkeypatch.setattr("tickvault.operators.repairs.split_copies", split_while_loading)
+    maintenance.deduplicate(spark, table, table)
+
+    assert sorted(values(read_rows(spark, table), "id")) == [2, 3]
+
+
 def test_a_symbol_repair_changes_nothing_else(spark, table):
     backfilled = quote("bitcoin", at(), 5, symbol="bit", name="Bitcoin", market_cap_usd=0, volume_24h_usd=0, doc_id="d")
     others = [
@@ -77,9 +91,9 @@ def test_a_symbol_repair_changes_nothing_else(spark, table):
 
 
 def test_validation_puts_each_quote_in_one_place(spark, table):
-    quotes = quote_frame(spark, quote("a", at()), quote(None, at(), -1), quote("a", at(), -2))
+    quote_table(spark, table).append(quote_frame(spark, quote("a", at()), quote(None, at(), -1), quote("a", at(), -2)))
 
-    counts = maintenance.validate(quotes, table)
+    counts = maintenance.validate(spark, table, table)
 
     assert {rule: count for rule, count in counts.items() if count} == {"missing_asset_id": 1, "negative_price": 2}
     assert values(read_rows(spark, table), "id") == [1]

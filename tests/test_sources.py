@@ -1,5 +1,6 @@
 """Landed files, outside stores and the shared folder. Addresses and file contents are made up for these tests."""
 
+import json
 import os
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -7,12 +8,12 @@ from unittest.mock import MagicMock
 import pytest
 
 from tests.support.tables import at, values
+from tickvault import commands
 from tickvault.execution import shared_folder
 from tickvault.sources import databases, landed
 from tickvault.sources.datasets import read_rows
 from tickvault.sources.lake import arrival_prefix
 from tickvault.sources.topics import from_kafka_records, open_topic
-from tickvault.streaming.deduplication import ship_logs
 
 
 def land(folder: Path, files: dict[str, str]) -> str:
@@ -28,7 +29,7 @@ def land(folder: Path, files: dict[str, str]) -> str:
 def test_listing_files_are_numbered_by_arrival(spark, tmp_path):
     folder = land(tmp_path, {"z.json": "[\n]", "status=503/page=2/a.json": "busy"})
 
-    assert sorted(values(landed.read_listing_files(spark, folder))) == [
+    assert sorted(values(landed.as_poll_responses(landed.read_files(spark, folder)))) == [
         (1, at(), 1, 200, "[\n]"),
         (2, at(minutes=1), 2, 503, "busy"),
     ]
@@ -37,12 +38,24 @@ def test_listing_files_are_numbered_by_arrival(spark, tmp_path):
 def test_history_files_take_their_asset_from_the_folder(spark, tmp_path):
     folder = land(tmp_path / "with space", {"asset_id=usd coin+/days=3/1.json": "{}"})
 
-    assert values(landed.read_history_files(spark, folder)) == [(1, "usd coin+", 3, at(), 200, "{}")]
+    responses = landed.as_history_responses(landed.read_files(spark, folder))
+
+    assert values(responses) == [(1, "usd coin+", 3, at(), 200, "{}")]
+
+
+def test_each_response_file_is_landed_once_however_old(spark, tmp_path, lake, progress):
+    folder = tmp_path / "landed"
+    for name, age in [("new", 0), ("moved-in", 30)]:
+        land(folder, {name: json.dumps({"data": [{"id": name}]})})
+        os.utime(folder / name, (at(days=-age).timestamp(),) * 2)
+        commands.land_files(spark, str(folder), lake, progress, every=None, flat_feed=True)
+
+    assert values(read_rows(spark, lake).orderBy("doc_id"), "id") == ["new", "moved-in"]
 
 
 def test_log_files_are_found_at_any_depth_and_shipped_once(spark, tmp_path, table, progress):
     def ship(files: dict[str, str]) -> list:
-        ship_logs(landed.read_log_files(spark, land(tmp_path / "logs", files), streaming=True), table, progress)
+        commands.ship_logs(spark, land(tmp_path / "logs", files), table, progress, every=None, files=True)
         return sorted(values(read_rows(spark, table), "path", "line_no", "dag_id", "line"))
 
     first = [("dag_id=d/x/1.log", number, "d", line) for number, line in enumerate(["one", "", "three"], 1)]

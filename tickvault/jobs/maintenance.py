@@ -15,7 +15,9 @@ from tickvault.operators import repairs
 from tickvault.operators.conversion import quotes_from_lake, rejected
 from tickvault.operators.documents import element_count
 from tickvault.operators.quality import CONSISTENCY_RULES, split_by_rules
+from tickvault.sources.datasets import read_rows
 from tickvault.sources.tables import Table, beside, store
+from tickvault.sources.versions import absolute_path
 from tickvault.sources.warehouse import QUOTE_LAYOUT, next_quote_id, quote_table, upsert_by_id
 
 log = logging.getLogger(__name__)
@@ -66,29 +68,36 @@ def repair_backfill_symbols(spark: SparkSession, table: str) -> DataFrame:
     return backfills.select("id", "asset_id", "old_symbol", "symbol", "name", "changed")
 
 
-def deduplicate(quotes: DataFrame, table: str) -> int:
-    """Make one row per asset and instant the content of ``table``, and return the number of rows removed.
+def deduplicate(spark: SparkSession, source: str, table: str) -> int:
+    """Replace ``table`` by one row per asset and instant of ``source``, and return the number of rows removed.
 
-    The removed rows are first added to ``<table>_removed``, so ``table`` may be where ``quotes`` come from.
+    The removed rows are first added to ``<table>_removed``, so the two may be the same table.
     """
-    spark = quotes.sparkSession
+    quotes, compacted = _source_and_target(spark, source, table)
     kept, removed = repairs.split_copies(quotes)
     side_table = Table(spark, beside(table, "removed")).create(removed.schema)
     newly_removed = side_table.append(removed.join(side_table.read().select("id"), "id", "anti"))
-    Table(spark, table, QUOTE_LAYOUT).replace(kept)
+    compacted.replace(kept)
     log.info("compacted into %s: %d copies removed", table, newly_removed)
     return newly_removed
 
 
-def validate(quotes: DataFrame, table: str, rules: dict[str, str] = CONSISTENCY_RULES) -> dict[str, int]:
+def validate(spark: SparkSession, source: str, table: str, rules: dict[str, str] = CONSISTENCY_RULES) -> dict[str, int]:
     """Write consistent quotes to ``table`` and the others to ``<table>_invalid``; return the count per rule."""
+    quotes, clean = _source_and_target(spark, source, table)
     passing, failing = split_by_rules(quotes, rules)
 
     def quarantine() -> dict[str, int]:
         broken = store(failing, beside(table, "invalid")).select(F.explode("rules").alias("rule"))
         return dict.fromkeys(rules, 0) | dict(broken.groupBy("rule").count().collect())
 
-    clean = Table(quotes.sparkSession, table, QUOTE_LAYOUT)
-    passed, counts = concurrently(quotes.sparkSession, lambda: clean.replace(passing), quarantine)
+    passed, counts = concurrently(spark, lambda: clean.replace(passing), quarantine)
     log.info("%d quotes passed; broken rules: %s", passed, counts)
     return counts
+
+
+def _source_and_target(spark: SparkSession, source: str, table: str) -> tuple[DataFrame, Table]:
+    """A table that is its own source is opened once, so that exactly the rows that were read are replaced."""
+    target = Table(spark, table, QUOTE_LAYOUT)
+    in_place = absolute_path(spark, source) == absolute_path(spark, table)
+    return target.read() if in_place else read_rows(spark, source), target

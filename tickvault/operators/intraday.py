@@ -169,6 +169,8 @@ def _slice_summaries(events: DataFrame, length: timedelta, slice_length: timedel
             F.min(_own("low")).alias("own_low"),
             F.max_by("last", _echoed("at")).alias("last"),
         )
+        # Summaries are small but their sliding frames are not cheap, so Spark must not merge them into few tasks.
+        .repartition(events.sparkSession.sparkContext.defaultParallelism, "asset_id")
         .withColumns(
             {
                 "high": F.max("own_high").over(between),

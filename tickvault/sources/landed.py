@@ -1,7 +1,7 @@
-"""Files that pollers and the scheduler leave in a folder, read into the tables that the jobs take.
+"""Files that pollers and the scheduler leave in a folder, turned into the tables that the jobs take.
 
-A response file holds one body. Folder names carry what the body does not: ``status=``, ``page=``, ``asset_id=``
-and ``days=``. Its modification time is the time of the call.
+A response file holds one body. Folder names carry what the body does not: ``status=``, ``page=``, ``asset_id=`` and
+``days=``. Its modification time is the time of the call. Files must be complete when they appear.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,56 +12,50 @@ from tickvault.operators.ranking import number_rows
 from tickvault.sources.datasets import file_source_options
 from tickvault.sources.versions import absolute_path
 
+LOG_FILES = "*.log"
 
-def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed answers of the market listing call."""
-    return _responses(spark, folder).select(
-        "response_id", "fetched_at", _number("page", default=1).alias("page"), "status_code", "body"
+
+def read_files(spark: SparkSession, folder: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
+    """One row per file at any depth: its ``path`` relative to ``folder``, ``modified_at`` and ``body``."""
+    reader = spark.readStream.options(**file_source_options(spark)) if streaming else spark.read
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    # Spark reports a file's path as a URI, in which a plus sign stands for itself.
+    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return files.select(
+        F.substr(full_path, F.lit(len(absolute_path(spark, folder)) + 2)).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("body"),
     )
 
 
-def read_flat_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed answers of the second provider."""
-    return _responses(spark, folder).select("response_id", "fetched_at", "status_code", "body")
+def as_poll_responses(files: DataFrame) -> DataFrame:
+    """Files as answers of the listing call or of the second provider."""
+    return _as_responses(files).select(
+        "response_id", F.col("modified_at").alias("fetched_at"), _number("page", 1).alias("page"), "status_code", "body"
+    )
 
 
-def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed answers of the price-history call, each below an ``asset_id=`` folder."""
-    return _responses(spark, folder).select(
+def as_history_responses(files: DataFrame) -> DataFrame:
+    """Files below ``asset_id=`` folders as answers of the price-history call."""
+    return _as_responses(files).select(
         "response_id",
         path_label("path", "asset_id").alias("asset_id"),
-        _number("days", default=1).alias("days_asked"),
-        F.col("fetched_at").alias("requested_at"),
+        _number("days", 1).alias("days_asked"),
+        F.col("modified_at").alias("requested_at"),
         "status_code",
         "body",
     )
 
 
-def read_log_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The numbered lines of all closed ``.log`` files at any depth, with paths relative to ``folder``."""
+def as_log_lines(files: DataFrame) -> DataFrame:
+    """The numbered lines of files. Works on streams."""
     lines = F.split(F.regexp_replace("body", r"\r?\n\z", ""), r"\r?\n")
-    return (
-        _files(spark, folder, "*.log", streaming)
-        .select("path", F.posexplode(lines).alias("pos", "line"))
-        .select("path", (F.col("pos") + 1).alias("line_no"), "line")
-    )
-
-
-def _files(spark: SparkSession, folder: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
-    reader = spark.readStream.options(**file_source_options(spark)) if streaming else spark.read
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    # Spark reports a file's path as a URI, in which a plus sign stands for itself.
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.substr(full_path, F.lit(len(absolute_path(spark, folder)) + 2)).alias("path"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+    numbered = files.select("path", F.posexplode(lines).alias("pos", "line"))
+    return numbered.select("path", (F.col("pos") + 1).alias("line_no"), "line")
 
 
-def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    numbered = number_rows(_files(spark, folder), "response_id", ["fetched_at", "path"])
-    return numbered.withColumn("status_code", _number("status", default=200))
+def _as_responses(files: DataFrame) -> DataFrame:
+    return number_rows(files, "response_id", ["modified_at", "path"]).withColumn("status_code", _number("status", 200))
 
 
 def _number(label: str, default: int) -> Column:

@@ -84,9 +84,6 @@ def _redo_series(
     def of_judged_series(rows: DataFrame) -> DataFrame:
         return narrowed_to(rows, restarts, SERIES).join(restarts, SERIES)
 
-    def still_valid(rows: DataFrame) -> DataFrame:
-        return rows.join(restarts, SERIES, "left").where(~is_redone).drop("restart")
-
     # Only an evaluation from before its series' newest transition needs the older ones.
     reaches_back = not of_judged_series(newest).where(is_redone).isEmpty()
     known = changes.read() if reaches_back else newest
@@ -98,5 +95,6 @@ def _redo_series(
     redone = materialize(found.join(restarts, SERIES).where(is_redone).drop("restart"))
 
     days = changes.days(first_day)
-    changes.replace(still_valid(changes.read(days)).unionByName(redone), days, load)
+    standing = changes.read(days).join(restarts, SERIES, "left").where(~is_redone).drop("restart")
+    changes.replace(standing.unionByName(redone), days, load)
     return newest.join(restarts, SERIES, "anti").unionByName(before).unionByName(redone)
