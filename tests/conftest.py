@@ -7,18 +7,17 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_data_set
 from tests.support.tables import write_data_set
-from tickvault import configure
+from tickvault.session import STARTUP_SETTINGS, configure
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -82,6 +82,9 @@ def _quotes(random: Random) -> Iterator[dict]:
     for asset in [*ASSETS[:-1], "never-listed"]:
         stand_in = {"asset_id": asset, "symbol": asset[:3], "name": random.choice(["Coin", None]), "price_usd": 100}
         yield stand_in | {"market_cap_usd": 0, "volume_24h_usd": 0, "ingestion_timestamp": _moment(random)}
+    for day, number in enumerate(["0.00000001", "9999999999999999.99999999", "0.00000001"]):
+        extremes = {"price_usd": number, "market_cap_usd": "9" * 22, "volume_24h_usd": "9" * 22, "rank": 1}
+        yield _close("extreme", 40 + day, 1) | extremes | {"change_percent_24h": "-999999.9999"}
     yield from _daily_walks(random)
 
 

@@ -19,13 +19,14 @@ def test_every_command_explains_itself(command, capsys):
     assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_from_a_landed_file_to_the_dashboard_and_the_archive(spark, tmp_path, lake, table, capsys):
+def test_from_a_landed_file_to_the_dashboard_and_the_archive(spark, tmp_path, capsys):
+    lake, topic, table = (f"{tmp_path}/{name}" for name in ("lake_documents", "topic_messages", "quotes"))
     (tmp_path / "landed").mkdir()
     (tmp_path / "landed/poll.json").write_text(json.dumps([{"id": "a", "market_cap": 1}, {"id": "b", "market_cap": 2}]))
 
     main(["land-files", f"{tmp_path}/landed", lake, f"{tmp_path}/read", "--every", "once"])
-    main(["relay", lake, f"{tmp_path}/topic", f"{tmp_path}/relayed", "--every", "once"])
-    main(["drain-quotes", f"{tmp_path}/topic", table, f"{tmp_path}/drained"])
+    main(["relay", lake, topic, f"{tmp_path}/relayed", "--every", "once"])
+    main(["drain-quotes", topic, table, f"{tmp_path}/drained"])
     assert "|CoinGecko|1|2|2|0|" in capsys.readouterr().out.replace(" ", "")
     assert values(read_rows(spark, table), "price_usd") == [0, 0]
 
@@ -35,6 +36,11 @@ def test_from_a_landed_file_to_the_dashboard_and_the_archive(spark, tmp_path, la
     main(["refresh-dashboard", table, f"{tmp_path}/dashboard"])
     assert values(read_panel(spark, f"{tmp_path}/dashboard", "dominance"), "asset_id") == ["b", "a"]
 
+    assert values(commands.query(spark, "reconcile_lake_warehouse", str(tmp_path)), "status") == ["complete"]
+    assert values(commands.query(spark, "market_dominance", str(tmp_path)), "asset_id") == ["b", "a"]
+    assert commands.query(spark, "stream_deduplicate_messages", str(tmp_path)).count() == 2
+    assert values(commands.sql(spark, table, "SELECT sum(market_cap_usd) FROM quotes")) == [3]
+
     main(["apply-retention", lake, table, f"{tmp_path}/archive", "--now", "2999-01-01"])
     assert read_rows(spark, table).isEmpty()
     assert read_rows(spark, f"{tmp_path}/archive/structured").count() == 2

@@ -3,13 +3,14 @@
 import json
 import os
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, call
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support.tables import at, values
+from tests.support.tables import at, quote, quote_frame, values
 from tickvault import commands
-from tickvault.execution import shared_folder
+from tickvault.execution import materialize, shared_folder
 from tickvault.sources import databases, landed
 from tickvault.sources.datasets import read_rows
 from tickvault.sources.lake import arrival_prefix
@@ -66,11 +67,19 @@ def test_log_files_are_found_at_any_depth_and_shipped_once(spark, tmp_path, tabl
 def test_the_schema_of_documents_is_inferred_from_all_of_them(spark, tmp_path):
     folder = land(tmp_path, {"a.json": '{"_id": "1", "id": "x"}', "b.json": '{"_id": "2", "priceUsd": "5"}'})
 
-    documents = databases.read_documents(spark, path=folder)
+    documents = databases.read_documents(spark, folder)
 
     assert sorted(values(documents, "doc_id", "id", "priceusd")) == [("1", "x", None), ("2", None, "5")]
 
 
+def test_exported_envelopes_are_imported_under_their_own_ids(spark, tmp_path, lake):
+    envelope = {"_id": "abc", "fetched_at": "2025-02-01 00:00:00", "raw_data": [{"id": "a", "current_price": 2}]}
+
+    commands.import_lake(spark, land(tmp_path / "export", {"1.json": json.dumps(envelope)}), lake)
+
+    assert values(read_rows(spark, lake), "doc_id", "fetched_at", "raw_data.current_price") == [("abc", at(), [2])]
+
+
 @pytest.mark.parametrize("last_id", ["", "67b913800000000000000000", "fffffff0aa", "ffffffffaa", "zebra", "é"])
 def test_new_document_ids_sort_after_any_earlier_id(last_id):
     assert arrival_prefix(last_id) + "0" > last_id
@@ -113,6 +122,28 @@ def test_a_database_table_is_read_in_ranges_of_its_key(bounds, key):
     assert (options.get("lowerBound"), options.get("upperBound")) == bounds
 
 
+def test_rows_are_appended_to_a_database_over_few_connections():
+    rows = MagicMock()
+
+    databases.append_jdbc(rows, "jdbc:example://db.invalid/market", "quotes", connections=4)
+
+    writer = rows.write.format.return_value.options
+    assert (writer.call_args.kwargs["dbtable"], writer.call_args.kwargs["numPartitions"]) == ("quotes", 4)
+    writer.return_value.mode.assert_called_once_with("append")
+
+
+def test_quotes_are_imported_from_a_database_and_mirrored_back(spark, table, progress, monkeypatch):
+    url, sent = "jdbc:example://db.invalid/market", []
+    in_database = quote_frame(spark, quote("a", at())).drop("doc_id").withColumn("id", F.lit(7))
+    monkeypatch.setattr(databases, "read_jdbc", lambda *_: in_database)
+    monkeypatch.setattr("tickvault.streaming.loading.append_jdbc", lambda rows, *_: sent.extend(values(rows)))
+
+    commands.import_database(spark, url, "quotes", table)
+    commands.mirror_to_database(spark, table, url, "copy", progress, every=None, columns=["id", "asset_id"])
+
+    assert sent == [(7, "a")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = MagicMock()
     session.sparkContext.master = "yarn"
@@ -124,3 +155,15 @@ def test_a_cluster_must_name_its_shared_folder():
     session.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+@pytest.mark.parametrize(("in_use", "moved"), [(None, True), ("file:/elsewhere/1", True), ("hdfs://a/shared/1", False)])
+def test_checkpoints_go_to_the_folder_that_the_session_names(in_use, moved):
+    rows = MagicMock()
+    rows.sparkSession.conf.get.return_value = "hdfs:///shared"
+    context = rows.sparkSession.sparkContext
+    context.getCheckpointDir.return_value = in_use
+
+    materialize(rows)
+
+    assert context.setCheckpointDir.call_args_list == [call("hdfs:///shared")] * moved

@@ -13,8 +13,8 @@ from tickvault.operators.joins import attach
 from tickvault.operators.quotes import LOAD_ORDER, TIME, of_assets, per_instant
 from tickvault.operators.series import ALL_BEFORE, UP_TO_HERE
 
-# Medians are searched for in price bands about one percent wide.
-_BANDS_PER_DOUBLING = 64
+# Medians are searched for in price bands 0.07 percent wide. Fewer than 82,000 of them cover all possible prices.
+_BANDS_PER_DOUBLING = 1024
 
 
 def price_bars(quotes: DataFrame, period: str, start: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickvault.execution import lookup, materialize
 from tickvault.functions.times import micros, whole_steps
 from tickvault.operators.joins import attach
-from tickvault.operators.series import Series, running
+from tickvault.operators.series import Series, evenly_sliced, running
 from tickvault.rules import ROUTING, Routing
 
 _ALERT = ["alertname", "job", "instance"]
@@ -96,8 +96,9 @@ def _flips(posts: DataFrame, routing: Routing) -> DataFrame:
 
 def _group_timeline(flips: DataFrame, routing: Routing) -> DataFrame:
     """Per name and moment with flips: the alerts ``active`` after it, its group and the check that sees it."""
-    series = Series.hourly(["alertname"], "at")
-    moments = flips.groupBy("alertname", "at").agg(F.sum("flip").alias("change"))
+    # A storm can put much of a name's history into one hour, so these slices go by size rather than by the clock.
+    changes = flips.groupBy("alertname", "at").agg(F.sum("flip").alias("change"))
+    moments, series = evenly_sliced(changes, ["alertname"], ["at"])
     counted = materialize(running(moments, series, "active", F.sum, F.col("change")))
     opens_group = F.when(F.col("active") == F.col("change"), F.col("at"))
     first_check = F.unix_micros("group_start") + micros(routing.wait)

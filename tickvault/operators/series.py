@@ -34,8 +34,8 @@ class Series(NamedTuple):
 
 def evenly_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Series]:
     """Cut rows into slices of about equal size, for orders that the clock does not divide well."""
-    rows = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    return materialize(rows), Series(keys, order, F.col("_slice"))
+    rows = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    return materialize(rows), Series(keys, order, F.col("_range"))
 
 
 def running(

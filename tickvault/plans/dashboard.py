@@ -9,8 +9,8 @@ from tickvault.execution import work_folder
 from tickvault.jobs import dashboard
 from tickvault.operators import panels
 from tickvault.plans.clock import LAST_CHECK
-from tickvault.session import configure
 from tickvault.sources.datasets import read_table, table_location
+from tickvault.sources.warehouse import all_and_newest_quotes
 
 WATCHED_SYMBOLS = ("btc", "eth", "sol")
 
@@ -18,7 +18,7 @@ WATCHED_SYMBOLS = ("btc", "eth", "sol")
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all six panels, and list every quote that they show."""
     location = work_folder(spark, "dashboard")
-    dashboard.refresh(configure(spark), table_location(data_dir, "quotes"), location)
+    dashboard.refresh(spark, table_location(spark, data_dir, "quotes"), location)
     return dashboard.shown_quotes(spark, location)
 
 
@@ -79,4 +79,5 @@ def warehouse_freshness(spark: SparkSession, data_dir: str, now: datetime = LAST
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panels.latest_snapshot(read_table(spark, data_dir, "quotes"))
+    _, newest_days = all_and_newest_quotes(spark, table_location(spark, data_dir, "quotes"))
+    return panels.latest_snapshot(newest_days)

@@ -14,7 +14,6 @@ from tickvault.operators import quality, repairs
 from tickvault.operators.quotes import TIME
 from tickvault.plans.clock import RESUMED_AT
 from tickvault.schemas import QUOTE_VALUES
-from tickvault.session import configure
 from tickvault.sources.datasets import read_rows, read_table, table_location
 from tickvault.sources.lake import import_documents
 from tickvault.sources.tables import Load, Table, beside, store
@@ -68,7 +67,7 @@ def merge_lake_into_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote table compacted to one row per asset and instant, with the ``copies`` each stands for."""
     table = work_folder(spark, "quotes")
-    maintenance.deduplicate(configure(spark), table_location(data_dir, "quotes"), table)
+    maintenance.deduplicate(spark, table_location(spark, data_dir, "quotes"), table)
     return read_rows(spark, table).select("id", *QUOTE_VALUES, TIME, "copies")
 
 
@@ -80,7 +79,7 @@ def repair_backfill_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the inconsistent quotes, and list each rule that one breaks."""
     table = work_folder(spark, "quotes")
-    maintenance.validate(configure(spark), table_location(data_dir, "quotes"), table)
+    maintenance.validate(spark, table_location(spark, data_dir, "quotes"), table)
     return read_rows(spark, beside(table, "invalid")).select("id", F.explode("rules").alias("rule"), "asset_id")
 
 

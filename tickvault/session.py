@@ -2,6 +2,17 @@
 
 from pyspark.sql import SparkSession
 
+# Settings that take effect only when a session starts. Results do not depend on them.
+STARTUP_SETTINGS = {
+    # Long-running streams checkpoint in every batch; let Spark collect what is no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch may need more than the 100 generated classes that Spark keeps, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "500",
+    # Recording the call site of every Column operation costs each batch as much as its planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 _REQUIRED = {
     # Days, hours and times written as text are all UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -35,12 +46,4 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str = "tickvault") -> SparkSession:
     """Start a configured session. Master, memory and ``spark.checkpoint.dir`` come from the cluster."""
-    return configure(
-        SparkSession.builder.appName(name)
-        # Long-running streams checkpoint in every batch; let Spark collect what is no longer used.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Recording the call site of every Column operation costs each micro-batch more than its planning.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return configure(SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate())

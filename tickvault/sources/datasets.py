@@ -1,4 +1,8 @@
-"""Reading inputs, in batch or as streams: plain Parquet and the library's own stored tables."""
+"""Reading inputs, in batch or as streams: plain Parquet and the library's own stored tables.
+
+A *data set* is a folder that holds some of the ``schemas.INPUTS``, each as the stored table ``<name>`` or as the
+Parquet file or folder ``<name>.parquet``.
+"""
 
 from datetime import date
 
@@ -13,18 +17,20 @@ from tickvault.sources.tables import Table
 _BATCH_BYTES_PER_CORE = 2**30
 
 
-def read_rows(spark: SparkSession, location: str, needed_from: date | None = None) -> DataFrame:
-    """The rows of a stored table, or of a Parquet file or folder.
+def read_rows(
+    spark: SparkSession, location: str, schema: str | None = None, needed_from: date | None = None
+) -> DataFrame:
+    """The rows of a stored table, or of a Parquet file or folder; only the columns of ``schema`` if one is given.
 
     With ``needed_from``, a table that has day folders leaves out the earlier ones.
     """
     table = Table(spark, location)
-    if not table.exists:
-        return spark.read.parquet(location)
-    return table.read(table.days(needed_from) if needed_from and table.layout.day_of else None)
+    if table.exists:
+        return _only(table.read(table.days(needed_from) if needed_from and table.layout.day_of else None), schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 
-def stream_rows(spark: SparkSession, location: str, in_order: bool = False) -> DataFrame:
+def stream_rows(spark: SparkSession, location: str, schema: str | None = None, in_order: bool = False) -> DataFrame:
     """``read_rows`` as a stream.
 
     A backlog is cut into batches by file, which keeps no order among its rows. For a job that depends on that
@@ -32,18 +38,22 @@ def stream_rows(spark: SparkSession, location: str, in_order: bool = False) -> D
     """
     table, options = Table(spark, location), file_source_options(spark, in_order)
     if table.exists:
-        return table.stream(**options)
-    return _stream_parquet(spark, location, spark.read.parquet(location).schema, options)
+        return _only(table.stream(**options), schema)
+    reader = spark.readStream.schema(schema or spark.read.parquet(location).schema).options(**options)
+    # The file source refuses a single file unless it is named by a glob.
+    parent, slash, name = table.location.rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def table_location(data_dir: str, name: str) -> str:
-    """A data set is a folder with a Parquet file or folder for each of the ``schemas.INPUTS``."""
-    return f"{data_dir}/{name}.parquet"
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data set keeps an input. This also configures the session for working with it."""
+    stored = Table(configure(spark), f"{data_dir}/{name}")
+    return stored.location if stored.exists else f"{stored.location}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input of a data set."""
-    return configure(spark).read.schema(INPUTS[name]).parquet(table_location(data_dir, name))
+    return read_rows(spark, table_location(spark, data_dir, name), INPUTS[name])
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,9 +62,8 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
-    """One input of a data set as a stream, like ``stream_rows``."""
-    options = file_source_options(configure(spark), in_order)
-    return _stream_parquet(spark, table_location(data_dir, name), INPUTS[name], options)
+    """One input of a data set as a stream."""
+    return stream_rows(spark, table_location(spark, data_dir, name), INPUTS[name], in_order)
 
 
 def file_source_options(spark: SparkSession, in_order: bool = False) -> dict[str, str]:
@@ -66,7 +75,5 @@ def file_source_options(spark: SparkSession, in_order: bool = False) -> dict[str
     return options
 
 
-def _stream_parquet(spark: SparkSession, location: str, schema: StructType | str, options: dict) -> DataFrame:
-    # The file source refuses a single file unless it is named by a glob.
-    parent, slash, name = location.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
+def _only(rows: DataFrame, schema: str | None) -> DataFrame:
+    return rows.select(StructType.fromDDL(schema).names) if schema else rows

@@ -38,7 +38,7 @@ def all_and_newest_quotes(spark: SparkSession, location: str) -> tuple[DataFrame
     table = Table(spark, location)
     if table.exists:
         return table.read(), table.read(table.days()[-2:])
-    quotes = spark.read.parquet(location)
+    quotes = spark.read.schema(schemas.QUOTES).parquet(location)
     return quotes, quotes
 
 
