@@ -55,12 +55,27 @@ def test_deduplication_can_be_stopped_and_repeated(spark, table):
         maintenance.deduplicate(spark, table, table)
     assert (read_rows(spark, table).count(), read_rows(spark, beside(table, "removed")).count()) == (5, 2)
     maintenance.deduplicate(spark, table, table)
-    assert maintenance.deduplicate(spark, table, table) == 0
+    files = read_rows(spark, table).inputFiles()
 
+    assert maintenance.deduplicate(spark, table, table) == 0
+    assert read_rows(spark, table).inputFiles() == files
     assert sorted(values(read_rows(spark, table), "id", "copies")) == [(3, 3), (4, 1), (5, 1)]
     assert sorted(values(read_rows(spark, beside(table, "removed")), "id", "kept_id")) == [(1, 3), (2, 3)]
 
 
+def test_a_later_deduplication_adds_up_copies_and_spares_other_days(spark, table):
+    quote_table(spark, table).append(quote_frame(spark, *[quote("a", at())] * 2, quote("a", at(days=1))))
+    maintenance.deduplicate(spark, table, table)
+    quotes = Table(spark, table)
+    before = set(quotes.read().inputFiles())
+    quotes.append(quotes.conform(quote_frame(spark, quote("a", at(), id=4))))
+
+    assert maintenance.deduplicate(spark, table, table) == 1
+
+    assert sorted(values(read_rows(spark, table), "id", "copies")) == [(3, 1), (4, 3)]
+    assert len(before & set(read_rows(spark, table).inputFiles())) == 1
+
+
 def test_quotes_that_are_loaded_during_a_deduplication_survive_it(spark, table, monkeypatch):
     quote_table(spark, table).append(quote_frame(spark, *[quote("a", at())] * 2))
 

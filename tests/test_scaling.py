@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickvault import configure
 from tickvault.execution import lookup
+from tickvault.operators.alerts import with_onset
 from tickvault.operators.joins import attach, narrowed_to
 from tickvault.plans import alerting, analytics, dashboard, ingestion, lake, operations, transport
 from tickvault.sources.tables import Layout, store
@@ -43,6 +44,16 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(cramped, capsys):
     assert "skew=true" in final_plan(joined, capsys)
 
 
+def test_one_long_series_is_ordered_by_many_tasks(cramped):
+    evaluations = cramped.range(150_000, numPartitions=8).selectExpr(
+        "'hot' AS key", "timestamp_seconds(id * 2) AS time", "id % 100 < 7 AS breach"
+    )
+
+    tasks = with_onset(evaluations, ["key"], "time").groupBy(F.spark_partition_id()).agg(F.count("pending_at"))
+
+    assert max(rows for _, rows in tasks.collect()) < 150_000 / 5
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(cramped, capsys):
     rows = with_hot_key(cramped)
     counts = rows.groupBy("key").count()

@@ -71,13 +71,19 @@ def repair_backfill_symbols(spark: SparkSession, table: str) -> DataFrame:
 def deduplicate(spark: SparkSession, source: str, table: str) -> int:
     """Replace ``table`` by one row per asset and instant of ``source``, and return the number of rows removed.
 
-    The removed rows are first added to ``<table>_removed``, so the two may be the same table.
+    The removed rows are first added to ``<table>_removed``, so the two may be the same table. If that has been
+    deduplicated before, only the days with new copies are written again.
     """
     quotes, compacted = _source_and_target(spark, source, table)
     kept, removed = repairs.split_copies(quotes)
     side_table = Table(spark, beside(table, "removed")).create(removed.schema)
     newly_removed = side_table.append(removed.join(side_table.read().select("id"), "id", "anti"))
-    compacted.replace(kept)
+
+    days = None
+    if _same_place(spark, source, table) and "copies" in quotes.columns:
+        days = compacted.days_of(removed)
+        kept, _ = repairs.split_copies(compacted.read(days))
+    compacted.replace(kept, days)
     log.info("compacted into %s: %d copies removed", table, newly_removed)
     return newly_removed
 
@@ -99,5 +105,8 @@ def validate(spark: SparkSession, source: str, table: str, rules: dict[str, str]
 def _source_and_target(spark: SparkSession, source: str, table: str) -> tuple[DataFrame, Table]:
     """A table that is its own source is opened once, so that exactly the rows that were read are replaced."""
     target = Table(spark, table, QUOTE_LAYOUT)
-    in_place = absolute_path(spark, source) == absolute_path(spark, table)
-    return target.read() if in_place else read_rows(spark, source), target
+    return target.read() if _same_place(spark, source, table) else read_rows(spark, source), target
+
+
+def _same_place(spark: SparkSession, one: str, other: str) -> bool:
+    return absolute_path(spark, one) == absolute_path(spark, other)
