@@ -45,16 +45,17 @@ def test_every_case_gets_a_usable_answer(spark, data_dir, query, learnt, bounds,
 
 
 def test_forecast_closes_beat_no_change(quotes, model):
-    predictions, scores = forecasting.forecast_closes(quotes, model)
+    predictions, scores, _ = forecasting.forecast_closes(quotes, model)
 
     previous, actual, predicted = np.log(np.array([row[2:] for row in predictions.collect()], dtype=float)).T
     assert scores["model_error"] == pytest.approx(np.abs(predicted - actual).mean())
     assert scores["no_change_error"] == pytest.approx(np.abs(previous - actual).mean())
     assert scores["model_error"] < 0.95 * scores["no_change_error"]
+    assert [json.loads(file.read_text()) for file in Path(f"{model}_scores").rglob(forecasting.SCORES_FILE)] == [scores]
 
 
 def test_forecast_directions_beat_chance(quotes, model):
-    predictions, scores = forecasting.forecast_directions(quotes, model)
+    predictions, scores, _ = forecasting.forecast_directions(quotes, model)
 
     rises, others = (values(predictions.where(F.col("went_up") == up), "probability_up") for up in (True, False))
     area = (np.sign(np.subtract.outer(rises, others)).mean() + 1) / 2
@@ -78,6 +79,16 @@ def test_a_prediction_depends_on_neither_later_quotes_nor_partitioning(quotes, m
     assert predicted(quotes) == predicted(other_future.repartition(5)) != []
 
 
+@pytest.mark.parametrize(("forecast", "column"), FORECASTS)
+def test_the_outlook_is_what_the_next_day_is_tested_against(spark, model, forecast, column):
+    closes = [quote("a", at(days=day), 100 + day * day % 7) for day in range(20)]
+
+    outlook = forecast(quote_frame(spark, *closes[:-1]), model, test_days=3).outlook
+    tested = forecast(quote_frame(spark, *closes), model, test_days=4).predictions
+
+    assert values(outlook, "day", column) == [max(values(tested, "day", column))]
+
+
 def test_segments_are_tight_repeatable_and_saved(quotes, model):
     assets = segments.segment_assets(quotes, model).orderBy("asset_id").toPandas()
     again = segments.segment_assets(quotes.repartition(5), model).orderBy("asset_id").toPandas()

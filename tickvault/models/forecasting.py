@@ -1,7 +1,7 @@
 """Predicting each asset's next daily close and its direction from recent momentum.
 
-Both models learn from the days before a test period, are saved, and score that period once reloaded. A day's
-features come only from quotes before it.
+Both models learn from the days before a test period, are saved, and predict once reloaded. Their scores on the test
+period are kept in ``<model>_scores``.
 """
 
 import logging
@@ -12,21 +12,19 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.execution import materialize
-from tickvault.operators.quotes import LOAD_ORDER, TIME, high_water_mark, of_assets
-from tickvault.operators.ranking import last_non_null
+from tickvault.models.momentum import FEATURES, RETURNS, daily_examples
+from tickvault.operators.quotes import high_water_mark
+from tickvault.sources.tables import beside
 from tickvault.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 TEST_DAYS = 28
-MOMENTUM = ("last_return", "earlier_return", "reported_return", "unseen_return")
-
-# A close this far from its usual level, as a logarithm, is a bad tick; real returns are clipped here too.
-_LARGEST_MOVE = 0.3
+SCORES_FILE = "scores.json"
 
 # Distributed sums differ in their last bits from run to run, so coefficients count only to this many places.
 _COEFFICIENT_PLACES = 5
@@ -35,117 +33,68 @@ LinearModel = LinearRegressionModel | LogisticRegressionModel
 
 
 class Forecast(NamedTuple):
+    """The ``predictions`` and ``scores`` of the test period, and the ``outlook`` for the day after the newest."""
+
     predictions: DataFrame
     scores: dict[str, float | None]
+    outlook: DataFrame
 
 
 def forecast_closes(quotes: DataFrame, model: str, test_days: int = TEST_DAYS) -> Forecast:
-    """Predict each close of the test period, and score the mean absolute log error against no change."""
-    examples = materialize(daily_examples(quotes, test_days))
-    training = _training_set(examples, MOMENTUM, F.col("next_return"), neutral_labels=[0])
-    fitted = LinearRegression(solver="normal", fitIntercept=False).fit(training)
-    expected_return = _linear_score(_saved_and_reloaded(fitted, quotes, model), MOMENTUM)
-
-    predicted = F.exp(F.col("level") + expected_return).alias("predicted_close")
-    predictions = examples.where("is_test").select("asset_id", "day", "previous_close", "actual_close", predicted)
+    """Predict closes. The score is the mean absolute log error, beside that of predicting no change."""
+    spark = quotes.sparkSession
+    training, test, tomorrow = _split(quotes, test_days)
+    rows = _labelled(training, RETURNS, F.col("actual_return"), neutral_labels=[0])
+    regression = _saved_and_reloaded(spark, LinearRegression(solver="normal", fitIntercept=False).fit(rows), model)
+    predicted = F.exp(F.col("level") + _linear_score(regression, RETURNS)).alias("predicted_close")
+
+    predictions = test.select("asset_id", "day", "previous_close", "actual_close", predicted)
     errors = predictions.agg(
         F.avg(F.abs(F.log("predicted_close") - F.log("actual_close"))).alias("model_error"),
         F.avg(F.abs(F.log("previous_close") - F.log("actual_close"))).alias("no_change_error"),
     )
-    scores = errors.first().asDict()
-    log.info("close forecast on the test period: %s", scores)
-    return Forecast(predictions, scores)
+    scores = _reported(spark, errors.first().asDict(), model)
+    return Forecast(predictions, scores, tomorrow.select("asset_id", "day", "previous_close", predicted))
 
 
 def forecast_directions(quotes: DataFrame, model: str, test_days: int = TEST_DAYS) -> Forecast:
-    """Give the probability that each close of the test period is a rise, and score the area under the ROC curve."""
-    features = (*MOMENTUM, "was_flat")
+    """Predict the probability that a close is above the one before. The score is the area under the ROC curve."""
+    spark = quotes.sparkSession
+    training, test, tomorrow = _split(quotes, test_days)
     went_up = F.col("actual_close") > F.col("previous_close")
-    examples = materialize(daily_examples(quotes, test_days))
-    fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(_training_set(examples, features, went_up, [0, 1]))
-    log_odds = _linear_score(_saved_and_reloaded(fitted, quotes, model), features)
+    rows = _labelled(training, FEATURES, went_up, neutral_labels=[0, 1])
+    classifier = _saved_and_reloaded(spark, LogisticRegression(regParam=0.01, tol=1e-4).fit(rows), model)
+    probability = (1 / (1 + F.exp(-_linear_score(classifier, FEATURES)))).alias("probability_up")
 
-    predictions = examples.where("is_test").select(
-        "asset_id", "day", went_up.alias("went_up"), (1 / (1 + F.exp(-log_odds))).alias("probability_up")
-    )
+    predictions = test.select("asset_id", "day", went_up.alias("went_up"), probability)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability_up")
-    scores = {"area_under_roc": evaluator.evaluate(predictions.withColumn("label", F.col("went_up").cast("double")))}
-    log.info("direction forecast on the test period: %s", scores)
-    return Forecast(predictions, scores)
-
+    area = evaluator.evaluate(predictions.withColumn("label", F.col("went_up").cast("double")))
+    scores = _reported(spark, {"area_under_roc": area}, model)
+    return Forecast(predictions, scores, tomorrow.select("asset_id", "day", probability))
 
-def daily_examples(quotes: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """One row per asset and ``day`` that follows a day with a close: what was known before, and what came.
 
-    ``level`` is the logarithm of the previous close, or of the price it should have been if it was a bad tick.
-    """
-    by_day = Window.partitionBy("asset_id").orderBy("day")
-    after_close = F.lag("day").over(by_day) == F.date_sub("day", 1)
-    log_close = F.log("close")
-    candidates = [F.coalesce(other, log_close) for other in (F.log("implied_price"), F.lag(log_close).over(by_day))]
-    usual = F.sort_array(F.array(log_close, *candidates))[1]
-    reported = _clipped(F.log1p(F.col("change_percent_24h") / 100))
-    known = {
-        "level": F.col("level"),
-        "last_return": F.col("next_return"),
-        "earlier_return": F.lag("next_return").over(by_day),
-        "reported_return": reported,
-        "unseen_return": reported * (1 - F.col("close_hour") / 24),
-        "was_flat": (F.col("next_return") == 0).cast("double"),
-    }
-    return (
-        _day_ends(quotes)
-        .withColumn("level", F.when(F.abs(log_close - usual) > _LARGEST_MOVE, usual).otherwise(log_close))
-        .withColumn("next_return", F.when(after_close, _clipped(F.col("level") - F.lag("level").over(by_day))))
-        .withColumn("known", F.struct(*(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in known.items())))
-        .withColumns({"known": F.lag("known").over(by_day), "previous_close": F.lag("close").over(by_day)})
-        .where(F.col("next_return").isNotNull())
-        .select(
-            "asset_id",
-            "day",
-            "previous_close",
-            "known.*",
-            F.col("close").alias("actual_close"),
-            "next_return",
-            (F.datediff(F.to_date(high_water_mark(quotes)), "day") < test_days).alias("is_test"),
-        )
-    )
+def _split(quotes: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The examples before the table's last ``test_days``, those within them, and those of the following day."""
+    age = F.datediff(F.to_date(high_water_mark(quotes)), "day")
+    examples = materialize(daily_examples(quotes).withColumn("age", age))
+    settled, is_recent = examples.where(F.col("actual_close").isNotNull()), F.col("age") < test_days
+    return settled.where(~is_recent), settled.where(is_recent), examples.where(F.col("age") < 0)
 
 
-def _day_ends(quotes: DataFrame) -> DataFrame:
-    implied_price = F.try_divide(F.col("market_cap_usd").cast("double"), "circulating_supply")
-    last_quote = F.struct(
-        F.col("price_usd").alias("close"), implied_price.alias("implied_price"), F.hour(TIME).alias("close_hour")
-    )
-    return (
-        of_assets(quotes, "price_usd")
-        .groupBy("asset_id", F.to_date(TIME).alias("day"))
-        .agg(
-            F.max_by(last_quote, F.struct(*LOAD_ORDER)).alias("last"),
-            last_non_null("change_percent_24h", LOAD_ORDER).alias("change_percent_24h"),
-        )
-        .select("asset_id", "day", "last.*", "change_percent_24h")
-    )
-
-
-def _clipped(move: Column) -> Column:
-    return F.signum(move) * F.least(F.abs(move), F.lit(_LARGEST_MOVE))
-
-
-def _training_set(examples: DataFrame, features: Sequence[str], label: Column, neutral_labels: list[int]) -> DataFrame:
-    """The days before the test period, and a faint prior that no feature matters.
+def _labelled(examples: DataFrame, features: Sequence[str], label: Column, neutral_labels: list[int]) -> DataFrame:
+    """Examples as feature vectors with labels, plus a faint prior that no feature matters.
 
     The prior keeps the fit defined when the history is too short or too uniform to learn from.
     """
-    history = examples.where(~F.col("is_test")).select(F.array(*features).alias("values"), label.cast("double"))
+    history = examples.select(F.array(*features), label.cast("double"))
     one_feature = F.array(*(F.when(F.col("id") == index, 0.01).otherwise(0.0) for index in range(len(features))))
     each_feature = examples.sparkSession.range(len(features), numPartitions=1)
     rows = history.union(each_feature.select(one_feature, F.explode(F.lit(neutral_labels)))).toDF("values", "label")
     return rows.select(array_to_vector(F.col("values")).alias("features"), "label")
 
 
-def _saved_and_reloaded(model: LinearModel, quotes: DataFrame, location: str) -> LinearModel:
-    versions = VersionedFolder(quotes.sparkSession, location)
+def _saved_and_reloaded(spark: SparkSession, model: LinearModel, location: str) -> LinearModel:
+    versions = VersionedFolder(spark, location)
     with versions.next_version() as staging:
         model.save(staging)
     return type(model).load(versions.current)
@@ -155,3 +104,11 @@ def _linear_score(model: LinearModel, features: Sequence[str]) -> Column:
     weights = model.coefficients.toArray().round(_COEFFICIENT_PLACES).tolist()
     terms = (F.col(feature) * weight for feature, weight in zip(features, weights, strict=True))
     return sum(terms, F.lit(round(model.intercept, _COEFFICIENT_PLACES)))
+
+
+def _reported(spark: SparkSession, scores: dict[str, float | None], model: str) -> dict[str, float | None]:
+    versions = VersionedFolder(spark, beside(model, "scores"))
+    with versions.next_version() as staging:
+        versions.write_json(f"{staging}/{SCORES_FILE}", scores)
+    log.info("%s on the test period: %s", model, scores)
+    return scores

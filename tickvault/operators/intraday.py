@@ -49,8 +49,11 @@ def rolling_metrics(quotes: DataFrame, length: timedelta = DAY, slice_length: ti
     """Per quote: the high and low of the ``length`` up to it, and its change from the last price before that.
 
     A sliding frame would cost each quote a pass over all others in it. Instead the frame is put together from
-    the start of the quote's own slice, the end of the slice ``length`` earlier, and one summary of the slices
-    between, so the work is linear and an asset's slices run in parallel.
+    three parts, so that the work is linear and an asset's slices run in parallel:
+
+    - the quote's own slice up to the quote;
+    - the rest of the slice in which the frame starts, whose prices are repeated ``length`` later as *echoes*;
+    - one summary of the whole slices between those two.
     """
     if length % slice_length:
         raise ValueError("the length must be a multiple of the slice length")
