@@ -66,4 +66,8 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(option, action="store_true")
         else:
             read, shown = _FORMATS.get(parameter.annotation, (parameter.annotation, None))
-            parser.add_argument(option, type=read, metavar=shown, default=parameter.default, help="default %(default)s")
+            parser.add_argument(option, type=read, metavar=shown, default=parameter.default, help=_default(parameter))
+
+
+def _default(parameter: inspect.Parameter) -> str | None:
+    return None if parameter.default in (None, "") else "default: %(default)s"

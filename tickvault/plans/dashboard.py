@@ -10,7 +10,7 @@ from tickvault.jobs import dashboard
 from tickvault.operators import panels
 from tickvault.plans.clock import LAST_CHECK
 from tickvault.sources.datasets import read_table, table_location
-from tickvault.sources.warehouse import all_and_newest_quotes
+from tickvault.sources.warehouse import newest_quotes
 
 WATCHED_SYMBOLS = ("btc", "eth", "sol")
 
@@ -79,5 +79,4 @@ def warehouse_freshness(spark: SparkSession, data_dir: str, now: datetime = LAST
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, newest_days = all_and_newest_quotes(spark, table_location(spark, data_dir, "quotes"))
-    return panels.latest_snapshot(newest_days)
+    return panels.latest_snapshot(newest_quotes(spark, table_location(spark, data_dir, "quotes")))

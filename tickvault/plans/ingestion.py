@@ -11,8 +11,9 @@ from tickvault.jobs import ingest
 from tickvault.operators import backfill, responses
 from tickvault.operators.documents import element_count
 from tickvault.plans.clock import RESUMED_AT
-from tickvault.sources.datasets import read_payloads, read_rows, read_table
+from tickvault.sources.datasets import read_payloads, read_rows, read_table, table_location
 from tickvault.sources.lake import envelope_lake, import_documents
+from tickvault.sources.warehouse import newest_quotes
 
 
 def ingest_listings_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def scheduled_ingestion_cycle(spark: SparkSession, data_dir: str, now: datetime
     lake = work_folder(spark, "lake")
     import_documents(read_table(spark, data_dir, "lake_documents"), lake)
     ingest.ingestion_cycle(
-        read_table(spark, data_dir, "quotes"),
+        _newest_quotes(spark, data_dir),
         read_payloads(spark, data_dir, "history_responses"),
         read_payloads(spark, data_dir, "listing_responses"),
         lake,
@@ -69,7 +70,7 @@ def auto_backfill(spark: SparkSession, data_dir: str, now: datetime = RESUMED_AT
     """The envelopes that close the gap between the quote table and ``now``, for every asset with history."""
     lake = work_folder(spark, "lake")
     histories = read_payloads(spark, data_dir, "history_responses")
-    backfill_jobs.auto_backfill(read_table(spark, data_dir, "quotes"), histories, lake, now, assets=None)
+    backfill_jobs.auto_backfill(_newest_quotes(spark, data_dir), histories, lake, now, assets=None)
     return _backfilled_quotes(spark, lake)
 
 
@@ -88,7 +89,7 @@ def repair_gaps_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_plan(spark: SparkSession, data_dir: str, now: datetime = RESUMED_AT) -> DataFrame:
     """How many days of history each standard asset needs to close the quote table's gap."""
-    return backfill.gap_plan(read_table(spark, data_dir, "quotes"), now)
+    return backfill.gap_plan(_newest_quotes(spark, data_dir), now)
 
 
 def asset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +118,10 @@ def provider_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.call_health(*(read_payloads(spark, data_dir, name) for name in names))
 
 
+def _newest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return newest_quotes(spark, table_location(spark, data_dir, "quotes"))
+
+
 def _backfilled_quotes(spark: SparkSession, lake: str) -> DataFrame:
     quote = F.col("raw_data")[0]
     values = (quote[name].alias(name) for name in ("symbol", "name", "current_price", "market_cap", "total_volume"))

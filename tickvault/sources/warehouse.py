@@ -42,6 +42,11 @@ def all_and_newest_quotes(spark: SparkSession, location: str) -> tuple[DataFrame
     return quotes, quotes
 
 
+def newest_quotes(spark: SparkSession, location: str) -> DataFrame:
+    """Only the newer part of ``all_and_newest_quotes``, for work that starts from the high-water mark."""
+    return all_and_newest_quotes(spark, location)[1]
+
+
 def upsert_by_id(table: Table, quotes: DataFrame) -> None:
     """Replace the stored rows that have the same id and add the others, in one step."""
     table.merge(
