@@ -2,13 +2,12 @@
 
 1. A rolling hash cuts every text where its content says so, hence a shared passage falls into the same chunks
    wherever it stands.
-2. Spark counts the chunks' digests over the whole corpus. Those that recur are encoded once and broadcast.
-3. Each document is put together from the ids of its chunks, and the joins are repaired.
-
-Only digests are shuffled, never the texts or their ids.
+2. Spark counts the chunks' digests over the whole corpus, and every chunk that recurs is encoded once.
+3. Their ids are joined to the texts that hold them. Each text's other chunks are encoded where it lies.
+4. A text is put together from the ids of its chunks, and the joins are repaired.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tickvault.execution import lookup, materialize
 from tickvault.llm.arrays import Ragged
-from tickvault.llm.tasks import Columns, whole_text, with_computed
+from tickvault.llm.tasks import Columns, whole_row, whole_text, with_computed
 from tickvault.llm.tokenizer import ID_FORMS, ByteBpe, broadcast_tokenizer, ids_column, load_tokenizer, seams
-from tickvault.operators.ranking import running_total
+from tickvault.operators.joins import attach
 
 _MIN_CHUNK_BYTES, _MAX_CHUNK_BYTES = 128, 4096
 # One place in 512 may end a chunk.
@@ -38,6 +37,12 @@ class SharedChunks(NamedTuple):
     digests: np.ndarray
     ids: Ragged
 
+    @classmethod
+    def of(cls, lists: pa.Array) -> Self:
+        """From a block of the ``shared`` lists of ``with_shared_chunks``."""
+        digests, ids = lists.flatten().sort(by="digest").flatten()
+        return cls(Ragged.of_bytes(digests, _DIGEST).values, Ragged.of_bytes(ids, np.int32))
+
     def find(self, digests: np.ndarray) -> np.ndarray:
         """The row of each digest, or -1."""
         if not len(self.digests):
@@ -47,31 +52,25 @@ class SharedChunks(NamedTuple):
 
 
 def encode_documents(
-    documents: DataFrame,
-    tokenizer_path: str | None = None,
-    form: str = "token_ids",
-    decode: bool = False,
-    max_shared_bytes: int = 16 * 2**20,
+    documents: DataFrame, tokenizer_path: str | None = None, form: str = "token_ids", decode: bool = False
 ) -> DataFrame:
     """Add or replace the ids that the tokenizers library gives for each whole ``text``, without special tokens.
 
     ``form`` names the column, as one of ``tokenizer.ID_FORMS``. With ``decode``, the same pass also does the work of
-    ``decode_documents``. A null text is empty and has no ids; repeated rows are each encoded.
-
-    The broadcast holds the ids of at most ``max_shared_bytes`` of text, those chunks first that recur most. Any others
-    are encoded by the task that meets them, with the same result.
+    ``decode_documents``. A null text is empty and has no ids; repeated rows each get theirs.
     """
-    spark = documents.sparkSession
-    definition = broadcast_tokenizer(spark, tokenizer_path)
-    shared = spark.sparkContext.broadcast(encode_shared_chunks(documents, definition, max_shared_bytes))
+    definition = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
 
-    def encode(texts: pa.Array) -> Columns:
+    def encode(texts: pa.Array, shared: pa.Array) -> Columns:
         tokenizer = load_tokenizer(definition.value)
-        ids = encode_by_chunks(Ragged.of_bytes(texts), tokenizer, shared.value)
+        ids = encode_by_chunks(Ragged.of_bytes(texts), tokenizer, SharedChunks.of(shared))
         return {form: ids_column(ids, form)} | ({"decoded_text": tokenizer.decode(ids)} if decode else {})
 
-    schema = f"{form} {ID_FORMS[form]}" + (", decoded_text string" if decode else "")
-    return with_computed(documents, schema, encode, whole_text(), block=_BLOCK_BYTES)
+    added = {form: ID_FORMS[form]} | ({"decoded_text": "string"} if decode else {})
+    schema = ", ".join(map(" ".join, added.items()))
+    rows = with_shared_chunks(documents.drop(*added), definition)
+    encoded = with_computed(rows, schema, encode, whole_text("row.text"), F.col("shared"), block=_BLOCK_BYTES)
+    return encoded.select("row.*", *added)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -87,30 +86,37 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     return with_computed(encoded, "decoded_text string", decode, F.col("token_ids"))
 
 
-def encode_shared_chunks(documents: DataFrame, definition: Broadcast[str], max_bytes: int) -> SharedChunks:
-    """Count all chunks, and encode one occurrence of each of the most frequent, up to ``max_bytes`` in all."""
-    texts = documents.select(whole_text().alias("text")).withColumn("holder", F.xxhash64("text"))
-    places = "places array<struct<digest: binary, start: int, length: int>>"
-    chunks = with_computed(texts, places, _chunk_places, F.col("text")).select("holder", F.inline("places"))
-    recurring = materialize(
+def with_shared_chunks(documents: DataFrame, definition: Broadcast[str]) -> DataFrame:
+    """Each document as ``row``, with the ``digest`` and ``ids`` of its ``shared`` chunks; null if it has none.
+
+    Texts are known here by a short hash, as ``holder``. Should two collide, one is only offered chunks that it lacks.
+    """
+    rows = documents.select(whole_row(documents), F.xxhash64("text").alias("holder"))
+    listed = "places array<struct<digest: binary, start: int, length: int>>"
+    chunks = with_computed(rows, listed, _chunk_places, whole_text("row.text")).select("holder", F.inline("places"))
+    chunks = materialize(chunks)
+    recurring = lookup(
         chunks.groupBy("digest", "length")
         .agg(F.count("*").alias("uses"), F.min("holder").alias("holder"), F.min_by("start", "holder").alias("start"))
         .where("uses > 1")
+        .drop("uses")
     )
-    ranked = running_total(recurring, "total", "length", [F.desc("uses"), "digest"])
-    wanted = ranked.where(F.col("total") <= max_bytes).select("holder", "start", "length")
-    content = F.col("text").cast("binary").substr(F.col("start") + 1, F.col("length"))
-    distinct = texts.join(lookup(wanted), "holder").select(content.alias("chunk")).distinct()
 
     def encode(column: pa.Array) -> Columns:
         pieces = Ragged.of_bytes(column)
         ids = load_tokenizer(definition.value).encode(pieces)
         return {"digest": _digest_column(pieces), "ids": ids_column(ids, "packed_ids")}
 
-    encoded = with_computed(distinct, "digest binary, ids binary", encode, F.col("chunk"))
-    table = encoded.select("digest", "ids").toArrow().sort_by("digest")
-    digests, ids = (column.combine_chunks() for column in table.columns)
-    return SharedChunks(Ragged.of_bytes(digests, _DIGEST).values, Ragged.of_bytes(ids, np.int32))
+    content = whole_text("row.text").cast("binary").substr(F.col("start") + 1, F.col("length"))
+    distinct = rows.join(recurring, "holder").select(content.cast("string").alias("chunk")).distinct()
+    encoded = with_computed(distinct, "digest binary, ids binary", encode, whole_text("chunk"))
+
+    uses = materialize(chunks.select("holder", "digest").join(recurring.select("digest"), "digest").distinct())
+    lists = uses.join(encoded, "digest").groupBy("holder").agg(F.expr("collect_list(struct(digest, ids)) AS shared"))
+    # While the holders fit a broadcast, texts that share nothing are never shuffled.
+    holders = lookup(uses.select("holder").distinct())
+    sharing = attach(rows.join(holders, "holder", "semi"), lists, ["holder"], "left")
+    return sharing.unionByName(rows.join(holders, "holder", "anti"), allowMissingColumns=True).drop("holder")
 
 
 def split_chunks(texts: Ragged) -> Ragged:
