@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.comparison import assert_matches_sql
 from tests.support.tables import at, quote, quote_frame, values
 from tickvault.models import anomalies, forecasting, segments
+from tickvault.operators.quotes import of_assets
 from tickvault.plans import learning, learning_sql
 from tickvault.sources.datasets import read_table
 
@@ -33,9 +34,8 @@ def model(tmp_path):
         (learning.forecast_next_day_price, "predicted_close", (1e-9, 1e17), learning_sql.HELD_OUT_CLOSES),
         (learning.predict_price_direction, "probability_up", (0, 1), learning_sql.HELD_OUT_DIRECTIONS),
         (learning.segment_assets_by_risk, "segment", (0, 3), learning_sql.RISK_FEATURES),
-        (learning.learn_quote_anomalies, "score", (0, 1e9), learning_sql.SCORED_QUOTES),
     ],
-    ids=["closes", "directions", "segments", "anomalies"],
+    ids=["closes", "directions", "segments"],
 )
 def test_every_case_gets_a_usable_answer(spark, data_dir, query, learnt, bounds, sql):
     result = query(spark, data_dir)
@@ -44,6 +44,39 @@ def test_every_case_gets_a_usable_answer(spark, data_dir, query, learnt, bounds,
     assert all(bounds[0] <= answer <= bounds[1] for answer in values(result, learnt))
 
 
+def test_every_quote_gets_an_anomaly_score_or_a_reason(spark, data_dir):
+    result = learning.learn_quote_anomalies(spark, data_dir)
+
+    assert_matches_sql(result.drop("score", "is_anomaly", "reason"), learning_sql.SCORED_QUOTES, data_dir)
+    assert all(reason if score is None else 0 <= score <= 1e9 for score, reason in values(result, "score", "reason"))
+
+
+def test_incomplete_and_impossible_quotes_are_judged_too(spark, model):
+    usual = [quote("a", at(), 100 + number % 3, volume_24h_usd=10, market_cap_usd=1000) for number in range(30)]
+    odd = [quote("a", at(), price) for price in (101, 300, -100, None)] + [quote(None, at()), quote("new", at())]
+    quotes = quote_frame(spark, *odd, *usual)
+
+    scored = anomalies.score_quotes(quotes, anomalies.learn_profiles(quotes, model)).orderBy("id").limit(len(odd))
+
+    assert values(scored, "is_anomaly", "reason") == [
+        (False, None),
+        (True, None),
+        (True, "impossible_value"),
+        (False, "no_values"),
+        (False, "no_profile"),
+        (False, None),
+    ]
+
+
+@pytest.mark.parametrize("days", [0, 12])
+def test_a_history_with_one_outcome_or_none_predicts_even_odds(spark, model, days):
+    rising = quote_frame(spark, *(quote("a", at(days=day), 100 + day) for day in range(days + 2)))
+
+    predictions = forecasting.forecast_directions(rising, model, test_days=2).predictions
+
+    assert set(values(predictions, "probability_up")) == {0.5}
+
+
 def test_forecast_closes_beat_no_change(quotes, model):
     predictions, scores, _ = forecasting.forecast_closes(quotes, model)
 
@@ -120,7 +153,8 @@ def test_corrupted_quotes_stand_out(quotes, model, column, factor):
     corrupted = F.pmod(F.xxhash64("id"), F.lit(100)) == 0
     damaged = quotes.withColumn(column, F.col(column) * F.when(corrupted, factor).otherwise(1.0))
 
-    scored = anomalies.score_quotes(damaged, anomalies.learn_profiles(damaged, model))
+    complete = of_assets(damaged, "price_usd", "volume_24h_usd", "market_cap_usd")
+    scored = anomalies.score_quotes(complete, anomalies.learn_profiles(damaged, model))
 
     flagged = dict(values(scored.groupBy(corrupted).agg(F.avg(F.col("is_anomaly").cast("int")))))
     assert flagged[True] > 0.9

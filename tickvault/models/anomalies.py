@@ -15,6 +15,7 @@ from tickvault.operators.quotes import TIME, of_assets
 from tickvault.sources.tables import store
 
 FEATURES = ("log_price", "log_supply", "log_turnover")
+_MEASURES = ("price_usd", "volume_24h_usd", "market_cap_usd")
 
 # Mahalanobis distances. A Gaussian in three dimensions exceeds them once in 150 and once in 65,000 draws.
 _TRIM_DISTANCE = 3.5
@@ -32,34 +33,61 @@ def learn_profiles(quotes: DataFrame, model: str) -> DataFrame:
 
 
 def score_quotes(quotes: DataFrame, profiles: DataFrame, threshold: float = ANOMALY_DISTANCE) -> DataFrame:
-    """The ``score`` of each quote with a positive price, volume and cap: its distance from its asset's profile."""
+    """Every quote's ``score``: its distance from its asset's profile, in those features that it has.
+
+    A quote ``is_anomaly`` if that is above the threshold, or if it has a negative price, volume or cap. ``reason`` says
+    so (``impossible_value``), or why there is no score: ``no_values`` or ``no_profile``.
+    """
+    impossible = (F.least(*_MEASURES) < 0).eqNullSafe(True)
+    reason = (
+        F.when(impossible, "impossible_value")
+        .when(F.coalesce(*FEATURES).isNull(), "no_values")
+        .when(F.col("score").isNull(), "no_profile")
+    )
+    is_anomaly = impossible | (F.col("score") > threshold).eqNullSafe(True)
     return _with_score(_with_features(quotes), profiles).select(
-        "id", "asset_id", TIME, "score", (F.col("score") > threshold).alias("is_anomaly")
+        "id", "asset_id", TIME, "score", is_anomaly.alias("is_anomaly"), reason.alias("reason")
     )
 
 
 def _with_features(quotes: DataFrame) -> DataFrame:
-    price, volume, cap = (F.log(column) for column in ("price_usd", "volume_24h_usd", "market_cap_usd"))
-    complete = of_assets(quotes, "price_usd", "volume_24h_usd", "market_cap_usd")
-    return complete.withColumns(dict(zip(FEATURES, [price, cap - price, volume - cap], strict=True)))
+    """A feature is null unless the values it is made of are positive."""
+    price, volume, cap = map(F.log, _MEASURES)
+    return quotes.withColumns(dict(zip(FEATURES, [price, cap - price, volume - cap], strict=True)))
 
 
 def _fit(observed: DataFrame) -> DataFrame:
-    return observed.groupBy("asset_id").agg(
-        F.count("*").alias("observations"),
-        F.array(*map(F.avg, FEATURES)).alias("means"),
-        F.array(*(F.covar_pop(a, b) for a, b in combinations_with_replacement(FEATURES, 2))).alias("covariances"),
-    )
+    """Learn from the quotes that have all features. An asset without any gets each feature's own mean and variance."""
+    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
 
+    def mean(name: str) -> Column:
+        return F.coalesce(F.avg(F.when(complete, F.col(name))), F.avg(name))
 
-def _with_score(observed: DataFrame, profiles: DataFrame) -> DataFrame:
-    return observed.join(lookup(profiles), "asset_id", "left").withColumn("score", _mahalanobis_distance())
+    def covariance(a: str, b: str) -> Column:
+        return F.coalesce(F.covar_pop(F.when(complete, F.col(a)), b), F.var_pop(a) if a == b else F.lit(0.0))
+
+    return of_assets(observed).groupBy("asset_id").agg(
+        F.count(F.coalesce(*FEATURES)).alias("observations"),
+        F.array(*map(mean, FEATURES)).alias("means"),
+        F.array(*(covariance(a, b) for a, b in combinations_with_replacement(FEATURES, 2))).alias("covariances"),
+    )
 
 
-def _mahalanobis_distance() -> Column:
+def _with_score(observed: DataFrame, profiles: DataFrame) -> DataFrame:
+    """A missing feature is left out: it is taken to lie at its mean and to be unrelated to the others."""
+    offsets = [F.col(name) - F.col("means")[index] for index, name in enumerate(FEATURES)]
+    known = [offset.isNotNull() for offset in offsets]
+    pairs = enumerate(combinations_with_replacement(known, 2))
+    terms = {f"_offset{index}": F.coalesce(offset, F.lit(0.0)) for index, offset in enumerate(offsets)}
+    terms |= {f"_covariance{n}": F.when(a & b, F.col("covariances")[n]).otherwise(0.0) for n, (a, b) in pairs}
+    joined = observed.join(lookup(profiles), "asset_id", "left").withColumns(terms)
+    score = F.when(F.coalesce(*offsets).isNotNull(), _mahalanobis_distance(*map(F.col, terms)))
+    return joined.withColumn("score", score).drop(*terms)
+
+
+def _mahalanobis_distance(x: Column, y: Column, z: Column, *covariances: Column) -> Column:
     """Each feature's surprise given those before it, in its own standard deviations, added in quadrature."""
-    x, y, z = (F.col(name) - F.col("means")[index] for index, name in enumerate(FEATURES))
-    xx, xy, xz, yy, yz, zz = (F.col("covariances")[index] for index in range(6))
+    xx, xy, xz, yy, yz, zz = covariances
     xx, yy, zz = (variance + _NOISE_VARIANCE for variance in (xx, yy, zz))
 
     y, z = y - x * xy / xx, z - x * xz / xx

@@ -8,10 +8,10 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from tickvault.execution import materialize
 from tickvault.models.momentum import FEATURES, RETURNS, daily_examples
 from tickvault.operators.quotes import high_water_mark
 from tickvault.sources.tables import beside
-from tickvault.sources.versions import VersionedFolder
+from tickvault.sources.versions import SavedValue, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,13 @@ SCORES_FILE = "scores.json"
 # Distributed sums differ in their last bits from run to run, so coefficients count only to this many places.
 _COEFFICIENT_PLACES = 5
 
-LinearModel = LinearRegressionModel | LogisticRegressionModel
+
+class LinearModel(NamedTuple):
+    intercept: float
+    weights: dict[str, float]
+
+    def score(self) -> Column:
+        return sum((F.col(feature) * weight for feature, weight in self.weights.items()), F.lit(self.intercept))
 
 
 class Forecast(NamedTuple):
@@ -44,9 +50,9 @@ def forecast_closes(quotes: DataFrame, model: str, test_days: int = TEST_DAYS) -
     """Predict closes. The score is the mean absolute log error, beside that of predicting no change."""
     spark = quotes.sparkSession
     training, test, tomorrow = _split(quotes, test_days)
-    rows = _labelled(training, RETURNS, F.col("actual_return"), neutral_labels=[0])
-    regression = _saved_and_reloaded(spark, LinearRegression(solver="normal", fitIntercept=False).fit(rows), model)
-    predicted = F.exp(F.col("level") + _linear_score(regression, RETURNS)).alias("predicted_close")
+    ridge = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
+    regression = _saved_and_reloaded(spark, _fit(ridge, training, RETURNS, F.col("actual_return")), model)
+    predicted = F.exp(F.col("level") + regression.score()).alias("predicted_close")
 
     predictions = test.select("asset_id", "day", "previous_close", "actual_close", predicted)
     errors = predictions.agg(
@@ -62,9 +68,9 @@ def forecast_directions(quotes: DataFrame, model: str, test_days: int = TEST_DAY
     spark = quotes.sparkSession
     training, test, tomorrow = _split(quotes, test_days)
     went_up = F.col("actual_close") > F.col("previous_close")
-    rows = _labelled(training, FEATURES, went_up, neutral_labels=[0, 1])
-    classifier = _saved_and_reloaded(spark, LogisticRegression(regParam=0.01, tol=1e-4).fit(rows), model)
-    probability = (1 / (1 + F.exp(-_linear_score(classifier, FEATURES)))).alias("probability_up")
+    logistic = LogisticRegression(regParam=0.01, tol=1e-4)
+    classifier = _saved_and_reloaded(spark, _fit(logistic, training, FEATURES, went_up), model)
+    probability = (1 / (1 + F.exp(-classifier.score()))).alias("probability_up")
 
     predictions = test.select("asset_id", "day", went_up.alias("went_up"), probability)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability_up")
@@ -81,29 +87,22 @@ def _split(quotes: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame, Dat
     return settled.where(~is_recent), settled.where(is_recent), examples.where(F.col("age") < 0)
 
 
-def _labelled(examples: DataFrame, features: Sequence[str], label: Column, neutral_labels: list[int]) -> DataFrame:
-    """Examples as feature vectors with labels, plus a faint prior that no feature matters.
-
-    The prior keeps the fit defined when the history is too short or too uniform to learn from.
-    """
-    history = examples.select(F.array(*features), label.cast("double"))
-    one_feature = F.array(*(F.when(F.col("id") == index, 0.01).otherwise(0.0) for index in range(len(features))))
-    each_feature = examples.sparkSession.range(len(features), numPartitions=1)
-    rows = history.union(each_feature.select(one_feature, F.explode(F.lit(neutral_labels)))).toDF("values", "label")
-    return rows.select(array_to_vector(F.col("values")).alias("features"), "label")
+def _fit(
+    learner: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str], label: Column
+) -> LinearModel:
+    """A history that is empty or has only one outcome teaches nothing: its model says no change, at even odds."""
+    rows = examples.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    least, greatest = rows.agg(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        return LinearModel(0.0, {})
+    fitted = learner.fit(rows)
+    weights = fitted.coefficients.toArray().round(_COEFFICIENT_PLACES).tolist()
+    return LinearModel(round(fitted.intercept, _COEFFICIENT_PLACES), dict(zip(features, weights, strict=True)))
 
 
 def _saved_and_reloaded(spark: SparkSession, model: LinearModel, location: str) -> LinearModel:
-    versions = VersionedFolder(spark, location)
-    with versions.next_version() as staging:
-        model.save(staging)
-    return type(model).load(versions.current)
-
-
-def _linear_score(model: LinearModel, features: Sequence[str]) -> Column:
-    weights = model.coefficients.toArray().round(_COEFFICIENT_PLACES).tolist()
-    terms = (F.col(feature) * weight for feature, weight in zip(features, weights, strict=True))
-    return sum(terms, F.lit(round(model.intercept, _COEFFICIENT_PLACES)))
+    SavedValue(spark, location).save(model._asdict())
+    return LinearModel(**SavedValue(spark, location).value)
 
 
 def _reported(spark: SparkSession, scores: dict[str, float | None], model: str) -> dict[str, float | None]:

@@ -17,7 +17,4 @@ WHERE asset_id IS NOT NULL AND change_percent_24h IS NOT NULL AND ath_change_per
 GROUP BY asset_id
 """
 
-SCORED_QUOTES = """
-SELECT id, asset_id, ingestion_timestamp FROM quotes
-WHERE asset_id IS NOT NULL AND price_usd > 0 AND volume_24h_usd > 0 AND market_cap_usd > 0
-"""
+SCORED_QUOTES = "SELECT id, asset_id, ingestion_timestamp FROM quotes"
