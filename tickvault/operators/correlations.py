@@ -118,10 +118,10 @@ def _correlate(tile: pd.DataFrame, min_days: int, threshold: float | None = None
         correlation = (x @ y - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
 
     # Where a series is all but constant over the common days, those differences have lost their digits.
-    for i, j in np.argwhere(wanted & ((spread_x < 1e-4 * squares_x) | (spread_y < 1e-4 * squares_y))):
-        common = has_x[i] * has_y[:, j] > 0
-        a, b = x[i, common], y[common, j]
-        correlation[i, j] = np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else np.nan
+    doubtful = wanted & ((spread_x < 1e-4 * squares_x) | (spread_y < 1e-4 * squares_y))
+    for i in np.flatnonzero(doubtful.any(axis=1)):
+        partners = np.flatnonzero(doubtful[i])
+        correlation[i, partners] = _centred_correlations(x[i], y.T[partners], has_x[i] * has_y.T[partners] > 0)
 
     if threshold is not None:
         wanted &= correlation >= threshold
@@ -138,6 +138,19 @@ def _correlate(tile: pd.DataFrame, min_days: int, threshold: float | None = None
     )
 
 
+def _centred_correlations(series: np.ndarray, partners: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """One series against many, each pair centred on its own common days. NaN where either is constant."""
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        # Measured from one of its own values, a constant series is exactly zero.
+        shifted = (values - np.take_along_axis(values, common.argmax(axis=1)[:, None], axis=1)) * common
+        return (shifted - shifted.sum(axis=1, keepdims=True) / common.sum(axis=1, keepdims=True)) * common
+
+    a, b = centred(np.broadcast_to(series, partners.shape)), centred(partners)
+    with np.errstate(invalid="ignore"):
+        return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+
+
 def _dense(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Assets by days: the returns less each asset's median, so a constant series is exactly 0, and a 0/1 mask."""
     calendar, columns = np.unique(np.concatenate(tile.days.to_numpy()), return_inverse=True)

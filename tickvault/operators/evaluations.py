@@ -56,7 +56,7 @@ def with_missing_steps(evaluations: DataFrame, rules: DataFrame) -> DataFrame:
     expected = (
         evaluations.groupBy(*SERIES)
         .agg(F.unix_micros(F.min("eval_ts")).alias("first"), F.unix_micros(F.max("eval_ts")).alias("last"))
-        .join(steps, "alertname")
+        .join(lookup(steps), "alertname")
         .withColumn("chunk", F.explode(F.sequence(first, last, chunk_length)))
         .repartition(shuffle_partitions(evaluations.sparkSession), *SERIES, chunk)
         .select(*SERIES, F.explode(F.sequence(chunk, chunk_end, step)).alias("micros"))

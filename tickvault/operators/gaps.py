@@ -6,7 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.times import floor_time
+from tickvault.execution import materialize
+from tickvault.functions.times import DAY, floor_time
+from tickvault.operators.series import Series, running
 
 
 def activity_spans(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta) -> DataFrame:
@@ -24,8 +26,13 @@ def activity_spans(rows: DataFrame, keys: Sequence[str], time: str, width: timed
 
 def pauses(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What follows each span until the next: ``gap_start`` and ``gap_end``, which is null after the last."""
-    next_start = F.lead("first_at").over(Window.partitionBy(*keys).orderBy("first_at"))
-    return spans.select(*keys, F.col("last_at").alias("gap_start"), next_start.alias("gap_end"))
+    if keys:
+        spans = spans.withColumn("gap_end", F.lead("first_at").over(Window.partitionBy(*keys).orderBy("first_at")))
+    else:
+        # With no key to spread the spans over tasks, their days do.
+        by_day = Series([], ["first_at"], floor_time("first_at", DAY))
+        spans = running(materialize(spans), by_day, "gap_end", F.min, F.col("first_at"), exclusive=True, backwards=True)
+    return spans.select(*keys, F.col("last_at").alias("gap_start"), "gap_end")
 
 
 def find_gaps(rows: DataFrame, keys: Sequence[str], time: str, longer_than: timedelta) -> DataFrame:

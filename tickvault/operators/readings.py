@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import rules
+from tickvault.execution import materialize
 from tickvault.functions.text import selected, text_array
 from tickvault.functions.times import SECOND, instant
 from tickvault.operators.panels import freshness
@@ -31,17 +32,19 @@ def rule_readings(
 ) -> DataFrame:
     """One evaluation per rule and instance, from the rows up to ``now``.
 
-    The values are each asset's newest 24-hour change, the number of recent quotes, each target's last ``up`` unless
-    that is stale, and each job's number of instances that reported in the last step.
+    The values are each asset's newest 24-hour change however old, the number of recent quotes, each target's last
+    ``up``, and each job's number of instances that reported in the last step. Every target and job ever seen is read,
+    so that a vanished job fires and a vanished target resolves: a stale ``up`` is null, which means no data.
     """
     quotes = quotes.where(F.col(TIME) <= instant(now))
     newest = last_per_group(of_assets(quotes).where(selected("asset_id", assets)), ["asset_id"], LOAD_ORDER)
     recent = freshness(quotes.where(F.col(TIME) > instant(now - rules.STALL_LOOKBACK)), now)
 
-    current = samples.where((F.col("ts") > instant(now - rules.SAMPLE_LIFETIME)) & (F.col("ts") <= instant(now)))
-    targets = current.groupBy("job", "instance").agg(F.max_by("up", "ts").alias("up"), F.max("ts").alias("ts"))
+    up = F.when(F.max("ts") > instant(now - rules.SAMPLE_LIFETIME), F.max_by("up", "ts"))
+    scraped = samples.where(F.col("ts") <= instant(now))
+    targets = materialize(scraped.groupBy("job", "instance").agg(up.alias("up"), F.max("ts").alias("ts")))
     # An instance that two jobs scrape is down if either finds it so.
-    instances = top_per_group(targets, ["instance"], ["up", "job"], 1)
+    instances = top_per_group(targets, ["instance"], [F.asc_nulls_last("up"), "job"], 1)
     expected = samples.sparkSession.range(1).select(F.explode(text_array(expected_jobs)).alias("job"))
     jobs = (
         targets.unionByName(expected, allowMissingColumns=True)

@@ -178,14 +178,16 @@ _CHECKED_AT = "TIMESTAMPTZ '2025-03-01 00:01:00+00'"
 
 EVALUATE_ALERT_RULES = f"""
 WITH loaded AS (SELECT * FROM quotes WHERE ingestion_timestamp <= {_CHECKED_AT}),
-scraped AS (SELECT * FROM health_samples WHERE ts > {_CHECKED_AT} - INTERVAL 5 MINUTE AND ts <= {_CHECKED_AT}),
+scraped AS (SELECT * FROM health_samples WHERE ts <= {_CHECKED_AT}),
 readings(alertname, instance, job, value) AS (
     SELECT 'PriceCrash', asset_id, NULL, last(change_percent_24h ORDER BY ingestion_timestamp, id)::double
     FROM loaded WHERE asset_id IS NOT NULL GROUP BY asset_id
     UNION ALL SELECT 'IngestionStalled', 'quotes', NULL, count(*)
               FROM loaded WHERE ingestion_timestamp > {_CHECKED_AT} - INTERVAL 10 MINUTE
     UNION ALL SELECT 'ServiceDown', instance, first(job ORDER BY up, job), min(up)
-              FROM (SELECT job, instance, last(up ORDER BY ts) AS up FROM scraped GROUP BY ALL) GROUP BY instance
+              FROM (SELECT job, instance, last(up ORDER BY ts) FILTER (ts > {_CHECKED_AT} - INTERVAL 5 MINUTE) AS up
+                    FROM scraped GROUP BY ALL)
+              GROUP BY instance
     UNION ALL SELECT 'IngestionLagging', job, job,
                      count(DISTINCT instance) FILTER (ts > {_CHECKED_AT} - INTERVAL 15 SECOND)
               FROM (SELECT * FROM scraped UNION ALL BY NAME SELECT 'airflow' AS job) GROUP BY job)

@@ -92,7 +92,7 @@ STANDARD_RULES = (PRICE_CRASH, INGESTION_STALLED, SERVICE_DOWN, JOB_ABSENT)
 # Ingestion has stalled when no quote is younger than this.
 STALL_LOOKBACK = 10 * MINUTE
 
-# A target whose last sample is this old no longer exists.
+# A target whose last sample is this old has no data.
 SAMPLE_LIFETIME = 5 * MINUTE
 
 # The job label of the workflow scheduler, which must always report and whose logs are collected.
