@@ -72,6 +72,8 @@ def test_only_one_complete_json_object_is_decodable(spark):
 def test_json_numbers_are_rounded_from_their_written_digits(spark):
     texts = ["1.005", "-1.005", "0.004999999999999999999", "123456789012345678.125", "2.82879384806159e17", "5e-3"]
     texts += ["9999999999999999999999.994", "9999999999999999999999.995", "1e22", "1e400", "1e-400", "-0.0"]
+    texts += ["1.2345678901234567891e18", "9.999999999999999999e21", "-1.00499999999999999999E0", "12345678901234567e6"]
+    texts += ["0.0000000000000000e50", "1.2345678901234567e-400"]
     expected = [(cap, None if cap is not None else "overflow") for cap in (stored(text, 24, 2) for text in texts)]
 
     for zero_fill, template in [(False, "{}"), (True, "{}"), (True, '" {} "')]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickvault.execution import once
 from tickvault.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, to_decimal_sql
+from tickvault.functions.times import parse_time
 from tickvault.functions.variants import int_sql, is_number_sql
 from tickvault.schemas import (
     DECIMAL_FIELDS,
@@ -27,6 +28,20 @@ from tickvault.schemas import (
 # A condition in SQL, and the field and reason to report when it holds.
 _Check = tuple[str, QuoteField | None, str]
 
+# What a string begins with that stands for a JSON number.
+_LONG_NUMBER = "#number:"
+
+
+def keep_long_numbers(message: Column) -> Column:
+    """Prepare a message's text for ``quotes_from_json``.
+
+    The JSON parser makes a double of a number with an exponent, and a double is sure to keep only 15 digits. A quote's
+    numbers that are written with more are turned into marked strings.
+    """
+    names = "|".join(field.wire for field in DECIMAL_FIELDS)
+    number = r"-?(?=[\d.]{16})(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d+"
+    return F.regexp_replace(message, rf'("(?:{names})"\s*:\s*)({number})', f'$1"{_LONG_NUMBER}$2"')
+
 
 def quotes_from_json(decoded: DataFrame, keep: Sequence[str], zero_fill: bool = False) -> DataFrame:
     """Convert the variant elements of ``raw_data``. ``content`` holds the JSON of those with a problem.
@@ -38,6 +53,7 @@ def quotes_from_json(decoded: DataFrame, keep: Sequence[str], zero_fill: bool =
     """
     stored = _zero_filled_number if zero_fill else _number
     problem = f"if(pos IS NULL, struct(NULL AS field, status AS reason), {_first_problem(_json_checks(zero_fill))})"
+    as_written = F.regexp_replace(F.to_json("element"), f'"{_LONG_NUMBER}([^"]*)"', "$1")
     return (
         decoded.select(*keep, "status", F.posexplode_outer("raw_data").alias("pos", "element"))
         .withColumn("quote", once(F.col("element").try_cast(JSON_QUOTE)))
@@ -53,7 +69,7 @@ def quotes_from_json(decoded: DataFrame, keep: Sequence[str], zero_fill: bool =
             "pos",
             *QUOTE_VALUES,
             "problem",
-            F.when(F.col("problem").isNotNull(), F.to_json("element")).alias("content"),
+            F.when(F.col("problem").isNotNull(), as_written).alias("content"),
         )
     )
 
@@ -72,7 +88,31 @@ def quotes_from_lake(documents: DataFrame, keep: Sequence[str] = ()) -> DataFram
         f"quote.{RANK_FIELD.wire} AS {RANK_FIELD.column}",
         "fetched_at AS ingestion_timestamp",
         f"{problem} AS problem",
-        "to_json(quote) AS content",
+        "if(problem IS NULL, NULL, to_json(quote)) AS content",
+    )
+
+
+def quotes_from_flat_records(records: DataFrame) -> DataFrame:
+    """Convert the second provider's records, which have only a price. An unreadable price is null."""
+    price = DECIMAL_FIELDS[0]
+    checks = [
+        ("ingestion_timestamp IS NULL", None, "unreadable_time"),
+        *_length_checks(),
+        (f"{price.column} IS NULL AND digits IS NOT NULL", price, "overflow"),
+    ]
+    return records.select(
+        "doc_id",
+        F.struct("id", "symbol", "name", "priceusd", "ingestion_timestamp").alias("quote"),
+        F.when(F.col("priceusd").rlike(rf"\A{DECIMAL_TEXT}\z"), F.trim("priceusd")).alias("digits"),
+        parse_time(F.trim("ingestion_timestamp"), "T").alias("ingestion_timestamp"),
+    ).selectExpr(
+        "doc_id",
+        "0 AS pos",
+        *(f"quote.{field.wire} AS {field.column}" for field in TEXT_FIELDS),
+        f"{_from_text('digits', price)} AS {price.column}",
+        "ingestion_timestamp",
+        f"{_first_problem(checks)} AS problem",
+        "if(problem IS NULL, NULL, to_json(quote)) AS content",
     )
 
 
@@ -94,11 +134,13 @@ def _number(field: QuoteField) -> str:
     """A JSON number as the column's type; null for anything else and for what does not fit."""
     if field is RANK_FIELD:
         return int_sql(f"quote.{field.wire}")
-    # The parser keeps all digits of a number, unless it has an exponent: then it has become a double.
+    # A number with an exponent has become a double, unless it is a long one.
     json = f"{field.wire}_json"
     exact = f"try_cast({json} AS {field.type.simpleString()})"
+    long = _from_text(f"""substr(btrim({json}, '"'), {len(_LONG_NUMBER) + 1})""", field)
     return f"""CASE
         WHEN {json} = 'null' THEN NULL
+        WHEN {_is_long_number(field)} THEN {long}
         WHEN contains({json}, 'E') THEN {to_decimal_sql(f"try_cast({json} AS double)", field.type)}
         ELSE {exact}
     END"""
@@ -107,9 +149,7 @@ def _number(field: QuoteField) -> str:
 def _zero_filled_number(field: QuoteField) -> str:
     """Like ``_number``, but 0 for what is absent. Quoted numbers count, and a rank loses its fraction."""
     json, is_rank = f"{field.wire}_json", field is RANK_FIELD
-    unquoted = f"""btrim({json}, '" ')"""
-    # A cast to decimal would take "0e50" for an overflow.
-    quoted = f"try_cast(if(double({unquoted}) = 0, '0', {unquoted}) AS {field.type.simpleString()})"
+    quoted = _from_text(f"""btrim({json}, '" ')""", field)
     return f"""CASE
         WHEN {json} IS NULL OR {json} IN ('null', '""') THEN cast(0 AS {field.type.simpleString()})
         WHEN {_is_quoted_number(field)} THEN {quoted}
@@ -117,6 +157,15 @@ def _zero_filled_number(field: QuoteField) -> str:
     END"""
 
 
+def _from_text(digits: str, field: QuoteField) -> str:
+    # A cast to decimal would take "0e50" for an overflow.
+    return f"try_cast(if(try_cast({digits} AS double) = 0, '0', {digits}) AS {field.type.simpleString()})"
+
+
+def _is_long_number(field: QuoteField) -> str:
+    return f"""startswith({field.wire}_json, '"{_LONG_NUMBER}')"""
+
+
 def _is_quoted_number(field: QuoteField) -> str:
     json, pattern = f"{field.wire}_json", INTEGER_TEXT if field is RANK_FIELD else DECIMAL_TEXT
     return f"""(startswith({json}, '"') AND {json} RLIKE r'^"{pattern}"$')"""
@@ -133,7 +182,8 @@ def _json_checks(zero_fill: bool) -> Iterator[_Check]:
     yield from _length_checks()
     for field in NUMBER_FIELDS if zero_fill else DECIMAL_FIELDS:
         unconverted = f"{field.column} IS NULL"
-        yield f"{unconverted} AND {is_number_sql(f'quote.{field.wire}')}", field, "overflow"
+        is_number = f"{is_number_sql(f'quote.{field.wire}')} OR {_is_long_number(field)}"
+        yield f"{unconverted} AND ({is_number})", field, "overflow"
         if zero_fill:
             yield f"{unconverted} AND {_is_quoted_number(field)}", field, "overflow"
             yield unconverted, field, "not_number"

@@ -5,8 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.execution import once
 from tickvault.functions.times import HOUR, MINUTE, floor_time, format_time, micros_between, parse_time
 from tickvault.functions.variants import double_sql, int_sql, with_json
+from tickvault.operators.conversion import keep_long_numbers
 from tickvault.operators.series import Series, running
 
 # The part of an element that price monitoring reads.
@@ -51,7 +53,9 @@ def decode_messages(messages: DataFrame, element: str = "variant") -> DataFrame:
         .when(F.array_size(envelope["raw_data"]) == 0, "empty")
         .otherwise("ok")
     )
-    return with_json(messages, "_envelope", F.try_validate_utf8(F.col("value").cast("string")), shape).select(
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    texts = messages.withColumn("_text", once(keep_long_numbers(text)) if element == "variant" else text)
+    return with_json(texts, "_envelope", F.col("_text"), shape).select(
         *messages.columns,
         status.alias("status"),
         envelope["_id"].alias("doc_id"),
