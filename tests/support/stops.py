@@ -1,10 +1,13 @@
 """Stopping jobs midway."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tickvault.sources.versions import VersionedFolder
 
 STOP_MESSAGE = "stopped for the test"
@@ -30,3 +33,16 @@ def stopping(after_versions: int, just_before_next: bool = True) -> Iterator[Non
 
     with patch.object(VersionedFolder, "publish", publish_or_stop):
         yield
+
+
+def run_with_a_stop_after_every_write(run: Callable[[], object]) -> None:
+    for attempt in range(20):
+        try:
+            with stopping(after_versions=1, just_before_next=False):
+                run()
+        except (Stopped, StreamingQueryException) as error:
+            assert STOP_MESSAGE in str(error)
+        else:
+            assert attempt > 0, "the job was never stopped"
+            return
+    pytest.fail("the job makes no progress")

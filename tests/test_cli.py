@@ -1,14 +1,17 @@
 """The jobs as they are run from the command line, one feeding the next."""
 
 import json
+import os
 
 import pytest
 
-from tests.support.tables import at, quote, values, write_data_set
+from tests.support.tables import at, frame, quote, quote_frame, values, write_data_set
 from tickvault import commands
 from tickvault.cli import main
 from tickvault.jobs.dashboard import read_panel
 from tickvault.sources.datasets import read_rows
+from tickvault.sources.tables import Layout, Table
+from tickvault.sources.warehouse import quote_table
 
 
 @pytest.mark.parametrize("command", commands.COMMANDS)
@@ -19,15 +22,18 @@ def test_every_command_explains_itself(command, capsys):
     assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_from_a_landed_file_to_the_dashboard_and_the_archive(spark, tmp_path, capsys):
+def test_from_the_pages_of_a_poll_to_the_dashboard_and_the_archive(spark, tmp_path, capsys):
     lake, topic, table = (f"{tmp_path}/{name}" for name in ("lake_documents", "topic_messages", "quotes"))
-    (tmp_path / "landed").mkdir()
-    (tmp_path / "landed/poll.json").write_text(json.dumps([{"id": "a", "market_cap": 1}, {"id": "b", "market_cap": 2}]))
+    for page, asset in enumerate([{"id": "b", "market_cap": 2}, {"id": "a", "market_cap": 1}], 1):
+        file = tmp_path / f"landed/poll=20250201T000000/page={page}/response.json"
+        file.parent.mkdir(parents=True)
+        file.write_text(json.dumps([asset]))
+        os.utime(file, (at(seconds=page).timestamp(),) * 2)
 
     main(["land-files", f"{tmp_path}/landed", lake, f"{tmp_path}/read", "--every", "once"])
     main(["relay", lake, topic, f"{tmp_path}/relayed", "--every", "once"])
     main(["drain-quotes", topic, table, f"{tmp_path}/drained"])
-    assert "|CoinGecko|1|2|2|0|" in capsys.readouterr().out.replace(" ", "")
+    assert "|CoinGecko|2|2|2|0|" in capsys.readouterr().out.replace(" ", "")
     assert values(read_rows(spark, table), "price_usd") == [0, 0]
 
     main(["merge-lake", lake, table])
@@ -36,7 +42,7 @@ def test_from_a_landed_file_to_the_dashboard_and_the_archive(spark, tmp_path, ca
     main(["refresh-dashboard", table, f"{tmp_path}/dashboard"])
     assert values(read_panel(spark, f"{tmp_path}/dashboard", "dominance"), "asset_id") == ["b", "a"]
 
-    assert values(commands.query(spark, "reconcile_lake_warehouse", str(tmp_path)), "status") == ["complete"]
+    assert values(commands.query(spark, "reconcile_lake_warehouse", str(tmp_path)), "status") == ["complete"] * 2
     assert values(commands.query(spark, "market_dominance", str(tmp_path)), "asset_id") == ["b", "a"]
     assert commands.query(spark, "stream_deduplicate_messages", str(tmp_path)).count() == 2
     assert values(commands.sql(spark, table, "SELECT sum(market_cap_usd) FROM quotes")) == [3]
@@ -71,6 +77,35 @@ def test_scheduled_evaluations_drive_the_alert_states(spark, tmp_path, table, pr
     ]
 
 
+def test_stale_quotes_count_a_vanished_job_fires_and_a_vanished_target_resolves(spark, tmp_path, table, progress):
+    quotes, samples, evaluations = (f"{tmp_path}/{name}" for name in ("quotes", "samples", "evaluations"))
+    quote_table(spark, quotes).append(quote_frame(spark, quote("stale", at(days=-3), change_percent_24h=-30)))
+    scrape = {"ts": at(), "job": "metrics", "instance": "host", "up": 0}
+    Table(spark, samples, Layout(day_of="ts")).append(frame(spark, "health_samples", [scrape]))
+
+    for minute in (1, 2, 6):
+        commands.evaluate_rules(spark, quotes, samples, evaluations, at(minutes=minute))
+    commands.track_alert_states(spark, evaluations, table, progress, every=None)
+
+    changes = read_rows(spark, table).where("instance IN ('stale', 'metrics', 'host') AND state != 'pending'")
+    assert sorted(values(changes, "instance", "eval_ts", "state")) == [
+        ("host", at(minutes=2), "firing"),
+        ("host", at(minutes=6), "ok"),
+        ("metrics", at(minutes=6), "firing"),
+        ("stale", at(minutes=2), "firing"),
+    ]
+
+
+def test_queries_run_by_the_real_clock_unless_they_are_given_times(spark, tmp_path):
+    data = write_data_set(tmp_path, quotes=[quote("a", at(days=day), id=day) for day in range(3)])
+
+    assert values(commands.query(spark, "warehouse_freshness", data), "stalled") == [True]
+    assert values(commands.query(spark, "warehouse_freshness", data, now=at(days=2)), "stalled") == [False]
+    assert values(commands.query(spark, "price_history", data, start=at(), end=at(days=1)), "id") == [0, 1]
+    with pytest.raises(ValueError, match="does not take now"):
+        commands.query(spark, "top_gainers", data, now=at())
+
+
 def test_a_query_result_can_be_stored(spark, sample_data, table):
     main(["query", "top_gainers", sample_data, "--table", table])
 

@@ -1,11 +1,14 @@
 """The panels' parameters and row order, and how a refresh is published."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support.stops import Stopped, stopping
 from tests.support.tables import at, quote, quote_frame, values
 from tickvault.jobs import dashboard
 from tickvault.operators import panels
+from tickvault.plans.dashboard import price_history
 from tickvault.sources.warehouse import quote_table
 
 
@@ -64,3 +67,29 @@ def test_a_refresh_replaces_all_panels_or_none(spark, snapshot, table, tmp_path)
     dashboard.refresh(spark, table, location)
     assert sorted(values(dashboard.shown_quotes(spark, location), "id")) == [71] + [73] * 6
     assert sorted(values(dashboard.read_panel(spark, location, "symbols"))) == list(enumerate([*"abn", None], 1))
+
+
+def test_price_history_scans_only_its_days(spark, tmp_path):
+    quote_table(spark, f"{tmp_path}/quotes").append(quote_frame(spark, *(quote("a", at(days=day)) for day in range(6))))
+
+    def days_scanned(**times) -> list[int]:
+        files = price_history(spark, str(tmp_path), **times).inputFiles()
+        return sorted(int(Path(file).parent.name[-2:]) for file in files)
+
+    assert days_scanned() == [5, 6]
+    assert days_scanned(end=at(days=2, hours=1)) == [2, 3]
+    assert days_scanned(start=at(days=3)) == [4, 5, 6]
+
+
+def test_a_refresh_reads_the_symbols_of_changed_days_only(spark, table, tmp_path):
+    location, quotes = str(tmp_path / "dashboard"), quote_table(spark, table)
+    quotes.append(quote_frame(spark, *(quote("a", at(days=day), symbol=name) for day, name in enumerate("abcd"))))
+    dashboard.refresh(spark, table, location)
+    for file in Path(table).glob("*/*/day=2025-02-01/*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    quotes.replace(quote_frame(spark, quote("a", at(days=1), symbol="x")), [at(days=1).date()])
+
+    dashboard.refresh(spark, table, location, start=at(days=1), end=at(days=2))
+
+    assert sorted(values(dashboard.read_panel(spark, location, "symbols"), "symbol")) == [*"acdx"]
+    assert sorted(values(dashboard.read_panel(spark, location, "history"), "metric")) == ["c", "x"]

@@ -2,17 +2,22 @@
 
 import json
 from datetime import datetime, timedelta
+from decimal import Decimal
+from itertools import count
 
 import pytest
 
-from tests.support.tables import at, frame, quote, quote_frame, values
-from tickvault.jobs import backfill, ingest
+from tests.support.stops import STOP_MESSAGE, run_with_a_stop_after_every_write, stopping
+from tests.support.tables import at, frame, quote, quote_frame, values, write_data_set
+from tickvault.functions.times import instant
+from tickvault.jobs import backfill, collections, dashboard, ingest, recovery
 from tickvault.operators import documents
 from tickvault.operators.backfill import gap_plan
 from tickvault.operators.responses import largest_per_poll
-from tickvault.sources.datasets import read_rows
+from tickvault.sources.datasets import read_rows, stream_rows
 from tickvault.sources.lake import import_documents
 from tickvault.sources.tables import Table, beside
+from tickvault.sources.warehouse import quote_table
 
 
 def responses(spark, *answers: tuple[int | None, str | None], name: str = "listing_responses"):
@@ -23,6 +28,12 @@ def responses(spark, *answers: tuple[int | None, str | None], name: str = "listi
     return frame(spark, name, rows)
 
 
+def one_poll(spark, tmp_path):
+    """A stream of a single empty listing."""
+    poll = {"response_id": 1, "fetched_at": at(), "status_code": 200, "body": "[]"}
+    return stream_rows(spark, f"{write_data_set(tmp_path, listing_responses=[poll])}/listing_responses.parquet")
+
+
 def histories(spark, **times: list[datetime] | None):
     """One response per asset, requested on day 3, with a point at each time; ``None`` is a failed call."""
     rows = [
@@ -106,21 +117,22 @@ def test_manual_backfill_reports_per_asset(spark, lake, days, injected):
     assert read_rows(spark, lake).count() == injected
 
 
-def test_a_cycle_backfills_first_under_ids_above_all_others(spark, lake):
+def test_a_cycle_backfills_first_under_new_ids_and_the_next_adds_nothing(spark, tmp_path, lake, progress):
     existing = {"doc_id": "f0" * 12, "source": "TEST", "fetched_at": at()}
     import_documents(frame(spark, "lake_documents", [existing]), lake)
     quotes, points = quote_frame(spark, quote("a", at())), histories(spark, bitcoin=[at(hours=1)])
+    listings = one_poll(spark, tmp_path)
 
-    report = ingest.ingestion_cycle(quotes, points, responses(spark, (200, "[]")), lake, at(days=1))
+    reports = [ingest.ingestion_cycle(quotes, points, listings, lake, progress, at(days=1)) for _ in range(2)]
 
-    assert report == ingest.CycleReport(1, None, ingest.IngestReport(1))
+    assert reports == [ingest.CycleReport(added, None, ingest.IngestReport(added)) for added in (1, 0)]
     assert values(read_rows(spark, lake).orderBy("doc_id"), "source") == ["TEST", "CoinGecko-Backfill", "CoinGecko"]
 
 
-def test_a_failed_backfill_does_not_stop_the_live_polls(spark, lake):
+def test_a_failed_backfill_does_not_stop_the_live_polls(spark, tmp_path, lake, progress):
     quotes, unreadable = quote_frame(spark, quote("a", at())), histories(spark).drop("body")
 
-    report = ingest.ingestion_cycle(quotes, unreadable, responses(spark, (200, "[]")), lake, at(days=1))
+    report = ingest.ingestion_cycle(quotes, unreadable, one_poll(spark, tmp_path), lake, progress, at(days=1))
 
     assert "body" in report.backfill_error
     assert values(read_rows(spark, lake), "source") == ["CoinGecko"]
@@ -142,14 +154,61 @@ def test_a_scan_without_a_cursor_reads_all_documents_in_order(spark):
         assert scanned == [(position, name, "c") for position, name in enumerate(expected, 1)]
 
 
-def test_an_oversized_poll_is_nested_in_ordered_parts(spark):
-    crowd = [quote(f"a{rank}" if rank > 8 else None, at(), price=rank, rank=rank) for rank in range(20, 0, -1)]
-    quotes = quote_frame(spark, *crowd, quote("alone", at(hours=1)))
+def test_each_instant_is_one_envelope_however_large(spark):
+    crowd = spark.range(1, 100_002).selectExpr("id", "string(id) AS asset_id", "int(-id) AS rank")
+    quotes = quote_frame(spark, quote("alone", at(hours=1))).unionByName(
+        crowd.withColumn("ingestion_timestamp", instant(at())), allowMissingColumns=True
+    )
 
-    in_parts = documents.build_envelopes(quotes, max_quotes=4)
+    envelopes = documents.build_envelopes(quotes).selectExpr("fetched_at", "data_points", "raw_data[0].id")
 
-    assert sorted(values(in_parts, "data_points")) == [1, 4, 4, 4, 4, 4]
-    assert sorted(values(documents.envelope_summaries(in_parts))) == [
-        (at(), "CoinGecko", 20, ",".join(f"a{rank}" for rank in range(9, 21)), 1.0),
-        (at(hours=1), "CoinGecko", 1, "alone", 1.0),
-    ]
+    assert sorted(values(envelopes)) == [(at(), 100_001, "100001"), (at(hours=1), 1, "alone")]
+
+
+def test_a_collection_that_grows_while_its_follower_is_stopped_is_copied_once(spark, lake, table, progress):
+    elements = [{"id": "a", "current_price": 1.0}, {"symbol": "s" * 21}]
+    grown = [{"doc_id": name, "fetched_at": at(days=-age), "raw_data": elements} for age, name in enumerate("abc")]
+    sizes = count(1)
+
+    def follow() -> int:
+        so_far = frame(spark, "lake_documents", grown[: next(sizes)])
+        return collections.follow_collection(so_far, lake, progress, table)
+
+    run_with_a_stop_after_every_write(follow)
+
+    assert follow() == 0
+    for location in (lake, table, beside(table, "lake_quarantine")):
+        assert sorted(values(read_rows(spark, location), "doc_id")) == ["a", "b", "c"]
+    assert len(set(values(read_rows(spark, table), "id"))) == 3
+
+
+def test_the_flat_feed_joins_the_shared_quote_table(spark, tmp_path, table):
+    collection = f"{tmp_path}/collection"
+    quote_table(spark, table).append(quote_frame(spark, quote("old", at(), id=7)))
+    assets = [{"id": "a", "priceUsd": "1.000000005", "site": "x"}, {"priceUsd": "1e16"}, {"id": "c", "priceUsd": "?"}]
+    answers = responses(spark, (200, json.dumps({"data": assets})), (500, None), name="flat_responses")
+
+    assert collections.load_flat_feed(answers, collection, table) == (3, 2, 1)
+
+    stored = values(read_rows(spark, table).orderBy("id"), "asset_id", "price_usd", "ingestion_timestamp", "rank")
+    assert stored == [("old", 1, at(), None), ("a", Decimal("1.00000001"), at(), None), ("c", None, at(), None)]
+    landed = [json.loads(text) for text in values(read_rows(spark, collection).orderBy("doc_id"), "document")]
+    assert landed == [asset | {"ingestion_timestamp": "2025-02-01T00:00:00"} for asset in assets]
+    assert values(read_rows(spark, beside(table, "flat_quarantine")), "reason") == ["overflow"]
+    assert values(read_rows(spark, beside(collection, "rejected")), "reason") == ["failed"]
+
+
+def test_a_recovery_resumes_at_any_stage_and_ends_the_stall(spark, tmp_path):
+    platform = recovery.Platform(*(f"{tmp_path}/{name}" for name in recovery.Platform._fields))
+    quote_table(spark, platform.table).append(quote_frame(spark, quote("bitcoin", at(), symbol="btc")))
+    points = histories(spark, bitcoin=[at(hours=1), at(hours=2), at(hours=3)])
+
+    for _ in range(4):
+        with stopping(after_versions=2, just_before_next=False), pytest.raises(Exception, match=STOP_MESSAGE):
+            recovery.recover(points, platform, at(hours=2))
+    report = recovery.recover(points, platform, at(hours=3), start=at(minutes=1))
+
+    assert report == recovery.RecoveryReport(stalled_before=True, backfilled=1, stalled_after=False)
+    chart = dashboard.read_panel(spark, platform.dashboard, "history")
+    assert sorted(values(chart, "time", "metric")) == [(at(hours=hour), "bit") for hour in (1, 2, 3)]
+    assert read_rows(spark, platform.lake).count() == 3

@@ -1,5 +1,6 @@
 """What the jobs that change tables leave behind, also when they are stopped or repeated."""
 
+from contextlib import suppress
 from datetime import UTC, datetime
 
 import pytest
@@ -59,7 +60,7 @@ def test_deduplication_can_be_stopped_and_repeated(spark, table):
 
     assert maintenance.deduplicate(spark, table, table) == 0
     assert read_rows(spark, table).inputFiles() == files
-    assert sorted(values(read_rows(spark, table), "id", "copies")) == [(3, 3), (4, 1), (5, 1)]
+    assert sorted(values(maintenance.read_deduplicated(spark, table), "id", "copies")) == [(3, 3), (4, 1), (5, 1)]
     assert sorted(values(read_rows(spark, beside(table, "removed")), "id", "kept_id")) == [(1, 3), (2, 3)]
 
 
@@ -68,11 +69,11 @@ def test_a_later_deduplication_adds_up_copies_and_spares_other_days(spark, table
     maintenance.deduplicate(spark, table, table)
     quotes = Table(spark, table)
     before = set(quotes.read().inputFiles())
-    quotes.append(quotes.conform(quote_frame(spark, quote("a", at(), id=4))))
+    quotes.append(quote_frame(spark, quote("a", at(), id=4)))
 
     assert maintenance.deduplicate(spark, table, table) == 1
 
-    assert sorted(values(read_rows(spark, table), "id", "copies")) == [(3, 1), (4, 3)]
+    assert sorted(values(maintenance.read_deduplicated(spark, table), "id", "copies")) == [(3, 1), (4, 3)]
     assert len(before & set(read_rows(spark, table).inputFiles())) == 1
 
 
@@ -134,11 +135,10 @@ def test_retention_archives_nothing_twice_after_a_stop(spark, table, tmp_path):
     assert_same_rows(read_rows(spark, table).union(read_rows(spark, archive)).toArrow(), quotes.toArrow())
 
 
-def test_retention_removes_nothing_unless_the_counts_add_up(spark, table, tmp_path):
-    archive = str(tmp_path / "archive")
-    quotes = quote_frame(spark, quote("a", at()))
-    quote_table(spark, table).append(quotes)
-    quote_table(spark, archive).append(quotes.union(quotes))
+def test_retention_removes_nothing_unless_the_counts_add_up(spark, table, tmp_path, monkeypatch):
+    archive, append = str(tmp_path / "archive"), Table.append
+    quote_table(spark, table).append(quote_frame(spark, quote("a", at())))
+    monkeypatch.setattr(Table, "append", lambda lossy, rows, load: append(lossy, rows.limit(0), load))
 
     with pytest.raises(RowCountError):
         retention.archive_before(Table(spark, table), archive, at(days=1))
@@ -150,16 +150,61 @@ def test_a_year_before_a_leap_day():
     assert retention.year_before(datetime(2024, 2, 29, 6, tzinfo=UTC)) == datetime(2023, 2, 28, 6, tzinfo=UTC)
 
 
-def test_a_late_load_corrects_only_its_bar_and_only_once(spark, table):
-    quotes = quote_frame(spark, quote("a", at(hours=5), 5), quote("a", at(days=1), 6), quote("a", at(hours=1), 9))
-    bars.update_daily_bars(quotes.where(F.col("id") < 3), table, Load("monday"))
+def test_a_late_load_writes_only_its_bar_and_only_once(spark, table):
+    earlier = quote("a", at(hours=5), 5), quote("b", at(), 2), quote("a", at(days=1), 6)
+    quotes = quote_frame(spark, *earlier, quote("a", at(hours=1), 9))
+    bars.update_daily_bars(quotes.where(F.col("id") < 4), table, Load("monday"))
     before = set(read_rows(spark, table).inputFiles())
 
     for _ in range(2):
-        bars.update_daily_bars(quotes.where(F.col("id") == 3), table, Load("backfill"))
+        bars.update_daily_bars(quotes.where(F.col("id") == 4), table, Load("backfill"))
 
     assert sorted(values(bars.read_bars(spark, table))) == [
         ("a", at().date(), 9, 9, 5, 5, 2),
         ("a", at(days=1).date(), 6, 6, 6, 6, 1),
+        ("b", at().date(), 2, 2, 2, 2, 1),
     ]
-    assert len(before & set(read_rows(spark, table).inputFiles())) == 1
+    assert spark.read.parquet(*set(read_rows(spark, table).inputFiles()) - before).count() == 1
+
+
+@pytest.mark.parametrize("target", ["table", "clean"])
+def test_validating_again_keeps_the_quarantine(spark, table, tmp_path, target):
+    quote_table(spark, table).append(quote_frame(spark, quote("a", at()), quote(None, at()), quote("a", at(), -2)))
+
+    for _ in range(2):
+        maintenance.validate(spark, table, f"{tmp_path}/{target}")
+
+    assert values(read_rows(spark, f"{tmp_path}/{target}"), "id") == [1]
+    assert sorted(values(read_rows(spark, f"{tmp_path}/{target}_invalid"), "id")) == [2, 3]
+
+
+def test_every_row_is_accounted_for_through_rebuilds_loads_and_stops(spark, table):
+    def prices_by_place() -> dict[str, list]:
+        stored = {place: Table(spark, location) for place, location in maintenance.places(table).items()}
+        return {place: sorted(values(rows.read(), "price_usd")) for place, rows in stored.items() if rows.exists}
+
+    def rebuild(first: int) -> set[int]:
+        """Four rows, under the ids 1 to 4 every time: one for each place. Their prices tell them apart."""
+        polls = {"old": (at(days=-400), [first]), "recent": (at(), [-first, first + 1, first + 2])}
+        documents = [
+            {"doc_id": name, "fetched_at": time, "raw_data": [{"id": "a", "current_price": price} for price in prices]}
+            for name, (time, prices) in polls.items()
+        ]
+        maintenance.rebuild_quotes(frame(spark, "lake_documents", documents), table)
+        return {first, -first, first + 1, first + 2}
+
+    loaded = rebuild(10)
+    assert maintenance.maintain(spark, table, at()) == {"live": 1, "quarantine": 1, "archive": 1, "duplicate": 1}
+    loaded = loaded - {12} | rebuild(20) | {30}
+    quotes = Table(spark, table)
+    quotes.append(quotes.conform(quote_frame(spark, quote("a", at(), 30, id=5))))
+
+    for _ in range(6):
+        with stopping(after_versions=1, just_before_next=False), suppress(Stopped):
+            maintenance.maintain(spark, table, at())
+        assert set().union(*prices_by_place().values()) == loaded
+
+    maintenance.maintain(spark, table, at(), loaded=len(loaded))
+    assert prices_by_place() == {"live": [30], "quarantine": [-20, -10], "archive": [10, 20], "duplicate": [11, 21, 22]}
+    with pytest.raises(RowCountError):
+        maintenance.maintain(spark, table, at(), loaded=len(loaded) + 1)

@@ -9,7 +9,7 @@ import pytest
 from tests.support.comparison import assert_matches_sql
 from tests.support.tables import values
 from tickvault.execution import concurrently
-from tickvault.plans import ingestion, ingestion_sql
+from tickvault.plans import ingestion, ingestion_sql, transport, transport_sql
 from tickvault.plans.catalog import all_queries
 
 
@@ -50,3 +50,21 @@ def test_landed_flat_records_match_their_sql_and_sort_by_position(spark, data_di
     assert_matches_sql(records.drop("doc_id"), ingestion_sql.LANDED_FLAT_RECORDS, data_dir)
     ids = values(records.orderBy("response_id", "pos"), "doc_id")
     assert ids == sorted(set(ids))
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (ingestion.flat_feed_to_warehouse, ingestion_sql.APPENDED_FLAT_QUOTES),
+        (transport.stream_quotes_to_database, transport_sql.QUOTES_IN_DATABASE),
+    ],
+    ids=["flat feed", "database"],
+)
+def test_loaded_quotes_match_their_sql_under_ids_of_their_own(spark, sessions, query, sql):
+    def check(data_dir: str) -> None:
+        quotes = query(sessions[data_dir], data_dir)
+        assert_matches_sql(quotes.drop("id"), sql, data_dir)
+        ids = values(quotes, "id")
+        assert len(ids) == len(set(ids) - {None})
+
+    concurrently(spark, *(partial(check, data_dir) for data_dir in sessions))

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support.tables import at, frame, quote, quote_frame
 from tickvault import configure
-from tickvault.execution import lookup
+from tickvault.execution import lookup, materialize
+from tickvault.jobs import maintenance
 from tickvault.operators.alerts import with_onset
 from tickvault.operators.joins import attach, narrowed_to
 from tickvault.plans import alerting, analytics, dashboard, ingestion, lake, operations, transport
-from tickvault.sources.tables import Layout, store
+from tickvault.sources.tables import Layout, Table, store
+from tickvault.sources.warehouse import quote_table
 
 
 @pytest.fixture
@@ -129,3 +132,31 @@ def test_groups_are_cut_down_before_the_shuffle(spark, sample_data, capsys, quer
 )
 def test_rows_that_are_used_twice_are_shuffled_once(spark, sample_data, capsys, query):
     assert "ReusedExchange" in final_plan(query(spark, sample_data), capsys)
+
+
+@pytest.mark.parametrize(
+    ("job", "wide_column", "shuffles"),
+    [
+        # The lake's quotes to find their winners, and the stored rows of the days with a correction.
+        (maintenance.merge_lake, "total_supply", 2),
+        (maintenance.rebuild_quotes, "raw_data|total_supply", 1),
+        (lambda rows, table: maintenance.repair_backfill_symbols(rows.sparkSession, table), "total_supply", 1),
+        (lambda rows, table: maintenance.deduplicate(rows.sparkSession, table, table), "total_supply", 1),
+    ],
+    ids=["merge", "rebuild", "repair", "deduplicate"],
+)
+def test_without_broadcasts_each_input_is_shuffled_whole_only_once(
+    spark, table, monkeypatch, capsys, job, wide_column, shuffles
+):
+    backfilled = quote("bitcoin", at(), symbol="bit", market_cap_usd=0, volume_24h_usd=0)
+    live = quote("bitcoin", at(), symbol="btc", name="Bitcoin", market_cap_usd=1)
+    quote_table(spark, table).append(quote_frame(spark, backfilled, live))
+    documents = frame(spark, "lake_documents", [{"doc_id": "d", "fetched_at": at(), "raw_data": [{"id": "bitcoin"}]}])
+    checkpoint, write = type(documents).checkpoint, Table._write_files
+    monkeypatch.setattr("tickvault.operators.repairs.lookup", materialize)
+    monkeypatch.setattr(type(documents), "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows))
+    monkeypatch.setattr(Table, "_write_files", lambda to, rows, *a: rows.explain("formatted") or write(to, rows, *a))
+
+    job(documents, table)
+
+    assert len(re.findall(rf"\) Exchange\nInput .*({wide_column})#", capsys.readouterr().out)) == shuffles

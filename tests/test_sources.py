@@ -6,14 +6,15 @@ from pathlib import Path
 from unittest.mock import MagicMock, call
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support.tables import at, quote, quote_frame, values
+from tests.support.tables import at, frame, values
 from tickvault import commands
 from tickvault.execution import materialize, shared_folder
+from tickvault.session import configure
 from tickvault.sources import databases, landed
 from tickvault.sources.datasets import read_rows
 from tickvault.sources.lake import arrival_prefix
+from tickvault.sources.tables import Table
 from tickvault.sources.topics import from_kafka_records, open_topic
 
 
@@ -51,7 +52,7 @@ def test_each_response_file_is_landed_once_however_old(spark, tmp_path, lake, pr
         os.utime(folder / name, (at(days=-age).timestamp(),) * 2)
         commands.land_files(spark, str(folder), lake, progress, every=None, flat_feed=True)
 
-    assert values(read_rows(spark, lake).orderBy("doc_id"), "id") == ["new", "moved-in"]
+    assert values(read_rows(spark, lake).orderBy("doc_id"), "response_id", "id") == [(1, "new"), (2, "moved-in")]
 
 
 def test_log_files_are_found_at_any_depth_and_shipped_once(spark, tmp_path, table, progress):
@@ -64,6 +65,17 @@ def test_log_files_are_found_at_any_depth_and_shipped_once(spark, tmp_path, tabl
     assert ship({"top.log": "later"}) == [*first, ("top.log", 1, None, "later")]
 
 
+def test_a_log_file_that_many_tasks_share_is_numbered_through(spark, tmp_path, table, progress):
+    session, lines = configure(spark.newSession()), [f"line {number}" for number in range(1, 501)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    folder = land(tmp_path / "logs", {"run_id=scheduled__2025-02-03/1.log": "\n".join(lines)})
+
+    commands.ship_logs(session, folder, table, progress, every=None, files=True)
+
+    assert sorted(values(read_rows(spark, table), "line_no", "line")) == list(enumerate(lines, 1))
+    assert Table(spark, table).days() == [at(days=2).date()]
+
+
 def test_the_schema_of_documents_is_inferred_from_all_of_them(spark, tmp_path):
     folder = land(tmp_path, {"a.json": '{"_id": "1", "id": "x"}', "b.json": '{"_id": "2", "priceUsd": "5"}'})
 
@@ -72,13 +84,25 @@ def test_the_schema_of_documents_is_inferred_from_all_of_them(spark, tmp_path):
     assert sorted(values(documents, "doc_id", "id", "priceusd")) == [("1", "x", None), ("2", None, "5")]
 
 
-def test_exported_envelopes_are_imported_under_their_own_ids(spark, tmp_path, lake):
+def test_exported_envelopes_are_imported_once_under_their_own_ids(spark, tmp_path, lake, progress):
     envelope = {"_id": "abc", "fetched_at": "2025-02-01 00:00:00", "raw_data": [{"id": "a", "current_price": 2}]}
 
-    commands.import_lake(spark, land(tmp_path / "export", {"1.json": json.dumps(envelope)}), lake)
-
+    commands.import_lake(spark, land(tmp_path / "export", {"1.json": json.dumps(envelope)}), lake, progress)
     assert values(read_rows(spark, lake), "doc_id", "fetched_at", "raw_data.current_price") == [("abc", at(), [2])]
 
+    export = land(tmp_path / "export", {"2.json": json.dumps(envelope | {"_id": "abd"})})
+    assert [commands.import_lake(spark, export, lake, progress) for _ in range(2)] == [1, 0]
+    assert sorted(values(read_rows(spark, lake), "doc_id")) == ["abc", "abd"]
+
+
+def test_flat_records_are_typed_straight_from_a_collection(spark, tmp_path, table):
+    record = {"_id": "1", "id": "a", "symbol": "A", "name": "Aa", "priceUsd": "2.5"}
+    export = land(tmp_path / "export", {"1.json": json.dumps(record | {"ingestion_timestamp": "2025-02-01T00:00:00"})})
+
+    commands.flat_etl(spark, export, table)
+
+    assert values(read_rows(spark, table)) == [("a", "A", "Aa", 2.5, at())]
+
 
 @pytest.mark.parametrize("last_id", ["", "67b913800000000000000000", "fffffff0aa", "ffffffffaa", "zebra", "é"])
 def test_new_document_ids_sort_after_any_earlier_id(last_id):
@@ -96,57 +120,38 @@ def test_kafka_records_get_unique_ids_in_offset_order(spark):
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_kafka_topic_is_read_from_its_earliest_message():
+@pytest.mark.parametrize("starting", ["earliest", "latest"])
+def test_a_kafka_topic_is_read_from_its_starting_position_in_bounded_batches(starting, progress):
     session = MagicMock()
+    session.sparkContext.defaultParallelism = 2
 
-    open_topic(session, "kafka://a.invalid:1,b.invalid:2/quotes").subscribe()
+    open_topic(session, "kafka://a.invalid:1,b.invalid:2/quotes").subscribe(progress, starting)
 
     session.readStream.format.assert_called_once_with("kafka")
     assert session.readStream.format().options.call_args.kwargs == {
         "kafka.bootstrap.servers": "a.invalid:1,b.invalid:2",
         "subscribe": "quotes",
-        "startingOffsets": "earliest",
+        "startingOffsets": starting,
+        "maxOffsetsPerTrigger": 53_687,
     }
 
 
-@pytest.mark.parametrize(("bounds", "key"), [((3, 90), "id"), ((None, None), None)])
-def test_a_database_table_is_read_in_ranges_of_its_key(bounds, key):
-    session = MagicMock()
-    reader = session.read.format.return_value.options
-    reader.return_value.load.return_value.first.return_value = bounds
-
-    databases.read_jdbc(session, "jdbc:example://db.invalid/market", "quotes")
-
-    options = reader.call_args.kwargs
-    assert (options["dbtable"], options.get("partitionColumn")) == ("quotes", key)
-    assert (options.get("lowerBound"), options.get("upperBound")) == bounds
-
-
-def test_rows_are_appended_to_a_database_over_few_connections():
-    rows = MagicMock()
-
-    databases.append_jdbc(rows, "jdbc:example://db.invalid/market", "quotes", connections=4)
-
-    writer = rows.write.format.return_value.options
-    assert (writer.call_args.kwargs["dbtable"], writer.call_args.kwargs["numPartitions"]) == ("quotes", 4)
-    writer.return_value.mode.assert_called_once_with("append")
-
-
-def test_quotes_are_imported_from_a_database_and_mirrored_back(spark, table, progress, monkeypatch):
-    url, sent = "jdbc:example://db.invalid/market", []
-    in_database = quote_frame(spark, quote("a", at())).drop("doc_id").withColumn("id", F.lit(7))
-    monkeypatch.setattr(databases, "read_jdbc", lambda *_: in_database)
-    monkeypatch.setattr("tickvault.streaming.loading.append_jdbc", lambda rows, *_: sent.extend(values(rows)))
+def test_documents_are_published_to_kafka_as_unkeyed_messages(spark, monkeypatch):
+    documents, writer, written = frame(spark, "lake_documents", [{"doc_id": "a"}]), MagicMock(), []
+    monkeypatch.setattr(type(documents), "write", property(lambda rows: written.append(rows) or writer))
 
-    commands.import_database(spark, url, "quotes", table)
-    commands.mirror_to_database(spark, table, url, "copy", progress, every=None, columns=["id", "asset_id"])
+    open_topic(spark, "kafka://a.invalid:1/quotes").publish(documents)
 
-    assert sent == [(7, "a")]
+    assert written[0].columns == ["value"]
+    assert [json.loads(value)["_id"] for value in values(written[0])] == ["a"]
+    options = {"topic": "quotes", "kafka.bootstrap.servers": "a.invalid:1"}
+    assert writer.mock_calls == call.format("kafka").options(**options).save().call_list()
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     session = MagicMock()
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
 
     session.conf.get.return_value = "hdfs:///shared/"

@@ -1,23 +1,23 @@
 """Streams give the batch result whatever the batch boundaries, and wherever they are stopped."""
 
 import json
-from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.support.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tests.support.stops import STOP_MESSAGE, Stopped, stopping
-from tests.support.tables import arrow_table, at, frame, message, values
-from tickvault.operators.feeds import interval_spread
-from tickvault.plans import alerting_sql, analytics_sql, operations_sql, transport_sql
+from tests.support.stops import run_with_a_stop_after_every_write
+from tests.support.tables import arrow_table, at, frame, message, quote, quote_frame, values, write_data_set
+from tickvault.jobs import maintenance
+from tickvault.jobs.bars import read_bars
+from tickvault.plans import alerting_sql, analytics, analytics_sql, operations, operations_sql, transport_sql
 from tickvault.sources.datasets import read_rows, read_table, stream_rows
 from tickvault.sources.lake import envelope_lake, import_documents
-from tickvault.sources.tables import beside
+from tickvault.sources.tables import Table, beside
+from tickvault.sources.warehouse import quote_table
 from tickvault.streaming import alerting, deduplication, loading, summaries
 
 STREAMS = [
@@ -32,6 +32,9 @@ STREAMS = [
     (alerting.announce_crashes, "topic_messages", alerting_sql.STREAM_PRICE_CRASH_EVENTS),
 ]
 
+# The streams that store partial summaries, and how their results are read.
+READERS = {summaries.keep_topic_throughput: summaries.read_throughput, summaries.keep_hourly_candles: read_bars}
+
 
 def thirds(rows: pa.Table) -> list[pa.Table]:
     size = rows.num_rows // 3 + 1
@@ -44,19 +47,6 @@ def deliver(folder: Path, rows: pa.Table) -> str:
     return str(folder)
 
 
-def run_with_a_stop_after_every_write(run: Callable[[], object]) -> None:
-    for attempt in range(20):
-        try:
-            with stopping(after_versions=1, just_before_next=False):
-                run()
-        except (Stopped, StreamingQueryException) as error:
-            assert STOP_MESSAGE in str(error)
-        else:
-            assert attempt > 0, "the job was never stopped"
-            return
-    pytest.fail("the job makes no progress")
-
-
 @pytest.mark.parametrize(("job", "source", "sql"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
 def test_stream_survives_batch_boundaries_and_stops(spark, awkward_data, tmp_path, table, progress, job, source, sql):
     first, second, third = thirds(pq.read_table(f"{awkward_data}/{source}.parquet"))
@@ -71,10 +61,72 @@ def test_stream_survives_batch_boundaries_and_stops(spark, awkward_data, tmp_pat
     deliver(tmp_path / "inbox", third)
     run()
 
+    expected, stored = run_sql(sql, awkward_data), READERS.get(job, read_rows)(spark, table)
+    assert_same_rows(stored.select(expected.column_names).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (deduplication.load_documents_once, transport_sql.STREAM_DEDUPLICATE_MESSAGES),
+        (alerting.announce_crashes, alerting_sql.STREAM_PRICE_CRASH_EVENTS),
+    ],
+    ids=["first copies", "crashes"],
+)
+def test_a_backlog_in_any_file_order_is_handled_in_ranges(spark, awkward_data, tmp_path, table, monkeypatch, job, sql):
+    messages = pq.read_table(f"{awkward_data}/topic_messages.parquet")
+    for part in reversed(thirds(messages)):
+        inbox = deliver(tmp_path / "inbox", part)
+    total = sum(len(value or b"") for value in messages["value"].to_pylist())
+    monkeypatch.setattr("tickvault.streaming.batches.batch_bytes", lambda _: total // 3 + 1)
+
+    job(stream_rows(spark, inbox, in_order=True), table, f"{tmp_path}/progress")
+
     expected = run_sql(sql, awkward_data)
+    assert Table(spark, table).version == 3
     assert_same_rows(read_rows(spark, table).select(expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize("history", ["empty", "rebuilt, merged and compacted"])
+def test_streams_of_a_maintained_table_give_the_batch_result(spark, tmp_path, history):
+    def lake(*polls: tuple[int, float]):
+        documents = [
+            {"doc_id": str(minute), "fetched_at": at(minutes=minute), "raw_data": [{"id": "a", "current_price": price}]}
+            for minute, price in polls
+        ]
+        return frame(spark, "lake_documents", documents)
+
+    records = [{"doc_id": "r", "id": "a", "priceusd": "8", "ingestion_timestamp": "2025-02-01T00:01:00"}]
+    data = write_data_set(tmp_path / "stored", flat_records=records)
+    table = quote_table(spark, f"{data}/quotes").location
+    if history != "empty":
+        Table(spark, table).append(quote_frame(spark, quote("replaced", at())))
+        maintenance.rebuild_quotes(lake((0, 1.0), (3, 2.0), (2000, 3.0)), table)
+        maintenance.merge_lake(lake((0, 4.0), (70, 5.0)), table)
+        assert Table(spark, table).compact() == 3
+    quotes = read_rows(spark, table).toArrow().to_pylist()
+    plain = write_data_set(tmp_path / "plain", quotes=quotes, flat_records=records)
+
+    for query, sql in [
+        (analytics.stream_hourly_candles, analytics_sql.STREAM_HOURLY_CANDLES),
+        (analytics.stream_provider_spread, analytics_sql.STREAM_PROVIDER_SPREAD),
+        (operations.stream_ingestion_sessions, operations_sql.STREAM_INGESTION_SESSIONS),
+    ]:
+        assert_matches_sql(query(spark, data), sql, plain)
+
+
+def test_a_running_stream_receives_what_a_merge_inserts(spark, tmp_path, table, progress):
+    candles = f"{tmp_path}/candles"
+    quote_table(spark, table).append(quote_frame(spark, quote("a", at(), 1)))
+    summaries.keep_hourly_candles(stream_rows(spark, table, progress), candles, progress)
+    lost = {"doc_id": "d", "fetched_at": at(minutes=3), "raw_data": [{"id": "a", "current_price": 2.0}]}
+
+    maintenance.merge_lake(frame(spark, "lake_documents", [lost]), table)
+    summaries.keep_hourly_candles(stream_rows(spark, table, progress), candles, progress)
+
+    assert values(read_bars(spark, candles), "open", "close", "quotes") == [(1, 2, 2)]
+
+
 @pytest.mark.parametrize("arrival", ["in order", "middle last", "shuffled"])
 def test_alert_states_carry_across_batches_and_follow_late_rows(spark, awkward_data, tmp_path, table, arrival):
     evaluations = pq.read_table(f"{awkward_data}/rule_evaluations.parquet")
@@ -103,7 +155,7 @@ def test_either_provider_may_run_ahead(spark, awkward_data, tmp_path, table, pro
             deliver(tmp_path / name, pa.concat_tables(batches[name].pop() for _ in range(count)))
         summaries.keep_provider_totals(*(stream_rows(spark, f"{tmp_path}/{name}") for name in batches), table, progress)
 
-    assert_matches_sql(interval_spread(read_rows(spark, table)), analytics_sql.STREAM_PROVIDER_SPREAD, awkward_data)
+    assert_matches_sql(summaries.read_provider_spread(spark, table), analytics_sql.STREAM_PROVIDER_SPREAD, awkward_data)
 
 
 def test_a_drain_loads_only_new_messages_and_quarantines_the_bad(spark, tmp_path, table, progress):
@@ -148,7 +200,7 @@ def test_every_cycle_republishes_the_newest_document_and_loads_only_that(spark,
 
 def test_a_running_relay_forwards_documents_as_they_arrive(spark, tmp_path, lake, progress):
     topic = f"{tmp_path}/topic"
-    relay = loading.relay_lake(envelope_lake(spark, lake).stream(), topic, progress, every="100 milliseconds")
+    relay = loading.relay_lake(envelope_lake(spark, lake).stream(progress), topic, progress, every="100 milliseconds")
     try:
         for names in ("ba", "c"):
             import_documents(frame(spark, "lake_documents", [{"doc_id": n, "fetched_at": at()} for n in names]), lake)

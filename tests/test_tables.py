@@ -1,17 +1,27 @@
 """Stored tables: atomic writes, named loads and day folders."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.stops import Stopped, stopping
 from tests.support.tables import at, quote, quote_frame, values
 from tickvault.sources.datasets import read_rows
-from tickvault.sources.tables import Layout, Load, RowCountError, SchemaMismatchError, Table, store
+from tickvault.sources.tables import (
+    Layout,
+    Load,
+    OutdatedStreamError,
+    RowCountError,
+    SchemaMismatchError,
+    Table,
+    store,
+)
 from tickvault.sources.versions import ConcurrentWriteError, version_name
-from tickvault.sources.warehouse import next_quote_id, quote_table, quotes_between, upsert_by_id
+from tickvault.sources.warehouse import QuoteSource, next_quote_id, quote_table
 from tickvault.streaming.batches import for_each_batch
 
 
@@ -24,6 +34,14 @@ def ids(spark, table: str) -> list[int]:
     return sorted(values(read_rows(spark, table), "id"))
 
 
+def streamed(spark, table: str, progress: str, starting: str = "earliest") -> list[int]:
+    """The ids that one more run of a stream receives."""
+    received = []
+    stream = Table(spark, table).stream(progress, starting)
+    for_each_batch(stream, progress, lambda batch, _: received.extend(values(batch, "id")))
+    return sorted(received)
+
+
 def test_creating_again_keeps_the_rows_and_appending_keeps_repeats(spark, table, three_days):
     assert quote_table(spark, table).read().isEmpty()
     assert quote_table(spark, table).append(three_days) == 3
@@ -54,17 +72,16 @@ def test_a_read_of_one_day_touches_only_its_files(spark, table, three_days):
     for file in Path(table).glob("folder_version=*/*/day=2025-02-0[13]/*.parquet"):
         file.write_bytes(b"damaged on purpose")
 
-    assert values(quotes_between(quotes, at(days=1), at(days=1, hours=5)), "id") == [2]
-    assert len(read_rows(spark, table, needed_from=date(2025, 2, 2)).inputFiles()) == 2
+    assert values(QuoteSource(spark, table).covering(at(days=1), at(days=1, hours=5)), "id") == [2]
     assert values(spark.sql("SELECT id FROM exposed_quotes WHERE day = DATE '2025-02-02'")) == [2]
 
 
-def test_an_upsert_rewrites_only_the_days_it_touches(spark, table, three_days):
+def test_a_rewrite_of_one_day_spares_the_others(spark, table, three_days):
     quotes = quote_table(spark, table)
     quotes.append(three_days)
     before = set(quotes.read().inputFiles())
 
-    upsert_by_id(quotes, quote_frame(spark, quote("b", at(days=1), id=2), quote("c", at(days=9), id=8)))
+    quotes.replace(quote_frame(spark, quote("b", at(days=1), id=2), quote("c", at(days=9), id=8)), [date(2025, 2, 2)])
 
     assert sorted(values(quotes.read(), "id", "asset_id")) == [(1, "a"), (2, "b"), (3, "a"), (8, "c")]
     assert len(before & set(quotes.read().inputFiles())) == 2
@@ -137,20 +154,87 @@ def test_two_writers_cannot_hand_out_the_same_ids(spark, table, three_days):
     loader.append(three_days)
 
     with pytest.raises(ConcurrentWriteError):
-        upsert_by_id(merger, three_days)
+        merger.replace(three_days, [])
+
+
+def test_two_kinds_of_write_cannot_replace_the_same_folder(spark, table, three_days):
+    quote_table(spark, table).append(three_days)
+    cleaner, rebuilder = Table(spark, table), Table(spark, table)
+    cleaner.keep_only(three_days.limit(0), [at().date()])
+
+    with pytest.raises(ConcurrentWriteError):
+        rebuilder.replace(three_days)
 
 
 def test_compaction_keeps_the_rows_and_is_not_streamed_again(spark, table, progress, three_days):
     quotes = quote_table(spark, table)
     quotes.append(three_days)
+    assert streamed(spark, table, progress) == [1, 2, 3]
     quotes.append(three_days.where("id = 1"))
 
     assert (quotes.compact(), quotes.compact()) == (2, 0)
 
-    streamed = []
-    for_each_batch(quotes.stream(), progress, lambda batch, _: streamed.extend(values(batch, "id")))
-    assert ids(spark, table) == sorted(streamed) == [1, 1, 2, 3]
+    assert streamed(spark, table, progress) == [1]
     assert [Path(folder).name for folder in quotes.superseded()] == [version_name(1), "day=2025-02-01", version_name(3)]
+    for folder in quotes.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert ids(spark, table) == streamed(spark, table, f"{progress}-new") == [1, 1, 2, 3]
+
+
+def test_a_new_stream_starts_from_the_present_rows_and_then_follows_additions(spark, table, progress, three_days):
+    quotes = quote_table(spark, table)
+    quotes.append(three_days)
+    quotes.replace(three_days.withColumn("id", F.col("id") + 10))
+    assert streamed(spark, table, progress) == [11, 12, 13]
+
+    quotes.append(three_days.where("id = 2"))
+    quotes.keep_only(three_days.where("id = 2"), [date(2025, 2, 2)])
+
+    assert streamed(spark, table, progress) == [2]
+
+
+def test_a_stream_fails_once_rows_have_been_changed(spark, table, progress, three_days):
+    quotes = quote_table(spark, table)
+    quotes.append(three_days)
+    running = for_each_batch(quotes.stream(progress), progress, lambda batch, _: batch.count(), "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        quotes.replace(three_days)
+        with pytest.raises(StreamingQueryException, match="was rewritten"):
+            running.awaitTermination(60)
+    finally:
+        running.stop()
+
+    with pytest.raises(OutdatedStreamError):
+        streamed(spark, table, progress)
+
+
+def test_a_saved_position_overrides_the_starting_position(spark, table, progress, three_days):
+    quotes = quote_table(spark, table)
+    quotes.append(three_days.where("id = 1"))
+    assert streamed(spark, table, progress, "latest") == []
+
+    quotes.append(three_days.where("id = 2"))
+    assert streamed(spark, table, progress, "latest") == [2]
+    assert streamed(spark, table, progress, "earliest") == []
+
+
+def test_the_list_of_folders_stays_short_over_many_appends(spark, table, progress, monkeypatch):
+    monkeypatch.setattr("tickvault.sources.tables._FOLDERS_TO_GATHER", 3)
+    Table(spark, table).create("id bigint")
+    assert streamed(spark, table, progress) == []
+
+    folders = []
+    for number in range(13):
+        Table(spark, table).append(spark.range(number, number + 1, numPartitions=1), Load("writer", number))
+        folders.append(len({Path(file).parent for file in read_rows(spark, table).inputFiles()}))
+
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    assert ids(spark, table) == streamed(spark, table, progress) == list(range(13))
+    assert Table(spark, table).version == 19
+    # A pointer that was cut off while it was written only costs a listing.
+    (Path(table) / "_recent.json").write_text("")
+    assert Table(spark, table).version == 19
 
 
 def test_reading_a_missing_table_says_so(spark, table):

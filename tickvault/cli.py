@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -64,6 +65,9 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(parameter.name)
         elif parameter.annotation is bool:
             parser.add_argument(option, action="store_true")
+        elif get_origin(parameter.annotation) is Literal:
+            choices = get_args(parameter.annotation)
+            parser.add_argument(option, choices=choices, default=parameter.default, help=_default(parameter))
         else:
             read, shown = _FORMATS.get(parameter.annotation, (parameter.annotation, None))
             parser.add_argument(option, type=read, metavar=shown, default=parameter.default, help=_default(parameter))

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_FIELD = 8
+_BATCH_BYTES_PER_CORE = 2**30
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickvault-"))
     return context.getCheckpointDir()
@@ -68,6 +74,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog a stream takes on at once."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def once(value: Column) -> Column:
     """Compute ``value`` once per row. Catalyst would copy a plain column into every filter that uses it."""
     return F.explode(F.array(value))

@@ -31,14 +31,23 @@ def auto_backfill(
     now: datetime,
     assets: Collection[str] | None = DEFAULT_ASSETS,
 ) -> int:
-    """If the quote table has fallen behind ``now``, append the points it missed and return their number."""
-    gap = table_gap(quotes, now).select(F.unix_micros("high_water_mark"), "days_to_fetch").first()
+    """If the quote table has fallen behind ``now``, append the points it missed and return their number.
+
+    Points that an earlier run put into the lake, and that are still on their way to the table, are not added again.
+    """
+    newest = F.unix_micros("high_water_mark"), F.to_date("high_water_mark")
+    gap = table_gap(quotes, now).select(*newest, "days_to_fetch").first()
     if gap is None:
         log.info("the quote table has no gap")
         return 0
-    mark, days = gap
+    mark, first_day, days = gap
     points = history_points(parse_histories(histories.where(selected("asset_id", assets))))
     missed = points_in_last_days(points, now, days).where(F.unix_micros("ts") > mark)
+    stored = envelope_lake(quotes.sparkSession, lake)
+    if recent_days := stored.days(first_day):
+        envelopes = stored.read(recent_days).where(F.col("source") == AUTO_BACKFILL_SOURCE)
+        injected = envelopes.selectExpr("response_id", "pos", "get(raw_data.id, 0) AS asset_id", "fetched_at AS ts")
+        missed = missed.join(injected, injected.columns, "anti")
     return _inject(missed, lake, AUTO_BACKFILL_SOURCE)
 
 

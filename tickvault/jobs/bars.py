@@ -1,4 +1,8 @@
-"""Stored price bars that follow the loads of the quote table."""
+"""Stored price bars that follow the loads of the quote table.
+
+A load writes one row for each bar that it touches, and no other. The rows of one bar are merged when the table is read,
+and for good whenever it gathers its small appends.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from tickvault.sources.tables import Layout, Load, Table
 
 
 def update_daily_bars(quotes: DataFrame, table: str, load: Load) -> None:
-    """Fold one load into the bars of the days it touches, however old. A load that was applied is ignored."""
+    """Fold one load into the bars it touches, however old. A load that was applied is ignored."""
     _update_bars(quotes, table, load, "day", F.to_date(TIME))
 
 
@@ -21,9 +25,10 @@ def update_hourly_bars(quotes: DataFrame, table: str, load: Load) -> None:
 
 def read_bars(spark: SparkSession, table: str) -> DataFrame:
     """The stored bars, without the columns that only serve to combine them."""
-    return Table(spark, table).read().drop("opened", "closed")
+    bars = Table(spark, table)
+    return combine_bars(bars.read(), bars.layout.day_of).drop("opened", "closed")
 
 
 def _update_bars(quotes: DataFrame, table: str, load: Load, period: str, start: Column) -> None:
     bars = Table(quotes.sparkSession, table, Layout(day_of=period, sort=("asset_id",)))
-    bars.merge(price_bars(quotes, period, start), lambda old, new: combine_bars(old.unionByName(new), period), load)
+    bars.append(price_bars(quotes, period, start), load, lambda parts: combine_bars(parts, period))

@@ -1,6 +1,7 @@
 """Publishing the dashboard: one result table per panel, all replaced together."""
 
 from collections.abc import Collection
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tickvault.execution import concurrently, materialize
 from tickvault.operators import panels
-from tickvault.sources.versions import VersionedFolder
-from tickvault.sources.warehouse import all_and_newest_quotes
+from tickvault.operators.quotes import TIME
+from tickvault.sources.versions import VersionedFolder, absolute_path
+from tickvault.sources.warehouse import QuoteSource
+
+_DAYS_FILE = "days.json"
 
 # The column that labels a quote in each panel, and the one that it shows.
 PANEL_CONTENT = {
@@ -22,24 +26,31 @@ PANEL_CONTENT = {
 }
 
 
-def refresh(spark: SparkSession, table: str, dashboard: str, symbols: Collection[str] | None = None) -> None:
+def refresh(
+    spark: SparkSession,
+    table: str,
+    dashboard: str,
+    symbols: Collection[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> None:
     """Publish the six panels for the chosen symbols, and the list of all ``symbols``.
 
-    The quote table is opened once, so all panels see the same state of it even while it is being loaded.
+    The history runs from ``start`` to ``end``, by default over the table's last three hours. The quote table is opened
+    once, so all panels see the same state of it even while it is being loaded.
     """
-    quotes, newest_days = all_and_newest_quotes(spark, table)
-    recent = materialize(panels.recent_quotes(newest_days))
-    snapshot = materialize(panels.latest_snapshot(recent))
-    results = {
-        "current_price": partial(panels.current_price, snapshot, symbols),
-        "history": partial(panels.price_history, recent, symbols),
-        "dominance": partial(panels.market_dominance, snapshot),
-        "gainers": partial(panels.top_gainers, snapshot),
-        "losers": partial(panels.top_losers, snapshot),
-        "overview": partial(panels.market_overview, snapshot),
-        "symbols": partial(panels.distinct_symbols, quotes),
-    }
-    with VersionedFolder(spark, dashboard).next_version() as staging:
+    quotes, versions = QuoteSource(spark, table), VersionedFolder(spark, dashboard)
+    snapshot = materialize(panels.latest_snapshot(quotes.newest()))
+    with versions.next_version() as staging:
+        results = {
+            "current_price": partial(panels.current_price, snapshot, symbols),
+            "history": partial(price_history, quotes, symbols, start, end),
+            "dominance": partial(panels.market_dominance, snapshot),
+            "gainers": partial(panels.top_gainers, snapshot),
+            "losers": partial(panels.top_losers, snapshot),
+            "overview": partial(panels.market_overview, snapshot),
+            "symbols": lambda: panels.distinct_symbols(_symbols_by_day(quotes, versions, staging)),
+        }
 
         def publish(name: str) -> None:
             results[name]().write.parquet(f"{staging}/{name}")
@@ -47,6 +58,14 @@ def refresh(spark: SparkSession, table: str, dashboard: str, symbols: Collection
         concurrently(spark, *(partial(publish, name) for name in results))
 
 
+def price_history(
+    quotes: QuoteSource, symbols: Collection[str] | None, start: datetime | None, end: datetime | None
+) -> DataFrame:
+    """``panels.price_history`` from only the days that it shows."""
+    shown = quotes.covering(start or end - panels.HISTORY_RANGE, end) if start or end else quotes.newest()
+    return panels.price_history(shown, symbols, start, end)
+
+
 def read_panel(spark: SparkSession, dashboard: str, name: str) -> DataFrame:
     """One result table of the latest refresh."""
     return spark.read.parquet(f"{VersionedFolder(spark, dashboard).current}/{name}")
@@ -66,3 +85,23 @@ def shown_quotes(spark: SparkSession, dashboard: str) -> DataFrame:
         )
 
     return reduce(DataFrame.union, map(shown, PANEL_CONTENT))
+
+
+def _symbols_by_day(quotes: QuoteSource, versions: VersionedFolder, staging: str) -> DataFrame:
+    """Every symbol of the table. A refresh keeps each day's for the next, which reads only the days that changed."""
+    table, spark = quotes.table, quotes.table.spark
+    if table.layout.day_of != TIME:
+        return quotes.all()
+    location = absolute_path(spark, table.location)
+    states = {day: f"{location} {day} {version}" for day, version in table.day_versions().items()}
+    noted = versions.find(f"{versions.current}/{_DAYS_FILE}")
+    earlier = set(versions.read_json(noted[0])["states"] if noted else [])
+    unchanged = [day for day, state in states.items() if state in earlier]
+
+    symbols = table.read(states.keys() - unchanged).select(F.to_date(TIME).alias("day"), "symbol").distinct()
+    if unchanged:
+        known = spark.read.parquet(f"{versions.current}/symbols_by_day")
+        symbols = symbols.union(known.where(F.col("day").isin(unchanged))).hint("rebalance")
+    symbols.write.parquet(f"{staging}/symbols_by_day")
+    versions.write_json(f"{staging}/{_DAYS_FILE}", {"states": list(states.values())})
+    return spark.read.schema(symbols.schema).parquet(f"{staging}/symbols_by_day")

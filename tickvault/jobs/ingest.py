@@ -7,13 +7,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from tickvault.execution import concurrently, materialize
+from tickvault.execution import concurrently, materialize, spread
 from tickvault.jobs.backfill import auto_backfill
 from tickvault.operators import responses as landed
 from tickvault.operators.backfill import DEFAULT_ASSETS
 from tickvault.operators.feeds import typed_records
 from tickvault.sources.lake import LAKE_LAYOUT, append_documents, envelope_lake
 from tickvault.sources.tables import Layout, Load, Table, beside
+from tickvault.streaming.batches import for_each_batch
 
 log = logging.getLogger(__name__)
 
@@ -41,14 +42,14 @@ def ingest_listings(responses: DataFrame, lake: str, load: Load | None = None) -
     """Append one envelope per usable listing response, retried pages and empty lists included."""
     envelopes = landed.listing_envelopes(landed.parse_listings(responses))
     unusable = landed.unusable(landed.parse_listings(responses, element="boolean"))
-    return _land(envelope_lake(responses.sparkSession, lake), envelopes, unusable, beside(lake, "rejected"), load)
+    return land(envelope_lake(responses.sparkSession, lake), envelopes, unusable, load)
 
 
 def ingest_flat_feed(responses: DataFrame, lake: str, load: Load | None = None) -> IngestReport:
     """Append one stamped record per asset in the second provider's usable responses."""
     feed = landed.parse_flat_feed(responses)
     table = Table(responses.sparkSession, lake, LAKE_LAYOUT)
-    return _land(table, landed.flat_records(feed), landed.unusable(feed), beside(lake, "rejected"), load)
+    return land(table, landed.flat_records(feed), landed.unusable(feed), load)
 
 
 def ingestion_cycle(
@@ -56,17 +57,23 @@ def ingestion_cycle(
     histories: DataFrame,
     listings: DataFrame,
     lake: str,
+    progress: str,
     now: datetime,
     assets: Collection[str] | None = DEFAULT_ASSETS,
 ) -> CycleReport:
-    """The scheduled cycle: backfill any gap, then land the live polls, even if the backfill failed."""
+    """The scheduled cycle: backfill any gap, then land the live polls, even if the backfill failed.
+
+    ``listings`` is a stream, so a cycle lands only the responses that came after the position in ``progress``.
+    """
     backfilled, error = 0, None
     try:
         backfilled = auto_backfill(quotes, histories, lake, now, assets)
     except Exception as failure:
         log.exception("the backfill failed; going on with the live polls")
         error = str(failure)
-    return CycleReport(backfilled, error, ingest_listings(listings, lake))
+    reports = [IngestReport(0)]
+    for_each_batch(listings, progress, lambda batch, load: reports.append(ingest_listings(spread(batch), lake, load)))
+    return CycleReport(backfilled, error, IngestReport(*map(sum, zip(*reports))))
 
 
 def flat_etl(records: DataFrame, table: str, preview_rows: int = 5) -> FlatEtlReport:
@@ -78,10 +85,12 @@ def flat_etl(records: DataFrame, table: str, preview_rows: int = 5) -> FlatEtlRe
     return report
 
 
-def _land(lake: Table, documents: DataFrame, unusable: DataFrame, rejected: str, load: Load | None) -> IngestReport:
+def land(lake: Table, documents: DataFrame, unusable: DataFrame, load: Load | None = None) -> IngestReport:
+    """Append documents under new ids, and set the unusable responses aside."""
+
     def set_aside() -> dict[str, int]:
         responses = materialize(unusable)
-        Table(lake.spark, rejected).append(responses, load)
+        Table(lake.spark, beside(lake.location, "rejected")).append(responses, load)
         return dict(responses.groupBy("reason").count().collect())
 
     inserted, reasons = concurrently(lake.spark, lambda: append_documents(lake, documents, load), set_aside)

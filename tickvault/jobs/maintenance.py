@@ -1,27 +1,34 @@
-"""Keeping the quote table sound: rebuilding, merging, compacting, repairing and validating it.
+"""Keeping the quote table sound: rebuilding, merging, deduplicating, repairing and validating it.
 
-Every job changes a table in one step, so one that stops midway leaves it as it was and can be run again.
+Every job can be stopped anywhere and run again, and leaves the table's columns as they are.
 """
 
 import logging
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import schemas
-from tickvault.execution import concurrently, materialize
+from tickvault.execution import concurrently
+from tickvault.functions.times import as_utc
+from tickvault.jobs.moves import Move
+from tickvault.jobs.retention import archive_before, year_before
 from tickvault.operators import repairs
 from tickvault.operators.conversion import quotes_from_lake, rejected
-from tickvault.operators.documents import element_count
 from tickvault.operators.quality import CONSISTENCY_RULES, split_by_rules
+from tickvault.operators.ranking import number_rows
 from tickvault.sources.datasets import read_rows
-from tickvault.sources.tables import Table, beside, store
+from tickvault.sources.tables import Load, RowCountError, Table, beside
 from tickvault.sources.versions import absolute_path
-from tickvault.sources.warehouse import QUOTE_LAYOUT, next_quote_id, quote_table, upsert_by_id
+from tickvault.sources.warehouse import QUOTE_LAYOUT, next_quote_id, quote_table
 
 log = logging.getLogger(__name__)
 
+# Under this name a table notes the version up to which it is free of copies.
+_DEDUPLICATED = "deduplicated"
+
 
 class RebuildReport(NamedTuple):
     accepted: int
@@ -37,11 +44,12 @@ def rebuild_quotes(documents: DataFrame, table: str) -> RebuildReport:
     spark = documents.sparkSession
     quotes = quote_table(spark, table, schemas.TRACED_QUOTES)
     quarantine = Table(spark, beside(table, "lake_quarantine"))
+    headers = repairs.checked_headers(documents)
     numbered, refused, elements = concurrently(
         spark,
-        lambda: repairs.numbered_lake_quotes(documents),
-        lambda: quarantine.replace(rejected(quotes_from_lake(documents), "doc_id")),
-        lambda: documents.agg(F.sum(element_count())).first()[0] or 0,
+        lambda: repairs.numbered_lake_quotes(documents, headers),
+        lambda: quarantine.replace(rejected(quotes_from_lake(headers), "doc_id")),
+        lambda: headers.agg(F.sum("elements")).first()[0] or 0,
     )
     accepted = quotes.replace(quotes.conform(numbered), expected_rows=elements - refused)
     log.info("rebuilt %s: %d accepted, %d rejected", table, accepted, refused)
@@ -51,61 +59,117 @@ def rebuild_quotes(documents: DataFrame, table: str) -> RebuildReport:
 def merge_lake(documents: DataFrame, table: str) -> DataFrame:
     """Upsert the lake's quotes into the table, and return the ``id`` and ``action`` of the rows that changed.
 
-    Only the days that the lake covers are read, and only those with a change are written.
+    Only the days that the lake covers are read, and only those with an update are written again. Lost quotes are
+    appended afterwards, so a running stream of the table receives them.
     """
     quotes = quote_table(documents.sparkSession, table)
     covered = quotes.days_of(documents.select(F.col("fetched_at").alias("ingestion_timestamp")))
-    changes = repairs.lake_corrections(quotes.read(covered), documents, next_quote_id(quotes))
-    upsert_by_id(quotes, changes)
-    return changes.select("id", "action")
+    restored, lost = repairs.lake_corrections(quotes.read(covered), documents)
+    days = quotes.days_of(restored)
+    merged = repairs.with_values_of(quotes.read(days), restored)
+    if days:
+        quotes.replace(merged.drop("changed"), days)
+    inserted = number_rows(lost, "id", start=next_quote_id(quotes))
+    if not inserted.isEmpty():
+        quotes.append(quotes.conform(inserted))
+    updates = merged.where("changed").select("id", F.lit("updated").alias("action"))
+    return updates.union(inserted.select("id", F.lit("inserted")))
 
 
 def repair_backfill_symbols(spark: SparkSession, table: str) -> DataFrame:
     """Give backfill rows their asset's real symbol and name, and return what became of each."""
     quotes = Table(spark, table)
-    backfills = materialize(repairs.backfill_identities(quotes.read()))
-    upsert_by_id(quotes, backfills.where("changed"))
+    identities = repairs.newest_identities(quotes.read())
+    backfills = repairs.with_real_identities(quotes.read().where(repairs.is_backfill()), identities)
+    if days := quotes.days_of(backfills.where("changed")):
+        quotes.replace(quotes.conform(repairs.with_real_identities(quotes.read(days), identities)), days)
     return backfills.select("id", "asset_id", "old_symbol", "symbol", "name", "changed")
 
 
 def deduplicate(spark: SparkSession, source: str, table: str) -> int:
-    """Replace ``table`` by one row per asset and instant of ``source``, and return the number of rows removed.
+    """Leave in ``table`` one row per asset and instant of ``source``, and return the number of rows removed.
 
-    The removed rows are first added to ``<table>_removed``, so the two may be the same table. If that has been
-    deduplicated before, only the days with new copies are written again.
+    The removed rows are first added to ``<table>_removed``. A table that is its own source is searched only on the
+    days that have been written to since it was last deduplicated.
     """
-    quotes, compacted = _source_and_target(spark, source, table)
-    kept, removed = repairs.split_copies(quotes)
-    side_table = Table(spark, beside(table, "removed")).create(removed.schema)
-    newly_removed = side_table.append(removed.join(side_table.read().select("id"), "id", "anti"))
+    quotes, removed = Table(spark, table, QUOTE_LAYOUT), Table(spark, places(table)["duplicate"])
+    if _same_place(spark, source, table):
+        move = Move(quotes, removed)
+        searched, last_searched = quotes.version, quotes.last_load(_DEDUPLICATED)
+        days = [day for day, version in quotes.day_versions().items() if version > last_searched]
+        count = move.resumed + move.run(*repairs.split_copies(quotes.read(days)))
+        quotes.record(Load(_DEDUPLICATED, searched))
+    else:
+        count = _split_into(quotes, removed, *repairs.split_copies(read_rows(spark, source)))
+    log.info("compacted into %s: %d copies removed", table, count)
+    return count
+
 
-    days = None
-    if _same_place(spark, source, table) and "copies" in quotes.columns:
-        days = compacted.days_of(removed)
-        kept, _ = repairs.split_copies(compacted.read(days))
-    compacted.replace(kept, days)
-    log.info("compacted into %s: %d copies removed", table, newly_removed)
-    return newly_removed
+def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
+    """A deduplicated table, with the number of ``copies`` that each row stands for."""
+    return repairs.with_copies(read_rows(spark, table), read_rows(spark, places(table)["duplicate"]))
 
 
 def validate(spark: SparkSession, source: str, table: str, rules: dict[str, str] = CONSISTENCY_RULES) -> dict[str, int]:
-    """Write consistent quotes to ``table`` and the others to ``<table>_invalid``; return the count per rule."""
-    quotes, clean = _source_and_target(spark, source, table)
-    passing, failing = split_by_rules(quotes, rules)
+    """Leave in ``table`` the consistent quotes of ``source``, and return how many of the others break each rule.
 
-    def quarantine() -> dict[str, int]:
-        broken = store(failing, beside(table, "invalid")).select(F.explode("rules").alias("rule"))
-        return dict.fromkeys(rules, 0) | dict(broken.groupBy("rule").count().collect())
+    Those are first added to ``<table>_invalid``, which keeps what earlier runs put there.
+    """
+    clean, quarantine = Table(spark, table, QUOTE_LAYOUT), Table(spark, places(table)["quarantine"])
+    if _same_place(spark, source, table):
+        move = Move(clean, quarantine)
+        passing, failing = split_by_rules(clean.read(), rules)
+        move.run(passing, failing)
+    else:
+        passing, failing = split_by_rules(read_rows(spark, source), rules)
+        _split_into(clean, quarantine, passing, failing)
+    broken = failing.select(F.explode("rules").alias("rule"))
+    counts = dict.fromkeys(rules, 0) | dict(broken.groupBy("rule").count().collect())
+    log.info("validated %s; broken rules: %s", table, counts)
+    return counts
 
-    passed, counts = concurrently(spark, lambda: clean.replace(passing), quarantine)
-    log.info("%d quotes passed; broken rules: %s", passed, counts)
+
+def maintain(spark: SparkSession, table: str, now: datetime, loaded: int | None = None) -> dict[str, int]:
+    """Validate, archive and deduplicate a table, and return the number of rows in each of its ``places``.
+
+    They must add up to the rows ever ``loaded`` or, if that is not given, to those in all four places beforehand.
+    """
+    locations = places(table)
+
+    def count_places() -> dict[str, int]:
+        tables = {place: Table(spark, location) for place, location in locations.items()}
+        return {place: 0 if stored.is_empty else stored.read().count() for place, stored in tables.items()}
+
+    # Every stopped move is completed first, so that no other step takes its rows a second time.
+    for place in ("quarantine", "archive", "duplicate"):
+        Move(Table(spark, table), Table(spark, locations[place]))
+    expected = sum(count_places().values()) if loaded is None else loaded
+
+    validate(spark, table, table)
+    archive_before(Table(spark, table), locations["archive"], year_before(as_utc(now)))
+    deduplicate(spark, table, table)
+
+    counts = count_places()
+    if sum(counts.values()) != expected:
+        raise RowCountError(f"{table} should account for {expected} rows, but holds {counts}")
     return counts
 
 
-def _source_and_target(spark: SparkSession, source: str, table: str) -> tuple[DataFrame, Table]:
-    """A table that is its own source is opened once, so that exactly the rows that were read are replaced."""
-    target = Table(spark, table, QUOTE_LAYOUT)
-    return target.read() if _same_place(spark, source, table) else read_rows(spark, source), target
+def places(table: str) -> dict[str, str]:
+    """Where maintenance keeps a table's rows."""
+    return {
+        "live": table,
+        "quarantine": beside(table, "invalid"),
+        "archive": beside(table, "archive"),
+        "duplicate": beside(table, "removed"),
+    }
+
+
+def _split_into(table: Table, side: Table, staying: DataFrame, leaving: DataFrame) -> int:
+    """Fill two tables from a source that stays as it is. The side table gets only the rows that it lacks."""
+    added = side.append(leaving if side.is_empty else leaving.exceptAll(side.read().select(leaving.columns)))
+    table.replace(staying)
+    return added
 
 
 def _same_place(spark: SparkSession, one: str, other: str) -> bool:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickvault.execution import concurrently
 from tickvault.functions.times import DAY, as_utc, instant
-from tickvault.sources.tables import RowCountError, Table
+from tickvault.jobs.moves import Move
+from tickvault.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +40,14 @@ def apply_retention(
 def archive_before(live: Table, location: str, cutoff: datetime) -> RetentionReport:
     """Move the rows strictly older than ``cutoff`` to the archive table at ``location``.
 
-    Rows leave the live table only once they have been counted in the archive. Those that an interrupted run
-    has archived already are recognised by their key, the table's serial column.
+    Rows leave the live table only once they have been counted in the archive, and if the kept ones make up the rest.
     """
-    key, days = live.layout.serial, live.days(last=as_utc(cutoff).date())
-    examined = live.read(days)
-    expired = F.col(live.layout.day_of) < instant(cutoff)
-
-    archive = Table(live.spark, location, live.layout).create(live.schema)
-    archive.append(examined.where(expired).join(archive.read(days).select(key), key, "anti"))
-
-    found = archive.read(days).join(examined.where(expired), key, "semi").agg(F.count("*")).scalar()
-    report = RetentionReport(*examined.agg(F.count("*"), found, F.count_if(~expired)).first())
-    if report.archived + report.kept != report.examined:
-        raise RowCountError(f"the archive at {location} does not account for the expired rows: {report}")
-
-    if report.archived:
-        live.replace(examined.where(~expired), days, expected_rows=report.kept)
+    move = Move(live, Table(live.spark, location, live.layout))
+    examined = live.read(live.days(last=as_utc(cutoff).date()))
+    expired = (F.col(live.layout.day_of) < instant(cutoff)).eqNullSafe(True)
+    archived = move.resumed + move.run(examined.where(~expired), examined.where(expired))
+    total = move.resumed + examined.count()
+    report = RetentionReport(total, archived, total - archived)
     log.info("archived to %s: %s", location, report)
     return report
 

@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvault.execution import once
 from tickvault.functions.numbers import parse_number, percent_change
 from tickvault.functions.times import HOUR, MINUTE, floor_time, parse_time
 from tickvault.operators.joins import attach
@@ -25,6 +26,22 @@ def typed_records(records: DataFrame) -> DataFrame:
     )
 
 
+def documents_of_records(records: DataFrame) -> DataFrame:
+    """Flat records as JSON documents, which lack the fields that are null."""
+    return records.select("doc_id", F.to_json(F.struct(*records.drop("doc_id").columns)).alias("document"))
+
+
+def records_of_documents(documents: DataFrame) -> DataFrame:
+    """JSON documents as flat records, whichever fields they have. Imported ones may call the price ``priceusd``."""
+
+    def text(name: str) -> Column:
+        return F.try_variant_get("fields", f"$.{name}", "string").alias(name)
+
+    price = F.coalesce(text("priceUsd"), F.when(F.col("response_id").isNull(), text("priceusd"))).alias("priceusd")
+    parsed = documents.withColumn("fields", once(F.try_parse_json("document")))
+    return parsed.select("doc_id", text("id"), text("symbol"), text("name"), price, text("ingestion_timestamp"))
+
+
 def unify_feeds(documents: DataFrame, records: DataFrame) -> DataFrame:
     """Every envelope element and every flat record as one price feed; nothing is filtered or merged."""
     enveloped = documents.select(

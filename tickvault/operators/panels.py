@@ -68,7 +68,7 @@ def price_history(
         in_range = recent_quotes(quotes)
     return (
         in_range.where(selected("symbol", symbols))
-        .select("id", F.col(TIME).alias("time"), F.col("price_usd").alias("value"), F.col("symbol").alias("metric"))
+        .selectExpr("id", "asset_id", f"{TIME} AS time", "price_usd AS value", "symbol AS metric")
         .orderBy("time", "id")
     )
 

@@ -1,13 +1,13 @@
 """What to change in the quote table: copies to drop, stand-ins to replace, rows to restore from the lake."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.execution import lookup, materialize
 from tickvault.functions.text import stand_in_symbol
 from tickvault.operators.conversion import accepted, quotes_from_lake, rejected_positions
 from tickvault.operators.quotes import LOAD_ORDER, TIME, of_assets
-from tickvault.operators.ranking import last_per_group, number_rows, running_total
+from tickvault.operators.ranking import last_per_group, running_total
 from tickvault.operators.series import evenly_sliced, mark_runs
 from tickvault.schemas import QUOTE_VALUES
 
@@ -17,41 +17,51 @@ _INSTANT = ["asset_id", TIME]
 def split_copies(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The quotes to keep, one per asset and instant, and the copies to remove with the ``kept_id`` they yield to.
 
-    The copy loaded last is kept, and ``copies`` counts the rows it stands for, through repeated compactions.
-    Rows without an asset are never copies. Only the keys are shuffled to find the repeated instants.
+    The copy loaded last is kept, and rows without an asset are never copies. Only the keys are shuffled to find the
+    repeated instants, and only the hours that have one are joined with them, once.
     """
-    if "copies" not in quotes.columns:
-        quotes = quotes.withColumn("copies", F.lit(None).cast("bigint"))
-    quotes = quotes.fillna({"copies": 1})
-    repeated = (
+    repeated = lookup(
         of_assets(quotes)
         .groupBy(*_INSTANT)
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("kept_id"), F.sum("copies").alias("all_copies"))
-        .where(F.col("first_id") < F.col("kept_id"))
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("kept_id"))
+        .where((F.col("first_id") < F.col("kept_id")) & F.col(TIME).isNotNull())
         .drop("first_id")
     )
-    marked = quotes.join(lookup(repeated), _INSTANT, "left")
-    kept = marked.where(F.col("kept_id").isNull() | (F.col("id") == F.col("kept_id")))
-    removed = marked.where(F.col("id") != F.col("kept_id"))
-    return (
-        kept.withColumn("copies", F.coalesce("all_copies", "copies")).select(quotes.columns),
-        removed.select(*quotes.columns, "kept_id").drop("copies"),
-    )
+    hour = f"unix_seconds({TIME}) div 3600"
+    hours = ", ".join(str(number) for (number,) in repeated.selectExpr(hour).distinct().collect())
+    affected = F.expr(f"({hour} IN ({hours})) IS TRUE" if hours else "false")
+    marked = materialize(quotes.where(affected).join(repeated, _INSTANT, "left").select(*quotes.columns, "kept_id"))
+    is_copy = (F.col("id") != F.col("kept_id")).eqNullSafe(True)
+    return quotes.where(~affected).union(marked.where(~is_copy).drop("kept_id")), marked.where(is_copy)
+
+
+def with_copies(kept: DataFrame, removed: DataFrame) -> DataFrame:
+    """Add how many ``copies`` each kept quote stands for: itself and all that were ever removed at its instant."""
+    others = lookup(removed.groupBy(*_INSTANT).agg(F.count("*").alias("others")))
+    copies = F.coalesce("others", F.lit(0)) + 1
+    return kept.join(others, _INSTANT, "left").select(*kept.columns, copies.alias("copies"))
+
 
+def is_backfill() -> Column:
+    no_metrics = (F.col("market_cap_usd") == 0) & (F.col("volume_24h_usd") == 0)
+    return no_metrics & (F.col("symbol") == stand_in_symbol("asset_id"))
 
-def backfill_identities(quotes: DataFrame) -> DataFrame:
-    """The backfill rows under their asset's newest real symbol and name, with ``old_symbol`` and ``changed``."""
-    newest = last_per_group(_identified(quotes), ["asset_id"], LOAD_ORDER).select("asset_id", "identity")
-    stand_in = F.struct("symbol", "name")
-    identity = F.coalesce("identity", stand_in)
+
+def newest_identities(quotes: DataFrame) -> DataFrame:
+    """Each asset's newest real symbol and name as ``identity``, ready to be joined."""
+    return lookup(last_per_group(_identified(quotes), ["asset_id"], LOAD_ORDER).select("asset_id", "identity"))
+
+
+def with_real_identities(quotes: DataFrame, identities: DataFrame) -> DataFrame:
+    """The quotes with backfill rows under their ``newest_identities``, and with ``old_symbol`` and ``changed``."""
+    own = F.struct("symbol", "name")
+    identity = F.coalesce(F.when(is_backfill(), F.col("identity")), own)
     return (
-        quotes.where((F.col("market_cap_usd") == 0) & (F.col("volume_24h_usd") == 0))
-        .where(F.col("symbol") == stand_in_symbol("asset_id"))
-        .join(lookup(newest), "asset_id", "left")
+        quotes.join(identities, "asset_id", "left")
         .withColumns(
             {
                 "old_symbol": F.col("symbol"),
-                "changed": identity != stand_in,
+                "changed": identity != own,
                 "symbol": identity["symbol"],
                 "name": identity["name"],
             }
@@ -97,18 +107,31 @@ def identity_history(quotes: DataFrame) -> DataFrame:
     )
 
 
-def numbered_lake_quotes(documents: DataFrame) -> DataFrame:
+def checked_headers(documents: DataFrame) -> DataFrame:
+    """Each document's number of ``elements`` and its ``rejected`` positions, materialized.
+
+    Only a document that has such a position keeps its ``raw_data``.
+    """
+    headers = documents.where(F.array_size("raw_data") > 0).withColumn("rejected", rejected_positions())
+    return materialize(
+        headers.select(
+            "doc_id",
+            "fetched_at",
+            F.array_size("raw_data").alias("elements"),
+            "rejected",
+            F.when(F.array_size("rejected") > 0, F.col("raw_data")).alias("raw_data"),
+        )
+    )
+
+
+def numbered_lake_quotes(documents: DataFrame, headers: DataFrame) -> DataFrame:
     """The lake's storable quotes with an ``id`` that counts from 1, without holes, by document and position.
 
-    Only the document headers are sorted: an id is the number of quotes accepted before the document, plus the
+    Only the ``checked_headers`` are sorted: an id is the number of quotes accepted before the document, plus the
     position, less the rejected positions before it.
     """
-    headers = (
-        documents.where(F.array_size("raw_data") > 0)
-        .select("doc_id", F.array_size("raw_data").alias("size"), rejected_positions().alias("rejected"))
-        .select("doc_id", "rejected", (F.col("size") - F.array_size("rejected")).alias("accepted"))
-    )
-    offsets = running_total(materialize(headers), "last_id", "accepted", ["doc_id"]).select(
+    sizes = headers.select("doc_id", "rejected", (F.col("elements") - F.array_size("rejected")).alias("accepted"))
+    offsets = running_total(sizes, "last_id", "accepted", ["doc_id"]).select(
         "doc_id", "rejected", (F.col("last_id") - F.col("accepted") + 1).alias("first_id")
     )
     quotes = accepted(quotes_from_lake(documents.join(lookup(offsets), "doc_id"), keep=["first_id", "rejected"]))
@@ -116,25 +139,29 @@ def numbered_lake_quotes(documents: DataFrame) -> DataFrame:
     return quotes.withColumn("id", F.col("first_id") + F.col("pos") - skipped).drop("first_id", "rejected")
 
 
-def lake_corrections(quotes: DataFrame, documents: DataFrame, first_new_id: int) -> DataFrame:
-    """The rows that replaying the lake has ``inserted`` into or ``updated`` in the quote table, by ``action``.
+def lake_corrections(quotes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lake's quotes that some stored row of their asset and instant differs from, and those with no stored row.
 
-    Per asset and instant, the last element of the newest document counts. It overwrites the values of every
-    stored row of that asset and instant, or is inserted under a new id if there is none.
+    Per asset and instant, the last element of the newest document counts. The stored rows are reduced to hashes of
+    their values before the shuffle, however many copies an instant has.
     """
-    lake_quotes = of_assets(accepted(quotes_from_lake(documents)))
-    winners = materialize(last_per_group(lake_quotes, _INSTANT, ["doc_id", "pos"]))
-    values = F.struct(*QUOTE_VALUES)
-    updated = (
-        quotes.join(winners.select(*_INSTANT, values.alias("restored")), _INSTANT)
-        .where(values != F.col("restored"))
-        .select(*(column for column in quotes.columns if column not in QUOTE_VALUES), "restored.*")
-    )
-    lost = winners.join(quotes.select(*_INSTANT).distinct(), _INSTANT, "anti")
-    changes = lost.withColumn("action", F.lit("inserted")).unionByName(
-        updated.withColumn("action", F.lit("updated")), allowMissingColumns=True
-    )
-    return number_rows(changes, "new_id", start=first_new_id).withColumn("id", F.coalesce("id", "new_id"))
+    # A hash passes over nulls, so their places are hashed too.
+    fingerprint = F.xxhash64(*QUOTE_VALUES, *map(F.isnull, QUOTE_VALUES))
+    winners = last_per_group(of_assets(accepted(quotes_from_lake(documents))), _INSTANT, ["doc_id", "pos"])
+    stored = quotes.groupBy(*_INSTANT).agg(F.min(fingerprint).alias("least"), F.max(fingerprint).alias("greatest"))
+    agrees = fingerprint.eqNullSafe(F.col("least")) & (F.col("least") == F.col("greatest"))
+    corrections = materialize(winners.join(stored, _INSTANT, "left").where(~agrees))
+    is_lost = F.col("least").isNull()
+    return corrections.where(~is_lost).select(winners.columns), corrections.where(is_lost).select(winners.columns)
+
+
+def with_values_of(quotes: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The quotes with the values of their asset and instant's correction, if any, and whether that ``changed`` them."""
+    own = F.struct(*QUOTE_VALUES)
+    joined = quotes.join(lookup(corrections.select(*_INSTANT, own.alias("restored"))), _INSTANT, "left")
+    others = [column for column in quotes.columns if column not in QUOTE_VALUES]
+    merged = joined.withColumn("restored", F.coalesce("restored", own))
+    return merged.select(*others, "restored.*", (F.col("restored") != own).alias("changed"))
 
 
 def _identified(quotes: DataFrame) -> DataFrame:

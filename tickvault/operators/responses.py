@@ -85,6 +85,14 @@ def flat_records(feed: DataFrame) -> DataFrame:
     )
 
 
+def flat_documents(feed: DataFrame) -> DataFrame:
+    """Each asset object of ``parse_flat_feed`` as a JSON ``document`` with all its fields, and its time added."""
+    fields = F.try_parse_json("raw_json").cast("map<string, variant>")
+    stamp = F.create_map(F.lit("ingestion_timestamp"), F.col("ingestion_timestamp").cast("variant"))
+    stamped = F.map_concat(F.map_filter(fields, lambda name, _: name != "ingestion_timestamp"), stamp)
+    return flat_records(feed).select("response_id", "pos", F.to_json(stamped).alias("document"))
+
+
 def history_points(histories: DataFrame, *keep: str) -> DataFrame:
     """The timed prices of ``parse_histories``. Entries without a time or a second value are skipped."""
     millis = F.get("pair", 0)

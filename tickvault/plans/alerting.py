@@ -71,7 +71,7 @@ def alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of alert state, after streaming all evaluations."""
     work = work_folder(spark, "alert-states")
-    stream = stream_table(spark, data_dir, "rule_evaluations")
+    stream = stream_table(spark, data_dir, "rule_evaluations", work)
     alerting.track_alert_states(stream, _rules(spark, data_dir), f"{work}/transitions", f"{work}/progress")
     return read_rows(spark, f"{work}/transitions")
 
@@ -79,7 +79,7 @@ def stream_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_crash_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crashes and recoveries announced while streaming the whole topic."""
     work = work_folder(spark, "crashes")
-    topic = stream_table(spark, data_dir, "topic_messages", in_order=True)
+    topic = stream_table(spark, data_dir, "topic_messages", work, in_order=True)
     alerting.announce_crashes(topic, f"{work}/events", f"{work}/progress")
     return read_rows(spark, f"{work}/events").select(
         "asset_id", "fetched_at", "message_id", "pos", "event", "change_percent_24h"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickvault.execution import work_folder
 from tickvault.jobs.bars import read_bars
 from tickvault.operators import correlations, feeds, intraday, market, trends
-from tickvault.sources.datasets import read_rows, read_table, stream_table
+from tickvault.sources.datasets import read_table, stream_table
 from tickvault.sources.tables import Layout, store
 from tickvault.streaming import summaries
 
@@ -104,13 +104,13 @@ def cross_provider_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_provider_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The providers' mean prices and their ratio per asset and three minutes, after streaming both."""
     work = work_folder(spark, "spread")
-    quotes, records = (stream_table(spark, data_dir, name) for name in ("quotes", "flat_records"))
+    quotes, records = (stream_table(spark, data_dir, name, work) for name in ("quotes", "flat_records"))
     summaries.keep_provider_totals(quotes, records, f"{work}/totals", f"{work}/progress")
-    return feeds.interval_spread(read_rows(spark, f"{work}/totals"))
+    return summaries.read_provider_spread(spark, f"{work}/totals")
 
 
 def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly candles after streaming all quotes."""
     work = work_folder(spark, "candles")
-    summaries.keep_hourly_candles(stream_table(spark, data_dir, "quotes"), f"{work}/candles", f"{work}/progress")
+    summaries.keep_hourly_candles(stream_table(spark, data_dir, "quotes", work), f"{work}/candles", f"{work}/progress")
     return read_bars(spark, f"{work}/candles")

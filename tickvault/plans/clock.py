@@ -1,7 +1,13 @@
-"""The default clocks of the queries that depend on the time. They are fixed so that results can be reproduced."""
+"""The default clocks of the queries that depend on the time, fixed so that results can be reproduced.
+
+The command line passes the real clock instead.
+"""
 
 from datetime import UTC, datetime
 
 # Shortly after the last poll that was loaded before the outage of March 2025, and when work resumed.
 LAST_CHECK = datetime(2025, 3, 1, 0, 1, tzinfo=UTC)
 RESUMED_AT = datetime(2025, 3, 3, 6, 0, tzinfo=UTC)
+
+# In the middle of that outage, while messages piled up.
+SUBSCRIBED_AT = datetime(2025, 3, 2, tzinfo=UTC)

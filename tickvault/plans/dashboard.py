@@ -10,7 +10,7 @@ from tickvault.jobs import dashboard
 from tickvault.operators import panels
 from tickvault.plans.clock import LAST_CHECK
 from tickvault.sources.datasets import read_table, table_location
-from tickvault.sources.warehouse import newest_quotes
+from tickvault.sources.warehouse import QuoteSource, newest_quotes
 
 WATCHED_SYMBOLS = ("btc", "eth", "sol")
 
@@ -35,7 +35,8 @@ def price_history(
     end: datetime | None = None,
 ) -> DataFrame:
     """The price series of the chosen symbols, by default of all in the table's last three hours."""
-    return panels.price_history(read_table(spark, data_dir, "quotes"), symbols, start, end)
+    quotes = QuoteSource(spark, table_location(spark, data_dir, "quotes"))
+    return dashboard.price_history(quotes, symbols, start, end).drop("asset_id")
 
 
 def market_dominance(spark: SparkSession, data_dir: str) -> DataFrame:

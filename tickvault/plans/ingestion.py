@@ -5,15 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.execution import work_folder
+from tickvault.execution import concurrently, work_folder
 from tickvault.jobs import backfill as backfill_jobs
-from tickvault.jobs import ingest
+from tickvault.jobs import collections, ingest
 from tickvault.operators import backfill, responses
 from tickvault.operators.documents import element_count
+from tickvault.operators.feeds import documents_of_records
 from tickvault.plans.clock import RESUMED_AT
-from tickvault.sources.datasets import read_payloads, read_rows, read_table, table_location
-from tickvault.sources.lake import envelope_lake, import_documents
-from tickvault.sources.warehouse import newest_quotes
+from tickvault.sources.datasets import read_payloads, read_rows, read_table, stream_table, table_location
+from tickvault.sources.lake import envelope_lake, flat_collection, import_documents
+from tickvault.sources.tables import Table, beside
+from tickvault.sources.warehouse import newest_quotes, next_quote_id, quote_table
 
 
 def ingest_listings_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +42,48 @@ def batch_flat_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rows(spark, table)
 
 
+def flat_feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that the second provider's earlier records and new responses add to a copy of the quote table."""
+    quotes, records = (read_table(spark, data_dir, name) for name in ("quotes", "flat_records"))
+    copy = quote_table(spark, work_folder(spark, "quotes"))
+    collection = flat_collection(spark, work_folder(spark, "collection"))
+    earlier = collection.conform(documents_of_records(records))
+    concurrently(spark, lambda: copy.append(quotes), lambda: collection.append(earlier))
+    collections.load_flat_feed(read_payloads(spark, data_dir, "flat_responses"), collection.location, copy.location)
+    appended = read_rows(spark, copy.location).where(F.col("id") >= next_quote_id(copy))
+    return appended.select("id", "asset_id", "symbol", "name", "price_usd", "ingestion_timestamp")
+
+
+def follow_document_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the documents by cursor while they grow, and say what became of each one's quotes."""
+    lake, table, progress = (work_folder(spark, name) for name in ("lake", "quotes", "progress"))
+    documents = read_table(spark, data_dir, "lake_documents")
+    thirds = documents.select("doc_id").repartitionByRange(3, "doc_id").groupBy(F.spark_partition_id())
+    for newest in sorted(newest for _, newest in thirds.agg(F.max("doc_id")).collect()):
+        collections.follow_collection(documents.where(F.col("doc_id") <= newest), lake, progress, table)
+    collections.follow_collection(documents, lake, progress, table)
+
+    loaded = F.count("*").alias("loaded"), F.sum("price_usd").alias("price_sum")
+    quarantine = Table(spark, beside(table, "lake_quarantine")).create("doc_id string")
+    return (
+        read_rows(spark, lake)
+        .join(quote_table(spark, table).read().groupBy("doc_id").agg(*loaded), "doc_id", "left")
+        .join(quarantine.read().groupBy("doc_id").agg(F.count("*").alias("rejected")), "doc_id", "left")
+        .fillna(0, ["loaded", "rejected"])
+        .select("doc_id", "source", "fetched_at", "loaded", "rejected", "price_sum")
+    )
+
+
 def scheduled_ingestion_cycle(spark: SparkSession, data_dir: str, now: datetime = RESUMED_AT) -> DataFrame:
     """Run one ingestion cycle on a copy of the lake, and summarise the lake per source."""
-    lake = work_folder(spark, "lake")
+    lake, progress = work_folder(spark, "lake"), work_folder(spark, "progress")
     import_documents(read_table(spark, data_dir, "lake_documents"), lake)
     ingest.ingestion_cycle(
         _newest_quotes(spark, data_dir),
         read_payloads(spark, data_dir, "history_responses"),
-        read_payloads(spark, data_dir, "listing_responses"),
+        stream_table(spark, data_dir, "listing_responses", progress),
         lake,
+        progress,
         now,
         assets=None,
     )

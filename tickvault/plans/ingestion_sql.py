@@ -20,6 +20,23 @@ WHERE json_type(e) = 'OBJECT'
 
 BATCH_FLAT_ETL = f"SELECT asset_id, symbol, name, price AS price_usd, observed_at AS timestamp FROM {FLAT_PRICES}"
 
+# This leaves out the ids, which are only promised to be unique.
+APPENDED_FLAT_QUOTES = f"""
+SELECT id AS asset_id, symbol, name, try_cast(digits AS decimal(24, 8)) AS price_usd, observed_at AS ingestion_timestamp
+FROM (SELECT id, symbol, name, {shared_sql.readable_number("priceusd")} AS digits,
+             {shared_sql.readable_time("trim(ingestion_timestamp)", "T")} AS observed_at
+      FROM (FROM flat_records UNION ALL BY NAME FROM ({LANDED_FLAT_RECORDS})))
+WHERE observed_at IS NOT NULL AND (digits IS NULL OR price_usd IS NOT NULL)
+  AND (length(id) > 100 OR length(symbol) > 20 OR length(name) > 100) IS NOT TRUE
+"""
+
+FOLLOW_DOCUMENT_COLLECTION = f"""
+SELECT doc_id, source, fetched_at, count(pos) AS loaded, coalesce(max(len(raw_data)), 0) - loaded AS rejected,
+       sum(price_usd)::decimal(34, 8) AS price_sum
+FROM lake_documents LEFT JOIN {shared_sql.LAKE_QUOTES} USING (doc_id)
+GROUP BY doc_id, source, fetched_at
+"""
+
 _TABLE_GAP = f"""(
     SELECT mark AS high_water_mark, (epoch_us({NOW}) - epoch_us(mark)) // 1000000 AS gap_seconds,
            least(gap_seconds // 86400 + 1, 30)::int AS days_to_fetch

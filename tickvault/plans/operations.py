@@ -13,8 +13,8 @@ from tickvault.streaming.summaries import keep_sessions
 def ship_task_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log store after streaming all log lines into it."""
     work = work_folder(spark, "logs")
-    ship_logs(stream_table(spark, data_dir, "log_lines"), f"{work}/store", f"{work}/progress")
-    return read_rows(spark, f"{work}/store")
+    ship_logs(stream_table(spark, data_dir, "log_lines", work), f"{work}/store", f"{work}/progress")
+    return read_rows(spark, f"{work}/store").drop("filed_on")
 
 
 def search_logs(spark: SparkSession, data_dir: str, pattern: str = logs.TROUBLE_PATTERN) -> DataFrame:
@@ -40,5 +40,5 @@ def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingestion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's unbroken stretches of ingestion, after streaming all quotes."""
     work = work_folder(spark, "sessions")
-    keep_sessions(stream_table(spark, data_dir, "quotes"), f"{work}/sessions", f"{work}/progress")
+    keep_sessions(stream_table(spark, data_dir, "quotes", work), f"{work}/sessions", f"{work}/progress")
     return read_rows(spark, f"{work}/sessions")

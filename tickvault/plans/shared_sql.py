@@ -14,6 +14,10 @@ def readable_time(text: str, separator: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS timestamp)::timestamptz END"
 
 
+def readable_number(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '{_DECIMAL_TEXT}') THEN trim({text}) END"
+
+
 def time_text(time: str, separator: str) -> str:
     return f"replace(strftime({time}, '%Y-%m-%d{separator}%H:%M:%S.%f'), '.000000', '')"
 
@@ -109,7 +113,7 @@ LAKE_QUOTES = _lake_quotes()
 
 FLAT_PRICES = f"""(
     SELECT doc_id, id AS asset_id, symbol, name,
-           CASE WHEN regexp_full_match(priceusd, '{_DECIMAL_TEXT}') THEN trim(priceusd)::double END AS price,
+           ({readable_number("priceusd")})::double AS price,
            {readable_time("trim(ingestion_timestamp)", "T")} AS observed_at
     FROM flat_records)"""
 

@@ -1,15 +1,23 @@
 """From the lake through the topic into the quote table, and what can be learnt from the topic itself."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.execution import work_folder
+from tickvault.execution import concurrently, work_folder
+from tickvault.functions.times import DAY, instant
+from tickvault.jobs import recovery
+from tickvault.jobs.dashboard import read_panel
 from tickvault.operators import conversion, messages
 from tickvault.operators.ranking import top_per_group
+from tickvault.plans.clock import RESUMED_AT, SUBSCRIBED_AT
 from tickvault.schemas import QUOTE_VALUES
+from tickvault.sources.databases import Database, DatabaseQuotes, embedded_database
 from tickvault.sources.datasets import read_payloads, read_rows, read_table, stream_table
-from tickvault.sources.tables import store
+from tickvault.sources.tables import Starting, store
 from tickvault.sources.topics import FolderTopic
+from tickvault.sources.warehouse import next_quote_id, quote_table
 from tickvault.streaming import deduplication, loading, summaries
 
 _LOADED_COLUMNS = ("message_id", "pos", *QUOTE_VALUES, "ingestion_timestamp")
@@ -19,7 +27,8 @@ _MESSAGE_OUTLINE = "_id string, source string, fetched_at string, data_points in
 def relay_lake_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the whole lake, and list each published message beside what it decodes to."""
     work = work_folder(spark, "relay")
-    loading.relay_lake(stream_table(spark, data_dir, "lake_documents"), f"{work}/topic", f"{work}/progress", every=None)
+    documents = stream_table(spark, data_dir, "lake_documents", work)
+    loading.relay_lake(documents, f"{work}/topic", f"{work}/progress", every=None)
     text = F.col("value").cast("string")
     published = read_rows(spark, f"{work}/topic").select(text, F.from_json(text, _MESSAGE_OUTLINE).alias("message"))
     return published.select(
@@ -36,17 +45,62 @@ def relay_lake_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quotes_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote table after streaming the whole topic into it, with unknown numbers kept null."""
     work = work_folder(spark, "load")
-    loading.load_quotes(stream_table(spark, data_dir, "topic_messages"), f"{work}/quotes", f"{work}/progress")
+    loading.load_quotes(stream_table(spark, data_dir, "topic_messages", work), f"{work}/quotes", f"{work}/progress")
     return read_rows(spark, f"{work}/quotes").select(*_LOADED_COLUMNS)
 
 
 def drain_quotes_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote table after draining the whole topic into it, with missing numbers as zero."""
     work = work_folder(spark, "drain")
-    loading.drain_quotes(stream_table(spark, data_dir, "topic_messages"), f"{work}/quotes", f"{work}/progress")
+    loading.drain_quotes(stream_table(spark, data_dir, "topic_messages", work), f"{work}/quotes", f"{work}/progress")
     return read_rows(spark, f"{work}/quotes").select(*_LOADED_COLUMNS)
 
 
+def stream_quotes_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """A database's quote table after streaming the whole topic into it; by default an embedded one, in local mode."""
+    work = work_folder(spark, "database")
+    topic = stream_table(spark, data_dir, "topic_messages", work)
+    quotes = DatabaseQuotes(spark, database or embedded_database(spark, f"{work}/files"), "quotes")
+    loading.load_quotes_to_database(topic, quotes, f"{work}/quarantine", f"{work}/progress")
+    return quotes.read()
+
+
+def subscribe_from_position(spark: SparkSession, data_dir: str, opened_at: datetime = SUBSCRIBED_AT) -> DataFrame:
+    """What two subscriptions receive that open at ``opened_at``, from the topic's beginning and from its end."""
+    work = work_folder(spark, "subscriptions")
+    topic, published = FolderTopic(spark, f"{work}/topic"), read_table(spark, data_dir, "topic_messages")
+
+    def receive(starting: Starting) -> DataFrame:
+        stored, progress = f"{work}/{starting}/messages", f"{work}/{starting}/progress"
+        loading.store_messages(topic.subscribe(progress, starting), stored, progress)
+        return read_rows(spark, stored).select(F.lit(starting).alias("subscription"), "*")
+
+    was_there = F.col("published_at") < instant(opened_at)
+    for arriving in (was_there, ~was_there):
+        topic.table().append(published.where(arriving))
+        earliest, latest = concurrently(spark, lambda: receive("earliest"), lambda: receive("latest"))
+    return earliest.union(latest).withColumn("bytes", F.octet_length("value").cast("bigint")).drop("value")
+
+
+def backfill_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = RESUMED_AT,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The price chart, by default of the last seven days, once a copy of the quote table has caught up."""
+    work = work_folder(spark, "recovery")
+    platform = recovery.Platform(*(f"{work}/{name}" for name in recovery.Platform._fields))
+    quotes = read_table(spark, data_dir, "quotes")
+    copy = quote_table(spark, platform.table)
+    copy.append(quotes)
+    histories = read_payloads(spark, data_dir, "history_responses")
+    recovery.recover(histories, platform, now, assets=None, start=start or (end or now) - 7 * DAY, end=end)
+    old_id = F.when(F.col("id") < next_quote_id(copy), F.col("id")).alias("old_id")
+    return read_panel(spark, platform.dashboard, "history").select(old_id, "asset_id", "time", "value", "metric")
+
+
 def republish_and_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one republish-and-drain cycle on a copy of the topic, and report its counts per source."""
     work = work_folder(spark, "cycle")
@@ -59,7 +113,7 @@ def republish_and_drain(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the listing responses all the way into a quote table, and show each poll's five largest caps."""
     work = work_folder(spark, "chain")
-    responses = stream_table(spark, data_dir, "listing_responses")
+    responses = stream_table(spark, data_dir, "listing_responses", work)
     loading.listings_to_quotes(responses, f"{work}/lake", f"{work}/topic", f"{work}/quotes", f"{work}/progress")
     order = [F.desc_nulls_first("market_cap_usd"), F.asc_nulls_last("asset_id"), "doc_id", "pos"]
     return top_per_group(read_rows(spark, f"{work}/quotes"), ["ingestion_timestamp"], order, 5).select(
@@ -84,7 +138,7 @@ def rejected_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices of every document in the topic, loaded once however often it was sent."""
     work = work_folder(spark, "first-copies")
-    topic = stream_table(spark, data_dir, "topic_messages", in_order=True)
+    topic = stream_table(spark, data_dir, "topic_messages", work, in_order=True)
     deduplication.load_documents_once(topic, f"{work}/prices", f"{work}/progress")
     return read_rows(spark, f"{work}/prices")
 
@@ -92,7 +146,8 @@ def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_upsert_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each asset's newest price after streaming the whole topic."""
     work = work_folder(spark, "serving")
-    summaries.keep_latest_prices(stream_table(spark, data_dir, "topic_messages"), f"{work}/latest", f"{work}/progress")
+    topic = stream_table(spark, data_dir, "topic_messages", work)
+    summaries.keep_latest_prices(topic, f"{work}/latest", f"{work}/progress")
     return read_rows(spark, f"{work}/latest").select(
         "asset_id", "fetched_at", "message_id", "symbol", "current_price", "change_percent_24h"
     )
@@ -101,9 +156,9 @@ def stream_upsert_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per partition over a sliding ten minutes, after streaming the whole topic."""
     work = work_folder(spark, "throughput")
-    topic = stream_table(spark, data_dir, "topic_messages")
+    topic = stream_table(spark, data_dir, "topic_messages", work)
     summaries.keep_topic_throughput(topic, f"{work}/windows", f"{work}/progress")
-    return read_rows(spark, f"{work}/windows")
+    return summaries.read_throughput(spark, f"{work}/windows")
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

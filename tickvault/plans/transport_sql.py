@@ -1,9 +1,11 @@
 """The results of ``plans.transport`` in DuckDB SQL."""
 
+from tickvault.plans.ingestion_sql import AUTO_BACKFILL
 from tickvault.plans.shared_sql import (
     LISTINGS,
     MESSAGE_ELEMENTS,
     MESSAGES,
+    NOW,
     VALUES,
     elements,
     json_number,
@@ -21,6 +23,24 @@ SELECT message_id, pos, {VALUES}, coalesce(fetched_at, published_at) AS ingestio
 FROM {loaded_with_zeros(MESSAGE_ELEMENTS)} WHERE problem IS NULL
 """
 
+# This leaves out the ids, which the database generates.
+QUOTES_IN_DATABASE = f"SELECT * EXCLUDE (message_id, pos) FROM ({STREAM_QUOTES_TO_WAREHOUSE})"
+
+SUBSCRIBE_FROM_POSITION = """
+SELECT subscription, message_id, topic_partition, topic_offset, published_at, octet_length(value) AS bytes
+FROM (SELECT *, unnest(['earliest', 'latest']) AS subscription FROM topic_messages)
+WHERE subscription = 'earliest' OR published_at >= TIMESTAMPTZ '2025-03-02 00:00:00+00'
+"""
+
+BACKFILL_TO_DASHBOARD = f"""
+SELECT * FROM (
+    SELECT id AS old_id, asset_id, ingestion_timestamp AS time, price_usd AS value, symbol AS metric FROM quotes
+    UNION ALL
+    SELECT NULL, asset_id, fetched_at, try_cast(current_price::varchar AS decimal(24, 8)) AS stored, symbol
+    FROM ({AUTO_BACKFILL}) WHERE length(asset_id) <= 100 AND (current_price IS NULL OR stored IS NOT NULL))
+WHERE time BETWEEN {NOW} - INTERVAL 7 DAY AND {NOW}
+"""
+
 REJECTED_ASSETS = f"""
 SELECT message_id, pos, asset_id, problem[1] AS field, problem[2] AS reason
 FROM {loaded_with_zeros(MESSAGE_ELEMENTS)} WHERE problem IS NOT NULL

@@ -68,7 +68,7 @@ def deduplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote table compacted to one row per asset and instant, with the ``copies`` each stands for."""
     table = work_folder(spark, "quotes")
     maintenance.deduplicate(spark, table_location(spark, data_dir, "quotes"), table)
-    return read_rows(spark, table).select("id", *QUOTE_VALUES, TIME, "copies")
+    return maintenance.read_deduplicated(spark, table).select("id", *QUOTE_VALUES, TIME, "copies")
 
 
 def repair_backfill_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,19 @@ def validate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rows(spark, beside(table, "invalid")).select("id", F.explode("rules").alias("rule"), "asset_id")
 
 
+def maintain_quote_table(spark: SparkSession, data_dir: str, now: datetime = RESUMED_AT) -> DataFrame:
+    """Load the quotes in two parts, maintain the table after each, and list every row with the place it ended in."""
+    table, loaded = work_folder(spark, "quotes"), 0
+    for load, quotes in _successive_loads(read_table(spark, data_dir, "quotes"), 2):
+        loaded += quote_table(spark, table).append(quotes, load)
+        maintenance.maintain(spark, table, now, loaded)
+    parts = (
+        read_rows(spark, location).select("id", F.lit(place).alias("place"), *QUOTE_VALUES, TIME, "doc_id")
+        for place, location in maintenance.places(table).items()
+    )
+    return reduce(DataFrame.union, parts)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, zeros and negative values in each column of the quote table."""
     return quality.column_report(read_table(spark, data_dir, "quotes"))

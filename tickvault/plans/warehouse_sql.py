@@ -95,3 +95,12 @@ FROM (SELECT 'raw' AS layer, fetched_at AS moment, {NOW} - INTERVAL 30 DAY AS cu
       UNION ALL SELECT 'structured', ingestion_timestamp, {NOW} - INTERVAL 1 YEAR FROM quotes)
 GROUP BY ALL
 """
+
+MAINTAIN_QUOTE_TABLE = f"""
+SELECT id,
+       CASE WHEN invalid THEN 'quarantine' WHEN ingestion_timestamp < {NOW} - INTERVAL 1 YEAR THEN 'archive'
+            WHEN id < max(id) OVER (PARTITION BY asset_id, ingestion_timestamp, invalid) THEN 'duplicate'
+            ELSE 'live' END AS place,
+       {VALUES}, ingestion_timestamp, doc_id
+FROM (SELECT *, id IN (SELECT id FROM ({VALIDATE_QUOTES})) AS invalid FROM quotes)
+"""

@@ -71,6 +71,9 @@ DOCUMENTS = f"doc_id string, source string, fetched_at timestamp, data_points in
 # list exactly as it arrived, unknown fields included. ``response_id`` and ``pos`` lead back to the landed response.
 TRACED_DOCUMENTS = f"{DOCUMENTS}, raw_json string, response_id bigint, pos int"
 
+# The second provider's collection: JSON documents whose fields differ. Imported ones lead back to no response.
+FLAT_DOCUMENTS = "doc_id string, document string, response_id bigint, pos int"
+
 MESSAGES = "message_id bigint, topic_partition int, topic_offset bigint, published_at timestamp, value binary"
 
 # The tables of a data set.

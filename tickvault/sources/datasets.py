@@ -4,41 +4,44 @@ A *data set* is a folder that holds some of the ``schemas.INPUTS``, each as the
 Parquet file or folder ``<name>.parquet``.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickvault.execution import spread
+from tickvault.execution import batch_bytes, spread
 from tickvault.schemas import INPUTS
 from tickvault.session import configure
-from tickvault.sources.tables import Table
-
-_BATCH_BYTES_PER_CORE = 2**30
-
+from tickvault.sources.tables import Starting, Table
 
-def read_rows(
-    spark: SparkSession, location: str, schema: str | None = None, needed_from: date | None = None
-) -> DataFrame:
-    """The rows of a stored table, or of a Parquet file or folder; only the columns of ``schema`` if one is given.
 
-    With ``needed_from``, a table that has day folders leaves out the earlier ones.
-    """
+def read_rows(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """The rows of a stored table, or of a Parquet file or folder; only the columns of ``schema`` if one is given."""
     table = Table(spark, location)
     if table.exists:
-        return _only(table.read(table.days(needed_from) if needed_from and table.layout.day_of else None), schema)
+        return _only(table.read(), schema)
     return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 
-def stream_rows(spark: SparkSession, location: str, schema: str | None = None, in_order: bool = False) -> DataFrame:
+def stream_rows(
+    spark: SparkSession,
+    location: str,
+    progress: str | None = None,
+    schema: str | None = None,
+    in_order: bool = False,
+    starting: Starting = "earliest",
+) -> DataFrame:
     """``read_rows`` as a stream.
 
-    A backlog is cut into batches by file, which keeps no order among its rows. For a job that depends on that
-    order, ``in_order`` delivers all that is waiting together.
+    A stream of a stored table notes where it is ``starting`` in its ``progress`` folder; see ``Table.stream``. Plain
+    Parquet is always read from its beginning. A backlog is cut into batches by file, which keeps no order among its
+    rows. ``in_order`` delivers all that is waiting together, for ``batches.for_each_range`` to cut instead.
     """
     table, options = Table(spark, location), file_source_options(spark, in_order)
     if table.exists:
-        return _only(table.stream(**options), schema)
+        if not progress:
+            raise ValueError(f"a stream of the stored table {location} needs its progress folder")
+        return _only(table.stream(progress, starting, **options), schema)
+    if starting != "earliest":
+        raise ValueError(f"{location} is plain Parquet, which has no end to start from")
     reader = spark.readStream.schema(schema or spark.read.parquet(location).schema).options(**options)
     # The file source refuses a single file unless it is named by a glob.
     parent, slash, name = table.location.rpartition("/")
@@ -61,9 +64,9 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, progress: str, in_order: bool = False) -> DataFrame:
     """One input of a data set as a stream."""
-    return stream_rows(spark, table_location(spark, data_dir, name), INPUTS[name], in_order)
+    return stream_rows(spark, table_location(spark, data_dir, name), progress, INPUTS[name], in_order)
 
 
 def file_source_options(spark: SparkSession, in_order: bool = False) -> dict[str, str]:
@@ -71,7 +74,7 @@ def file_source_options(spark: SparkSession, in_order: bool = False) -> dict[str
     # By default Spark would skip a file that is moved in with a modification time of over a week ago.
     options = {"maxFileAge": "36500d"}
     if not in_order:
-        options["maxBytesPerTrigger"] = str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        options["maxBytesPerTrigger"] = str(batch_bytes(spark))
     return options
 
 

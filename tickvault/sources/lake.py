@@ -18,6 +18,11 @@ def envelope_lake(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, LAKE_LAYOUT).create(schemas.TRACED_DOCUMENTS)
 
 
+def flat_collection(spark: SparkSession, location: str) -> Table:
+    """Open the second provider's collection of JSON documents, creating it only if it is absent."""
+    return Table(spark, location, Layout(serial="doc_id")).create(schemas.FLAT_DOCUMENTS)
+
+
 def import_documents(documents: DataFrame, location: str) -> int:
     """Append envelopes that already have their ids, such as the export of another lake."""
     lake = envelope_lake(documents.sparkSession, location)

@@ -1,61 +1,78 @@
 """Files that pollers and the scheduler leave in a folder, turned into the tables that the jobs take.
 
-A response file holds one body. Folder names carry what the body does not: ``status=``, ``page=``, ``asset_id=`` and
-``days=``. Its modification time is the time of the call. Files must be complete when they appear.
+A response file holds one body. Folder names carry what the body does not: ``status=``, ``page=``, ``asset_id=``,
+``days=``, and the UTC time of the call as in ``poll=20250201T093000``. The pages of one poll need that label to become
+one snapshot; a file without it is dated by its modification time. Files must be complete when they appear.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickvault.execution import lookup, materialize
 from tickvault.functions.text import path_label
 from tickvault.operators.ranking import number_rows
 from tickvault.sources.datasets import file_source_options
 from tickvault.sources.versions import absolute_path
 
-LOG_FILES = "*.log"
 
-
-def read_files(spark: SparkSession, folder: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One row per file at any depth: its ``path`` relative to ``folder``, ``modified_at`` and ``body``."""
     reader = spark.readStream.options(**file_source_options(spark)) if streaming else spark.read
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    # Spark reports a file's path as a URI, in which a plus sign stands for itself.
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.substr(full_path, F.lit(len(absolute_path(spark, folder)) + 2)).alias("path"),
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        _relative_path(spark, folder),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("body"),
     )
 
 
-def as_poll_responses(files: DataFrame) -> DataFrame:
-    """Files as answers of the listing call or of the second provider."""
-    return _as_responses(files).select(
-        "response_id", F.col("modified_at").alias("fetched_at"), _number("page", 1).alias("page"), "status_code", "body"
+def as_poll_responses(files: DataFrame, first_id: int = 1) -> DataFrame:
+    """Files as answers of the listing call or of the second provider, numbered from ``first_id``."""
+    return _as_responses(files, first_id).select(
+        "response_id", F.col("called_at").alias("fetched_at"), _number("page", 1).alias("page"), "status_code", "body"
     )
 
 
 def as_history_responses(files: DataFrame) -> DataFrame:
     """Files below ``asset_id=`` folders as answers of the price-history call."""
-    return _as_responses(files).select(
+    return _as_responses(files, 1).select(
         "response_id",
         path_label("path", "asset_id").alias("asset_id"),
         _number("days", 1).alias("days_asked"),
-        F.col("modified_at").alias("requested_at"),
+        F.col("called_at").alias("requested_at"),
         "status_code",
         "body",
     )
 
 
-def as_log_lines(files: DataFrame) -> DataFrame:
-    """The numbered lines of files. Works on streams."""
-    lines = F.split(F.regexp_replace("body", r"\r?\n\z", ""), r"\r?\n")
-    numbered = files.select("path", F.posexplode(lines).alias("pos", "line"))
-    return numbered.select("path", (F.col("pos") + 1).alias("line_no"), "line")
+def stream_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the ``.log`` files at any depth, each with its ``path`` and the ``split`` of the file it lies in."""
+    reader = spark.readStream.options(**file_source_options(spark))
+    return reader.text(folder, recursiveFileLookup=True, pathGlobFilter="*.log", lineSep="\n").select(
+        _relative_path(spark, folder),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """A batch of ``stream_log_files`` as ``path``, ``line_no`` and ``line``. No task holds a whole file."""
+    lines = materialize(batch.withColumn("place", F.monotonically_increasing_id()))
+    splits = lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("lines")
+    shifts = lookup(splits.select("path", "split", (before + 1 - F.col("first")).alias("shift")))
+    return lines.join(shifts, ["path", "split"]).selectExpr("path", "int(place + shift) AS line_no", "line")
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    # Spark reports a file's path as a URI, in which a plus sign stands for itself.
+    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substr(full_path, F.lit(len(absolute_path(spark, folder)) + 2)).alias("path")
 
 
-def _as_responses(files: DataFrame) -> DataFrame:
-    return number_rows(files, "response_id", ["modified_at", "path"]).withColumn("status_code", _number("status", 200))
+def _as_responses(files: DataFrame, first_id: int) -> DataFrame:
+    labelled = F.try_to_timestamp(path_label("path", "poll"), F.lit("yyyyMMdd'T'HHmmss"))
+    calls = files.withColumns({"called_at": F.coalesce(labelled, "modified_at"), "status_code": _number("status", 200)})
+    return number_rows(calls, "response_id", ["modified_at", "path"], first_id)
 
 
 def _number(label: str, default: int) -> Column:

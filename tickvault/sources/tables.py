@@ -6,23 +6,38 @@ Each write is an ordinary Spark write into one version of a ``VersionedFolder``:
     <table>/folder_version=0000000007/_table.json
 
 ``_table.json`` names the folders that make up the table and the loads it already holds. So a replayed micro-batch
-is skipped, a rewrite costs only the days it touches, and a read of some days lists only theirs.
+is skipped, a rewrite costs only the days it touches, and a read of some days lists only theirs. The kind of a write
+tells streams what its rows are: new (``append``), changed (``rewrite``), or old ones in new files (any other).
 
-One job may append while another rewrites, as retention does beside a running loader. Any other overlap makes the
-later write fail.
+One job may append while another rewrites, as retention does beside a running loader. Of two writes of one kind, or two
+that replace the same folder, the later fails.
 """
 
+import hashlib
 from collections import Counter
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from datetime import date
-from typing import NamedTuple, Self
+from itertools import pairwise
+from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickvault.execution import materialize, shuffle_partitions
-from tickvault.sources.versions import ANY_VERSION, ConcurrentWriteError, VersionedFolder, label_of, version_name
+from tickvault.execution import shuffle_partitions
+from tickvault.sources.versions import (
+    ANY_VERSION,
+    ConcurrentWriteError,
+    SavedValue,
+    VersionedFolder,
+    absolute_path,
+    label_of,
+    version_name,
+)
+
+# Where a new stream begins: with the rows that are there, or after them.
+Starting = Literal["earliest", "latest"]
 
 _STATE_FILE = "_table.json"
 _UNDATED = date(1970, 1, 1)
@@ -30,6 +45,11 @@ _UNDATED = date(1970, 1, 1)
 # With fewer partitions than this, large days would often be hashed into the same one.
 _MIN_WRITE_PARTITIONS = 64
 
+# When a day has so many folders of one of these kinds, they become one of the next. So the list of folders stays short
+# however many batches arrive, and a row is written again only once per kind.
+_FOLDERS_TO_GATHER = 16
+_GATHERED_KINDS = ("append", *(f"gather{tier}" for tier in range(1, 7)))
+
 
 class Load(NamedTuple):
     """Names a write, so that it happens only once. A writer's numbers must rise from load to load."""
@@ -62,6 +82,10 @@ class RowCountError(RuntimeError):
     """A job's outputs do not add up to its input."""
 
 
+class OutdatedStreamError(RuntimeError):
+    """Rows that a stream may have delivered have been changed since."""
+
+
 class _State(NamedTuple):
     """The content of ``_table.json``."""
 
@@ -107,13 +131,27 @@ class Table:
     def last_serial(self) -> int | str | None:
         return self._state.last_serial
 
+    @property
+    def version(self) -> int:
+        return self._folder.number
+
+    def last_load(self, writer: str) -> int:
+        """The number of a writer's latest load, or 0."""
+        return self._state.loads.get(writer, 0)
+
     def has(self, load: Load | None) -> bool:
         return load is not None and load.number <= self._state.loads.get(load.writer, load.number - 1)
 
     def days(self, first: date = date.min, last: date = date.max) -> list[date]:
-        """The days from ``first`` to ``last`` that hold rows, in order."""
-        days = {date.fromisoformat(label_of(folder)) for folder in self._state.folders}
-        return sorted(day for day in days if first <= day <= last)
+        """The days from ``first`` to ``last`` that hold rows, in order.
+
+        A table without day folders counts as a single day, which is part of every range.
+        """
+        return [day for day in self.day_versions() if first <= day <= last or not self.layout.day_of]
+
+    def day_versions(self) -> dict[date, int]:
+        """For each day that holds rows, the version that last wrote to it."""
+        return dict(sorted((_day_of(folder), _version_of(folder)) for folder in self._state.folders))
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days whose folders ``rows`` belong in."""
@@ -121,16 +159,40 @@ class Table:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some days."""
-        return self._scan(days).select(self.schema.names)
+        return self._scan(self._folders(days)).select(self.schema.names)
+
+    def on_days(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
+        """Those of ``rows`` that belong in the folders of the given days."""
+        return rows.where(self._day().isin(list(days)))
+
+    def stream(self, progress: str, starting: Starting = "earliest", **options: str) -> DataFrame:
+        """The table's arrivals, for the stream that keeps its position in ``progress``.
 
-    def stream(self, **options: str) -> DataFrame:
-        """The appended rows as a stream. Rewrites are not delivered, so compaction resends nothing."""
+        A new stream gets the present rows, however they were written, unless it starts at ``latest``; then it follows
+        all additions. Compaction resends nothing, and rows that are moved out stay delivered. If rows are changed, as
+        by a rebuild, the stream fails rather than go on from values that no longer hold.
+        """
+        name = hashlib.sha256(absolute_path(self.spark, self.location).encode()).hexdigest()[:16]
+        present = {"earliest": self._state.folders, "latest": []}[starting]
+        saved = SavedValue(self.spark, f"{progress}/starts/{name}")
+        start = saved.or_save(lambda: {"version": version_name(self.version), "folders": present})
+        outdated = f"{self.location} was rewritten after the stream at {progress} began; start a new one"
+        if self._state.last_version_by_kind.get("rewrite", "") > start["version"]:
+            raise OutdatedStreamError(outdated)
+
+        depth = 3 if self.layout.day_of else 2
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
+        delivered = (
+            F.when(F.substring_index(folder, "/", 1) <= start["version"], folder.isin(start["folders"]))
+            .when(folder.contains("=rewrite"), F.raise_error(outdated))
+            .otherwise(folder.contains("=append"))
+        )
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup="true", **options)
-        return reader.parquet(f"{self.location}/{ANY_VERSION}/write_kind=append")
+        return reader.parquet(f"{self.location}/{ANY_VERSION}").where(delivered)
 
     def expose(self, name: str) -> None:
         """Make the present rows a SQL view. A filter on its ``day`` column reads only that day's files."""
-        self._scan(None).createOrReplaceTempView(name)
+        self._scan(self._state.folders).createOrReplaceTempView(name)
 
     def create(self, schema: StructType | str) -> Self:
         """Create the table empty, unless it exists."""
@@ -144,9 +206,16 @@ class Table:
         missing = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in rows.columns}
         return rows.withColumns(missing).select(self.schema.names)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> int:
-        """Add rows as they are and return their number."""
-        return self._write(self._checked(rows), "append", set(), load)
+    def append(
+        self, rows: DataFrame, load: Load | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> int:
+        """Add rows as they are and return their number.
+
+        Now and then many small appends are gathered into one folder. Partial aggregates can ``combine`` on the way.
+        """
+        count = self._write(self._checked(rows), "append", set(), load)
+        self._gather(combine)
+        return count
 
     def replace(
         self,
@@ -163,28 +232,26 @@ class Table:
             rows = self._checked(rows)
         return self._write(rows, "rewrite", set(self._folders(days)), load, expected_rows)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
-    ) -> None:
-        """Replace the days that ``rows`` touch by ``combine(stored rows of those days, rows)``."""
-        if self.has(load):
-            return
-        days = None
-        if self.layout.day_of and not self.is_empty:
-            rows = materialize(rows)
-            days = self.days_of(rows)
-        self.replace(combine(self.read(days) if self.exists else rows.limit(0), rows), days, load)
+    def keep_only(
+        self, rows: DataFrame, days: Collection[date] | None, load: Load | None = None, expected_rows: int | None = None
+    ) -> int:
+        """Like ``replace``, for ``rows`` that those days hold already. Streams of the table are not disturbed."""
+        return self._write(self._checked(rows), "keep", set(self._folders(days)), load, expected_rows)
+
+    def record(self, load: Load) -> None:
+        """Remember a load that changes no row."""
+        staging = self._folder.new_staging()
+        while not self.has(load):
+            self._publish(staging, self._state._replace(loads=self._state.loads | dict([load])))
 
     def compact(self) -> int:
         """Rewrite the days that several appends have scattered, and return the number of rows moved."""
-        if not self.layout.day_of:
-            return self.replace(self.read()) if len(self._state.folders) > 1 else 0
-        folders_per_day = Counter(map(label_of, self._state.folders))
-        days = [date.fromisoformat(day) for day, folders in folders_per_day.items() if folders > 1]
-        return self.replace(self.read(days), days) if days else 0
+        days = [day for day, folders in Counter(map(_day_of, self._state.folders)).items() if folders > 1]
+        return self.keep_only(self.read(days), days) if days else 0
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions that are not in use. They can go once no reader or stream needs them."""
+        VersionedFolder(self.spark, self.location).move_pointer()
         in_use = set(self._state.folders)
         versions_in_use = {folder.partition("/")[0] for folder in in_use}
         unused = []
@@ -203,16 +270,16 @@ class Table:
             self._state = _State(**self._folder.read_json(f"{self._folder.current}/{_STATE_FILE}"))
 
     def _day(self) -> Column:
-        return F.coalesce(F.to_date(self.layout.day_of), F.lit(_UNDATED)).alias("day")
+        return F.coalesce(F.to_date(self.layout.day_of or F.lit(None)), F.lit(_UNDATED)).alias("day")
 
     def _folders(self, days: Collection[date] | None) -> list[str]:
         if days is None:
             return self._state.folders
-        labels = {day.isoformat() for day in days}
-        return [folder for folder in self._state.folders if label_of(folder) in labels]
+        wanted = set(days)
+        return [folder for folder in self._state.folders if _day_of(folder) in wanted]
 
-    def _scan(self, days: Collection[date] | None) -> DataFrame:
-        schema, folders = self.schema, self._folders(days)
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        schema = self.schema
         if self.layout.day_of and "day" not in schema.names:
             schema.add("day", "date")
         if not folders:
@@ -221,6 +288,16 @@ class Table:
         reader = self.spark.read.schema(schema).options(**options)
         return reader.parquet(*(f"{self.location}/{folder}" for folder in folders)).select(schema.names)
 
+    def _gather(self, combine: Callable[[DataFrame], DataFrame] | None) -> None:
+        for kind, next_kind in pairwise(_GATHERED_KINDS):
+            of_kind = [folder for folder in self._state.folders if label_of(folder.split("/")[1]) == kind]
+            per_day = Counter(map(_day_of, of_kind))
+            if crowded := {folder for folder in of_kind if per_day[_day_of(folder)] >= _FOLDERS_TO_GATHER}:
+                rows = self._scan(crowded).select(self.schema.names)
+                # Another job has just rewritten these folders, which does as well.
+                with suppress(ConcurrentWriteError):
+                    self._write(self._checked(combine(rows)) if combine else rows, next_kind, crowded, None)
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, provided that they have exactly its columns and types."""
         if not self.exists:
@@ -243,10 +320,11 @@ class Table:
         while True:
             state, version = self._state, version_name(self._folder.number + 1)
             same_kind_came_between = state.last_version_by_kind.get(kind) != base.last_version_by_kind.get(kind)
-            if same_kind_came_between or (took_serials and state.last_serial != base.last_serial):
+            serials_clash = took_serials and state.last_serial != base.last_serial
+            if same_kind_came_between or serials_clash or not replaced <= set(state.folders):
                 raise ConcurrentWriteError(f"another job has written to {self.location}")
             state = state._replace(
-                schema=state.schema if kind == "append" and self.exists else rows.schema.toNullable().jsonValue(),
+                schema=state.schema if kind != "rewrite" and self.exists else rows.schema.toNullable().jsonValue(),
                 folders=sorted(set(state.folders) - replaced) + [f"{version}/{folder}" for folder in folders],
                 loads=state.loads | dict([load] if load else []),
                 last_version_by_kind=state.last_version_by_kind | {kind: version},
@@ -295,5 +373,13 @@ def beside(location: str, purpose: str) -> str:
     return f"{location.rstrip('/')}_{purpose}"
 
 
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(label_of(folder)) if "/day=" in folder else _UNDATED
+
+
+def _version_of(folder: str) -> int:
+    return int(label_of(folder.partition("/")[0]))
+
+
 def _greatest(*serials: int | str | None) -> int | str | None:
     return max((serial for serial in serials if serial is not None), default=None)

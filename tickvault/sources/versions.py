@@ -7,13 +7,18 @@ streaming checkpoints, this needs a file system that renames atomically.
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 ANY_VERSION = "folder_version=*"
 
+# Names a recent version, from which the newest is found without listing all that were ever made.
+_POINTER_FILE = "_recent.json"
+_POINTER_STEP = 16
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a conflicting version in the meantime. Nothing was changed; run the job again."""
@@ -45,8 +50,14 @@ class VersionedFolder:
         if not self._files.rename(source, target) or self._files.exists(self._hadoop_path(target, source.getName())):
             raise ConcurrentWriteError(f"could not publish version {self.number + 1} of {self.path}")
         self.number += 1
+        if self.number % _POINTER_STEP == 0:
+            self.move_pointer()
         return True
 
+    def move_pointer(self) -> None:
+        """Let readers start their search here. Until then, no version after the old pointer may be removed."""
+        self.write_json(f"{self.path}/{_POINTER_FILE}", {"number": self.number})
+
     @contextmanager
     def next_version(self) -> Iterator[str]:
         """Yield a staging folder, which becomes the next version if the block ends without an error."""
@@ -59,6 +70,9 @@ class VersionedFolder:
         """The absolute paths that match a glob, in order."""
         return [status.getPath().toString() for status in self._files.globStatus(self._hadoop_path(pattern)) or []]
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
+
     def read_json(self, file: str) -> dict:
         with closing(self._files.open(self._hadoop_path(file))) as stream:
             return json.loads(stream.readAllBytes())
@@ -68,9 +82,41 @@ class VersionedFolder:
             stream.write(json.dumps(content).encode())
 
     def _newest_number(self) -> int:
+        if number := self._pointed_number():
+            while self.holds(version_name(number + 1)):
+                number += 1
+            return number
         versions = self._files.globStatus(self._hadoop_path(f"{self.path}/{ANY_VERSION}"))
         return int(label_of(versions[-1].getPath().getName())) if versions else 0
 
+    def _pointed_number(self) -> int:
+        """0 if there is no pointer, it is just being written, or its version is gone."""
+        with suppress(Py4JJavaError, json.JSONDecodeError):
+            if self.holds(_POINTER_FILE):
+                number = self.read_json(f"{self.path}/{_POINTER_FILE}")["number"]
+                return number if self.holds(version_name(number)) else 0
+        return 0
+
+
+class SavedValue:
+    """A small JSON object that is replaced in one step, such as a cursor. ``value`` is None before the first save."""
+
+    _FILE = "value.json"
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._folder = VersionedFolder(spark, location)
+        self.value = self._folder.read_json(f"{self._folder.current}/{self._FILE}") if self._folder.number else None
+
+    def save(self, value: dict) -> dict:
+        with self._folder.next_version() as staging:
+            self._folder.write_json(f"{staging}/{self._FILE}", value)
+        self.value = value
+        return value
+
+    def or_save(self, first: Callable[[], dict]) -> dict:
+        """The saved value, after saving ``first()`` if there is none."""
+        return self.save(first()) if self.value is None else self.value
+
 
 def version_name(number: int) -> str:
     return f"folder_version={number:010d}"

@@ -1,12 +1,11 @@
 """The typed quote table."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault import schemas
-from tickvault.execution import lookup
-from tickvault.functions.times import as_utc, instant
+from tickvault.functions.times import as_utc
 from tickvault.sources.tables import Layout, Table
 
 # Day folders serve reads by time. Within a day, sorting by symbol serves reads by symbol, and by rank as well,
@@ -24,32 +23,28 @@ def next_quote_id(table: Table) -> int:
     return (table.last_serial or 0) + 1
 
 
-def quotes_between(table: Table, start: datetime, end: datetime) -> DataFrame:
-    """The quotes from ``start`` to ``end`` inclusive, read from those days' folders only."""
-    quotes = table.read(table.days(as_utc(start).date(), as_utc(end).date()))
-    return quotes.where(quotes.ingestion_timestamp.between(instant(start), instant(end)))
+class QuoteSource:
+    """One state of a quote table. A stored table is read by day folder; plain Parquet has to be searched whole."""
 
+    def __init__(self, spark: SparkSession, location: str):
+        self.table = Table(spark, location)
+        self._plain = None if self.table.exists else spark.read.schema(schemas.QUOTES).parquet(location)
 
-def all_and_newest_quotes(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """One state of a quote table: all of it, and a part that is sure to hold its last 24 hours.
+    def all(self) -> DataFrame:
+        return self._read(None)
 
-    For a stored table that part is two day folders; plain Parquet has to be searched whole.
-    """
-    table = Table(spark, location)
-    if table.exists:
-        return table.read(), table.read(table.days()[-2:])
-    quotes = spark.read.schema(schemas.QUOTES).parquet(location)
-    return quotes, quotes
+    def newest(self) -> DataFrame:
+        """A part that is sure to hold the table's last 24 hours."""
+        return self._read(self.table.days()[-2:])
 
+    def covering(self, start: datetime, end: datetime | None = None) -> DataFrame:
+        """A part that is sure to hold the quotes from ``start`` to ``end``."""
+        return self._read(self.table.days(as_utc(start).date(), as_utc(end).date() if end else date.max))
 
-def newest_quotes(spark: SparkSession, location: str) -> DataFrame:
-    """Only the newer part of ``all_and_newest_quotes``, for work that starts from the high-water mark."""
-    return all_and_newest_quotes(spark, location)[1]
+    def _read(self, days: list[date] | None) -> DataFrame:
+        return self.table.read(days) if self.table.exists else self._plain
 
 
-def upsert_by_id(table: Table, quotes: DataFrame) -> None:
-    """Replace the stored rows that have the same id and add the others, in one step."""
-    table.merge(
-        table.conform(quotes),
-        lambda stored, new: stored.join(lookup(new.select("id")), "id", "anti").unionByName(new),
-    )
+def newest_quotes(spark: SparkSession, location: str) -> DataFrame:
+    """The newest part of a quote table, for work that starts from the high-water mark."""
+    return QuoteSource(spark, location).newest()

@@ -14,7 +14,7 @@ from tickvault.operators.messages import price_readings
 from tickvault.operators.ranking import last_per_group
 from tickvault.rules import PRICE_CRASH
 from tickvault.sources.tables import Layout, Load, Table, beside
-from tickvault.streaming.batches import for_each_batch
+from tickvault.streaming.batches import for_each_batch, for_each_range
 
 _BY_EVALUATION = Layout(day_of="eval_ts", sort=(*SERIES, "eval_ts"))
 
@@ -40,7 +40,7 @@ def announce_crashes(
         # Written last: a batch that is replayed must start from the readings before it.
         newest.replace(last_per_group(fresh, ["asset_id"], ["fetched_at"]).drop("is_new"), load=load)
 
-    return for_each_batch(messages, progress, announce, every)
+    return for_each_range(messages, progress, announce, every)
 
 
 def track_alert_states(
@@ -94,7 +94,9 @@ def _redo_series(
     found = transitions(materialize(replayed), rules)
     redone = materialize(found.join(restarts, SERIES).where(is_redone).drop("restart"))
 
-    days = changes.days(first_day)
+    # Most transitions come out as they were; only the days of the others are written again.
+    undone = of_judged_series(changes.read(changes.days(first_day))).where(is_redone).drop("restart")
+    days = changes.days_of(redone.unionByName(undone).groupBy(redone.columns).count().where("count = 1"))
     standing = changes.read(days).join(restarts, SERIES, "left").where(~is_redone).drop("restart")
-    changes.replace(standing.unionByName(redone), days, load)
+    changes.replace(standing.unionByName(changes.on_days(redone, days)), days, load)
     return newest.join(restarts, SERIES, "anti").unionByName(before).unionByName(redone)

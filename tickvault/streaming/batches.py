@@ -8,12 +8,17 @@ nothing until a late row touches its day.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickvault.execution import batch_bytes, work_folder
 from tickvault.sources.tables import Load
+from tickvault.sources.versions import VersionedFolder
 
 DEFAULT_INTERVAL = "10 seconds"
 
+_MAX_RANGES = 2**20
+
 
 def for_each_batch(
     stream: DataFrame, progress: str, handle: Callable[[DataFrame, Load], object], every: str | None = None
@@ -22,7 +27,8 @@ def for_each_batch(
 
     With an interval such as ``"10 seconds"`` the query is returned running. Without one it handles what is
     waiting and has ended when it is returned. A batch that is replayed after a stop has the same ``load``, so
-    the tables that it has already been written to skip it.
+    the tables that it has already been written to skip it. A stream that ends without ever having had a batch
+    handles an empty one, so that its tables exist.
     """
 
     def handle_batch(batch: DataFrame, number: int) -> None:
@@ -35,4 +41,33 @@ def for_each_batch(
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    if not VersionedFolder(stream.sparkSession, progress).find(f"{progress}/commits/*"):
+        handle(stream.sparkSession.createDataFrame([], stream.schema).limit(0), Load(query.id, -1))
     return query
+
+
+def for_each_range(
+    messages: DataFrame, progress: str, handle: Callable[[DataFrame, Load], object], every: str | None = None
+) -> StreamingQuery:
+    """``for_each_batch`` for a job that needs its messages in order, and so gets a whole backlog at once.
+
+    A backlog beyond the usual size of a batch is dealt into ranges of ``message_id``. They are handled in turn, each
+    as a load of its own, so a stop loses the work of only one.
+    """
+
+    def handle_ranges(batch: DataFrame, load: Load) -> None:
+        spark, first_number = batch.sparkSession, load.number * _MAX_RANGES
+        low, high, size = batch.agg(F.min("message_id"), F.max("message_id"), F.sum(F.octet_length("value"))).first()
+        ranges = min(-(-(size or 0) // batch_bytes(spark)), _MAX_RANGES)
+        if ranges <= 1:
+            handle(batch, Load(load.writer, first_number))
+            return
+        folder = work_folder(spark, "backlog")
+        dealt = batch.withColumn("id_range", F.expr(f"(message_id - {low}) div {(high - low) // ranges + 1}"))
+        dealt.write.partitionBy("id_range").parquet(folder)
+        backlog = spark.read.schema(dealt.schema).parquet(folder)
+        for number in range(ranges):
+            in_range = backlog.where(F.col("id_range") == number).drop("id_range")
+            handle(in_range, Load(load.writer, first_number + number))
+
+    return for_each_batch(messages, progress, handle_ranges, every)

@@ -1,6 +1,6 @@
 """Streams that store each thing once, however much later it is delivered again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,10 +8,14 @@ from tickvault.execution import concurrently, materialize, spread
 from tickvault.operators.joins import narrowed_to
 from tickvault.operators.logs import LINE_KEY, label_lines
 from tickvault.operators.messages import PRICE_ELEMENT, decode_messages, explode_prices
+from tickvault.sources.landed import number_lines
 from tickvault.sources.tables import Layout, Load, Table, beside
-from tickvault.streaming.batches import for_each_batch
+from tickvault.streaming.batches import for_each_batch, for_each_range
 
-LOG_LAYOUT = Layout(day_of="logged_at", sort=("job", "dag_id", "task_id", *LINE_KEY))
+LOG_LAYOUT = Layout(day_of="filed_on", sort=("job", "dag_id", "task_id", *LINE_KEY))
+
+# Lines with no date in them or in their path are spread by path over so many days from 1970-01-01.
+_UNDATED_DAYS = 64
 
 
 def load_documents_once(messages: DataFrame, table: str, progress: str, every: str | None = None) -> StreamingQuery:
@@ -19,17 +23,22 @@ def load_documents_once(messages: DataFrame, table: str, progress: str, every: s
 
     The ids seen so far are kept in ``<table>_seen``; messages without one go to ``<table>_quarantine``.
     """
-    return for_each_batch(messages, progress, lambda batch, load: _append_first_copies(batch, table, load), every)
+    return for_each_range(messages, progress, lambda batch, load: _append_first_copies(batch, table, load), every)
 
 
 def ship_logs(lines: DataFrame, table: str, progress: str, every: str | None = None) -> StreamingQuery:
-    """Collect labelled log lines into a store that is arranged by day, workflow and task."""
+    """Collect labelled log lines into a store that is arranged by day, workflow and task.
+
+    ``lines`` have a ``line_no``, or come from ``landed.stream_log_files``. A line is ``filed_on`` its own day, or else
+    on the one that its path names.
+    """
 
     def append_new_lines(batch: DataFrame, load: Load) -> None:
         store = Table(batch.sparkSession, table, LOG_LAYOUT)
-        new = label_lines(batch.distinct())
+        numbered = batch.distinct() if "line_no" in batch.columns else number_lines(batch)
+        new = label_lines(numbered).withColumn("filed_on", _filing_day())
         if not store.is_empty:
-            # A copy carries the same time as its original, so only the batch's own days can hold one.
+            # A copy is filed with its original, so only the batch's own days can hold one.
             new = materialize(new)
             new = new.join(narrowed_to(store.read(store.days_of(new)), new, LINE_KEY), LINE_KEY, "anti")
         store.append(new, load)
@@ -37,6 +46,12 @@ def ship_logs(lines: DataFrame, table: str, progress: str, every: str | None = N
     return for_each_batch(lines, progress, append_new_lines, every)
 
 
+def _filing_day() -> Column:
+    in_path = F.regexp_extract("path", r"[12]\d{3}-\d\d-\d\d", 0).try_cast("date")
+    by_path = F.date_from_unix_date(F.pmod(F.hash("path"), F.lit(_UNDATED_DAYS)))
+    return F.coalesce(F.to_date("logged_at"), in_path, by_path)
+
+
 def _append_first_copies(messages: DataFrame, table: str, load: Load) -> None:
     spark = messages.sparkSession
     seen = Table(spark, beside(table, "seen"), Layout(sort=("doc_id",)))

@@ -1,18 +1,19 @@
 """Summary tables that streams keep up to date.
 
-Each batch is summarised on its own and combined with the stored summary of the days it touches. All the
-combinations are associative and commutative, so arrival order and batch boundaries do not affect the result.
+Each batch is summarised on its own. All summaries combine associatively and commutatively, so arrival order and batch
+boundaries do not affect the result. Candles, throughput and totals are stored as these partial summaries, so a batch
+writes only what it brings; their ``read_*`` functions combine them.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.execution import materialize, spread
 from tickvault.jobs.bars import update_hourly_bars
-from tickvault.operators.feeds import both_providers, combine_totals
+from tickvault.operators.feeds import both_providers, combine_totals, interval_spread
 from tickvault.operators.gaps import activity_spans, merge_spans
 from tickvault.operators.messages import combine_throughput, price_readings, topic_throughput
 from tickvault.operators.quotes import TIME, of_assets
@@ -28,18 +29,17 @@ _SESSION = ("asset_id", "session_start", "session_end", "quotes")
 def keep_latest_prices(messages: DataFrame, table: str, progress: str, every: str | None = None) -> StreamingQuery:
     """Serve each asset's newest price. Backfills and resent polls never replace a newer one."""
 
-    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return last_per_group(stored.unionByName(new), ["asset_id"], ["fetched_at", "message_id", "pos"])
-
     def upsert(batch: DataFrame, load: Load) -> None:
         priced = price_readings(spread(batch)).where(F.col("current_price").isNotNull())
-        Table(batch.sparkSession, table, Layout(sort=("asset_id",))).merge(priced, newest, load)
+        latest = Table(batch.sparkSession, table, Layout(sort=("asset_id",)))
+        known = latest.read().unionByName(priced) if latest.exists else priced
+        latest.replace(last_per_group(known, ["asset_id"], ["fetched_at", "message_id", "pos"]), load=load)
 
     return for_each_batch(messages, progress, upsert, every)
 
 
 def keep_hourly_candles(quotes: DataFrame, table: str, progress: str, every: str | None = None) -> StreamingQuery:
-    """Keep open, high, low and close per asset and hour. A late quote corrects its hour."""
+    """Keep open, high, low and close per asset and hour, for ``bars.read_bars``. A late quote corrects its hour."""
     prices = quotes.select("id", "asset_id", TIME, "price_usd")
     return for_each_batch(prices, progress, lambda batch, load: update_hourly_bars(batch, table, load), every)
 
@@ -49,26 +49,36 @@ def keep_topic_throughput(messages: DataFrame, table: str, progress: str, every:
 
     def add(batch: DataFrame, load: Load) -> None:
         figures = Table(batch.sparkSession, table, Layout(day_of="window_start", sort=("window_start",)))
-        figures.merge(topic_throughput(batch), lambda old, new: combine_throughput(old.unionByName(new)), load)
+        figures.append(topic_throughput(batch), load, combine_throughput)
 
     return for_each_batch(messages, progress, add, every)
 
 
+def read_throughput(spark: SparkSession, table: str) -> DataFrame:
+    """The figures of ``keep_topic_throughput``."""
+    return combine_throughput(Table(spark, table).read())
+
+
 def keep_provider_totals(
     quotes: DataFrame, records: DataFrame, table: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Join both providers' streams on asset and poll interval; ``feeds.interval_spread`` reads the result.
+    """Join both providers' streams on asset and poll interval; ``read_provider_spread`` reads the result.
 
     Each side is totalled before the two meet, so prices are never paired and neither has to wait for the other.
     """
 
     def add(batch: DataFrame, load: Load) -> None:
         totals = Table(batch.sparkSession, table, Layout(day_of="interval_start", sort=("asset_id",)))
-        totals.merge(combine_totals(batch), lambda old, new: combine_totals(old.unionByName(new)), load)
+        totals.append(combine_totals(batch), load, combine_totals)
 
     return for_each_batch(both_providers(quotes, records), progress, add, every)
 
 
+def read_provider_spread(spark: SparkSession, table: str) -> DataFrame:
+    """The mean prices and their ratio, from the totals of ``keep_provider_totals``."""
+    return interval_spread(combine_totals(Table(spark, table).read()))
+
+
 def keep_sessions(
     quotes: DataFrame, table: str, progress: str, every: str | None = None, silence: timedelta = STALL_LOOKBACK
 ) -> StreamingQuery:
