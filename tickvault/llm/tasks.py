@@ -25,12 +25,18 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 # Working arrays take some dozens of bytes per byte of text, and are quickest while they fit the processor's cache.
 BLOCK_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parent.parent
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def supply_workers(spark: SparkSession) -> None:
-    """Let the Python workers import this library, once per application. A library run from a zip is there already."""
+    """Bound the batches that Python workers get, unless the session has done so, and let them import this library.
+
+    It is sent once per application. A library that runs from a zip file is there already.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * BLOCK_BYTES)
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
