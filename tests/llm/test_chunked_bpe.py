@@ -58,6 +58,16 @@ def test_joins_are_repaired_wherever_texts_are_cut(tokenizer, texts, seed):
     assert [ids.tolist() for ids in repaired] == [library_ids(text) for text in texts]
 
 
+def test_a_long_text_without_seams_is_repaired_in_linear_work(tokenizer):
+    text, nothing = "日本語" * 20_000, chunked_bpe.SharedChunks(np.empty(0, "S16"), tokenizer.encode(ragged()))
+
+    with patch.object(tokenizer, "encode", wraps=tokenizer.encode) as encode:
+        ids = chunked_bpe.encode_by_chunks(ragged(text), tokenizer, nothing)
+
+    assert ids[0].tolist() == library_ids(text)
+    assert sum(len(call.args[0].values) for call in encode.call_args_list) < 4 * len(text.encode())
+
+
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     passage = prose(1, 3000)
 

@@ -7,6 +7,7 @@
 4. A text is put together from the ids of its chunks, and the joins are repaired.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickvault.execution import lookup, materialize
 from tickvault.llm.arrays import Ragged
-from tickvault.llm.tasks import Columns, whole_row, whole_text, with_computed
+from tickvault.llm.tasks import Columns, blocks, whole_row, whole_text, with_computed
 from tickvault.llm.tokenizer import ID_FORMS, ByteBpe, broadcast_tokenizer, ids_column, load_tokenizer, seams
 from tickvault.operators.joins import attach
 
@@ -92,26 +93,24 @@ def with_shared_chunks(documents: DataFrame, definition: Broadcast[str]) -> Data
     Texts are known here by a short hash, as ``holder``. Should two collide, one is only offered chunks that it lacks.
     """
     rows = documents.select(whole_row(documents), F.xxhash64("text").alias("holder"))
-    listed = "places array<struct<digest: binary, start: int, length: int>>"
-    chunks = with_computed(rows, listed, _chunk_places, whole_text("row.text")).select("holder", F.inline("places"))
-    chunks = materialize(chunks)
-    recurring = lookup(
-        chunks.groupBy("digest", "length")
-        .agg(F.count("*").alias("uses"), F.min("holder").alias("holder"), F.min_by("start", "holder").alias("start"))
-        .where("uses > 1")
-        .drop("uses")
-    )
-
-    def encode(column: pa.Array) -> Columns:
-        pieces = Ragged.of_bytes(column)
-        ids = load_tokenizer(definition.value).encode(pieces)
-        return {"digest": _digest_column(pieces), "ids": ids_column(ids, "packed_ids")}
-
-    content = whole_text("row.text").cast("binary").substr(F.col("start") + 1, F.col("length"))
-    distinct = rows.join(recurring, "holder").select(content.cast("string").alias("chunk")).distinct()
-    encoded = with_computed(distinct, "digest binary, ids binary", encode, whole_text("chunk"))
+    listed = with_computed(rows, "digests array<binary>", _list_digests, whole_text("row.text"))
+    chunks = materialize(listed.select("holder", F.explode("digests").alias("digest")))
+    counted = chunks.groupBy("digest").agg(F.count("*").alias("uses"), F.min("holder").alias("owner"))
+    uses = materialize(chunks.join(lookup(counted.where("uses > 1").drop("uses")), "digest").distinct())
+
+    def encode_owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[part] for batch in batches for part in blocks(batch["text"], size=_BLOCK_BYTES)):
+            pieces, owned = split_chunks(Ragged.of_bytes(block["text"])), block["owned"].flatten()
+            _, wanted, _ = np.intersect1d(_digests(pieces), Ragged.of_bytes(owned, _DIGEST).values, return_indices=True)
+            pieces = pieces.take(wanted)
+            ids = load_tokenizer(definition.value).encode(pieces)
+            yield pa.record_batch({"digest": _digest_column(pieces), "ids": ids_column(ids, "packed_ids")})
+
+    # Each recurring chunk is cut from one of its holders, its owner.
+    owners = lookup(uses.where("holder = owner").groupBy("holder").agg(F.collect_list("digest").alias("owned")))
+    owning = rows.join(owners, "holder").select(whole_text("row.text").alias("text"), "owned").distinct()
+    encoded = owning.mapInArrow(encode_owned, "digest binary, ids binary")
 
-    uses = materialize(chunks.select("holder", "digest").join(recurring.select("digest"), "digest").distinct())
     lists = uses.join(encoded, "digest").groupBy("holder").agg(F.expr("collect_list(struct(digest, ids)) AS shared"))
     # While the holders fit a broadcast, texts that share nothing are never shuffled.
     holders = lookup(uses.select("holder").distinct())
@@ -163,11 +162,11 @@ def repair_joins(texts: Ragged, draft: np.ndarray, joins: np.ndarray, tokenizer:
     """
     cuts = seams(texts)
     token_ends = np.cumsum(tokenizer.token_lengths[draft])
-    joins = joins[cuts[np.searchsorted(cuts, joins)] != joins]
-    text_limits = np.searchsorted(cuts, texts.offsets)
-    text_of = np.searchsorted(texts.offsets, joins) - 1
-    last = np.searchsorted(cuts, joins)
-    first = last - 1
+    # Windows are kept as the numbers of their first and last seam. Joins between the same two seams share one.
+    following = np.searchsorted(cuts, joins)
+    last = np.unique(following[cuts[following] != joins])
+    first, text_limits = last - 1, np.searchsorted(cuts, texts.offsets)
+    text_of = np.searchsorted(text_limits, last) - 1
 
     def encode_windows(starts: np.ndarray, ends: np.ndarray) -> Ragged:
         return tokenizer.encode(_spans(texts.values, cuts[starts], cuts[ends]))
@@ -175,7 +174,7 @@ def repair_joins(texts: Ragged, draft: np.ndarray, joins: np.ndarray, tokenizer:
     def tokens_before(places: np.ndarray) -> np.ndarray:
         return np.searchsorted(token_ends, cuts[places], side="right")
 
-    unsettled = np.arange(len(joins))
+    unsettled = np.arange(len(last))
     while len(unsettled):
         starts, ends, text = first[unsettled], last[unsettled], text_of[unsettled]
         ids = encode_windows(starts, ends)
@@ -207,14 +206,11 @@ def _digest_column(chunks: Ragged) -> pa.Array:
     return pa.array(map(xxhash.xxh3_128_digest, chunks), pa.binary())
 
 
-def _chunk_places(column: pa.Array) -> Columns:
+def _list_digests(column: pa.Array) -> Columns:
     texts = Ragged.of_bytes(column)
     chunks = split_chunks(texts)
-    per_text = np.searchsorted(chunks.offsets, texts.offsets)
-    starts = chunks.offsets[:-1] - np.repeat(texts.offsets[:-1], np.diff(per_text))
-    fields = _digest_column(chunks), starts.astype(np.int32), chunks.lengths.astype(np.int32)
-    places = pa.StructArray.from_arrays(fields, names=["digest", "start", "length"])
-    return {"places": pa.ListArray.from_arrays(per_text.astype(np.int32), places)}
+    per_text = np.searchsorted(chunks.offsets, texts.offsets).astype(np.int32)
+    return {"digests": pa.ListArray.from_arrays(per_text, _digest_column(chunks))}
 
 
 def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
