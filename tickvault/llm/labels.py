@@ -7,7 +7,7 @@ labels gets the one that most of them give, and 1 on a tie.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.execution import lookup
+from tickvault.execution import lookup, materialize
 from tickvault.llm.tasks import whole_text
 
 
@@ -27,6 +27,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
 
     The choice is made on ids alone, so only the chosen texts are ever shuffled.
     """
-    present = labels.join(documents.select("doc_id").distinct(), "doc_id", "semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    present = materialize(labels.join(documents.select("doc_id").distinct(), "doc_id", "semi"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Only draws that stand a chance reach the one task that ranks them, however many partitions there are.
+    hopeful = present.where(draw * present.count() < 2 * max_rows + 100)
+    chosen = hopeful.orderBy(draw, "doc_id").limit(max_rows)
     return labelled_texts(documents, chosen).groupBy("doc_id", "label").agg(F.min("text").alias("text"))
