@@ -149,11 +149,14 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
 def _sample_passages(texts: DataFrame, count: int) -> DataFrame:
     """``count`` passages per language, taken in turns from texts chosen by hash. Other texts are never shuffled."""
     keys = ["language", "fingerprint"]
-    texts = texts.withColumn("fingerprint", F.xxhash64("text"))
-    chosen = top_per_group(texts.select(keys).distinct(), ["language"], ["fingerprint"], count).select(keys)
+    texts = texts.withColumn("fingerprint", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    # About twice as many different texts pass as can give a passage, however many the language has.
+    share = 2 * count / F.approx_count_distinct("fingerprint")
+    limits = lookup(texts.groupBy("language").agg((share * 2.0**63).alias("below")))
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}"), 0)
     passages = (
-        texts.join(lookup(chosen), keys, "semi")
+        texts.join(limits, "language")
+        .where("fingerprint < below")
         .distinct()
         .select(*keys, cut.alias("passages"))
         .select(*keys, F.size("passages").alias("passages"), F.posexplode("passages").alias("place", "passage"))
