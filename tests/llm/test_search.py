@@ -27,7 +27,8 @@ def test_matches_equal_their_sql(spark, corpus):
 
 
 @pytest.mark.parametrize(
-    ("kind", "scored_share"), [("even", 0.3), ("uneven lengths", 0.06), ("ties", 1), ("copies", 1), ("opposed", 1)]
+    ("kind", "scored_share"),
+    [("even", 0.3), ("uneven lengths", 0.06), ("ties", 1), ("copies", 0.02), ("opposed", 1)],
 )
 def test_pruning_skips_pairs_but_no_result(kind, scored_share):
     random = np.random.default_rng(3)

@@ -119,14 +119,14 @@ def search(
 ) -> Matches:
     """The best ``k`` rows of the matrix ``vectors`` for each row of the matrix ``queries``."""
     basis, leading = _singular_basis(vectors.astype(np.float64))
-    longest_first = np.lexsort((ids, -np.linalg.norm(vectors, axis=1)))
+    longest_first = _by_descending_length(ids, vectors, k + 1)
     asking = _Rotated.of(query_ids, queries, basis, leading)
     offered = _Rotated.of(ids[longest_first], vectors[longest_first], basis, leading)
 
     found, unmerged = [Matches(*np.empty((3, 0), np.int64))], 0
     to_reach = np.full(len(queries), -np.inf)
     start, slab = 0, max(_FIRST_SLAB, k + 1)
-    while start < len(ids):
+    while start < len(offered.ids):
         active = np.flatnonzero(asking.lengths * offered.lengths[start] * (1 + _ROUNDING) >= to_reach)
         if not len(active):
             break
@@ -175,6 +175,14 @@ def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), matrix
 
 
+def _by_descending_length(ids: np.ndarray, vectors: np.ndarray, copies: int) -> np.ndarray:
+    """The rows that can be a match. Equal vectors always tie, so only their ``copies`` least ids can."""
+    kinds = np.unique(np.ascontiguousarray(vectors).view(f"V{8 * vectors.shape[1]}").ravel(), return_inverse=True)[1]
+    order = np.lexsort((ids, kinds, -np.linalg.norm(vectors, axis=1)))
+    ids_so_far = run_starts(kinds[order], ids[order]).cumsum()
+    return order[ids_so_far - np.maximum.accumulate(ids_so_far * run_starts(kinds[order])) < copies]
+
+
 def _singular_basis(vectors: np.ndarray) -> tuple[np.ndarray, int]:
     """The right singular vectors as columns, and how many of the first hold most of the squared length."""
     basis, energy, _ = np.linalg.svd(vectors.T @ vectors, hermitian=True)
