@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.execution import lookup
+from tickvault.execution import lookup, once
 from tickvault.llm.arrays import Ragged
 from tickvault.llm.tasks import Columns, supply_workers, whole_text, with_computed
 from tickvault.llm.words import folded, translate
@@ -158,8 +158,8 @@ def _sample_passages(texts: DataFrame, count: int) -> DataFrame:
         texts.join(limits, "language")
         .where("fingerprint < below")
         .distinct()
-        .select(*keys, cut.alias("passages"))
-        .select(*keys, F.size("passages").alias("passages"), F.posexplode("passages").alias("place", "passage"))
+        .withColumn("passages", once(F.ceil(F.length("text") / _PASSAGE_CHARACTERS)))
+        .select(*keys, "passages", F.posexplode(cut).alias("place", "passage"))
     )
     turn = F.pmod(F.col("place") + F.pmod("fingerprint", "passages"), F.col("passages"))
     return top_per_group(passages.withColumn("turn", turn), ["language"], ["turn", "fingerprint"], count)
