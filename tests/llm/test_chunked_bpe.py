@@ -90,9 +90,11 @@ def test_shared_chunks_are_not_encoded_again(spark, tokenizer):
     assert sum(len(call.args[0].values) for call in encode.call_args_list) < 0.2 * len(texts[0])
 
 
-def test_shuffle_joins_give_the_same_ids_and_they_decode(spark, monkeypatch):
+def test_shuffle_joins_and_a_full_sieve_give_the_same_ids(spark, monkeypatch):
+    monkeypatch.setattr(chunked_bpe, "_SIEVE_WORDS", 1)
     monkeypatch.setattr(chunked_bpe, "lookup", materialize)
     texts = [prose(seed, 50) + prose(seed % 2, 2000) for seed in range(6)] + [prose(0, 2000), "", None]
+    texts += [prose(seed % 150, 9) for seed in range(250)]
 
     encoded = chunked_bpe.encode_documents(documents_of(spark, texts))
 

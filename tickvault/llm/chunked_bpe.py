@@ -30,6 +30,7 @@ _WINDOW_BYTES = 16
 _HASH_BASE = 0x9E3779B1
 _DIGEST = "S16"
 _BLOCK_BYTES = 2 * 2**20
+_SIEVE_WORDS = 2**20
 
 
 class SharedChunks(NamedTuple):
@@ -107,15 +108,20 @@ def with_shared_chunks(documents: DataFrame, definition: Broadcast[str]) -> Data
             yield pa.record_batch({"digest": _digest_column(pieces), "ids": ids_column(ids, "packed_ids")})
 
     # Each recurring chunk is cut from one of its holders, its owner.
-    owners = lookup(uses.where("holder = owner").groupBy("holder").agg(F.collect_list("digest").alias("owned")))
-    owning = rows.join(owners, "holder").select(whole_text("row.text").alias("text"), "owned").distinct()
-    encoded = owning.mapInArrow(encode_owned, "digest binary, ids binary")
+    owned = uses.where("holder = owner").select("holder", "digest")
+    owners = _sifted(rows, owned).where("passed").select("holder", whole_text("row.text").alias("text"))
+    encoded = (
+        owners.unionByName(owned, allowMissingColumns=True)
+        .groupBy("holder")
+        .agg(F.collect_set("text").alias("texts"), F.collect_list("digest").alias("owned"))
+        .select(F.explode("texts").alias("text"), "owned")
+        .mapInArrow(encode_owned, "digest binary, ids binary")
+    )
 
     lists = uses.join(encoded, "digest").groupBy("holder").agg(F.expr("collect_list(struct(digest, ids)) AS shared"))
-    # While the holders fit a broadcast, texts that share nothing are never shuffled.
-    holders = lookup(uses.select("holder").distinct())
-    sharing = attach(rows.join(holders, "holder", "semi"), lists, ["holder"], "left")
-    return sharing.unionByName(rows.join(holders, "holder", "anti"), allowMissingColumns=True).drop("holder")
+    rows = _sifted(rows, uses)
+    sharing = attach(rows.where("passed"), lists, ["holder"], "left")
+    return sharing.unionByName(rows.where("NOT passed"), allowMissingColumns=True).select("row", "shared")
 
 
 def split_chunks(texts: Ragged) -> Ragged:
@@ -194,6 +200,18 @@ def repair_joins(texts: Ragged, draft: np.ndarray, joins: np.ndarray, tokenizer:
     return Ragged(stretches.values, stretches.offsets[np.searchsorted(edges, text_limits)])
 
 
+def _sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Mark as ``passed`` all rows whose ``holder`` is wanted, so that the rest need not be shuffled.
+
+    The sieve is a broadcast bitmap of at most 2**26 bits. The fuller it is, the more other rows pass as well.
+    """
+    word = F.pmod(F.shiftright("holder", 6), F.lit(_SIEVE_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(holder & 63))")
+    sieve = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    passed = F.col("bits").bitwiseAND(bit).eqNullSafe(bit)
+    return rows.select("*", word).join(sieve, "word", "left").select(*rows.columns, passed.alias("passed"))
+
+
 def _continues_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80
 
