@@ -17,19 +17,15 @@ def document_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg((F.avg(F.col(column).cast("int")) >= 0.5).cast("int").alias("label"))
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, text, label)`` for every row of ``documents`` that has one of the ``document_labels``."""
-    return documents.select("doc_id", "text").join(lookup(labels), "doc_id").withColumn("text", whole_text())
-
-
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` of the ``labelled_texts``, one per id, chosen by a hash so that every run has the same.
+    """At most ``max_rows`` rows of ``doc_id``, ``label`` and ``text``, chosen by a hash so that reruns agree.
 
-    The choice is made on ids alone, so only the chosen texts are ever shuffled.
+    The choice is made on ids alone, so only the chosen texts are ever shuffled. An id gives its least text.
     """
     present = materialize(labels.join(documents.select("doc_id").distinct(), "doc_id", "semi"))
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     # Only draws that stand a chance reach the one task that ranks them, however many partitions there are.
     hopeful = present.where(draw * present.count() < 2 * max_rows + 100)
     chosen = hopeful.orderBy(draw, "doc_id").limit(max_rows)
-    return labelled_texts(documents, chosen).groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    texts = documents.select("doc_id", "text").join(lookup(chosen), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min(whole_text()).alias("text"))

@@ -12,10 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.llm.labels import document_labels, labelled_sample, labelled_texts
+from tickvault.execution import materialize
+from tickvault.llm.labels import document_labels, labelled_sample
 from tickvault.llm.statistics import Counts, collect_counts, count_text, ratios
 from tickvault.llm.tasks import Columns, whole_text, with_computed
 from tickvault.llm.trees import Trees
+from tickvault.operators.joins import narrowed_to
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -82,14 +84,17 @@ def fit_quality_rules(
     The threshold makes the fewest mistakes among those that pass the fixed limits, where rejecting a good document
     counts as ``false_rejection_cost`` mistakes. Without both good and bad examples the forest rejects nothing.
     """
-    marks = document_labels(labels, label)
+    marks = materialize(document_labels(labels, label))
     counts = collect_counts(labelled_sample(documents, marks.where("label = 1"), max_training_rows))
     forest = grow_forest(ratios(counts, _RULE_STATISTICS)[~_base_failed(counts)], trees, rows_per_tree, seed)
 
-    judged = apply_quality_rules(labelled_texts(documents, marks), QualityRules(forest, np.inf))
+    # Scores rather than texts meet the labels, so that no text is shuffled however many labels there are.
+    texts = documents.select(F.col("doc_id").cast(marks.schema["doc_id"].dataType), "text")
+    scored = apply_quality_rules(narrowed_to(texts, marks, ["doc_id"]), QualityRules(forest, np.inf))
+    judged = scored.where(~F.col("base_failed")).join(marks, "doc_id")
     step = F.floor(F.col("anomaly_score") * _SCORE_STEPS)
     histogram = np.zeros((2, _SCORE_STEPS + 1))
-    for mark, place, rows in judged.where(~F.col("base_failed")).groupBy("label", step).count().collect():
+    for mark, place, rows in judged.groupBy("label", step).count().collect():
         histogram[mark, place] = rows
     return QualityRules(forest, _cheapest_threshold(*histogram, false_rejection_cost))
 
