@@ -103,6 +103,12 @@ def test_the_audit_finds_exactly_what_comparing_all_bytes_finds(spark, archive,
     assert len({row[-1] for row in expected}) == 6
 
 
+def test_a_file_that_both_replicas_have_lost_is_not_intact(spark, table, tmp_path):
+    catalog = write_warc(page_frame(spark, ODD_PAGES[:2]), table, at())
+
+    assert values(audit_replica(catalog, f"{tmp_path}/gone", f"{tmp_path}/lost"), "status") == ["missing"] * 2
+
+
 def test_the_descent_enters_only_branches_that_differ(spark, archive, replica, tmp_path):
     original, catalog = archive
     name, offset = min(values(catalog.where("record_no = 300"), "file", "offset"))

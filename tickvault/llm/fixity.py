@@ -99,14 +99,16 @@ def locate_damage(trusted: MerkleTrees, other: MerkleTrees) -> DataFrame:
         found = right.select("file", "node", F.col("digest").alias("found"), F.col("file_bytes").alias("found_bytes"))
         return left.join(found, ["file", "node"])
 
+    # Bytes that both replicas have lost hash alike, and are a finding all the same.
+    found_bytes = F.coalesce("found_bytes", F.lit(0))
+    is_damaged = (F.col("digest") != F.col("found")) | (found_bytes < F.col("end"))
     roots = materialize(side_by_side(trusted.height))
-    differing = roots.where("digest != found")
+    differing = roots.where(is_damaged)
     for level in reversed(range(trusted.height)):
         children = F.explode(F.sequence(F.col("node") * FAN_OUT, (F.col("node") + 1) * FAN_OUT - 1))
         suspects = lookup(differing.select("file", children.alias("node")))
-        differing = side_by_side(level, suspects).where("digest != found")
+        differing = side_by_side(level, suspects).where(is_damaged)
 
-    found_bytes = F.coalesce("found_bytes", F.lit(0))
     status = F.when(found_bytes <= F.col("start"), "missing").when(found_bytes < F.col("end"), "truncated")
     records = differing.select(_finding(F.col("node"), F.col("start"), F.col("end"), status.otherwise("altered")))
     longer = roots.where("found_bytes > file_bytes")
@@ -122,14 +124,12 @@ def audit_replica(catalog: DataFrame, trusted: str, replica: str) -> DataFrame:
     spark = catalog.sparkSession
     supply_workers(spark)
     work = work_folder(spark, "fixity")
-    damage = locate_damage(
-        *concurrently(
-            spark,
-            lambda: build_trees(catalog, trusted, f"{work}/trusted"),
-            lambda: build_trees(catalog, replica, f"{work}/replica"),
-        )
+    trees = concurrently(
+        spark,
+        lambda: build_trees(catalog, trusted, f"{work}/trusted"),
+        lambda: build_trees(catalog, replica, f"{work}/replica"),
     )
-    damage = lookup(damage)
+    damage = lookup(locate_damage(*trees))
     marked = catalog.drop("status").join(damage.drop("offset", "length"), ["file", "record_no"], "left")
     status = F.when(_has_place(), F.coalesce("status", F.lit("intact"))).otherwise("unplaced")
     return marked.withColumn("status", status).unionByName(damage.where("record_no IS NULL"), allowMissingColumns=True)
