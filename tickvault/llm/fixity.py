@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickvault.execution import concurrently, lookup, materialize, work_folder
 from tickvault.llm.files import exists, open_file
-from tickvault.llm.tasks import each_row, supply_workers
+from tickvault.llm.tasks import each_row, prepare_workers
 from tickvault.llm.warc import group_runs
 from tickvault.sources.versions import absolute_path
 
@@ -62,7 +62,7 @@ def build_trees(catalog: DataFrame, replica: str, location: str) -> MerkleTrees:
     and repeated ones count once.
     """
     spark = catalog.sparkSession
-    supply_workers(spark)
+    prepare_workers(spark)
     replica, catalog = absolute_path(spark, replica), _placed(catalog)
     height = _height(catalog.agg(F.max("record_no")).first()[0] or 0)
 
@@ -122,7 +122,7 @@ def audit_replica(catalog: DataFrame, trusted: str, replica: str) -> DataFrame:
     are added as rows of their own. An empty catalog gives no rows.
     """
     spark = catalog.sparkSession
-    supply_workers(spark)
+    prepare_workers(spark)
     work = work_folder(spark, "fixity")
     trees = concurrently(
         spark,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickvault.execution import lookup, once
 from tickvault.llm.arrays import Ragged
-from tickvault.llm.tasks import Columns, supply_workers, whole_text, with_computed
+from tickvault.llm.tasks import Columns, prepare_workers, whole_text, with_computed
 from tickvault.llm.words import folded, translate
 from tickvault.operators.ranking import top_per_group
 
@@ -89,7 +89,7 @@ def fit_languages(
     texts as there are; the default makes an automaton of about 2 MB. Texts without a letter teach nothing, and copies
     count once. More than ``max_languages`` labels are an error.
     """
-    supply_workers(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     texts = examples.select(F.col(label).cast("string").alias("language"), whole_text().alias("text"))
     texts = texts.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
 

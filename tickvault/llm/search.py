@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.arrays import Ragged, places_in_runs, run_starts
-from tickvault.llm.tasks import supply_workers
+from tickvault.llm.tasks import prepare_workers
 from tickvault.operators.ranking import top_per_group
 
 _LEADING_ENERGY = 0.9
@@ -80,7 +80,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
-    supply_workers(spark)
+    prepare_workers(spark)
     rows = _usable(queries, True).union(_usable(candidates, False))
     sizes = rows.agg(F.count_if("is_query"), F.count_if(~F.col("is_query")), F.max(F.size("vector"))).first()
     n_queries, n_candidates, width = (size or 1 for size in sizes)

@@ -30,7 +30,7 @@ _PACKAGE = Path(__file__).parent.parent
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_workers(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Bound the batches that Python workers get, unless the session has done so, and let them import this library.
 
     It is sent once per application. A library that runs from a zip file is there already.
@@ -79,7 +79,7 @@ def with_computed(
 
     Columns that already have those names are replaced. Only the inputs travel to Python, and nothing is shuffled.
     """
-    supply_workers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickvault.execution import materialize
 from tickvault.llm.arrays import Ragged
 from tickvault.llm.files import NewFile, open_file
-from tickvault.llm.tasks import blocks, each_row, supply_workers, whole_text
+from tickvault.llm.tasks import blocks, each_row, prepare_workers, whole_text
 from tickvault.llm.tokenizer import ID_FORMS, broadcast_tokenizer, ids_column, load_tokenizer
 from tickvault.operators.ranking import running_total
 from tickvault.sources.versions import absolute_path
@@ -86,7 +86,7 @@ def write_token_files(
     documents give no files. A folder that already has a manifest is an error.
     """
     spark = documents.sparkSession
-    supply_workers(spark)
+    prepare_workers(spark)
     definition, folder = broadcast_tokenizer(spark, tokenizer_path), absolute_path(spark, folder)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +118,7 @@ def read_token_files(spark: SparkSession, folder: str, form: str = "token_ids")
 
     ``form`` names the column of ids, as one of ``tokenizer.ID_FORMS``.
     """
-    supply_workers(spark)
+    prepare_workers(spark)
     folder, manifest = absolute_path(spark, folder), read_manifest(spark, folder)
 
     def read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickvault.execution import materialize
 from tickvault.llm.arrays import Ragged, run_starts, scramble
 from tickvault.llm.labels import document_labels, labelled_sample
-from tickvault.llm.tasks import blocks, supply_workers, whole_text, with_computed
+from tickvault.llm.tasks import blocks, prepare_workers, whole_text, with_computed
 from tickvault.llm.trees import sigmoid
 from tickvault.llm.words import folded, split_words
 
@@ -68,7 +68,7 @@ def fit_toxicity_model(
     The model holds at most the ``max_weights`` largest weights, of 12 bytes each. It does not depend on how the
     input is partitioned. Without any labelled text it has none, and ``score_toxicity`` gives 0.
     """
-    supply_workers(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     sample = materialize(labelled_sample(documents, document_labels(labels, label), max_training_rows))
     shards = 1 + (sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
 

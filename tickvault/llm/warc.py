@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickvault.functions.times import as_utc
 from tickvault.llm.files import NewFile, open_file
-from tickvault.llm.tasks import each_row, supply_workers
+from tickvault.llm.tasks import each_row, prepare_workers
 from tickvault.sources.versions import absolute_path
 
 _CATALOG_FOLDER = "_catalog"
@@ -49,7 +49,7 @@ def write_warc(
     written, each with a record id of its own. A folder that already has a catalog is an error.
     """
     spark = pages.sparkSession
-    supply_workers(spark)
+    prepare_workers(spark)
     folder, date = absolute_path(spark, folder), f"{as_utc(captured_at):%Y-%m-%dT%H:%M:%SZ}"
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Make the catalog of the ``.warc.gz`` files in a folder, whoever wrote them. A damaged file is an error."""
-    supply_workers(spark)
+    prepare_workers(spark)
     folder = absolute_path(spark, folder)
 
     def index_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +106,7 @@ def read_warc(catalog: DataFrame, folder: str) -> DataFrame:
 
     A page is read as UTF-8, with U+FFFD for anything else. A damaged record is an error.
     """
-    supply_workers(catalog.sparkSession)
+    prepare_workers(catalog.sparkSession)
     folder = absolute_path(catalog.sparkSession, folder)
 
     def read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
