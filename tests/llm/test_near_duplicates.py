@@ -5,6 +5,7 @@ from itertools import combinations
 from random import Random
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -82,7 +83,17 @@ def test_the_threshold_is_included_and_repeats_count(spark):
     assert [class_id for _, class_id in sorted(values(found))] == [0, 0, 2, 3, 4, 5, 5]
 
 
-def test_chains_crowds_and_shared_passages_lose_no_link(spark):
+def test_a_task_contracts_long_paths_in_any_order():
+    path = np.random.default_rng(5).permutation(5000) * 3
+    ends = np.delete(np.array([path[:-1], path[1:]]), 1999, axis=1)
+
+    least = dict(zip(*near_duplicates.least_connected(ends)))
+
+    assert [least[node] for node in path] == [path[:2000].min()] * 2000 + [path[2000:].min()] * 3000
+
+
+def test_chains_crowds_and_shared_passages_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_LINKS_PER_TASK", 150)
     chain = [prose(1, 200)]
     for step in range(25):
         chain.append(edited(chain[-1], 3, step))

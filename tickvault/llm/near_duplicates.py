@@ -12,6 +12,7 @@ pairs of a bucket are never listed:
    by an exact prefix filter.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,7 @@ from tickvault.operators.joins import attach
 # In a block, a text weighs this much besides its shingles, which bounds the number of short texts too.
 _TEXT_WEIGHT = 256
 _MAX_UNSPLIT_BLOCKS = 4
+_LINKS_PER_TASK = 2**19
 
 
 class Similarity(NamedTuple):
@@ -101,6 +103,17 @@ def joining_links(sets: Ragged, components: np.ndarray, similarity: Similarity)
     return links
 
 
+def least_connected(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For links given as two rows of ends: all their nodes, and the least node that each is connected with."""
+    nodes, (left, right) = np.unique(ends, return_inverse=True)
+    least = np.arange(len(nodes))
+    while (least[left] != least[right]).any():
+        np.minimum.at(least, np.maximum(least[left], least[right]), np.minimum(least[left], least[right]))
+        while (least != least[least]).any():
+            least = least[least]
+    return nodes, nodes[least]
+
+
 def _classified_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id``, ``content`` digest and ``class_id``, and whether its text ``leads_class``."""
     rows = documents.select("doc_id", whole_text().alias("text")).withColumn("content", digest(F.col("text")))
@@ -141,7 +154,7 @@ def _components(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     same_row = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("content") == F.col("held"))
     texts = materialize(rows.join(holders, same_row).select("node", "text").distinct())
 
-    components = connected_components(_verified(followers.select("node", "peer").distinct(), texts, similarity))
+    components = _connect(_verified(followers.select("node", "peer").distinct(), texts, similarity))
     placed = followers.join(components, "node", "left").withColumn("component", F.coalesce("root", "node"))
     unsettled = _unsettled(placed, similarity)
     most_blocks = unsettled.agg(F.max("other_blocks")).first()[0]
@@ -151,7 +164,20 @@ def _components(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         crowded = F.col("other_blocks") > _MAX_UNSPLIT_BLOCKS
         families = _unsettled(_split_into_families(unsettled.where(crowded), texts, similarity), similarity)
         unsettled = unsettled.where(~crowded).unionByName(families)
-    return connected_components(_links_in_tiles(unsettled, texts, similarity).union(components))
+    return _connect(_links_in_tiles(unsettled, texts, similarity).union(components))
+
+
+def _connect(links: DataFrame) -> DataFrame:
+    """``connected_components``, after each task has contracted its bounded share of the links to save passes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            nodes, least = least_connected(np.array(pa.concat_batches(batches).columns))
+            yield pa.record_batch({"node": nodes, "peer": least})
+
+    links = materialize(links)
+    shares = links.repartition(1 + links.count() // _LINKS_PER_TASK)
+    return connected_components(shares.mapInArrow(contract, "node long, peer long"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,7 +224,7 @@ def _split_into_families(members: DataFrame, texts: DataFrame, similarity: Simil
     from_frequent = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "element"))
     ranked = attach(held, counted.where("holders > 1"), ["element"]).withColumn("place", from_frequent)
     rare = ranked.where(F.col("place") >= F.floor(F.col("size") * similarity.threshold))
-    placed = members.join(connected_components(rare.select("node", "peer")), "node", "left")
+    placed = members.join(_connect(rare.select("node", "peer")), "node", "left")
     return placed.withColumn("bucket", F.xxhash64("bucket", F.coalesce("root", "node")))
 
 
