@@ -8,12 +8,14 @@ pieces between seams can be encoded on their own, so the library is asked only o
 import json
 import os
 import string
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -26,9 +28,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_FORMS = {"token_ids": "array<int>", "packed_ids": "binary"}
 
 _MAX_FILE_BYTES = 64 * 2**20
-# With these bounds, what a worker remembers stays below about 130 MB.
-_MAX_REMEMBERED_PIECES = 650_000
-_MAX_REMEMBERED_BYTES = 32
+# Enough for some 800,000 words with their ids.
+_MAX_REMEMBERED_BYTES = 32 * 2**20
+# The library's results take about a kilobyte per piece.
+_PIECES_PER_CALL = 4096
 
 _STOPS = b".,;:!?"
 _OPENS_PIECE, _IS_WHITESPACE = byte_set(WHITESPACE + _STOPS), byte_set(WHITESPACE)
@@ -44,7 +47,7 @@ class ByteBpe:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._pieces = self._piece_ids = pa.array([], pa.large_binary())
         self._spellings = _spellings(self._library)
         self.token_lengths = self._spellings.lengths
 
@@ -56,7 +59,7 @@ class ByteBpe:
         """The ids of each UTF-8 text as 32-bit integers, without added special tokens."""
         cuts = seams(texts)
         pieces = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        ids = self._encode_distinct(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(pieces.indices)
+        ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
     def decode(self, ids: Ragged) -> pa.Array:
@@ -67,20 +70,29 @@ class ByteBpe:
         texts = Ragged(tokens.values, tokens.offsets[ids.offsets])
         return pa.array([str(text.data, "utf-8", "replace") for text in texts], pa.string())
 
-    def _encode_distinct(self, pieces: list[bytes]) -> Ragged:
-        if len(self._remembered) > _MAX_REMEMBERED_PIECES:
-            # Frequent pieces are met early, so the older half is the one to keep.
-            self._remembered = dict(islice(self._remembered.items(), _MAX_REMEMBERED_PIECES // 2))
-        found = list(map(self._remembered.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encodings = self._library.encode_batch_fast([pieces[i].decode() for i in missing], add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        fresh = Ragged.of_lengths(np.fromiter(chain.from_iterable(lists), np.int32), list(map(len, lists)))
-        for place, ids in zip(missing, fresh.to_binary().to_numpy(zero_copy_only=False)):
-            found[place] = ids
-            if len(pieces[place]) <= _MAX_REMEMBERED_BYTES:
-                self._remembered[pieces[place]] = ids
-        return Ragged.of_bytes(pa.array(found, pa.large_binary()), np.int32)
+    def _encode_distinct(self, pieces: pa.Array) -> Ragged:
+        """Look the pieces up among those remembered, after adding the ones that are new."""
+        # The remembered pieces are many, so they are the ones to probe a table of the others.
+        places = pc.index_in(self._pieces, pieces)
+        rows = np.full(len(pieces), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._pieces) + np.arange(len(new))
+        self._piece_ids = pa.concat_arrays([self._piece_ids, *self._ask_library(pieces.take(new))])
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
+        ids = Ragged.of_bytes(self._piece_ids.take(rows), np.int32)
+
+        # Frequent pieces are met early, so the newest are the ones to forget.
+        while self._pieces.nbytes + self._piece_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            kept = len(self._pieces) * 7 // 8
+            self._pieces, self._piece_ids = self._pieces[:kept], self._piece_ids[:kept]
+        return ids
+
+    def _ask_library(self, pieces: pa.Array) -> Iterator[pa.Array]:
+        for texts in batched(pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+            lists = [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+            ids = np.fromiter(chain.from_iterable(lists), np.int32)
+            yield Ragged.of_lengths(ids, list(map(len, lists))).to_binary()
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
