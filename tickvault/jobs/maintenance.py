@@ -4,7 +4,7 @@ Every job can be stopped anywhere and run again, and leaves the table's columns
 """
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +14,21 @@ from tickvault import schemas
 from tickvault.execution import concurrently
 from tickvault.functions.times import as_utc
 from tickvault.jobs.moves import Move
-from tickvault.jobs.retention import archive_before, year_before
+from tickvault.jobs.retention import split_expired, year_before
 from tickvault.operators import repairs
 from tickvault.operators.conversion import quotes_from_lake, rejected
 from tickvault.operators.quality import CONSISTENCY_RULES, split_by_rules
+from tickvault.operators.quotes import TIME
 from tickvault.operators.ranking import number_rows
 from tickvault.sources.datasets import read_rows
-from tickvault.sources.tables import Load, RowCountError, Table, beside
+from tickvault.sources.tables import Layout, Load, RowCountError, Table, beside
 from tickvault.sources.versions import absolute_path
 from tickvault.sources.warehouse import QUOTE_LAYOUT, next_quote_id, quote_table
 
 log = logging.getLogger(__name__)
 
-# Under this name a table notes the version up to which it is free of copies.
-_DEDUPLICATED = "deduplicated"
+# Under these names a table notes the version up to which a job has gone through it.
+_DEDUPLICATED, _MAINTAINED = "deduplicated", "maintained"
 
 
 class RebuildReport(NamedTuple):
@@ -95,8 +96,7 @@ def deduplicate(spark: SparkSession, source: str, table: str) -> int:
     quotes, removed = Table(spark, table, QUOTE_LAYOUT), Table(spark, places(table)["duplicate"])
     if _same_place(spark, source, table):
         move = Move(quotes, removed)
-        searched, last_searched = quotes.version, quotes.last_load(_DEDUPLICATED)
-        days = [day for day, version in quotes.day_versions().items() if version > last_searched]
+        searched, days = quotes.version, _days_since(quotes, _DEDUPLICATED)
         count = move.resumed + move.run(*repairs.split_copies(quotes.read(days)))
         quotes.record(Load(_DEDUPLICATED, searched))
     else:
@@ -132,22 +132,24 @@ def validate(spark: SparkSession, source: str, table: str, rules: dict[str, str]
 def maintain(spark: SparkSession, table: str, now: datetime, loaded: int | None = None) -> dict[str, int]:
     """Validate, archive and deduplicate a table, and return the number of rows in each of its ``places``.
 
-    They must add up to the rows ever ``loaded`` or, if that is not given, to those in all four places beforehand.
+    Only the days that have been written to since the last run, or that reach the age of a year, are read, and they are
+    written again at most once. The places must add up to the rows ever ``loaded`` or, if that is not given, to those
+    they held beforehand.
     """
-    locations = places(table)
+    layouts = {"archive": QUOTE_LAYOUT}
+    tables = {place: Table(spark, location, layouts.get(place, Layout())) for place, location in places(table).items()}
+    live, cutoff, move = tables["live"], year_before(as_utc(now)), Move(*tables.values())
 
     def count_places() -> dict[str, int]:
-        tables = {place: Table(spark, location) for place, location in locations.items()}
-        return {place: 0 if stored.is_empty else stored.read().count() for place, stored in tables.items()}
+        filled = {place: stored.read().count for place, stored in tables.items() if stored.exists}
+        return dict(zip(filled, concurrently(spark, *filled.values())))
 
-    # Every stopped move is completed first, so that no other step takes its rows a second time.
-    for place in ("quarantine", "archive", "duplicate"):
-        Move(Table(spark, table), Table(spark, locations[place]))
-    expected = sum(count_places().values()) if loaded is None else loaded
-
-    validate(spark, table, table)
-    archive_before(Table(spark, table), locations["archive"], year_before(as_utc(now)))
-    deduplicate(spark, table, table)
+    expected, version = sum(count_places().values()) if loaded is None else loaded, live.version
+    passing, failing = split_by_rules(live.read({*_days_since(live, _MAINTAINED), *live.days(last=cutoff.date())}))
+    current, expired = split_expired(passing, TIME, cutoff)
+    kept, copies = repairs.split_copies(current)
+    move.run(kept, failing, expired, copies)
+    live.record(Load(_MAINTAINED, version))
 
     counts = count_places()
     if sum(counts.values()) != expected:
@@ -165,6 +167,10 @@ def places(table: str) -> dict[str, str]:
     }
 
 
+def _days_since(table: Table, job: str) -> list[date]:
+    return [day for day, version in table.day_versions().items() if version > table.last_load(job)]
+
+
 def _split_into(table: Table, side: Table, staying: DataFrame, leaving: DataFrame) -> int:
     """Fill two tables from a source that stays as it is. The side table gets only the rows that it lacks."""
     added = side.append(leaving if side.is_empty else leaving.exceptAll(side.read().select(leaving.columns)))

@@ -1,38 +1,46 @@
-"""Moving rows from a live table into a side table, such as an archive, so that each ends in exactly one of the two."""
+"""Moving rows from a live table into side tables, such as an archive, so that each row ends in exactly one table."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from tickvault.execution import concurrently
 from tickvault.sources.tables import Load, Table
 from tickvault.sources.versions import absolute_path
 
 
 class Move:
-    """Rows are added to the side table first, and leave the live one only once they have been counted there.
+    """Rows are added to their side tables first, and leave the live one only once they have been counted there.
 
-    Both tables note the number of each move. If the side table is ahead, a move stopped between its two writes, and
-    opening the next one completes it; ``resumed`` counts its rows. Ids play no part, since a rebuild reuses them.
+    A side table and the live one both note the number of each move between them. If a side table is ahead, a move was
+    stopped halfway, and opening the next one completes it; ``resumed`` counts its rows. Ids play no part, since a
+    rebuild reuses them.
     """
 
-    def __init__(self, live: Table, side: Table):
-        self.live, self.side = live, side
-        self._name = " to ".join(absolute_path(table.spark, table.location) for table in (live, side))
-        self.resumed = self._resume() if side.last_load(self._name) > live.last_load(self._name) else 0
+    def __init__(self, live: Table, *sides: Table):
+        self.live = live
+        self._sides = {" to ".join(absolute_path(t.spark, t.location) for t in (live, side)): side for side in sides}
+        ahead = [name for name, side in self._sides.items() if side.last_load(name) > live.last_load(name)]
+        self.resumed = sum(map(self._resume, ahead))
 
-    def run(self, staying: DataFrame, leaving: DataFrame) -> int:
-        """Move the rows ``leaving`` and return their number. With those ``staying`` they must make up whole days.
+    def run(self, staying: DataFrame, *leaving: DataFrame) -> int:
+        """Move the rows ``leaving`` for each side table and return their number.
 
-        Only the days that lose a row are written again.
+        With those ``staying`` they must make up whole days. Only the days that lose a row are written again.
         """
-        self.side.create(leaving.schema)
-        if not (days := self.live.days_of(leaving)):
+        for side, rows in zip(self._sides.values(), leaving, strict=True):
+            side.create(rows.schema)
+        if not (days := self.live.days_of(reduce(DataFrame.union, map(self.live.conform, leaving)))):
             return 0
-        load = Load(self._name, max(self.side.last_load(self._name), self.live.last_load(self._name)) + 1)
-        moved = self.side.append(leaving, load)
-        self.live.keep_only(self.live.on_days(staying, days), days, load, self.live.read(days).count() - moved)
-        return moved
-
-    def _resume(self) -> int:
-        stored = self.side.read().select(self.live.schema.names)
+        loads = [Load(name, self.live.last_load(name) + 1) for name in self._sides]
+        appends = (partial(side.append, rows, load) for side, rows, load in zip(self._sides.values(), leaving, loads))
+        before, *moved = concurrently(self.live.spark, self.live.read(days).count, *appends)
+        self.live.keep_only(self.live.on_days(staying, days), days, loads, expected_rows=before - sum(moved))
+        return sum(moved)
+
+    def _resume(self, name: str) -> int:
+        side = self._sides[name]
+        stored = self.live.conform(side.read())
         days = set(self.live.days_of(stored)) & set(self.live.days())
-        rows, load = self.live.read(days), Load(self._name, self.side.last_load(self._name))
-        return rows.count() - self.live.keep_only(rows.exceptAll(self.live.on_days(stored, days)), days, load)
+        rows, load = self.live.read(days), Load(name, side.last_load(name))
+        return rows.count() - self.live.keep_only(rows.exceptAll(self.live.on_days(stored, days)), days, [load])

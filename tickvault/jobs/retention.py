@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.execution import concurrently
@@ -44,14 +44,19 @@ def archive_before(live: Table, location: str, cutoff: datetime) -> RetentionRep
     """
     move = Move(live, Table(live.spark, location, live.layout))
     examined = live.read(live.days(last=as_utc(cutoff).date()))
-    expired = (F.col(live.layout.day_of) < instant(cutoff)).eqNullSafe(True)
-    archived = move.resumed + move.run(examined.where(~expired), examined.where(expired))
+    archived = move.resumed + move.run(*split_expired(examined, live.layout.day_of, cutoff))
     total = move.resumed + examined.count()
     report = RetentionReport(total, archived, total - archived)
     log.info("archived to %s: %s", location, report)
     return report
 
 
+def split_expired(rows: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows to keep, undated ones included, and those strictly older than ``cutoff``."""
+    expired = (F.col(time) < instant(cutoff)).eqNullSafe(True)
+    return rows.where(~expired), rows.where(expired)
+
+
 def year_before(moment: datetime) -> datetime:
     """The same date one calendar year earlier; 29 February becomes the 28th."""
     day = 28 if (moment.month, moment.day) == (2, 29) else moment.day

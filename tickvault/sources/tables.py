@@ -213,7 +213,7 @@ class Table:
 
         Now and then many small appends are gathered into one folder. Partial aggregates can ``combine`` on the way.
         """
-        count = self._write(self._checked(rows), "append", set(), load)
+        count = self._write(self._checked(rows), "append", set(), [load] if load else [])
         self._gather(combine)
         return count
 
@@ -230,13 +230,13 @@ class Table:
         """
         if days is not None:
             rows = self._checked(rows)
-        return self._write(rows, "rewrite", set(self._folders(days)), load, expected_rows)
+        return self._write(rows, "rewrite", set(self._folders(days)), [load] if load else [], expected_rows)
 
     def keep_only(
-        self, rows: DataFrame, days: Collection[date] | None, load: Load | None = None, expected_rows: int | None = None
+        self, rows: DataFrame, days: Collection[date], loads: Collection[Load] = (), expected_rows: int | None = None
     ) -> int:
         """Like ``replace``, for ``rows`` that those days hold already. Streams of the table are not disturbed."""
-        return self._write(self._checked(rows), "keep", set(self._folders(days)), load, expected_rows)
+        return self._write(self._checked(rows), "keep", set(self._folders(days)), loads, expected_rows)
 
     def record(self, load: Load) -> None:
         """Remember a load that changes no row."""
@@ -296,7 +296,7 @@ class Table:
                 rows = self._scan(crowded).select(self.schema.names)
                 # Another job has just rewritten these folders, which does as well.
                 with suppress(ConcurrentWriteError):
-                    self._write(self._checked(combine(rows)) if combine else rows, next_kind, crowded, None)
+                    self._write(self._checked(combine(rows)) if combine else rows, next_kind, crowded, [])
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, provided that they have exactly its columns and types."""
@@ -307,9 +307,9 @@ class Table:
         return rows.select(self.schema.names)
 
     def _write(
-        self, rows: DataFrame, kind: str, replaced: set[str], load: Load | None, expected_rows: int | None = None
+        self, rows: DataFrame, kind: str, replaced: set[str], loads: Collection[Load], expected_rows: int | None = None
     ) -> int:
-        if self.has(load):
+        if any(map(self.has, loads)):
             return 0
         staging, base = self._folder.new_staging(), self._state
         count, serial, folders = self._write_files(rows, staging, f"write_kind={kind}")
@@ -326,7 +326,7 @@ class Table:
             state = state._replace(
                 schema=state.schema if kind != "rewrite" and self.exists else rows.schema.toNullable().jsonValue(),
                 folders=sorted(set(state.folders) - replaced) + [f"{version}/{folder}" for folder in folders],
-                loads=state.loads | dict([load] if load else []),
+                loads=state.loads | dict(loads),
                 last_version_by_kind=state.last_version_by_kind | {kind: version},
                 last_serial=_greatest(state.last_serial, serial),
             )
