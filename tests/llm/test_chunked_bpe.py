@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from itertools import groupby
 from random import Random
 from unittest.mock import patch
 
@@ -68,6 +69,13 @@ def test_a_long_text_without_seams_is_repaired_in_linear_work(tokenizer):
     assert sum(len(call.args[0].values) for call in encode.call_args_list) < 4 * len(text.encode())
 
 
+def test_forgetting_pieces_changes_no_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr("tickvault.llm.tokenizer._MAX_REMEMBERED_BYTES", 2000)
+
+    for text in map(prose, [1, 2, 1, 3]):
+        assert tokenizer.encode(ragged(text))[0].tolist() == library_ids(text)
+
+
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     passage = prose(1, 3000)
 
@@ -90,6 +98,18 @@ def test_shared_chunks_are_not_encoded_again(spark, tokenizer):
     assert sum(len(call.args[0].values) for call in encode.call_args_list) < 0.2 * len(texts[0])
 
 
+def test_copies_come_side_by_side_and_are_encoded_once(spark, tokenizer):
+    texts = [prose(seed % 5, 2000) for seed in range(40)]
+    rows = chunked_bpe.with_shared_chunks(documents_of(spark, texts).repartition(7), broadcast_tokenizer(spark))
+    ordered, lists = (column.combine_chunks() for column in rows.select("row.text", "shared").toArrow().columns)
+
+    with patch.object(tokenizer, "encode", wraps=tokenizer.encode) as encode:
+        chunked_bpe.encode_by_chunks(Ragged.of_bytes(ordered), tokenizer, chunked_bpe.SharedChunks.of(lists))
+
+    assert [len(list(copies)) for _, copies in groupby(ordered.to_pylist())] == [8] * 5
+    assert len(encode.call_args_list[0].args[0].values) == sum(len(text.encode()) for text in set(texts))
+
+
 def test_shuffle_joins_and_a_full_sieve_give_the_same_ids(spark, monkeypatch):
     monkeypatch.setattr(chunked_bpe, "_SIEVE_WORDS", 1)
     monkeypatch.setattr(chunked_bpe, "lookup", materialize)

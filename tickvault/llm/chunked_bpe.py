@@ -2,8 +2,10 @@
 
 1. A rolling hash cuts every text where its content says so, hence a shared passage falls into the same chunks
    wherever it stands.
-2. Spark counts the chunks' digests over the whole corpus, and every chunk that recurs is encoded once.
-3. Their ids are joined to the texts that hold them. Each text's other chunks are encoded where it lies.
+2. Spark counts the chunks' digests over the whole corpus. Every chunk that different texts hold is encoded once, and
+   its ids are joined to those texts.
+3. That join also brings the copies of a text side by side, which costs less than sending them their ids. Each block of
+   texts then encodes those of its chunks that have none yet, again each only once.
 4. A text is put together from the ids of its chunks, and the joins are repaired.
 """
 
@@ -89,15 +91,19 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
 
 
 def with_shared_chunks(documents: DataFrame, definition: Broadcast[str]) -> DataFrame:
-    """Each document as ``row``, with the ``digest`` and ``ids`` of its ``shared`` chunks; null if it has none.
+    """Each document as ``row``, with the ``digest`` and ``ids`` of the chunks ``shared`` with other texts, if any.
 
     Texts are known here by a short hash, as ``holder``. Should two collide, one is only offered chunks that it lacks.
     """
     rows = documents.select(whole_row(documents), F.xxhash64("text").alias("holder"))
     listed = with_computed(rows, "digests array<binary>", _list_digests, whole_text("row.text"))
     chunks = materialize(listed.select("holder", F.explode("digests").alias("digest")))
-    counted = chunks.groupBy("digest").agg(F.count("*").alias("uses"), F.min("holder").alias("owner"))
-    uses = materialize(chunks.join(lookup(counted.where("uses > 1").drop("uses")), "digest").distinct())
+    counted = chunks.groupBy("digest").agg(
+        F.count("*").alias("uses"), F.min("holder").alias("owner"), F.max("holder").alias("last")
+    )
+    recurring = materialize(counted.where("uses > 1"))
+    across_texts = lookup(recurring.where("owner != last").select("digest", "owner"))
+    uses = materialize(chunks.join(across_texts, "digest").distinct())
 
     def encode_owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[part] for batch in batches for part in blocks(batch["text"], size=_BLOCK_BYTES)):
@@ -107,7 +113,7 @@ def with_shared_chunks(documents: DataFrame, definition: Broadcast[str]) -> Data
             ids = load_tokenizer(definition.value).encode(pieces)
             yield pa.record_batch({"digest": _digest_column(pieces), "ids": ids_column(ids, "packed_ids")})
 
-    # Each recurring chunk is cut from one of its holders, its owner.
+    # Each shared chunk is cut from one of its holders, its owner.
     owned = uses.where("holder = owner").select("holder", "digest")
     owners = _sifted(rows, owned).where("passed").select("holder", whole_text("row.text").alias("text"))
     encoded = (
@@ -118,9 +124,13 @@ def with_shared_chunks(documents: DataFrame, definition: Broadcast[str]) -> Data
         .mapInArrow(encode_owned, "digest binary, ids binary")
     )
 
-    lists = uses.join(encoded, "digest").groupBy("holder").agg(F.expr("collect_list(struct(digest, ids)) AS shared"))
-    rows = _sifted(rows, uses)
-    sharing = attach(rows.where("passed"), lists, ["holder"], "left")
+    # A text that only has copies gets an empty list, so that the join takes place for it as well.
+    repeated = recurring.select(F.col("owner").alias("holder"))
+    offers = uses.join(encoded, "digest").select("holder", F.struct("digest", "ids").alias("chunk"))
+    offers = offers.unionByName(repeated, allowMissingColumns=True)
+    lists = offers.groupBy("holder").agg(F.collect_list("chunk").alias("shared"))
+    rows = _sifted(rows, uses.select("holder").union(repeated))
+    sharing = attach(rows.where("passed"), lists.hint("merge"), ["holder"], "left")
     return sharing.unionByName(rows.where("NOT passed"), allowMissingColumns=True).select("row", "shared")
 
 
