@@ -173,9 +173,8 @@ def _days_since(table: Table, job: str) -> list[date]:
 
 def _split_into(table: Table, side: Table, staying: DataFrame, leaving: DataFrame) -> int:
     """Fill two tables from a source that stays as it is. The side table gets only the rows that it lacks."""
-    added = side.append(leaving if side.is_empty else leaving.exceptAll(side.read().select(leaving.columns)))
-    table.replace(staying)
-    return added
+    lacking = leaving if side.is_empty else leaving.exceptAll(side.read().select(leaving.columns))
+    return concurrently(table.spark, lambda: side.append(lacking), lambda: table.replace(staying))[0]
 
 
 def _same_place(spark: SparkSession, one: str, other: str) -> bool:
