@@ -40,7 +40,9 @@ def keep_long_numbers(message: Column) -> Column:
     """
     names = "|".join(field.wire for field in DECIMAL_FIELDS)
     number = r"-?(?=[\d.]{16})(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d+"
-    return F.regexp_replace(message, rf'("(?:{names})"\s*:\s*)({number})', f'$1"{_LONG_NUMBER}$2"')
+    marked = F.regexp_replace(message, rf'("(?:{names})"\s*:\s*)({number})', f'$1"{_LONG_NUMBER}$2"')
+    # Few messages have such a number, and looking for one costs a fifth of trying the names at every quotation mark.
+    return F.when(message.rlike(r":\s*+-?+[\d.]{16,}+[eE]"), marked).otherwise(message)
 
 
 def quotes_from_json(decoded: DataFrame, keep: Sequence[str], zero_fill: bool = False) -> DataFrame:
