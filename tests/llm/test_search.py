@@ -60,6 +60,30 @@ def test_many_small_tiles_give_the_same_lists(spark):
     assert ranked == best_by_brute_force(range(30), vectors[:30], range(150), vectors, 7)
 
 
+def test_later_waves_get_only_unfinished_queries_and_lose_no_match(spark):
+    random = np.random.default_rng(5)
+    vectors = (random.normal(scale=20, size=(2000, 6)) * random.lognormal(sigma=1.5, size=(2000, 1))).astype(np.int64)
+    rows = vector_frame(spark, vectors.tolist())
+
+    with patch.object(search, "search_tiles", wraps=search.search_tiles) as waves:
+        found = search.top_inner_products(rows.where("vec_id < 12"), rows, k=5, block_components=64 * 20)
+
+    ranked = [(query, candidate, score) for query, _, candidate, score in sorted(values(found))]
+    assert ranked == best_by_brute_force(range(12), vectors[:12], range(2000), vectors, 5)
+    assert waves.call_count > 1
+    assert sum(call.args[0].count() * call.args[1].count() for call in waves.call_args_list) < 0.2 * 12 * 2000
+
+
+def test_the_shortest_candidates_can_win_or_tie_in_the_last_wave(spark):
+    vectors = np.array([[0, 0], [-1, -1], [1, 0], *([1, height] for height in range(1, 60))])
+    rows = vector_frame(spark, vectors.tolist())
+
+    found = search.top_inner_products(rows.where("vec_id < 3"), rows, k=3, block_components=64 * 6)
+
+    ranked = [(query, candidate, score) for query, _, candidate, score in sorted(values(found))]
+    assert ranked == best_by_brute_force(range(3), vectors[:3], range(len(vectors)), vectors, 3)
+
+
 def test_short_empty_and_huge_vectors(spark):
     rows = vector_frame(spark, [[2**40, 1], [2**40], [], [-(2**40), 5], [2**20, 1], [2**20, 2, 9], None, [1, None]])
 

@@ -1,13 +1,16 @@
 """Exact top-k inner-product search, pruned by lengths and rotated partial sums (after Li et al., 2017).
 
-Queries and candidates are dealt into blocks, and a task searches one block of candidates for one block of queries. It
-rotates both by the candidates' singular vectors, which keeps all inner products and moves most of their weight into the
-leading dimensions. Candidates are then met by descending length, and the Cauchy-Schwarz inequality prunes twice:
+Candidates are met by descending length, and the Cauchy-Schwarz inequality prunes twice:
 
 - a query is finished once its length times the next candidate's cannot reach its k-th best score;
 - a pair is skipped if its leading partial sum, plus the product of the two remaining lengths, cannot.
 
-The remaining pairs are scored in integers. A task emits only k rows per query, and Spark keeps the best of those.
+Spark searches the candidates in waves of growing size, the longest first. A wave gets only the queries that are not
+finished, each with its k-th best score so far, so it returns only matches that can still enter a list.
+
+Within a wave, queries and candidates are dealt into blocks, and a task searches one block of candidates for one block
+of queries. It rotates both by the candidates' singular vectors, which keeps all inner products and moves most of their
+weight into the leading dimensions. The pairs that are not pruned are scored in integers.
 """
 
 import math
@@ -19,11 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.execution import materialize, once
 from tickvault.llm.arrays import Ragged, places_in_runs, run_starts
 from tickvault.llm.tasks import prepare_workers
 from tickvault.operators.ranking import top_per_group
 
 _LEADING_ENERGY = 0.9
+_WAVE_GROWTH = 8
 _FIRST_SLAB, _LARGEST_SLAB = 32, 256
 _EXACT_COMPONENTS = 2**17
 # Far above the rounding error of a rotated product, relative to the two lengths.
@@ -45,6 +50,29 @@ class Matches(NamedTuple):
         return Matches(*(column[order] for column in self))
 
 
+class _Wave(NamedTuple):
+    """The candidates within some range of lengths, their number and their greatest length."""
+
+    candidates: DataFrame
+    size: int
+    longest: float
+
+
+class _Tiling(NamedTuple):
+    """The width that vectors are padded to, and the numbers of blocks that the two sides of a wave are dealt into."""
+
+    width: int
+    query_blocks: int
+    candidate_blocks: int
+
+    @classmethod
+    def of(cls, width: int, n_queries: int, n_candidates: int, block_rows: int, cores: int) -> Self:
+        candidate_blocks = math.ceil(n_candidates / block_rows)
+        # Spare cores take a share of the queries, since fewer candidates would prune less.
+        spare = min(cores // candidate_blocks, n_queries // 64)
+        return cls(width, max(math.ceil(4 * n_queries / block_rows), spare), candidate_blocks)
+
+
 class _Rotated(NamedTuple):
     """Vectors with their lengths, and as ``bounds``: the leading rotated components, then the length of the rest."""
 
@@ -81,14 +109,29 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
     prepare_workers(spark)
-    rows = _usable(queries, True).union(_usable(candidates, False))
-    sizes = rows.agg(F.count_if("is_query"), F.count_if(~F.col("is_query")), F.max(F.size("vector"))).first()
-    n_queries, n_candidates, width = (size or 1 for size in sizes)
+    queries, candidates = _usable(queries, True), _usable(candidates, False)
+    sizes = F.count_if("is_query"), F.count_if(~F.col("is_query")), F.greatest(F.max(F.size("vector")), F.lit(1))
+    n_queries, n_candidates, width = queries.union(candidates).agg(*sizes).first()
     block_rows = max(block_components // max(width, 64), 4)
-    candidate_blocks = math.ceil(n_candidates / block_rows)
-    # Spare cores take a share of the queries, since fewer candidates would prune less.
-    spare = min(spark.sparkContext.defaultParallelism // candidate_blocks, n_queries // 64)
-    query_blocks = max(math.ceil(4 * n_queries / block_rows), spare)
+
+    best = spark.range(0).selectExpr("id AS query_id", "id AS vec_id", "id AS score", "int(id) AS position")
+    asking = queries.withColumn("to_reach", F.lit(-math.inf))
+    for number, wave in enumerate(_waves(candidates, n_candidates, block_rows)):
+        if number:
+            best = materialize(best)
+            asking = materialize(_unfinished(asking, best, k, wave.longest))
+            n_queries = asking.count()
+        if not n_queries:
+            break
+        tiling = _Tiling.of(width, n_queries, wave.size, block_rows, spark.sparkContext.defaultParallelism)
+        found = search_tiles(asking, wave.candidates, tiling, k, skip_own_id)
+        best = top_per_group(found.unionByName(best.drop("position")), ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+
+def search_tiles(asking: DataFrame, candidates: DataFrame, tiling: _Tiling, k: int, skip_own_id: bool) -> DataFrame:
+    """From each block of candidates, a query's best ``k`` among those that score at least its ``to_reach``."""
+    width, query_blocks, candidate_blocks = tiling
 
     def block_of(own: Column, blocks: int) -> Column:
         """A row lies in one block of its own side, and is sent to every block of the other."""
@@ -96,35 +139,42 @@ def top_inner_products(
         return F.explode(F.when(own, F.array(hashed)).otherwise(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
 
     def search_tile(tile: pa.Table) -> pa.Table:
-        query_ids, asking = _matrix(tile.filter(tile["is_query"]), width)
-        found = search(query_ids, asking, *_matrix(tile.filter(pc.invert(tile["is_query"])), width), k, skip_own_id)
+        queries, offered = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+        query_ids, vectors = _matrix(queries, width)
+        found = search(query_ids, vectors, *_matrix(offered, width), k, skip_own_id, queries["to_reach"].to_numpy())
         return pa.table({"query_id": query_ids[found.query], "vec_id": found.candidate, "score": found.score})
 
     tasks = min(query_blocks * candidate_blocks, 2**20)
     tile = F.col("query_block") * candidate_blocks + F.col("candidate_block")
-    matches = (
-        rows.withColumn("query_block", block_of(F.col("is_query"), query_blocks))
+    task = (tile % tasks).cast("int")
+    return (
+        asking.unionByName(candidates, allowMissingColumns=True)
+        .withColumn("query_block", block_of(F.col("is_query"), query_blocks))
         .withColumn("candidate_block", block_of(~F.col("is_query"), candidate_blocks))
-        .select("vec_id", "vector", "is_query", tile.alias("tile"), (tile % tasks).cast("int").alias("task"))
+        .select("vec_id", "vector", "is_query", "to_reach", tile.alias("tile"), task.alias("task"))
         .repartitionById(tasks, "task")
         .groupBy("task", "tile")
         .applyInArrow(search_tile, "query_id long, vec_id long, score long")
     )
-    best = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
 def search(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, skip_own_id: bool
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
+    skip_own_id: bool,
+    at_least: np.ndarray | float = -np.inf,
 ) -> Matches:
-    """The best ``k`` rows of the matrix ``vectors`` for each row of the matrix ``queries``."""
+    """The best ``k`` rows of the matrix ``vectors`` that score ``at_least`` so much, for each row of ``queries``."""
     basis, leading = _singular_basis(vectors.astype(np.float64))
     longest_first = _by_descending_length(ids, vectors, k + 1)
     asking = _Rotated.of(query_ids, queries, basis, leading)
     offered = _Rotated.of(ids[longest_first], vectors[longest_first], basis, leading)
 
     found, unmerged = [Matches(*np.empty((3, 0), np.int64))], 0
-    to_reach = np.full(len(queries), -np.inf)
+    to_reach = np.full(len(queries), at_least, np.float64)
     start, slab = 0, max(_FIRST_SLAB, k + 1)
     while start < len(offered.ids):
         active = np.flatnonzero(asking.lengths * offered.lengths[start] * (1 + _ROUNDING) >= to_reach)
@@ -168,6 +218,37 @@ def _usable(vectors: DataFrame, is_query: bool) -> DataFrame:
     return rows.where(complete).withColumn("is_query", F.lit(is_query))
 
 
+def _length() -> Column:
+    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part))
+
+
+def _waves(candidates: DataFrame, size: int, block_rows: int) -> list[_Wave]:
+    """Split candidates by descending length: about one block first, and then eight times as many as before.
+
+    The limits between waves are estimates, on which only the amount of work depends.
+    """
+    if size <= block_rows:
+        return [_Wave(candidates, size, math.inf)] if size else []
+    steps = range(math.ceil(math.log(size / block_rows, _WAVE_GROWTH)))
+    shares = [max(1 - block_rows * _WAVE_GROWTH**step / size, 0.0) for step in steps]
+    limits = candidates.agg(F.percentile_approx(_length(), shares)).first()[0]
+    measured = candidates.withColumn("length", once(_length()))
+    numbered = measured.withColumn("wave", sum((F.col("length") <= limit).cast("int") for limit in limits))
+    return [
+        _Wave(numbered.where(F.col("wave") == wave).select(candidates.columns), rows, longest)
+        for wave, rows, longest in sorted(numbered.groupBy("wave").agg(F.count("*"), F.max("length")).collect())
+    ]
+
+
+def _unfinished(asking: DataFrame, best: DataFrame, k: int, longest: float) -> DataFrame:
+    """The queries whose lists a candidate of the length ``longest`` might enter, with the score ``to_reach``."""
+    # The least long also stands for all scores below it, which tie with it.
+    kth = best.where((F.col("position") == k) & (F.col("score") > _LONG.min))
+    known = asking.join(kth.select(F.col("query_id").alias("vec_id"), "score"), "vec_id", "left")
+    raised = known.withColumn("to_reach", F.greatest("to_reach", F.col("score").cast("double"))).drop("score")
+    return raised.where(_length() * longest * (1 + _ROUNDING) >= F.col("to_reach"))
+
+
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     vectors = Ragged.of_lists(rows["vector"].combine_chunks())
     matrix = np.zeros((len(vectors), width), np.int64)
