@@ -84,6 +84,18 @@ def test_the_shortest_candidates_can_win_or_tie_in_the_last_wave(spark):
     assert ranked == best_by_brute_force(range(3), vectors[:3], range(len(vectors)), vectors, 3)
 
 
+def test_a_much_repeated_row_fills_lists_but_no_block(spark):
+    ids, vectors = [0, 1, 2, 3, *[4] * 500], np.array([[1, 0], [-1, 0], [9, 9], [0, 1], *[[5, 5]] * 500])
+    rows = spark.createDataFrame(zip(ids, vectors.tolist()), "vec_id long, vector array<long>")
+
+    with patch.object(search, "search_tiles", wraps=search.search_tiles) as waves:
+        found = search.top_inner_products(rows.where("vec_id < 2"), rows, k=4)
+
+    ranked = [(query, candidate, score) for query, _, candidate, score in sorted(values(found))]
+    assert ranked == best_by_brute_force(range(2), vectors[:2], ids, vectors, 4)
+    assert [call.args[1].count() for call in waves.call_args_list] == [4 + 4]
+
+
 def test_short_empty_and_huge_vectors(spark):
     rows = vector_frame(spark, [[2**40, 1], [2**40], [], [-(2**40), 5], [2**20, 1], [2**20, 2, 9], None, [1, None]])
 

@@ -110,8 +110,9 @@ def top_inner_products(
     spark = candidates.sparkSession
     prepare_workers(spark)
     queries, candidates = _usable(queries, True), _usable(candidates, False)
-    sizes = F.count_if("is_query"), F.count_if(~F.col("is_query")), F.greatest(F.max(F.size("vector")), F.lit(1))
-    n_queries, n_candidates, width = queries.union(candidates).agg(*sizes).first()
+    n_queries, n_candidates, width, most_repeats = _sizes(queries.union(candidates), k)
+    if most_repeats > k:
+        queries, candidates = _at_most(queries, k), _at_most(candidates, k)
     block_rows = max(block_components // max(width, 64), 4)
 
     best = spark.range(0).selectExpr("id AS query_id", "id AS vec_id", "id AS score", "int(id) AS position")
@@ -218,6 +219,20 @@ def _usable(vectors: DataFrame, is_query: bool) -> DataFrame:
     return rows.where(complete).withColumn("is_query", F.lit(is_query))
 
 
+def _sizes(rows: DataFrame, k: int) -> tuple[int, int, int, int]:
+    """The numbers of queries and candidates, counting up to ``k`` repeats; their width; and the most repeats of any."""
+    alike = rows.groupBy("is_query", F.size("vector").alias("width"), F.xxhash64("vec_id", "vector")).count()
+    counted = (F.sum(F.when(F.col("is_query") == side, F.least("count", F.lit(k)))) for side in (True, False))
+    n_queries, n_candidates, width, most_repeats = alike.agg(*counted, F.max("width"), F.max("count")).first()
+    return n_queries or 0, n_candidates or 0, width or 1, most_repeats or 0
+
+
+def _at_most(rows: DataFrame, k: int) -> DataFrame:
+    """Each row up to ``k`` times. No list has room for further repeats, which would all crowd into one block."""
+    repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    return materialize(rows.groupBy(rows.columns).count().withColumn("repeat", repeats).select(rows.columns))
+
+
 def _length() -> Column:
     return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part))
 
