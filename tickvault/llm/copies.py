@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.execution import lookup
+from tickvault.execution import lookup, shuffle_partitions
 from tickvault.llm.tasks import whole_row
 
+_REPEATS_PER_RUN = 2**14
+
 
 def digest(value: Column) -> Column:
     """128 bits that tell strings apart; 64 would collide among billions of rows."""
@@ -28,8 +30,23 @@ def repeat_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     wanted = lookup(wanted.where("rows != 1 OR copies != 1").select("key", "rows", "copies"))
     keyed = rows.select(key.alias("key"), whole_row(rows))
     single = keyed.join(wanted, "key", "left").where("rows IS NULL OR rows = 1")
-    chosen = single.select("row", F.coalesce("copies", F.lit(1)).alias("copies"))
+    copies = F.explode(F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)).cast("int")))
+    chosen = single.select("row", copies).select("row")
     if not (repeated := wanted.where("rows > 1 AND copies > 0")).isEmpty():
         least = F.min_by("row", F.col("row").cast("string")).alias("row")
-        chosen = chosen.union(keyed.join(repeated, "key").groupBy("key", "copies").agg(least).select("row", "copies"))
-    return chosen.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))).select("row.*")
+        standing_in = keyed.join(repeated, "key").groupBy("key", "copies").agg(least)
+        chosen = chosen.union(numbered_repeats(standing_in, "copies").select("row"))
+    return chosen.select("row.*")
+
+
+def numbered_repeats(rows: DataFrame, count: str) -> DataFrame:
+    """Each row, known by its ``key``, as often as its positive ``count`` says, with a ``place`` from 0.
+
+    A count may be a large part of a whole table, so it is cut into runs of bounded length that tasks share out.
+    """
+    last = F.col(count).cast("long") - 1
+    runs = rows.withColumn("place", F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_PER_RUN))))
+    places = F.sequence("place", F.least(F.col("place") + _REPEATS_PER_RUN - 1, last))
+    # A run is one small row, so adaptive execution would merge the partitions unless their number is given.
+    dealt = runs.repartition(shuffle_partitions(rows.sparkSession), "key", "place")
+    return dealt.withColumn("place", F.explode(places))

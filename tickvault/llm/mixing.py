@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickvault.execution import lookup, materialize
 from tickvault.llm.arrays import Ragged, places_in_runs, run_starts, scramble, uniform
-from tickvault.llm.copies import repeat_rows, row_key
+from tickvault.llm.copies import numbered_repeats, repeat_rows, row_key
 from tickvault.llm.tasks import whole_text, with_computed
 from tickvault.llm.words import count_words
 from tickvault.operators.ranking import number_rows
@@ -75,7 +75,7 @@ def plan_mix(
 
 def copies_per_row(plan: DataFrame) -> DataFrame:
     """A plan with one row per input row. Equal rows share their copies as evenly as they can."""
-    rows = plan.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    rows = numbered_repeats(plan, "rows")
     return rows.withColumn("copies", F.expr("(copies + place) div rows")).drop("key", "rows", "place")
 
 
