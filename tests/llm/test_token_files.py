@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents_of, library_ids, prose, stored_rows
 from tests.support.tables import values
@@ -65,3 +66,15 @@ def test_large_output_rolls_over_and_files_of_lost_attempts_do_not_count(spark,
     assert len(names) > 1
     size = len(library_ids(texts[0])) + 1
     assert sorted(values(read_token_files(spark, table), "start")) == [0, size, 2 * size, 3 * size]
+
+
+def test_tasks_share_a_much_repeated_row(spark, table):
+    text = prose(4, 40)
+    ids = spark.range(0, 40_000, 1, 8).selectExpr("id div 39999 AS doc_id")
+    documents = ids.withColumn("text", F.when(F.col("doc_id") == 0, text))
+
+    manifest = write_token_files(documents, table, Packing(end_id=2))
+
+    assert max(values(manifest, "n_documents")) <= 20_000
+    read, length = read_token_files(spark, table), len(library_ids(text)) + 1
+    assert sorted(values(read, "start", "doc_id")) == [(length * row, row // 39_999) for row in range(40_000)]

@@ -102,7 +102,9 @@ def write_token_files(
             yield writer.finish(number)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    # Equal rows are told apart by where they come from, so that a much-repeated one spans several ranges.
+    salted = texts.withColumn("origin", F.spark_partition_id())
+    ordered = salted.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin").drop("origin")
     files = running_total(materialize(ordered.mapInArrow(write_part, _WRITTEN)), "end", "n_tokens", ["file"])
     start = (F.col("end") - F.col("n_tokens")).alias("start")
     files.select("file", start, "n_tokens", "n_sequences", "n_documents").write.parquet(f"{folder}/{_MANIFEST}")
