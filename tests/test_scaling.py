@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support.tables import at, frame, quote, quote_frame
+from tests.support.tables import at, frame, quote, quote_frame, values
 from tickvault import configure
 from tickvault.execution import lookup, materialize
 from tickvault.jobs import maintenance
 from tickvault.operators.alerts import with_onset
-from tickvault.operators.joins import attach, narrowed_to
+from tickvault.operators.joins import attach, narrowed_to, sift
 from tickvault.plans import alerting, analytics, dashboard, ingestion, lake, operations, transport
 from tickvault.sources.tables import Layout, Table, store
 from tickvault.sources.warehouse import quote_table
@@ -28,6 +28,35 @@ def cramped(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def hourly_copies(spark, table) -> str:
+    """A table of 48 hourly polls of 50 assets, with one more copy of the first asset in each poll."""
+    polls = [quote(f"asset-{asset}", at(hours=hour)) for hour in range(48) for asset in (*range(50), 0)]
+    quote_table(spark, table).append(quote_frame(spark, *polls))
+    return table
+
+
+def count_moved_quotes(spark: SparkSession, monkeypatch) -> dict[str, int]:
+    """From now on, count the whole quotes that are joined by asset and instant, and those that are gathered by day."""
+    frames, moved = type(spark.range(0)), {"joined": 0, "gathered": 0}
+    join, hint = frames.join, frames.hint
+
+    def counted_join(rows, other, on, *how):
+        if "total_supply" in rows.columns and on == ["asset_id", "ingestion_timestamp"]:
+            moved["joined"] += rows.count()
+        return join(rows, other, on, *how)
+
+    def counted_hint(rows, name, *parameters):
+        if name == "rebalance":
+            moved["gathered"] += rows.count()
+        return hint(rows, name, *parameters)
+
+    monkeypatch.setattr("tickvault.operators.repairs.lookup", materialize)
+    monkeypatch.setattr(frames, "join", counted_join)
+    monkeypatch.setattr(frames, "hint", counted_hint)
+    return moved
+
+
 def with_hot_key(spark: SparkSession) -> DataFrame:
     return spark.range(150_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id) AS key")
 
@@ -160,3 +189,25 @@ def test_without_broadcasts_each_input_is_shuffled_whole_only_once(
     job(documents, table)
 
     assert len(re.findall(rf"\) Exchange\nInput .*({wide_column})#", capsys.readouterr().out)) == shuffles
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(2**20, 1_010), (1, 20_001)])
+def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr("tickvault.operators.joins._SIEVE_WORDS", words)
+    rows = spark.range(-1, 20_000).selectExpr("id", "nullif(id, -1) AS key")
+
+    passing, others = (values(part, "id") for part in sift(rows, rows.where("key % 20 = 0"), ["key"]))
+
+    assert sorted(passing + others) == list(range(-1, 20_000))
+    assert set(range(0, 20_000, 20)) <= set(passing)
+    assert len(passing) <= most_passing
+
+
+def test_maintenance_shuffles_only_the_quotes_that_have_copies(spark, hourly_copies, monkeypatch):
+    moved = count_moved_quotes(spark, monkeypatch)
+
+    counts = maintenance.maintain(spark, hourly_copies, at(days=2))
+
+    assert counts == {"live": 2_400, "quarantine": 0, "archive": 0, "duplicate": 48}
+    assert sorted(values(Table(spark, hourly_copies).read(), "id")) == [n for n in range(1, 2_449) if n % 51 != 1]
+    assert moved == {"joined": 96, "gathered": 48}

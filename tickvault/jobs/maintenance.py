@@ -97,10 +97,12 @@ def deduplicate(spark: SparkSession, source: str, table: str) -> int:
     if _same_place(spark, source, table):
         move = Move(quotes, removed)
         searched, days = quotes.version, _days_since(quotes, _DEDUPLICATED)
-        count = move.resumed + move.run(*repairs.split_copies(quotes.read(days)))
+        split = repairs.split_copies(quotes.read(days))
+        count = move.resumed + move.run(split.undisturbed, split.removed, scattered=split.compared)
         quotes.record(Load(_DEDUPLICATED, searched))
     else:
-        count = _split_into(quotes, removed, *repairs.split_copies(read_rows(spark, source)))
+        split = repairs.split_copies(read_rows(spark, source))
+        count = _split_into(quotes, removed, split.kept, split.removed)
     log.info("compacted into %s: %d copies removed", table, count)
     return count
 
@@ -147,8 +149,8 @@ def maintain(spark: SparkSession, table: str, now: datetime, loaded: int | None
     expected, version = sum(count_places().values()) if loaded is None else loaded, live.version
     passing, failing = split_by_rules(live.read({*_days_since(live, _MAINTAINED), *live.days(last=cutoff.date())}))
     current, expired = split_expired(passing, TIME, cutoff)
-    kept, copies = repairs.split_copies(current)
-    move.run(kept, failing, expired, copies)
+    split = repairs.split_copies(current)
+    move.run(split.undisturbed, failing, expired, split.removed, scattered=split.compared)
     live.record(Load(_MAINTAINED, version))
 
     counts = count_places()

@@ -23,10 +23,11 @@ class Move:
         ahead = [name for name, side in self._sides.items() if side.last_load(name) > live.last_load(name)]
         self.resumed = sum(map(self._resume, ahead))
 
-    def run(self, staying: DataFrame, *leaving: DataFrame) -> int:
+    def run(self, staying: DataFrame, *leaving: DataFrame, scattered: DataFrame | None = None) -> int:
         """Move the rows ``leaving`` for each side table and return their number.
 
-        With those ``staying`` they must make up whole days. Only the days that lose a row are written again.
+        With those ``staying`` they must make up whole days. Only the days that lose a row are written again, by the
+        tasks that read them. Rows that stay but have been through a shuffle are given apart, as ``scattered``.
         """
         for side, rows in zip(self._sides.values(), leaving, strict=True):
             side.create(rows.schema)
@@ -35,7 +36,8 @@ class Move:
         loads = [Load(name, self.live.last_load(name) + 1) for name in self._sides]
         appends = (partial(side.append, rows, load) for side, rows, load in zip(self._sides.values(), leaving, loads))
         before, *moved = concurrently(self.live.spark, self.live.read(days).count, *appends)
-        self.live.keep_only(self.live.on_days(staying, days), days, loads, expected_rows=before - sum(moved))
+        scattered = staying.limit(0) if scattered is None else self.live.on_days(scattered, days)
+        self.live.keep_only(scattered, days, loads, before - sum(moved), arranged=self.live.on_days(staying, days))
         return sum(moved)
 
     def _resume(self, name: str) -> int:

@@ -1,11 +1,14 @@
 """What to change in the quote table: copies to drop, stand-ins to replace, rows to restore from the lake."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.execution import lookup, materialize
 from tickvault.functions.text import stand_in_symbol
 from tickvault.operators.conversion import accepted, quotes_from_lake, rejected_positions
+from tickvault.operators.joins import sift
 from tickvault.operators.quotes import LOAD_ORDER, TIME, of_assets
 from tickvault.operators.ranking import last_per_group, running_total
 from tickvault.operators.series import evenly_sliced, mark_runs
@@ -14,11 +17,23 @@ from tickvault.schemas import QUOTE_VALUES
 _INSTANT = ["asset_id", TIME]
 
 
-def split_copies(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+class CopySplit(NamedTuple):
+    """Quotes that stay are ``undisturbed``, in the partitions they were read in, or were ``compared`` by a join."""
+
+    undisturbed: DataFrame
+    compared: DataFrame
+    removed: DataFrame
+
+    @property
+    def kept(self) -> DataFrame:
+        return self.undisturbed.union(self.compared)
+
+
+def split_copies(quotes: DataFrame) -> CopySplit:
     """The quotes to keep, one per asset and instant, and the copies to remove with the ``kept_id`` they yield to.
 
     The copy loaded last is kept, and rows without an asset are never copies. Only the keys are shuffled to find the
-    repeated instants, and only the hours that have one are joined with them, once.
+    repeated instants, and only the rows that pass a sieve of those are joined with them, once.
     """
     repeated = lookup(
         of_assets(quotes)
@@ -27,12 +42,10 @@ def split_copies(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where((F.col("first_id") < F.col("kept_id")) & F.col(TIME).isNotNull())
         .drop("first_id")
     )
-    hour = f"unix_seconds({TIME}) div 3600"
-    hours = ", ".join(str(number) for (number,) in repeated.selectExpr(hour).distinct().collect())
-    affected = F.expr(f"({hour} IN ({hours})) IS TRUE" if hours else "false")
-    marked = materialize(quotes.where(affected).join(repeated, _INSTANT, "left").select(*quotes.columns, "kept_id"))
+    suspects, single = sift(quotes, repeated, _INSTANT)
+    marked = materialize(suspects.join(repeated, _INSTANT, "left").select(*quotes.columns, "kept_id"))
     is_copy = (F.col("id") != F.col("kept_id")).eqNullSafe(True)
-    return quotes.where(~affected).union(marked.where(~is_copy).drop("kept_id")), marked.where(is_copy)
+    return CopySplit(single, marked.where(~is_copy).drop("kept_id"), marked.where(is_copy))
 
 
 def with_copies(kept: DataFrame, removed: DataFrame) -> DataFrame:
