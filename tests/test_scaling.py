@@ -211,3 +211,13 @@ def test_maintenance_shuffles_only_the_quotes_that_have_copies(spark, hourly_cop
     assert counts == {"live": 2_400, "quarantine": 0, "archive": 0, "duplicate": 48}
     assert sorted(values(Table(spark, hourly_copies).read(), "id")) == [n for n in range(1, 2_449) if n % 51 != 1]
     assert moved == {"joined": 96, "gathered": 48}
+
+
+def test_deduplicating_and_counting_copies_join_only_the_quotes_that_have_some(spark, hourly_copies, monkeypatch):
+    moved, compacted = count_moved_quotes(spark, monkeypatch), f"{hourly_copies}-compacted"
+
+    maintenance.deduplicate(spark, hourly_copies, compacted)
+    copies = dict(values(maintenance.read_deduplicated(spark, compacted), "id", "copies"))
+
+    assert copies == {n: 1 if n % 51 else 2 for n in range(1, 2_449) if n % 51 != 1}
+    assert moved == {"joined": 96 + 48, "gathered": 2_400}

@@ -49,10 +49,15 @@ def split_copies(quotes: DataFrame) -> CopySplit:
 
 
 def with_copies(kept: DataFrame, removed: DataFrame) -> DataFrame:
-    """Add how many ``copies`` each kept quote stands for: itself and all that were ever removed at its instant."""
+    """Add how many ``copies`` each kept quote stands for: itself and all that were ever removed at its instant.
+
+    Only the quotes that pass a sieve of the removed ones are joined with their counts.
+    """
     others = lookup(removed.groupBy(*_INSTANT).agg(F.count("*").alias("others")))
+    suspects, single = sift(kept, others, _INSTANT)
+    counted = suspects.join(others, _INSTANT, "left").unionByName(single, allowMissingColumns=True)
     copies = F.coalesce("others", F.lit(0)) + 1
-    return kept.join(others, _INSTANT, "left").select(*kept.columns, copies.alias("copies"))
+    return counted.select(*kept.columns, copies.alias("copies"))
 
 
 def is_backfill() -> Column:
