@@ -1,5 +1,6 @@
 """What the jobs that change tables leave behind, also when they are stopped or repeated."""
 
+from collections import Counter
 from contextlib import suppress
 from datetime import UTC, datetime
 
@@ -208,3 +209,32 @@ def test_every_row_is_accounted_for_through_rebuilds_loads_and_stops(spark, tabl
     assert prices_by_place() == {"live": [30], "quarantine": [-20, -10], "archive": [10, 20], "duplicate": [11, 21, 22]}
     with pytest.raises(RowCountError):
         maintenance.maintain(spark, table, at(), loaded=len(loaded) + 1)
+
+
+def test_maintenance_places_undated_repeated_and_doubly_unfit_rows(spark, table):
+    old = at(days=-400)
+    rows = {
+        "live": [
+            *[quote("a", at(), id=2)] * 2,
+            quote("a", at(), id=None),
+            quote("a", None, id=4),
+            quote("a", None, id=5),
+            quote("a", retention.year_before(at(hours=6)), id=6),
+        ],
+        "quarantine": [
+            quote("a", at(), -1, id=0),
+            quote("a", at(), None, id=3),
+            quote("a", old, -1, id=7),
+            *[quote(None, None, id=8)] * 2,
+        ],
+        "archive": [quote("a", old, id=9), quote("a", old, id=10), quote("a", retention.year_before(at()), id=11)],
+        "duplicate": [quote("a", at(), id=1)] * 2,
+    }
+    quote_table(spark, table).append(quote_frame(spark, *(row for placed in rows.values() for row in placed)))
+
+    for _ in range(2):
+        maintenance.maintain(spark, table, at(hours=6))
+
+        for place, location in maintenance.places(table).items():
+            assert Counter(values(read_rows(spark, location), "id")) == Counter(row["id"] for row in rows[place])
+    assert read_rows(spark, beside(table, "invalid")).columns == [*read_rows(spark, table).columns, "rules"]

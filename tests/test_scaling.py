@@ -213,6 +213,22 @@ def test_maintenance_shuffles_only_the_quotes_that_have_copies(spark, hourly_cop
     assert moved == {"joined": 96, "gathered": 48}
 
 
+def test_maintenance_fills_its_side_tables_without_reading_recent_days_again(spark, hourly_copies, monkeypatch):
+    invalid, expired = quote("a", at(), -1, id=3_000), quote("a", at(days=-400), id=3_001)
+    Table(spark, hourly_copies).append(quote_frame(spark, invalid, expired))
+    append, days_read = Table.append, {}
+
+    def noted_append(side, rows, load):
+        days_read[side.location.rpartition("_")[2]] = {re.search("day=([^/]+)", file)[1] for file in rows.inputFiles()}
+        return append(side, rows, load)
+
+    monkeypatch.setattr(Table, "append", noted_append)
+    counts = maintenance.maintain(spark, hourly_copies, at(days=2))
+
+    assert counts == {"live": 2_400, "quarantine": 1, "archive": 1, "duplicate": 48}
+    assert days_read == {"invalid": set(), "archive": {"2023-12-29"}, "removed": set()}
+
+
 def test_deduplicating_and_counting_copies_join_only_the_quotes_that_have_some(spark, hourly_copies, monkeypatch):
     moved, compacted = count_moved_quotes(spark, monkeypatch), f"{hourly_copies}-compacted"
 

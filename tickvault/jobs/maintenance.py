Stop rescanning the quote table for invalid and expired rows

Symptom: maintain_quote_table read 24.0 million rows to load and maintain 1.5 million quotes.
Evidence: Each run scanned the stored quotes nine times; four of those scans only found the days of the invalid and expired rows and then wrote those rows.
Fix: Invalid rows are picked up by the scan that already collects suspected copies (the new set_aside of split_copies), and expired rows are read from the old day folders alone.
Effect: at 1 GB of input CPU 1391 -> 934 s, shuffle 3.15 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.18 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 595 -> 595 MB; at 6 GB of input CPU 5483 -> 3932 s, shuffle 18.94 -> 19.02 GB, spill 5.69 -> 5.69 GB, read 33.21 -> 19.53 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 1249 -> 1249 MB; with hot keys, at 1 GB of input CPU 1296 -> 1030 s, shuffle 3.15 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 3.20 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 595 -> 595 MB.

@@ -14,10 +14,10 @@ from tickvault import schemas
 from tickvault.execution import concurrently
 from tickvault.functions.times import as_utc
 from tickvault.jobs.moves import Move
-from tickvault.jobs.retention import split_expired, year_before
+from tickvault.jobs.retention import is_expired, split_expired, year_before
 from tickvault.operators import repairs
 from tickvault.operators.conversion import quotes_from_lake, rejected
-from tickvault.operators.quality import CONSISTENCY_RULES, split_by_rules
+from tickvault.operators.quality import CONSISTENCY_RULES, breaks_rules, split_by_rules
 from tickvault.operators.quotes import TIME
 from tickvault.operators.ranking import number_rows
 from tickvault.sources.datasets import read_rows
@@ -147,9 +147,14 @@ def maintain(spark: SparkSession, table: str, now: datetime, loaded: int | None
         return dict(zip(filled, concurrently(spark, *filled.values())))
 
     expected, version = sum(count_places().values()) if loaded is None else loaded, live.version
-    passing, failing = split_by_rules(live.read({*_days_since(live, _MAINTAINED), *live.days(last=cutoff.date())}))
-    current, expired = split_expired(passing, TIME, cutoff)
-    split = repairs.split_copies(current)
+    # A move uses the leaving rows twice, so none of them may come from a scan of all days: the expired ones are read
+    # from the old days alone, and the invalid ones are picked up by the search for copies.
+    old_days, invalid = live.days(last=cutoff.date()), breaks_rules()
+    old_and_valid, _ = split_by_rules(live.read(old_days))
+    _, expired = split_expired(old_and_valid, TIME, cutoff)
+    unarchived = live.read({*_days_since(live, _MAINTAINED), *old_days}).where(invalid | ~is_expired(TIME, cutoff))
+    split = repairs.split_copies(unarchived, set_aside=invalid)
+    _, failing = split_by_rules(split.set_aside)
     move.run(split.undisturbed, failing, expired, split.removed, scattered=split.compared)
     live.record(Load(_MAINTAINED, version))
 

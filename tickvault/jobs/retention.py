@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.execution import concurrently
@@ -51,9 +51,14 @@ def archive_before(live: Table, location: str, cutoff: datetime) -> RetentionRep
     return report
 
 
+def is_expired(time: str, cutoff: datetime) -> Column:
+    """Whether a row is strictly older than ``cutoff``. An undated one is not."""
+    return (F.col(time) < instant(cutoff)).eqNullSafe(True)
+
+
 def split_expired(rows: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows to keep, undated ones included, and those strictly older than ``cutoff``."""
-    expired = (F.col(time) < instant(cutoff)).eqNullSafe(True)
+    expired = is_expired(time, cutoff)
     return rows.where(~expired), rows.where(expired)
 
 

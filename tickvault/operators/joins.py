@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.execution import materialize
@@ -44,18 +44,21 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "semi")
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], also: Column | bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may occur in ``wanted``, and those whose key surely does not. Neither part is shuffled.
 
     The sieve is a broadcast Bloom filter of bounded size, so the keys must have the same types on both sides. The
-    fuller it is, the more unwanted rows get into the first part: about one in twenty at ten million keys.
+    fuller it is, the more unwanted rows get into the first part: about one in twenty at ten million keys. Rows that
+    meet the condition ``also`` go there whatever their key.
     """
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     word = F.expr(f"pmod(shiftright({hashed}, 18), {_SIEVE_WORDS})").alias("_word")
     mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
     sieve = materialize(wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits")))
     tested = rows.select("*", word, mask.alias("_mask")).join(F.broadcast(sieve), "_word", "left")
-    passes = F.expr("(_bits & _mask) <=> _mask")
+    passes = F.expr("(_bits & _mask) <=> _mask") | F.lit(also).eqNullSafe(True)
     return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
 
 

@@ -1,6 +1,6 @@
 """Checks on the content of the quote table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.schemas import NUMBER_FIELDS, QUOTE_FIELDS, QuoteField
@@ -21,10 +21,15 @@ def column_report(quotes: DataFrame) -> DataFrame:
     return quotes.agg(F.expr(f"array({lines})").alias("lines")).select(F.inline("lines"))
 
 
+def breaks_rules(rules: dict[str, str] = CONSISTENCY_RULES) -> Column:
+    """Whether a quote breaks any of the rules. Null means that it does not."""
+    return F.expr(" OR ".join(f"({condition})" for condition in rules.values()))
+
+
 def split_by_rules(quotes: DataFrame, rules: dict[str, str] = CONSISTENCY_RULES) -> tuple[DataFrame, DataFrame]:
     """The quotes that pass all rules, and the others with the list of ``rules`` they break."""
     broken = F.array_compact(F.array(*(F.when(F.expr(condition), name) for name, condition in rules.items())))
-    fails = F.expr(" OR ".join(f"({condition})" for condition in rules.values()))
+    fails = breaks_rules(rules)
     return quotes.where(~fails.eqNullSafe(True)), quotes.where(fails).withColumn("rules", broken)
 
 

@@ -23,29 +23,39 @@ class CopySplit(NamedTuple):
     undisturbed: DataFrame
     compared: DataFrame
     removed: DataFrame
+    set_aside: DataFrame
 
     @property
     def kept(self) -> DataFrame:
         return self.undisturbed.union(self.compared)
 
 
-def split_copies(quotes: DataFrame) -> CopySplit:
+def split_copies(quotes: DataFrame, set_aside: Column | bool = False) -> CopySplit:
     """The quotes to keep, one per asset and instant, and the copies to remove with the ``kept_id`` they yield to.
 
     The copy loaded last is kept, and rows without an asset are never copies. Only the keys are shuffled to find the
     repeated instants, and only the rows that pass a sieve of those are joined with them, once.
+
+    Rows that meet the condition ``set_aside`` are neither kept nor count as copies. They are picked up by the scan that
+    finds the copies, so that using them does not read ``quotes`` again.
     """
+    aside = F.lit(set_aside).eqNullSafe(True)
     repeated = lookup(
-        of_assets(quotes)
+        of_assets(quotes.where(~aside))
         .groupBy(*_INSTANT)
         .agg(F.min("id").alias("first_id"), F.max("id").alias("kept_id"))
         .where((F.col("first_id") < F.col("kept_id")) & F.col(TIME).isNotNull())
         .drop("first_id")
     )
-    suspects, single = sift(quotes, repeated, _INSTANT)
+    suspects, single = sift(quotes, repeated, _INSTANT, also=aside)
     marked = materialize(suspects.join(repeated, _INSTANT, "left").select(*quotes.columns, "kept_id"))
     is_copy = (F.col("id") != F.col("kept_id")).eqNullSafe(True)
-    return CopySplit(single, marked.where(~is_copy).drop("kept_id"), marked.where(is_copy))
+    return CopySplit(
+        undisturbed=single,
+        compared=marked.where(~aside & ~is_copy).drop("kept_id"),
+        removed=marked.where(~aside & is_copy),
+        set_aside=marked.where(aside).drop("kept_id"),
+    )
 
 
 def with_copies(kept: DataFrame, removed: DataFrame) -> DataFrame:
