@@ -37,6 +37,40 @@ def test_rolling_metrics_with_other_slices(spark, awkward_data, minutes):
     assert_matches_sql(found, analytics_sql.ROLLING_24H_METRICS, awkward_data)
 
 
+@pytest.mark.parametrize("limit", [0, 2])
+def test_rolling_metrics_with_crowded_slices(spark, awkward_data, monkeypatch, limit):
+    monkeypatch.setattr(intraday, "_MAX_SLICE_QUOTES", limit)
+
+    found = intraday.rolling_metrics(read_table(spark, awkward_data, "quotes"))
+
+    assert_matches_sql(found, analytics_sql.ROLLING_24H_METRICS, awkward_data)
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_rolling_metrics_of_repeated_undated_and_unnumbered_quotes(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(intraday, "_MAX_SLICE_QUOTES", 1)
+    one_instant = [quote("a", at(), 9, id=1), *[quote("a", at(), 5, id=2)] * 2, quote("a", at(), 3, id=None)]
+    later = [
+        quote("a", at(minutes=10), 4, id=None),
+        quote("a", at(minutes=30), 6, id=3),
+        quote("a", at(days=1), 7, id=4),
+        quote("a", at(days=1, minutes=20), 8, id=5),
+    ]
+    undated = [quote("a", None, 100, id=6), quote("a", None, 50, id=7)]
+    ignored = [quote(None, at(), id=8), quote("a", at(), None, id=9), quote("a", at(), 0, id=10)]
+
+    found = intraday.rolling_metrics(quote_frame(spark, *one_instant, *later, *undated, *ignored))
+
+    assert values(found.orderBy("id"), "id", "high", "low", "base_price") == [
+        *((number, 9, 3, None) for number in (None, None, 1, 2, 2, 3)),
+        (4, 9, 3, 5),
+        (5, 8, 6, 5),
+        (6, 100, 50, 50),
+        (7, 100, 50, 50),
+    ]
+
+
 def test_drops_take_a_percentage_and_a_time(spark):
     drops = intraday.sudden_drops(daily(spark, 200, 195, "194.99", 191), Decimal("2.5"), timedelta(days=2))
 

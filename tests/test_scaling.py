@@ -11,6 +11,7 @@ from tickvault import configure
 from tickvault.execution import lookup, materialize
 from tickvault.jobs import maintenance
 from tickvault.operators.alerts import with_onset
+from tickvault.operators.intraday import rolling_metrics
 from tickvault.operators.joins import attach, narrowed_to, sift
 from tickvault.plans import alerting, analytics, dashboard, ingestion, lake, operations, transport
 from tickvault.sources.tables import Layout, Table, store
@@ -86,6 +87,27 @@ def test_one_long_series_is_ordered_by_many_tasks(cramped):
     assert max(rows for _, rows in tasks.collect()) < 150_000 / 5
 
 
+def test_rolling_metrics_shuffle_the_quotes_once_and_broadcast_nothing(spark, sample_data, capsys):
+    result = analytics.rolling_24h_metrics(spark, sample_data)
+    result.collect()
+    result.explain()
+
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1
+    assert re.search(r"Exchange hashpartitioning\(asset_id#\d+, slice#", plan)
+
+
+def test_copies_of_one_instant_get_their_rolling_metrics_in_many_tasks(cramped):
+    quotes = with_hot_key(cramped).selectExpr(
+        "id", "'hot' AS asset_id", "timestamp_seconds(key * 10) AS ingestion_timestamp", "1 + pmod(id, 99) AS price_usd"
+    )
+
+    tasks = values(materialize(rolling_metrics(quotes)).groupBy(F.spark_partition_id()).count(), "count")
+
+    assert sum(tasks) == 150_000
+    assert max(tasks) < 150_000 / 5
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(cramped, capsys):
     rows = with_hot_key(cramped)
     counts = rows.groupBy("key").count()

Shuffle quotes once to compute their rolling metrics

Symptom: rolling_24h_metrics wrote 343 MB and read 396 MB of shuffle data for 47 MB of quotes.
Evidence: Five of its six shuffles carried a row or two for nearly every quote: collapsing instants (53 MB), summarising them (53 MB), wide rows for the windows (159 MB) and both sides of the join back (71 MB).
Fix: Quotes travel with their id and one price to their hourly slice and get their metrics there, with summaries made straight from the scan; only an asset's hours with over 10,000 quotes are still collapsed and joined back, so hot instants stay splittable. The summaries are checkpointed, so a cluster needs spark.checkpoint.dir.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 648 -> 549 s, shuffle 4.17 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 2688 -> 1888 s, shuffle 27.73 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 580 -> 571 s, shuffle 4.17 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.execution import lookup
+from tickvault.execution import lookup, materialize, shuffle_partitions
 from tickvault.functions.numbers import percent_change
 from tickvault.functions.times import DAY, HOUR, floor_time, micros
 from tickvault.operators.joins import attach
@@ -16,6 +16,11 @@ from tickvault.operators.series import ALL_BEFORE, UP_TO_HERE
 # Medians are searched for in price bands 0.07 percent wide. Fewer than 82,000 of them cover all possible prices.
 _BANDS_PER_DOUBLING = 1024
 
+_SLICE = ["asset_id", "slice"]
+
+# The most quotes of one slice that are sent to a single task as they are: a few megabytes.
+_MAX_SLICE_QUOTES = 10_000
+
 
 def price_bars(quotes: DataFrame, period: str, start: Column) -> DataFrame:
     """Open, high, low, close and the number of quotes per asset and period, named ``period`` by its ``start``.
@@ -54,36 +59,28 @@ def rolling_metrics(quotes: DataFrame, length: timedelta = DAY, slice_length: ti
     - the quote's own slice up to the quote;
     - the rest of the slice in which the frame starts, whose prices are repeated ``length`` later as *echoes*;
     - one summary of the whole slices between those two.
+
+    Quotes are shuffled once, to their slices, and get their metrics there. But no slicing can separate copies, so a
+    crowded slice sends only stand-ins for its instants. Its quotes get their metrics by a join, which can be split.
     """
     if length % slice_length:
         raise ValueError("the length must be a multiple of the slice length")
-    priced = of_assets(quotes, "price_usd").select("id", "asset_id", TIME, "price_usd")
-    instants = priced.groupBy("asset_id", TIME).agg(
-        F.max("price_usd").alias("high"), F.min("price_usd").alias("low"), F.max_by("price_usd", "id").alias("last")
-    )
-    events = _with_echoes(instants, length, slice_length)
-
-    # A slice's summary acts as an echo that every frame of the slice includes.
-    summaries = _slice_summaries(events, length, slice_length)
-    in_slice = Window.partitionBy("asset_id", "slice")
-    forwards = in_slice.orderBy(F.asc_nulls_first("at"), F.desc("is_echo")).rowsBetween(*UP_TO_HERE)
-    backwards = in_slice.orderBy(F.desc_nulls_first("at"), F.desc("is_echo")).rowsBetween(*UP_TO_HERE)
-    metrics = (
-        events.unionByName(summaries, allowMissingColumns=True)
-        .select(
-            "asset_id",
-            F.col("at").alias(TIME),
-            "is_echo",
-            F.greatest(F.max(_own("high")).over(forwards), F.max(_echoed("high")).over(backwards)).alias("high"),
-            F.least(F.min(_own("low")).over(forwards), F.min(_echoed("low")).over(backwards)).alias("low"),
-            F.last(_echoed("last"), ignorenulls=True).over(forwards).alias("base_price"),
-        )
-        .where(~F.col("is_echo"))
+    priced = of_assets(quotes, "price_usd").select(
+        "id", "asset_id", TIME, "price_usd", floor_time(TIME, slice_length).alias("slice")
     )
+    summaries = materialize(_slice_summaries(priced, length))
+    crowded = lookup(summaries.where(F.col("quotes") > _MAX_SLICE_QUOTES).select(_SLICE))
+    ordinary = priced.join(crowded, _SLICE, "anti").drop("slice")
+    in_crowds = priced.join(crowded, _SLICE, "semi").drop("slice")
+    events = _with_echoes(ordinary.unionByName(_stand_ins(in_crowds)), length, slice_length)
+    events = events.unionByName(_summary_echoes(summaries, slice_length))
+
+    of_quotes = _frame_metrics(events.join(crowded, _SLICE, "anti"))
+    of_stand_ins = _frame_metrics(events.join(crowded, _SLICE, "semi"))
+    of_instants = of_stand_ins.where(F.col("id").isNotNull()).drop("id", "price_usd")
+    metrics = of_quotes.unionByName(attach(in_crowds, of_instants, ["asset_id", TIME]))
     change = percent_change(F.col("price_usd"), F.col("base_price"))
-    return attach(priced, metrics, ["asset_id", TIME]).select(
-        "id", "asset_id", "high", "low", "base_price", change.alias("change_percent")
-    )
+    return metrics.select("id", "asset_id", "high", "low", "base_price", change.alias("change_percent"))
 
 
 def sudden_drops(quotes: DataFrame, percent: int | Decimal = 10, within: timedelta = HOUR) -> DataFrame:
@@ -161,29 +158,79 @@ def _with_echoes(instants: DataFrame, length: timedelta, slice_length: timedelta
     )
 
 
-def _slice_summaries(events: DataFrame, length: timedelta, slice_length: timedelta) -> DataFrame:
-    """Per slice with quotes: the extremes of the whole slices in its frames, and the last echo before it."""
+def _slice_summaries(priced: DataFrame, length: timedelta) -> DataFrame:
+    """Per slice: its ``quotes``, the extremes of the whole slices in its frames, and the last price before them all."""
     by_time = Window.partitionBy("asset_id").orderBy(F.unix_micros("slice"))
-    between = by_time.rangeBetween(-micros(length - slice_length) - 1, -1)
+    between = by_time.rangeBetween(-micros(length) + 1, -1)
+    earlier = by_time.rangeBetween(Window.unboundedPreceding, -micros(length) - 1)
+    ordered_price = F.when(F.col(TIME).isNotNull() & F.col("id").isNotNull(), F.col("price_usd"))
     return (
-        events.groupBy("asset_id", "slice")
+        priced.groupBy(_SLICE)
         .agg(
-            F.max(_own("high")).alias("own_high"),
-            F.min(_own("low")).alias("own_low"),
-            F.max_by("last", _echoed("at")).alias("last"),
+            F.count("*").alias("quotes"),
+            F.max("price_usd").alias("high"),
+            F.min("price_usd").alias("low"),
+            F.max_by(ordered_price, F.struct(*LOAD_ORDER)).alias("last"),
         )
         # Summaries are small but their sliding frames are not cheap, so Spark must not merge them into few tasks.
-        .repartition(events.sparkSession.sparkContext.defaultParallelism, "asset_id")
-        .withColumns(
-            {
-                "high": F.max("own_high").over(between),
-                "low": F.min("own_low").over(between),
-                "last": F.last("last", ignorenulls=True).over(by_time.rowsBetween(*ALL_BEFORE)),
-                "is_echo": F.lit(True),
-            }
+        .repartition(shuffle_partitions(priced.sparkSession), "asset_id")
+        .select(
+            *_SLICE,
+            "quotes",
+            F.max("high").over(between).alias("high"),
+            F.min("low").over(between).alias("low"),
+            F.last("last", ignorenulls=True).over(earlier).alias("last"),
+        )
+    )
+
+
+def _summary_echoes(summaries: DataFrame, slice_length: timedelta) -> DataFrame:
+    """Summaries as echoes: the last price before all quotes of the slice, and the extremes in all of their frames."""
+    before, after = F.col("slice") - F.lit(slice_length), F.col("slice") + F.lit(slice_length)
+    echoes = "stack(3, 0, before, last, NULL, after, high, NULL, after, low) AS (id, at, price_usd)"
+    return (
+        summaries.withColumns({"before": before, "after": after})
+        .selectExpr(*_SLICE, "true AS is_echo", echoes)
+        .where(F.col("price_usd").isNotNull())
+    )
+
+
+def _stand_ins(priced: DataFrame) -> DataFrame:
+    """The prices of an instant that frames depend on: the last, which alone has an id, and any other extremes."""
+    instants = priced.groupBy("asset_id", TIME).agg(
+        F.max("price_usd").alias("high"), F.min("price_usd").alias("low"), F.max_by("price_usd", "id").alias("last")
+    )
+    prices = "stack(3, 0, last, NULL, nullif(high, last), NULL, nullif(low, last)) AS (id, price_usd)"
+    return instants.selectExpr("asset_id", TIME, prices).where("id IS NOT NULL OR price_usd IS NOT NULL")
+
+
+def _frame_metrics(events: DataFrame) -> DataFrame:
+    """The quotes among the events of whole slices, each with the ``high``, ``low`` and ``base_price`` of its frame.
+
+    An event without an id counts towards the extremes, but is never a base.
+    """
+    in_slice = Window.partitionBy(_SLICE)
+    # These two frames take in all rows of the current instant.
+    so_far, from_here = in_slice.orderBy("at"), in_slice.orderBy(F.desc("at"))
+    # In this order, the next echo after a quote is the last one at or before its instant.
+    newest_first = in_slice.orderBy(F.desc("at"), "is_echo", F.desc("id"))
+    next_echo = F.expr("lead(if(is_echo AND id IS NOT NULL, price_usd, NULL)) IGNORE NULLS")
+    echoed = _echoed("price_usd")
+    return (
+        # Shuffled here, the rows travel without the columns that the windows derive from them.
+        events.repartition(shuffle_partitions(events.sparkSession), *_SLICE)
+        .withColumn("base_price", next_echo.over(newest_first))
+        .withColumns({"high": F.max(echoed).over(from_here), "low": F.min(echoed).over(from_here)})
+        .where(~F.col("is_echo"))
+        .select(
+            "id",
+            "asset_id",
+            F.col("at").alias(TIME),
+            "price_usd",
+            F.greatest("high", F.max("price_usd").over(so_far)).alias("high"),
+            F.least("low", F.min("price_usd").over(so_far)).alias("low"),
+            "base_price",
         )
-        .where(F.col("own_high").isNotNull())
-        .drop("own_high", "own_low")
     )
 
 
