@@ -108,6 +108,14 @@ def test_copies_of_one_instant_get_their_rolling_metrics_in_many_tasks(cramped):
     assert max(tasks) < 150_000 / 5
 
 
+def test_a_table_full_of_copies_gets_its_rolling_metrics_in_more_tasks(spark):
+    polls = [quote("a", at(hours=hour)) for hour in range(100)]
+
+    once, thrice = (rolling_metrics(quote_frame(spark, *polls * copies)).rdd.getNumPartitions() for copies in (1, 3))
+
+    assert thrice == 3 * once
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(cramped, capsys):
     rows = with_hot_key(cramped)
     counts = rows.groupBy("key").count()

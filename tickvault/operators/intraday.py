Use more tasks for rolling metrics when quotes are often repeated

Symptom: With every quote loaded twice, the largest task of rolling_24h_metrics held 143 MB, against 117 MB when copies were collapsed first.
Evidence: Copies are sorted with their slice, so the same 12 partitions held twice the rows.
Fix: The summaries estimate each slice's distinct instants, and the number of partitions is multiplied by the quotes per instant. Results do not depend on the estimate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 648 -> 549 s, shuffle 4.17 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 2688 -> 1888 s, shuffle 27.73 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 580 -> 571 s, shuffle 4.17 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -75,8 +75,8 @@ def rolling_metrics(quotes: DataFrame, length: timedelta = DAY, slice_length: ti
     events = _with_echoes(ordinary.unionByName(_stand_ins(in_crowds)), length, slice_length)
     events = events.unionByName(_summary_echoes(summaries, slice_length))
 
-    of_quotes = _frame_metrics(events.join(crowded, _SLICE, "anti"))
-    of_stand_ins = _frame_metrics(events.join(crowded, _SLICE, "semi"))
+    of_quotes = _frame_metrics(events.join(crowded, _SLICE, "anti"), _partitions_for_copies(summaries))
+    of_stand_ins = _frame_metrics(events.join(crowded, _SLICE, "semi"), shuffle_partitions(quotes.sparkSession))
     of_instants = of_stand_ins.where(F.col("id").isNotNull()).drop("id", "price_usd")
     metrics = of_quotes.unionByName(attach(in_crowds, of_instants, ["asset_id", TIME]))
     change = percent_change(F.col("price_usd"), F.col("base_price"))
@@ -159,7 +159,7 @@ def _with_echoes(instants: DataFrame, length: timedelta, slice_length: timedelta
 
 
 def _slice_summaries(priced: DataFrame, length: timedelta) -> DataFrame:
-    """Per slice: its ``quotes``, the extremes of the whole slices in its frames, and the last price before them all."""
+    """Per slice: its size, the extremes of the whole slices in its frames, and the last price before them all."""
     by_time = Window.partitionBy("asset_id").orderBy(F.unix_micros("slice"))
     between = by_time.rangeBetween(-micros(length) + 1, -1)
     earlier = by_time.rangeBetween(Window.unboundedPreceding, -micros(length) - 1)
@@ -168,6 +168,7 @@ def _slice_summaries(priced: DataFrame, length: timedelta) -> DataFrame:
         priced.groupBy(_SLICE)
         .agg(
             F.count("*").alias("quotes"),
+            F.approx_count_distinct(TIME, rsd=0.2).alias("instants"),
             F.max("price_usd").alias("high"),
             F.min("price_usd").alias("low"),
             F.max_by(ordered_price, F.struct(*LOAD_ORDER)).alias("last"),
@@ -177,6 +178,7 @@ def _slice_summaries(priced: DataFrame, length: timedelta) -> DataFrame:
         .select(
             *_SLICE,
             "quotes",
+            "instants",
             F.max("high").over(between).alias("high"),
             F.min("low").over(between).alias("low"),
             F.last("last", ignorenulls=True).over(earlier).alias("last"),
@@ -184,6 +186,14 @@ def _slice_summaries(priced: DataFrame, length: timedelta) -> DataFrame:
     )
 
 
+def _partitions_for_copies(summaries: DataFrame) -> int:
+    """More partitions where instants are often repeated, so that the copies do not enlarge the tasks that sort them."""
+    ordinary = summaries.where(F.col("quotes") <= _MAX_SLICE_QUOTES)
+    slices, copies = ordinary.agg(F.count("*"), F.try_divide(F.sum("quotes"), F.sum("instants"))).first()
+    usual = shuffle_partitions(summaries.sparkSession)
+    return max(usual, min(slices, usual * round(copies or 1)))
+
+
 def _summary_echoes(summaries: DataFrame, slice_length: timedelta) -> DataFrame:
     """Summaries as echoes: the last price before all quotes of the slice, and the extremes in all of their frames."""
     before, after = F.col("slice") - F.lit(slice_length), F.col("slice") + F.lit(slice_length)
@@ -204,7 +214,7 @@ def _stand_ins(priced: DataFrame) -> DataFrame:
     return instants.selectExpr("asset_id", TIME, prices).where("id IS NOT NULL OR price_usd IS NOT NULL")
 
 
-def _frame_metrics(events: DataFrame) -> DataFrame:
+def _frame_metrics(events: DataFrame, partitions: int) -> DataFrame:
     """The quotes among the events of whole slices, each with the ``high``, ``low`` and ``base_price`` of its frame.
 
     An event without an id counts towards the extremes, but is never a base.
@@ -218,7 +228,7 @@ def _frame_metrics(events: DataFrame) -> DataFrame:
     echoed = _echoed("price_usd")
     return (
         # Shuffled here, the rows travel without the columns that the windows derive from them.
-        events.repartition(shuffle_partitions(events.sparkSession), *_SLICE)
+        events.repartition(partitions, *_SLICE)
         .withColumn("base_price", next_echo.over(newest_first))
         .withColumns({"high": F.max(echoed).over(from_here), "low": F.min(echoed).over(from_here)})
         .where(~F.col("is_echo"))
